@@ -14,7 +14,7 @@ from moodmill.functions.arrow import measure_vectors
 from moodmill.functions.sparse import FeatureMatrix, SparseRows
 from moodmill.operators.features import with_vectors
 from moodmill.operators.staging import Block, StagedVectors, Sums, staged_batches
-from moodmill.sources.models import Model
+from moodmill.sources.models import Model, ModelSource
 
 # The centres have settled once centre 0 and centre 1 each moved less than this.
 DRIFT_THRESHOLDS = (0.0005, 0.0009)
@@ -42,6 +42,12 @@ def assign(tweets: DataFrame, centres: FeatureMatrix) -> DataFrame:
     return assign_by_split(tweets, centres, centres)
 
 
+def assign_to_current(tweets: DataFrame, models: ModelSource) -> DataFrame:
+    """``assign`` to the source's current centres; no rows if it has none."""
+    model = models.current(KMEANS).get(KMEANS)
+    return assign(tweets, model.weights) if model else assign(tweets.limit(0), FeatureMatrix.zeros(2))
+
+
 def assign_by_split(tweets: DataFrame, split: FeatureMatrix, centres: FeatureMatrix) -> DataFrame:
     """Add ``cluster`` by the nearer of ``split``, and ``dist2`` to that cluster's centre."""
     return (
@@ -79,7 +85,7 @@ def learn_batch(batch: StagedVectors, model: Model, new_batches: int = 1) -> Mod
     This is the mini-batch update of Sculley (2010). A centre that receives nothing stays.
     """
     sums = batch.sum_blocks(_cluster_sums, _Boundaries.between([model.weights]), 2)
-    earlier, received = np.array([model.rows_0, model.rows_1]), sums.totals["rows"]
+    earlier, received = np.array([model.rows_0, model.rows_1]), sums.totals.get("rows", np.zeros(2))
     counts = np.maximum(earlier + received, 1)
     kept = np.where(received > 0, earlier / counts, 1.0)
     centres = model.weights * kept + sums.by_feature * (1 / counts)

@@ -104,10 +104,10 @@ def predict(
 ) -> DataFrame:
     """One row per tweet and classifier, adding its ``key``, the ``score`` and the ``prediction``."""
     keys = F.lit(list(classifiers)).cast(f"array<{key_type}>").alias(key)
-    pairs = F.arrays_zip(keys, margins(list(classifiers.values())).alias("margin"))
     return (
         with_vectors(tweets if classifiers else tweets.limit(0))
-        .select("*", F.inline(pairs))
+        .withColumn("margin", margins(list(classifiers.values())))
+        .select(*tweets.columns, F.inline(F.arrays_zip(keys, "margin")))
         .selectExpr(
             *tweets.columns,
             key,

@@ -13,7 +13,7 @@ from moodmill.functions.arrow import local_frame
 from moodmill.operators import cluster_reports, convergence, kmeans, model_views, projection
 from moodmill.operators.features import with_vectors
 from moodmill.operators.staging import staged
-from moodmill.sources.models import Model, ModelSource, ModelStore, ModelTables, Save
+from moodmill.sources.models import Model, ModelStore, ModelTables, Save
 from moodmill.sources.storage import output_folder
 from moodmill.sources.tables import read_tweets, stream_table
 from moodmill.streaming.evaluation import ClusterAnalysis
@@ -24,17 +24,9 @@ TOP_TERMS = 20
 EXEMPLARS = 20
 
 
-def assign_to_current(tweets: DataFrame, models: ModelSource) -> DataFrame:
-    """The tweets with their ``cluster`` and ``dist2``; none if the source has no centres."""
-    model = models.current(KMEANS).get(KMEANS)
-    if model is None:
-        return kmeans.assign(tweets.limit(0), Model.untrained(KMEANS).weights)
-    return kmeans.assign(tweets, model.weights)
-
-
 def _assigned(spark: SparkSession, data_dir: str) -> DataFrame:
     tweets = read_tweets(spark, data_dir, "test_tweets")
-    return assign_to_current(tweets, ModelTables(spark, data_dir))
+    return kmeans.assign_to_current(tweets, ModelTables(spark, data_dir))
 
 
 def kmeans_init(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -135,7 +127,7 @@ def svd_shared_axes(spark: SparkSession, data_dir: str, out_dir: str | None = No
     with staged(tweets, "tweet_id", "batch_id", "sentiment", lasting=True) as vectors:
         axes = projection.fit_axes(vectors)
     ModelStore(spark, output_folder(spark, out_dir)).save([Model(AXES, weights=axes)])
-    assigned = assign_to_current(vectors.rows(), ModelTables(spark, data_dir))
+    assigned = kmeans.assign_to_current(vectors.rows(), ModelTables(spark, data_dir))
     return projection.project(assigned, axes).drop("vector", "dist2")
 
 

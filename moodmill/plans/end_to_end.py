@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from moodmill.domain import KMEANS
 from moodmill.operators import cluster_reports, envelopes, kmeans, metrics
 from moodmill.operators.scoring import classifiers_of, predict
-from moodmill.plans.clustering import assign_to_current
 from moodmill.sources.models import ModelStore, ModelTables, Save
 from moodmill.sources.storage import cached, output_folder
 from moodmill.sources.tables import read_table, stream_table
@@ -52,7 +51,7 @@ def cluster_then_analyse(
         store.save(kmeans.learn_batches(records, model) for model in start.values())
     save = store.latest().saves.get(KMEANS, Save(KMEANS))
     with _validated(spark, data_dir, "test_lines", out_dir) as records:
-        report = cluster_reports.class_split(assign_to_current(records, store), save)
+        report = cluster_reports.class_split(kmeans.assign_to_current(records, store), save)
         return publish_result(report if start else report.limit(0), out_dir, "report")
 
 
