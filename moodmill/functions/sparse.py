@@ -9,6 +9,8 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
+from moodmill.domain import FEATURE_COUNT
+
 
 @dataclass(frozen=True, eq=False)
 class FeatureMatrix:
@@ -120,13 +122,13 @@ class SparseRows:
 
 
 def _renumber(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct features, ascending, and each input's place among them.
-
-    Hashing first leaves only the distinct features to sort.
-    """
-    encoded = pa.array(features, pa.int32()).dictionary_encode()
-    distinct, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
-    return distinct, ranks[encoded.indices.to_numpy()]
+    """The distinct features, ascending, and each input's place among them, without sorting."""
+    present = np.zeros(FEATURE_COUNT, bool)
+    present[features] = True
+    distinct = np.flatnonzero(present)
+    places = np.empty(FEATURE_COUNT, np.int32)
+    places[distinct] = np.arange(len(distinct))
+    return distinct.astype(np.int32), places[features].astype(np.intp)
 
 
 def _sum_by(groups: np.ndarray, series: np.ndarray, group_count: int) -> np.ndarray:

@@ -76,7 +76,7 @@ def replay_reloads(tables: ModelTables, lines: DataFrame) -> DataFrame:
 
 
 def _reigns(tables: ModelTables, first: int, last: int) -> DataFrame:
-    """The ``save`` that is current from ``first_batch`` to ``last_batch``, within the given span."""
+    """The ``save`` that is current from ``first_batch`` to ``last_batch``, within the span."""
     saves = tables.complete_saves(*CLASSIFIERS)
     unsaved = saves_frame(saves.sparkSession, map(Save, CLASSIFIERS))
     first_closing = f"ceil(unix_micros(saved_at) / {BATCH_SECONDS * 1_000_000}BD) - 1"

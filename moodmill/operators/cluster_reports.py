@@ -18,7 +18,7 @@ from moodmill.sources.models import Save, slot_matrix
 from moodmill.sources.storage import materialize
 
 CLUSTERS = (0, 1)
-CELLS = {f"n{label}_in_{cluster}": (label, cluster) for label, cluster in product(CLASSES, CLUSTERS)}
+CELLS = {f"n{label}_in_{side}": (label, side) for label, side in product(CLASSES, CLUSTERS)}
 
 _CLASS_COUNTS = [f"count_if(sentiment = {label}) AS n{label}" for label in CLASSES]
 
@@ -74,9 +74,9 @@ def distinctive_terms(assigned: DataFrame, count: int) -> DataFrame:
     gap = " - ".join(f"in_{cluster} / {max(size, 1)}" for cluster, size in zip(CLUSTERS, sizes))
     gaps = (
         holders.where("term != ''")
-        .selectExpr("term", f"stack(2, 0, in_0, {gap}, 1, in_1, -({gap})) AS (cluster, tweets, gap)")
+        .selectExpr("term", f"stack(2, 0, in_0, {gap}, 1, in_1, -({gap}))")
+        .toDF("term", "cluster", "tweets", "share_gap")
         .where("tweets > 0")
-        .withColumnRenamed("gap", "share_gap")
     )
     return top_per_group(gaps, "cluster", f"round(share_gap, {SCORE_DECIMALS}) DESC, term", count)
 

@@ -64,9 +64,10 @@ class ClusterRun:
         is_due = is_new and run.batch_number % rule.snapshot_every == 0
         return run._with_snapshot(batch_id, rule) if is_due else run
 
-    def save(self, store: ModelStore, **progress: Any) -> None:
+    def save(self, store: ModelStore, progress: dict[str, Any]) -> None:
+        """Store the whole run in one version, along with the caller's own progress."""
         models = [model for model in (self.model, self.snapshot) if model]
-        own = {"batch_number": self.batch_number, "drifts": self.drifts, "converged": self.converged}
+        own = {name: getattr(self, name) for name in ("batch_number", "drifts", "converged")}
         store.save(models, progress | own)
 
     def _with_snapshot(self, batch_id: int, rule: StopRule) -> ClusterRun:
@@ -102,7 +103,7 @@ def train_until_settled(tweets: DataFrame, start: Model, rule: StopRule, store:
             run = run.learn(batch_id, batch, rule)
             if run.converged:
                 break
-    run.save(store, batch_id=batch_id)
+    run.save(store, {"batch_id": batch_id})
 
 
 def drift_log(spark: SparkSession, stored: StoredVersion) -> DataFrame:

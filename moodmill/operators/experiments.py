@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from moodmill.domain import FEATURE_COUNT, NAIVE_BAYES
 from moodmill.functions.arrow import local_frame
-from moodmill.functions.terms import TermRules, hashed_vector, stemmed_text
+from moodmill.functions.terms import TermRules, hashed_vector
 from moodmill.functions.tokens import token_text
 from moodmill.operators import linear, metrics, naive_bayes
 from moodmill.operators.features import with_vectors
@@ -107,17 +107,14 @@ def preprocessing_comparison(
     choices = list(product((False, True), repeat=2))
 
     def vectorize(tweets: DataFrame) -> DataFrame:
-        texts = tweets.select("tweet_id", "sentiment", F.lower(token_text("tweet")).alias("tokens"))
-        texts = texts.withColumn("stems", stemmed_text("tokens"))
-        vectors = []
+        texts = tweets.select("tweet_id", "sentiment", token_text("tweet").alias("tokens"))
         for index, (stemming, own_stop_list) in enumerate(choices):
-            name, rules = f"vector_{index}", TermRules(stemming=False)
-            texts = texts.withColumn(name, F.col("stems" if stemming else "tokens"))
+            name = f"vector_{index}"
             if own_stop_list:
-                texts = stop_list.apply(texts, name, "tweet_id")
-                rules = TermRules(stemming=False, stop_words=frozenset())
-            vectors.append(hashed_vector(name, rules).alias(name))
-        return texts.select("sentiment", *vectors)
+                texts = stop_list.with_vector(texts, "tokens", "tweet_id", name, stemming=stemming)
+            else:
+                texts = texts.withColumn(name, hashed_vector("tokens", TermRules(stemming)))
+        return texts
 
     settings = [{"stemming": stemming, "own_stop_list": own} for stemming, own in choices]
     schema = "stemming BOOLEAN, own_stop_list BOOLEAN"
@@ -169,7 +166,9 @@ def _accuracy_by_batch(models, predict_group: Callable[[dict], DataFrame]) -> Da
             sizes.append({"batch_id": batch_id, "trained": model.rows_0 + model.rows_1})
             yield batch_id, Classifier.of(model)
 
-    results = in_scans(classifiers(), lambda group: metrics.accuracy(predict_group(group), "batch_id"))
+    results = in_scans(
+        classifiers(), lambda group: metrics.accuracy(predict_group(group), "batch_id")
+    )
     trained = local_frame(results.sparkSession, sizes, "batch_id BIGINT, trained BIGINT")
     return trained.join(results, "batch_id")
 
@@ -182,7 +181,7 @@ def _compare_vectors(
     setting_schema: str,
     feature_counts: Sequence[int],
 ) -> DataFrame:
-    """Fit and test naive Bayes on each of the columns ``vector_0``, ... that ``vectorize`` makes."""
+    """Fit and test naive Bayes on each column ``vector_0``, ... that ``vectorize`` makes."""
     columns = [f"vector_{index}" for index in range(len(settings))]
     stacked = f"posexplode(array({', '.join(columns)})) AS (variant, vector)"
     variants = vectorize(training).selectExpr("sentiment", stacked)

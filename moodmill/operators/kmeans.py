@@ -45,7 +45,9 @@ def assign(tweets: DataFrame, centres: FeatureMatrix) -> DataFrame:
 def assign_to_current(tweets: DataFrame, models: ModelSource) -> DataFrame:
     """``assign`` to the source's current centres; no rows if it has none."""
     model = models.current(KMEANS).get(KMEANS)
-    return assign(tweets, model.weights) if model else assign(tweets.limit(0), FeatureMatrix.zeros(2))
+    if model is None:
+        return assign(tweets.limit(0), FeatureMatrix.zeros(2))
+    return assign(tweets, model.weights)
 
 
 def assign_by_split(tweets: DataFrame, split: FeatureMatrix, centres: FeatureMatrix) -> DataFrame:
@@ -203,7 +205,8 @@ def _improve(
     fits = []
     for index, split in enumerate(splits):
         sizes = np.array([rows[-1] - rows[index], rows[index]])
-        totals = np.column_stack([np.maximum(values[:, -1] - values[:, index], 0), values[:, index]])
+        second = values[:, index]
+        totals = np.column_stack([np.maximum(values[:, -1] - second, 0), second])
         means = FeatureMatrix(sums.by_feature.features, totals / np.maximum(sizes, 1))
         fits.append(Fit(split, Model.untrained(KMEANS).advanced(sizes, weights=means)))
     return fits, sums.totals["moved"] / rows[-1]

@@ -193,7 +193,8 @@ def _successive_updates(blocks: Iterator[Block], start: _Start) -> Iterator[Sums
             factors.append(updates / (shrinkages[index] * kept))
             shrinkages[index] *= kept[-1]
             shifts[index] += INTERCEPT_RATE * updates.sum()
-        sums[features] += block.vectors.weighted_sums(np.column_stack([*factors, block.classes])).values
+        changes = block.vectors.weighted_sums(np.column_stack([*factors, block.classes]))
+        sums[features] += changes.values
         touched[features] = True
         seen += block.classes.sum(axis=0)
     features = np.flatnonzero(touched).astype(np.int32)

@@ -83,10 +83,10 @@ def cell_rows(
     counts: DataFrame, cells: dict[str, tuple[int, int]], outcome: str, *keys: str
 ) -> DataFrame:
     """One row per key, batch and cell: ``sentiment``, the ``outcome``, ``n`` and ``running_n``."""
-    values = ", ".join(f"{row}, {column}, {n}, running_{n}" for n, (row, column) in cells.items())
-    return with_running_totals(counts, list(cells), *keys).selectExpr(
-        *keys, "batch_id", f"stack({len(cells)}, {values}) AS (sentiment, {outcome}, n, running_n)"
-    )
+    values = ", ".join(f"{row}, {column}, {cell}" for cell, (row, column) in cells.items())
+    stacked = f"stack({len(cells)}, {values}) AS (sentiment, {outcome}, n)"
+    rows = counts.selectExpr(*keys, "batch_id", stacked)
+    return with_running_totals(rows, ["n"], *keys, "sentiment", outcome).drop("batch_number")
 
 
 def final_report(counts: DataFrame, at_batch: int = REPORT_AT_BATCH) -> DataFrame:

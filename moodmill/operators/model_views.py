@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.domain import CLASSES, CONSTANT_FEATURE, KMEANS, NAIVE_BAYES
 from moodmill.functions.arrow import local_frame
-from moodmill.sources.models import WEIGHT_SCHEMA, Save, StoredVersion
+from moodmill.sources.models import WEIGHT_SCHEMA, StoredVersion
 
 
 def with_constants(stored: StoredVersion) -> DataFrame:
@@ -33,12 +34,13 @@ def classifiers_by_feature(stored: StoredVersion, names: Sequence[str]) -> DataF
             columns |= {f"{name}_{label}": (name, slot) for slot, label in enumerate(CLASSES)}
         else:
             columns[name] = (name, 0)
-    return _by_feature(with_constants(stored), columns)
+    named = replace(stored, saves={name: stored.save_of(name) for name in names})
+    return _by_feature(with_constants(named), columns)
 
 
 def centres_by_feature(stored: StoredVersion) -> DataFrame:
     """One row per feature at which a centre is not 0, with both coordinates and both counts."""
-    save = stored.saves.get(KMEANS, Save(KMEANS))
+    save = stored.save_of(KMEANS)
     centres = stored.weights.where(f"model = '{KMEANS}'")
     return _by_feature(centres, {"centre_0": (KMEANS, 0), "centre_1": (KMEANS, 1)}).selectExpr(
         "*", f"{save.rows_0}L AS rows_0", f"{save.rows_1}L AS rows_1"

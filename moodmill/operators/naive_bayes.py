@@ -56,7 +56,8 @@ def class_totals(tweets: DataFrame, *keys: str) -> DataFrame:
 def with_totals(model: Model, totals: pa.Table) -> Model:
     """The model after learning one key's rows of ``class_totals``."""
     is_count = pc.field("feature") == CONSTANT_FEATURE
-    counts = slot_matrix(totals.filter(is_count), len(CLASSES)).values.sum(axis=0)
+    sizes = totals.filter(is_count)
+    counts = np.bincount(sizes["slot"].to_numpy(), sizes["weight"].to_numpy(), len(CLASSES))
     weights = model.weights + slot_matrix(totals.filter(~is_count), len(CLASSES))
     return model.advanced(counts, weights=weights)
 
@@ -97,7 +98,7 @@ def merged_weights(stored: StoredVersion, tweets: DataFrame) -> DataFrame:
 def merged_save(stored: StoredVersion, sizes: Iterable[Sequence[int]], new_batches: int) -> Save:
     """The stored model's header, or a blank one, after batches of the given class sizes."""
     rows = np.reshape(list(sizes), (-1, len(CLASSES))).sum(axis=0)
-    return stored.saves.get(NAIVE_BAYES, Save(NAIVE_BAYES)).advanced(rows, new_batches)
+    return stored.save_of(NAIVE_BAYES).advanced(rows, new_batches)
 
 
 def fit_into_store(tweets: DataFrame, store: ModelStore) -> None:

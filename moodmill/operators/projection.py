@@ -19,6 +19,7 @@ from moodmill.functions.arrow import measure_vectors
 from moodmill.functions.sparse import FeatureMatrix, SparseRows
 from moodmill.operators.features import with_vectors
 from moodmill.operators.staging import Block, StagedVectors, Sums, staged_batches
+from moodmill.session import ship_package
 from moodmill.sources.storage import new_folder
 
 # A batch is fitted within one task up to this size: about 100,000 ordinary tweets.
@@ -57,9 +58,9 @@ def project_each_batch(
     Batches are measured first. The small ones are fitted side by side, each within one task. Each
     large one is fitted by the whole cluster, so no task ever holds more than ``largest_local``.
     """
-    sizes = tweets.groupBy("batch_id").agg(
-        F.expr(f"sum(octet_length(tweet) + {_BYTES_PER_ROW}) AS bytes")
-    )
+    ship_package(tweets.sparkSession)
+    content = "octet_length(tweet)" if "tweet" in tweets.columns else "8 * size(vector.features)"
+    sizes = tweets.groupBy("batch_id").agg(F.expr(f"sum({content} + {_BYTES_PER_ROW}) AS bytes"))
     large_ids = [row.batch_id for row in sizes.where(f"bytes > {largest_local}").collect()]
     is_large = F.col("batch_id").isin(large_ids)
     schema = T.StructType(list(tweets.selectExpr("batch_id", *keep).schema))

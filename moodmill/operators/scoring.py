@@ -102,7 +102,7 @@ def predict(
     key: str = "model",
     key_type: str = "string",
 ) -> DataFrame:
-    """One row per tweet and classifier, adding its ``key``, the ``score`` and the ``prediction``."""
+    """One row per tweet and classifier, adding its ``key``, ``score`` and ``prediction``."""
     keys = F.lit(list(classifiers)).cast(f"array<{key_type}>").alias(key)
     return (
         with_vectors(tweets if classifiers else tweets.limit(0))

@@ -15,30 +15,27 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import cached_property
-from itertools import accumulate, pairwise
+from itertools import pairwise
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from moodmill.domain import CLASSES, FEATURE_COUNT, POSITIVE
-from moodmill.functions.arrow import local_frame
 from moodmill.functions.sparse import FeatureMatrix, SparseRows
+from moodmill.operators.batches import batch_sizes, deal_by_batch, task_count
 from moodmill.operators.features import with_vectors
 from moodmill.session import ship_package
 from moodmill.sources.storage import SharedPath, new_folder
 
-_SMALLEST_TASK_ROWS = 4_000
-_LARGEST_TASK_ROWS = 2_000_000
 _SMALLEST_TASK_BYTES = 2 << 20
 _LARGEST_TASK_BYTES = 4 << 30
 
 # Up to this many partial vectors, of at most 8 MiB each, are added without a shuffle.
-_MOST_UNSHUFFLED_VECTORS = 48
+_MOST_UNSHUFFLED_VECTORS = 32
 
 _BLOCK_SCHEMA = T.StructType().add("block", T.BinaryType())
 _BLOCK_FILE_OPTIONS = {
@@ -80,7 +77,7 @@ class Sums:
     def total(cls, parts: Sequence[Sums]) -> Sums:
         return cls(
             FeatureMatrix.total([part.by_feature for part in parts]),
-            {name: np.sum([part.totals[name] for part in parts], axis=0) for name in parts[0].totals},
+            {name: sum(part.totals[name] for part in parts) for name in parts[0].totals},
         )
 
 
@@ -91,16 +88,15 @@ class StagedVectors:
         self.spark = folder.spark
         self._schema = schema
         self._blocks = self.spark.read.schema(_BLOCK_SCHEMA).parquet(str(folder))
-        self.tasks = _task_count(
-            self._blocks, folder.size(), _SMALLEST_TASK_BYTES, _LARGEST_TASK_BYTES
-        )
+        size = folder.size()
+        self.tasks = task_count(self.spark, size, _SMALLEST_TASK_BYTES, _LARGEST_TASK_BYTES)
 
     def rows(self) -> DataFrame:
         """The staged columns and ``vector``, one row per tweet."""
         return self._blocks.mapInArrow(_unpack, self._schema)
 
     def sum_blocks(self, kernel: Callable[[Block, Any], Sums], model: Any, width: int) -> Sums:
-        """Add up ``kernel(block, model)``, which has ``width`` sums per feature, over all blocks."""
+        """Add up ``kernel(block, model)``, with its ``width`` sums per feature, over all blocks."""
         return self.sum_shares(
             lambda blocks, shared: (kernel(block, shared) for block in blocks), model, width
         )
@@ -155,14 +151,13 @@ def staged(tweets: DataFrame, *keep: str, lasting: bool = False) -> Iterator[Sta
 def staged_batches(tweets: DataFrame, *keep: str) -> Iterator[Iterator[tuple[int, StagedVectors]]]:
     """Stage the vectors in one folder per batch; gives ``(batch_id, vectors)``, ascending.
 
-    A step over one batch then reads that batch alone. Within a batch the tweets are in an order
-    that looks random but depends only on their content.
+    A step over one batch then reads that batch alone, and finds its tweets well mixed.
     """
-    sizes = sorted(tweets.groupBy("batch_id").count().collect())
+    sizes = batch_sizes(tweets)
     if not sizes:
         yield iter(())
         return
-    vectors = with_vectors(_dealt_by_batch(tweets, sizes)).selectExpr("batch_id", *keep, "vector")
+    vectors = with_vectors(deal_by_batch(tweets, sizes)).selectExpr("batch_id", *keep, "vector")
     folder = new_folder(tweets.sparkSession, "vectors")
     ship_package(tweets.sparkSession)
     try:
@@ -170,39 +165,12 @@ def staged_batches(tweets: DataFrame, *keep: str) -> Iterator[Iterator[tuple[int
         blocks.write.options(**_BLOCK_FILE_OPTIONS).partitionBy("batch_id").parquet(str(folder))
         yield (
             (batch_id, StagedVectors(folder / f"batch_id={batch_id}", vectors.schema))
-            for batch_id, _ in sizes
+            for batch_id in sizes
         )
     finally:
         folder.remove()
 
 
-def _task_count(rows: DataFrame, amount: int, smallest: int, largest: int) -> int:
-    """One task per core, but none with less than ``smallest`` or more than ``largest`` to do."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(min(cores, amount // smallest), amount // largest + 1)
-
-
-def _dealt_by_batch(tweets: DataFrame, sizes: Sequence[tuple[int, int]]) -> DataFrame:
-    """Lay the batches end to end and cut them into equal tasks, so a burst spans many tasks."""
-    starts = list(accumulate((size for _, size in sizes), initial=0))
-    tasks = _task_count(tweets, starts[-1], _SMALLEST_TASK_ROWS, _LARGEST_TASK_ROWS)
-    spans = local_frame(
-        tweets.sparkSession,
-        [
-            {"batch_id": batch_id, "span_start": start, "span_size": size}
-            for (batch_id, size), start in zip(sizes, starts)
-        ],
-        "batch_id BIGINT, span_start BIGINT, span_size BIGINT",
-    )
-    task = f"CAST((span_start + pmod(draw, span_size)) DIV {starts[-1] // tasks + 1} AS INT)"
-    return (
-        tweets.selectExpr("*", "xxhash64(*) AS draw")
-        .join(spans, "batch_id")
-        .repartitionById(tasks, F.expr(task))
-        .sortWithinPartitions("batch_id", "draw")
-    )
-
-
 def _packed(columns: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, columns.schema) as stream:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.functions.terms import SHORTEST_TERM
+from moodmill.functions.terms import SHORTEST_TERM, TermRules, hashed_vector, stemmed_text
 
 LARGEST_INLINE_LIST = 10_000
 
@@ -38,7 +38,8 @@ class StopList:
             rows = rows.join(self._listed_words(rows, key), key, "left")
             is_listed = "coalesce(array_contains(listed, word), false)"
         else:
-            is_listed = f"word IN ({', '.join(map(repr, self._inline))})" if self._inline else "false"
+            literals = ", ".join(map(repr, self._inline))
+            is_listed = f"word IN ({literals})" if literals else "false"
         return (
             rows.withColumn("unlisted", F.expr(f"filter(words, word -> NOT {is_listed})"))
             .withColumn("removed", F.expr("CAST(size(words) - size(unlisted) AS BIGINT)"))
@@ -46,6 +47,18 @@ class StopList:
             .drop("words", "listed", "unlisted")
         )
 
+    def with_vector(
+        self, rows: DataFrame, tokens: str, key: str, name: str, *, stemming: bool = True
+    ) -> DataFrame:
+        """Add ``name``, the vector of the ``tokens`` column with this list as the stop words."""
+        if self._inline is not None:
+            rules = TermRules(stemming, frozenset(self._inline))
+            return rows.withColumn(name, hashed_vector(tokens, rules))
+        words = rows.withColumn(name, stemmed_text(tokens) if stemming else F.lower(tokens))
+        as_they_are = TermRules(stemming=False, stop_words=frozenset())
+        kept = self.apply(words, name, key).drop("removed")
+        return kept.withColumn(name, hashed_vector(name, as_they_are))
+
     def _listed_words(self, rows: DataFrame, key: str) -> DataFrame:
         """Each row's listed words. Adaptive execution splits the partitions of frequent ones."""
         return (

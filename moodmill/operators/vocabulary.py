@@ -104,7 +104,8 @@ def vocabulary_growth(tweets: DataFrame) -> DataFrame:
         with_vectors(tweets)
         .withColumn("counts", term_counts(token_text("tweet")))
         .selectExpr(
-            "batch_id", "posexplode_outer(arrays_zip(counts.term, vector.features)) AS (place, pair)"
+            "batch_id",
+            "posexplode_outer(arrays_zip(counts.term, vector.features)) AS (place, pair)",
         )
         .groupBy("batch_id")
         .agg(

@@ -13,7 +13,7 @@ from moodmill.functions.arrow import local_frame
 from moodmill.operators import cluster_reports, convergence, kmeans, model_views, projection
 from moodmill.operators.features import with_vectors
 from moodmill.operators.staging import staged
-from moodmill.sources.models import Model, ModelStore, ModelTables, Save
+from moodmill.sources.models import Model, ModelStore, ModelTables
 from moodmill.sources.storage import output_folder
 from moodmill.sources.tables import read_tweets, stream_table
 from moodmill.streaming.evaluation import ClusterAnalysis
@@ -31,7 +31,7 @@ def _assigned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_init(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Choose two tweets of the first batch by k-means++ seeding, and store them as centres."""
-    tweets = read_tweets(spark, data_dir, "train_tweets").drop("sentiment")
+    tweets = read_tweets(spark, data_dir, "train_tweets", spread=False).drop("sentiment")
     first_batch = tweets.where(F.col("batch_id") == tweets.agg(F.min("batch_id")).first()[0])
     seeds = kmeans.draw_seeds(with_vectors(first_batch).drop("tweet"))
     ModelStore(spark, output_folder(spark, out_dir)).save(seed.model for seed in seeds)
@@ -47,7 +47,8 @@ def kmeans_update(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Continue the stored centres over the archive batch by batch, and store the outcome."""
     store = ModelStore(spark, output_folder(spark, out_dir))
     if model := ModelTables(spark, data_dir).current(KMEANS).get(KMEANS):
-        store.save([kmeans.learn_batches(read_tweets(spark, data_dir, "train_tweets"), model)])
+        tweets = read_tweets(spark, data_dir, "train_tweets", spread=False)
+        store.save([kmeans.learn_batches(tweets, model)])
     return model_views.centres_by_feature(store.latest())
 
 
@@ -63,7 +64,7 @@ def convergence_stop(
     """Continue the stored centres only until they stop drifting; gives every drift measured."""
     store = ModelStore(spark, output_folder(spark, out_dir))
     if model := ModelTables(spark, data_dir).current(KMEANS).get(KMEANS):
-        tweets = read_tweets(spark, data_dir, "train_tweets")
+        tweets = read_tweets(spark, data_dir, "train_tweets", spread=False)
         convergence.train_until_settled(tweets, model, convergence.StopRule(snapshot_every), store)
     return convergence.drift_log(spark, store.latest())
 
@@ -138,9 +139,9 @@ def train_clusters_stream(
     lines = stream_table(spark, data_dir, "train_lines")
     job = ClusterTraining(lines, output_folder(spark, out_dir)).run()
     stored = job.store.latest()
-    batches_seen = stored.saves.get(KMEANS, Save(KMEANS)).batches_seen
+    batches_seen = stored.save_of(KMEANS).batches_seen
     return model_views.centres_by_feature(stored).selectExpr(
-        "*", f"{batches_seen}L AS batches_seen", f"{job.finished} AS converged"
+        "*", f"{batches_seen}L AS batches_seen", f"{job.converged} AS converged"
     )
 
 

@@ -39,7 +39,7 @@ DISTINCTIVE_TERMS = query(
         JOIN test_terms USING (id) GROUP BY cluster, term)""",
     "gaps AS (SELECT *, 2 * share - sum(share) OVER (PARTITION BY term) AS share_gap FROM shares)",
     """SELECT cluster,
-              (row_number() OVER (PARTITION BY cluster ORDER BY round(share_gap, 9) DESC, term))::INT
+              row_number() OVER (PARTITION BY cluster ORDER BY round(share_gap, 9) DESC, term)::INT
                   AS place,
               term, tweets, share_gap
        FROM gaps QUALIFY place <= 20""",
@@ -57,7 +57,8 @@ CLUSTER_QUALITY = query(
     _ASSIGNED,
     """members AS (SELECT id, cluster, sentiment, dist2, coalesce(sum(weight ** 2), 0) AS norm
                    FROM assigned LEFT JOIN test_vectors USING (id) GROUP BY ALL)""",
-    "sizes AS (SELECT cluster AS target, count(*) AS n, sum(norm) AS norms FROM members GROUP BY 1)",
+    """sizes AS (SELECT cluster AS target, count(*) AS n, sum(norm) AS norms
+                 FROM members GROUP BY cluster)""",
     """sums AS (SELECT cluster AS target, feature, sum(weight) AS total
                 FROM members JOIN test_vectors USING (id) GROUP BY ALL)""",
     """dots AS (SELECT id, target, sum(weight * total) AS dot

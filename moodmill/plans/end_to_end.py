@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from moodmill.domain import KMEANS
 from moodmill.operators import cluster_reports, envelopes, kmeans, metrics
 from moodmill.operators.scoring import classifiers_of, predict
-from moodmill.sources.models import ModelStore, ModelTables, Save
+from moodmill.sources.models import ModelStore, ModelTables
 from moodmill.sources.storage import cached, output_folder
 from moodmill.sources.tables import read_table, stream_table
 from moodmill.sources.versioned import publish_result
 from moodmill.streaming.evaluation import ClassifierEvaluation
+from moodmill.streaming.job import POLL_SECONDS
 from moodmill.streaming.training import ClassifierTraining
 
-_POLL_SECONDS = 0.2
+BATCHES_PER_RELOAD = 12
 
 
 def train_then_evaluate(
@@ -32,7 +33,6 @@ def train_then_evaluate(
         report = (
             stored.headers()
             .selectExpr("model", "rows_0 + rows_1 AS trained")
-            .where("trained > 0")
             .join(metrics.confusion_counts(predict(records, classifiers), "model"), "model")
             .selectExpr("model", "trained", f"{metrics.TOTAL} AS tested", *metrics.CELLS)
             .selectExpr("*", "(n00 + n44) / tested AS accuracy")
@@ -49,7 +49,7 @@ def cluster_then_analyse(
     with _validated(spark, data_dir, "train_lines", out_dir) as records:
         start = ModelTables(spark, data_dir).current(KMEANS)
         store.save(kmeans.learn_batches(records, model) for model in start.values())
-    save = store.latest().saves.get(KMEANS, Save(KMEANS))
+    save = store.latest().save_of(KMEANS)
     with _validated(spark, data_dir, "test_lines", out_dir) as records:
         report = cluster_reports.class_split(kmeans.assign_to_current(records, store), save)
         return publish_result(report if start else report.limit(0), out_dir, "report")
@@ -66,10 +66,12 @@ def evaluate_while_training(
     out_dir = output_folder(spark, out_dir)
     training = ClassifierTraining(stream_table(spark, data_dir, "train_lines"), f"{out_dir}/models")
     lines = stream_table(spark, data_dir, "test_lines")
-    evaluation = ClassifierEvaluation(lines, training.store, f"{out_dir}/evaluation")
+    evaluation = ClassifierEvaluation(
+        lines, training.store, f"{out_dir}/evaluation", batches_per_reload=BATCHES_PER_RELOAD
+    )
     trainer = training.start()
     try:
-        while not training.batches_saved and not trainer.awaitTermination(_POLL_SECONDS):
+        while not training.store.table.versions() and not trainer.awaitTermination(POLL_SECONDS):
             pass
         evaluation.run()
         trainer.awaitTermination()

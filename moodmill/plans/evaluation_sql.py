@@ -17,7 +17,8 @@ _ALL = f"{vectorized(tweets('test'), 'test')}, {CURRENT_SAVES}, {scored('test')}
 _LABELLED = f"{vectorized(tweets('test', LABELLED), 'test')}, {CURRENT_SAVES}, {scored('test')}"
 _FEED = vectorized(records("test", LABELLED), "test")
 _COMPLETE = "complete_saves AS (FROM model_saves WHERE complete)"
-_BATCHES = f"batches AS (SELECT model, batch_id, count(*) AS tweets, {CELLS} FROM scored GROUP BY ALL)"
+_BATCHES = f"""batches AS (
+    SELECT model, batch_id, count(*) AS tweets, {CELLS} FROM scored GROUP BY ALL)"""
 
 CURRENT_WEIGHTS = query(
     CURRENT_SAVES,
@@ -49,8 +50,10 @@ FINAL_REPORT = query(
     _LABELLED,
     "covered AS (SELECT DISTINCT batch_id FROM test ORDER BY batch_id LIMIT 80)",
     f"""SELECT model, max(batch_id) AS last_batch_id, {CELLS},
-               n00 / greatest(n00 + n40, 1) AS precision_0, n00 / greatest(n00 + n04, 1) AS recall_0,
-               2 * n00 / greatest(2 * n00 + n04 + n40, 1) AS f1_0, (n00 + n44) / count(*) AS accuracy
+               n00 / greatest(n00 + n40, 1) AS precision_0,
+               n00 / greatest(n00 + n04, 1) AS recall_0,
+               2 * n00 / greatest(2 * n00 + n04 + n40, 1) AS f1_0,
+               (n00 + n44) / count(*) AS accuracy
         FROM scored JOIN covered USING (batch_id)
         GROUP BY model HAVING count(DISTINCT batch_id) = 80""",
 )
@@ -87,7 +90,8 @@ REPLAYED_BATCHES = query(
 PAIR_AGREEMENT = query(
     _LABELLED,
     "hits AS (SELECT id, model, prediction = sentiment AS hit FROM scored)",
-    """SELECT a.model AS model_a, b.model AS model_b, count(*) FILTER (a.hit AND b.hit) AS both_right,
+    """SELECT a.model AS model_a, b.model AS model_b,
+              count(*) FILTER (a.hit AND b.hit) AS both_right,
               count(*) FILTER (a.hit > b.hit) AS only_a, count(*) FILTER (a.hit < b.hit) AS only_b,
               count(*) FILTER (NOT a.hit AND NOT b.hit) AS both_wrong
        FROM hits a JOIN hits b USING (id) WHERE a.model < b.model GROUP BY ALL""",
@@ -119,7 +123,8 @@ CONFIDENT_ERRORS = query(
 HASHTAG_MOOD = query(
     _ALL,
     r"""tagged AS (
-        SELECT DISTINCT id, prediction, lower(unnest(regexp_extract_all(tweet, '#(\w+)', 1))) AS hashtag
+        SELECT DISTINCT id, prediction,
+               lower(unnest(regexp_extract_all(tweet, '#(\w+)', 1))) AS hashtag
         FROM scored WHERE model = 'nb')""",
     """SELECT hashtag, count(*) AS tweets, count(*) FILTER (prediction = 4) AS positive,
               positive / tweets AS positive_share

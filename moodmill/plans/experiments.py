@@ -13,7 +13,8 @@ from moodmill.sources.tables import read_table, read_tweets
 
 
 def _training_and_held_out(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [labelled(read_tweets(spark, data_dir, name)) for name in ("train_tweets", "test_tweets")]
+    names = ("train_tweets", "test_tweets")
+    return [labelled(read_tweets(spark, data_dir, name)) for name in names]
 
 
 def nb_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ def _fitted(
     bits: int = 20,
     **terms: str,
 ) -> str:
-    """Fit one model per ``save_id`` in ``ids`` on the tweets that it ``learns``, and score with it."""
+    """Fit a model per ``save_id`` in ``ids`` on the tweets it ``learns``, and score with it."""
     return f"""{vectors("train", variant, bits=bits, **terms)},
     {vectors("test", variant, bits=bits, **terms)},
     lessons{variant} AS (FROM (SELECT *, unnest({ids}) AS save_id FROM train) WHERE {learns}),

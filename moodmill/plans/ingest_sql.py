@@ -32,7 +32,8 @@ BATCH_PROGRESS = " UNION ALL ".join(
 )
 
 ROW_POSITIONS = """
-    SELECT tweet_id, batch_id, row_number() OVER (PARTITION BY batch_id ORDER BY tweet_id) AS row_idx
+    SELECT tweet_id, batch_id,
+           row_number() OVER (PARTITION BY batch_id ORDER BY tweet_id) AS row_idx
     FROM train_tweets WHERE tweet IS NOT NULL"""
 
 LANDED_TWEETS = query(

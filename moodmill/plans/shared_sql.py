@@ -66,7 +66,7 @@ def tweets(name: str, condition: str = "true") -> str:
 
 
 def records(name: str, condition: str = "true", seconds: int = 5) -> str:
-    """From ``<name>_lines``: ``<name>_pieces``, all ``<name>_records``, and good ones as ``<name>``."""
+    """A feed's ``<name>_pieces``, all its ``<name>_records``, and the good ones as ``<name>``."""
     return rf"""{name}_pieces AS (
         SELECT line_id, piece::INT AS piece,
                floor(epoch_us(received_at) / {seconds}e6)::BIGINT AS batch_id, content
@@ -177,7 +177,8 @@ def scored(
         GROUP BY ALL),
     scored{variant} AS MATERIALIZED (
         SELECT *, product + CASE WHEN model != 'nb' THEN intercept
-                                 WHEN least(rows_0, rows_1) > 0 THEN ln(rows_1 / rows_0) END AS score,
+                                 WHEN least(rows_0, rows_1) > 0 THEN ln(rows_1 / rows_0)
+                            END AS score,
                IF(coalesce(round(score, 9) > 0, rows_1 > 0), 4, 0) AS prediction
         FROM products{variant} JOIN scorers{variant} USING (save_id) JOIN {name} USING (id))"""
 
@@ -225,7 +226,9 @@ def _stems(uses: str) -> str:
     derived = {"ic": "icate|iciti|ical", "al": "alize", "": "ative|ful|ness"}
 
     def replacing(endings: dict[str, str]) -> tuple[str, str]:
-        cases = " ".join(f"WHEN suffix SIMILAR TO '{old}' THEN '{new}'" for new, old in endings.items())
+        cases = " ".join(
+            f"WHEN suffix SIMILAR TO '{old}' THEN '{new}'" for new, old in endings.items()
+        )
         return "|".join(endings.values()), f"WHEN {long_enough} THEN base || CASE {cases} END"
 
     steps = [
@@ -244,13 +247,15 @@ def _stems(uses: str) -> str:
         replacing(compound),
         replacing(derived),
         ("al|[ae]nce|er|ic|[ai]ble|ant|e?ment|ent|ion|ous?|ism|ate|iti|i[vz]e",
-         f"""WHEN regexp_matches(base, '{two_syllables}') AND (suffix != 'ion' OR base[-1] SIMILAR TO '[st]')
+         f"""WHEN regexp_matches(base, '{two_syllables}')
+                  AND (suffix != 'ion' OR base[-1] IN ('s', 't'))
              THEN base"""),
         ("e", f"WHEN {long_enough} AND NOT {short} THEN base"),
         ("ll", f"WHEN regexp_matches(w, '{two_syllables}') THEN w[:-2]"),
     ]
     stages = [
-        rf"""step_0 AS (SELECT DISTINCT token, regexp_replace(token, '(^|{vowel})y', '\1Y', 'g') AS w
+        rf"""step_0 AS (SELECT DISTINCT token,
+                               regexp_replace(token, '(^|{vowel})y', '\1Y', 'g') AS w
                         FROM {uses})"""
     ]
     for number, (endings, cases) in enumerate(steps):
@@ -264,10 +269,10 @@ def _stems(uses: str) -> str:
     return query(
         *stages,
         f"""SELECT token, CASE
-                WHEN length(token) < 3 OR token SIMILAR TO 'sky|news|howe|(pro|ex|suc)ceed' THEN token
+                WHEN token SIMILAR TO '..?|sky|news|howe|proceed|exceed|succeed' THEN token
                 WHEN token = 'skies' THEN 'sky'
-                WHEN token SIMILAR TO '[dlt]ying' THEN token[1] || 'ie'
-                WHEN token SIMILAR TO '(inn|out|cann)ings?' THEN rtrim(token, 's')
+                WHEN token SIMILAR TO 'dying|lying|tying' THEN token[1] || 'ie'
+                WHEN token SIMILAR TO '(inning|outing|canning)s?' THEN rtrim(token, 's')
                 ELSE lower(w) END AS stem
             FROM step_{len(steps)}""",
     )
@@ -291,9 +296,11 @@ def _hashes(terms: str) -> str:
             FROM (
                 SELECT term, xor(xor(
                     list_reduce(chunks[:length(term) // 4],
-                                lambda h, k: ({rotated("xor(h, k)", 13)} * 5 + {0xE6546B64}) % {2**32},
+                                lambda h, k: ({rotated("xor(h, k)", 13)} * 5 + {0xE6546B64})
+                                             % {2**32},
                                 0::BIGINT),
                     coalesce(chunks[length(term) // 4 + 1], 0)), length(term)) AS h1
-                FROM (SELECT term, [{mixed} FOR k IN [{chunk} FOR start IN range(1, length(term) + 1, 4)]]
+                FROM (SELECT term,
+                             [{mixed} FOR k IN [{chunk} FOR start IN range(1, length(term) + 1, 4)]]
                                    AS chunks
                       FROM ({terms}))))"""

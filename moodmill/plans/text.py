@@ -8,7 +8,7 @@ from moodmill.functions import cleaning, terms, tokens
 from moodmill.operators import features, vocabulary
 from moodmill.operators.stop_list import StopList
 from moodmill.sources.storage import output_folder
-from moodmill.sources.tables import read_table, read_tweets, stream_tweets
+from moodmill.sources.tables import read_table, read_tweets, stream_table, stream_tweets
 from moodmill.streaming.tweets import FrequentTerms, StemDictionary, VectorLanding
 
 
@@ -83,7 +83,7 @@ def feature_vectors_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Stream the archive into a vector table, and read that table back."""
-    tweets = stream_tweets(spark, data_dir, "train_tweets")
+    tweets = stream_table(spark, data_dir, "train_tweets")
     return VectorLanding(tweets, output_folder(spark, out_dir)).run().table.read_all()
 
 

@@ -45,7 +45,8 @@ TERM_COUNTS = query(_ARCHIVE, "SELECT id AS tweet_id, term, occurrences FROM tra
 
 UNLISTED_STEMS = query(
     _ARCHIVE,
-    f"marked AS (SELECT *, stem IN ({OWN_STOP_LIST}) AS listed FROM train_words WHERE len(stem) > 1)",
+    f"""marked AS (SELECT *, stem IN ({OWN_STOP_LIST}) AS listed
+                   FROM train_words WHERE length(stem) > 1)""",
     """SELECT tweet_id,
               coalesce(string_agg(stem, ' ' ORDER BY place) FILTER (NOT listed), '') AS kept,
               count(*) FILTER (listed) AS removed

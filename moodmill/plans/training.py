@@ -23,8 +23,8 @@ from moodmill.streaming.training import ClassifierTraining, NaiveBayesTraining
 TELLING_TERMS = 25
 
 
-def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labelled(read_tweets(spark, data_dir, "train_tweets"))
+def _archive(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
+    return labelled(read_tweets(spark, data_dir, "train_tweets", spread=spread))
 
 
 def nb_train(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -63,7 +63,7 @@ def linear_minibatch_train(
 ) -> DataFrame:
     """Train and store the linear models by one averaged step per batch, alike on any cluster."""
     models = [Model.untrained(name) for name in LINEAR_MODELS]
-    with staged_batches(_archive(spark, data_dir), "sentiment") as batches:
+    with staged_batches(_archive(spark, data_dir, spread=False), "sentiment") as batches:
         for _, batch in batches:
             models = linear.learn_averaged(batch, models)
     store = ModelStore(spark, output_folder(spark, out_dir))
@@ -92,7 +92,7 @@ def train_classifiers_stream(
     lines = stream_table(spark, data_dir, "train_lines")
     job = ClassifierTraining(lines, output_folder(spark, out_dir), batch_seconds)
     stored = job.run().store.latest()
-    batches_seen = stored.saves[NAIVE_BAYES].batches_seen
+    batches_seen = stored.save_of(NAIVE_BAYES).batches_seen
     return model_views.classifiers_by_feature(stored, CLASSIFIERS).selectExpr(
         "*", f"{batches_seen}L AS batches_seen"
     )
@@ -137,7 +137,7 @@ def _train_and_score(
     spark: SparkSession, data_dir: str, out_dir: str | None, name: str
 ) -> DataFrame:
     model = Model.untrained(name)
-    with staged_batches(_archive(spark, data_dir), "sentiment") as batches:
+    with staged_batches(_archive(spark, data_dir, spread=False), "sentiment") as batches:
         for _, batch in batches:
             [model] = linear.learn_online(batch, [model])
     ModelStore(spark, output_folder(spark, out_dir)).save([model])

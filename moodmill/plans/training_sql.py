@@ -29,7 +29,7 @@ TELLING_TERMS = query(
         JOIN (SELECT DISTINCT term, feature FROM train_terms) USING (feature)
         WHERE own.sentiment != other.sentiment)""",
     """SELECT sentiment,
-              (row_number() OVER (PARTITION BY sentiment ORDER BY round(log_ratio, 9) DESC, term))::INT
+              row_number() OVER (PARTITION BY sentiment ORDER BY -round(log_ratio, 9), term)::INT
                   AS place,
               term, feature, log_ratio
        FROM ratios QUALIFY place <= 25""",
@@ -41,7 +41,8 @@ CONTINUED_TOTALS = query(
     "earlier AS (FROM current_saves WHERE model = 'nb')",
     """parts AS (SELECT sentiment, feature, weight FROM train JOIN train_vectors USING (id)
                  UNION ALL
-                 SELECT 4 * slot, feature, weight FROM model_weights JOIN earlier USING (save_id))""",
+                 SELECT 4 * slot, feature, weight
+                 FROM model_weights JOIN earlier USING (save_id))""",
     """sizes AS (SELECT sentiment, sum(n)::BIGINT AS class_tweets
                  FROM (SELECT sentiment, 1 AS n FROM train
                        UNION ALL SELECT unnest([0, 4]), unnest([rows_0, rows_1]) FROM earlier)

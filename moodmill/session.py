@@ -23,7 +23,9 @@ _shipping = threading.Lock()
 _shipped_to: set[str] = set()
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """A session suited to these jobs. They also run on any session of the caller's own."""
     builder = SparkSession.builder.appName("moodmill")
     if master:

@@ -141,7 +141,9 @@ class ModelStore:
             return StoredVersion.empty(self._spark)
         notes = self.table.notes(version)
         saves = {header["model"]: Save(**header) for header in notes["saves"]}
-        return StoredVersion(saves, self.table.read([version]), notes["progress"])
+        # An empty name comes back as null from a folder name.
+        weights = self.table.read([version]).fillna("", "model")
+        return StoredVersion(saves, weights, notes["progress"])
 
     def current(self, *names: str) -> dict[str, Model]:
         return self.latest().load(*names)
@@ -164,7 +166,7 @@ class ModelStore:
 
 @dataclass(frozen=True)
 class StoredVersion:
-    """One save per model, their ``(model, slot, feature, weight)`` rows and a trainer's progress."""
+    """One save per model, their ``(model, slot, feature, weight)`` rows, and training progress."""
 
     saves: dict[str, Save]
     weights: DataFrame
@@ -174,6 +176,10 @@ class StoredVersion:
     def empty(cls, spark: SparkSession) -> StoredVersion:
         return cls({}, local_frame(spark, [], WEIGHT_SCHEMA), {})
 
+    def save_of(self, name: str) -> Save:
+        """The named model's save, or that of a model that has learned nothing."""
+        return self.saves.get(name, Save(name))
+
     def load(self, *names: str) -> dict[str, Model]:
         """Fetch those of the named models that this version has."""
         saves = [self.saves[name] for name in names if name in self.saves]

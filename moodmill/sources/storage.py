@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,21 +28,21 @@ class SharedPath:
         return SharedPath(self.spark, f"{self.location}/{name}")
 
     def exists(self) -> bool:
-        files, path = self._resolve()
+        files, path = self._handles
         return files.exists(path)
 
     def is_file(self) -> bool:
-        files, path = self._resolve()
+        files, path = self._handles
         return files.isFile(path)
 
     def size(self) -> int:
         """Bytes in this file, or in all files below this folder."""
-        files, path = self._resolve()
+        files, path = self._handles
         return files.getContentSummary(path).getLength()
 
     def partition_numbers(self, column: str) -> list[int]:
         """The numbers ``n`` of the sub-folders named ``column=n``, ascending."""
-        files, path = self._resolve()
+        files, path = self._handles
         if not files.exists(path):
             return []
         # Joined in the JVM: fetching the names one by one costs a round trip each.
@@ -50,7 +51,7 @@ class SharedPath:
         return sorted(map(int, re.findall(rf"/{column}=(\d+)[,}}]", listing)))
 
     def read_bytes(self) -> bytes:
-        files, path = self._resolve()
+        files, path = self._handles
         stream = files.open(path)
         try:
             return bytes(stream.readAllBytes())
@@ -59,7 +60,7 @@ class SharedPath:
 
     def write_bytes(self, content: bytes) -> None:
         """Create this file; fail if it exists."""
-        files, path = self._resolve()
+        files, path = self._handles
         stream = files.create(path, False)
         try:
             stream.write(content)
@@ -68,8 +69,8 @@ class SharedPath:
 
     def rename(self, target: SharedPath) -> None:
         """Give this path a name that is not taken yet."""
-        files, path = self._resolve()
-        _, destination = target._resolve()
+        files, path = self._handles
+        _, destination = target._handles
         if files.exists(destination):
             raise FileExistsError(target.location)
         if not files.rename(path, destination):
@@ -78,7 +79,8 @@ class SharedPath:
     def _java(self, class_name: str):
         return getattr(self.spark._jvm, class_name)
 
-    def _resolve(self):
+    @cached_property
+    def _handles(self):
         path = self._java("org.apache.hadoop.fs.Path")(self.location)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
@@ -91,15 +93,15 @@ class OwnFolder(SharedPath):
 
     def rename(self, target: SharedPath) -> None:
         super().rename(target)
-        self.location = target.location
+        self.location, self._handles = target.location, target._handles
 
     def remove(self) -> None:
-        files, path = self._resolve()
+        files, path = self._handles
         files.delete(path, True)
 
     def remove_on_exit(self) -> None:
         """Keep the folder, which must exist by now, until the application ends."""
-        files, path = self._resolve()
+        files, path = self._handles
         files.deleteOnExit(path)
 
 

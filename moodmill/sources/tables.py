@@ -39,9 +39,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_tweets(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The non-null tweets of a tweet table, ready for text processing."""
-    return _ready_for_text(read_table(spark, data_dir, name), table_path(data_dir, name))
+def read_tweets(spark: SparkSession, data_dir: str, name: str, *, spread: bool = True) -> DataFrame:
+    """The non-null tweets of a tweet table. Jobs that shuffle them anyway need no ``spread``."""
+    tweets = read_table(spark, data_dir, name).where("tweet IS NOT NULL")
+    return _spread_if_small(tweets, table_path(data_dir, name)) if spread else tweets
 
 
 def stream_parquet(
@@ -63,16 +64,15 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_tweets(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``read_tweets`` as a stream."""
-    return _ready_for_text(stream_table(spark, data_dir, name), table_path(data_dir, name))
+    """A tweet table as a stream, spread over the cores for text processing."""
+    return _spread_if_small(stream_table(spark, data_dir, name), table_path(data_dir, name))
 
 
-def _ready_for_text(tweets: DataFrame, path: str) -> DataFrame:
+def _spread_if_small(tweets: DataFrame, path: str) -> DataFrame:
     """A table too small to give every core a split is spread out. Larger ones are not shuffled."""
     spark = tweets.sparkSession
     size, cores = SharedPath(spark, path).size(), spark.sparkContext.defaultParallelism
     tasks = min(cores, size // _SMALLEST_TEXT_TASK)
-    tweets = tweets.where("tweet IS NOT NULL")
     if tasks > 1 and size < cores * _SMALLEST_SCAN_SPLIT:
         return tweets.repartition(tasks, "tweet_id")
     return tweets

@@ -58,11 +58,8 @@ class VersionedTable:
         if self.has(version):
             return
         staging = OwnFolder(self.folder, "_staging")
-        rows = rows.selectExpr(*self.schema.names)
-        if self._partition_by:
-            # Few files per folder, while adaptive execution still splits an oversized partition.
-            rows = rows.hint("rebalance", *self._partition_by)
-        rows.write.partitionBy(*self._partition_by).parquet(str(staging))
+        writer = rows.selectExpr(*self.schema.names).write
+        writer.partitionBy(*self._partition_by).parquet(str(staging))
         if notes is not None:
             (staging / _NOTES_FILE).write_bytes(json.dumps(notes).encode())
         staging.rename(self._part(version))

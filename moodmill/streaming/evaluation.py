@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import logging
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.domain import BATCH_SECONDS, CLASSIFIERS, KMEANS
 from moodmill.operators import cluster_reports, kmeans, metrics
+from moodmill.operators.batches import batch_sizes
 from moodmill.operators.features import with_vectors
 from moodmill.operators.projection import project_each_batch
 from moodmill.operators.scoring import classifiers_of, predict
 from moodmill.sources.models import ModelSource, saves_frame
+from moodmill.sources.storage import materialize
 from moodmill.streaming.intake import LineJob
 
 _log = logging.getLogger(__name__)
@@ -28,6 +32,9 @@ class ClassifierEvaluation(LineJob):
     - ``scored``: a log of confusion counts by model, batch and the save that was used.
     - ``batches``: each batch's counts and metrics with running totals, corrected for late lines.
     - ``report``: the totals over the first ``report_at`` batches, once there are that many.
+
+    Every batch is scored by the saves that are current at that moment. When a backlog puts many
+    batches into one epoch they are scored in one scan, or ``batches_per_reload`` at a time.
     """
 
     classes_only = True
@@ -39,10 +46,13 @@ class ClassifierEvaluation(LineJob):
         out_dir: str,
         report_at: int = metrics.REPORT_AT_BATCH,
         batch_seconds: int = BATCH_SECONDS,
+        *,
+        batches_per_reload: int | None = None,
     ) -> None:
         super().__init__(source, out_dir, batch_seconds)
         self._models = models
         self._report_at = report_at
+        self._batches_per_reload = batches_per_reload
         cells = _typed(metrics.CELLS, "BIGINT")
         running = _typed((f"running_{cell}" for cell in metrics.CELLS), "BIGINT")
         self.scored = self.log_table(
@@ -60,22 +70,35 @@ class ClassifierEvaluation(LineJob):
         )
 
     def process_records(self, records: DataFrame, epoch: int) -> None:
-        models = self._models.current(*CLASSIFIERS)
-        counts = metrics.confusion_counts(predict(records, classifiers_of(models)), "model", "batch_id")
-        self.scored.publish(epoch, counts.join(saves_frame(self.spark, models.values()), "model"))
+        self.scored.publish(epoch, self._score_in_turn(records))
 
         # Built on what was published, the totals agree with the log even if a crash came between.
         new = self.scored.read([epoch]).drop("save_id", "batches_seen")
         totals = metrics.add_counts(self.batches.read_latest(), new, "model", "batch_id")
         totals = metrics.with_running_totals(totals, list(metrics.CELLS), "model")
         self.batches.publish(epoch, metrics.with_macro_metrics(totals))
-        self.report.publish(epoch, metrics.final_report(self.batches.read([epoch]), self._report_at))
+        report = metrics.final_report(self.batches.read([epoch]), self._report_at)
+        self.report.publish(epoch, report)
+
+    def _score_in_turn(self, records: DataFrame) -> DataFrame:
+        per_reload = self._batches_per_reload
+        turns = list(batched(batch_sizes(records), per_reload)) if per_reload else []
+        if len(turns) < 2:
+            return self._score(records)
+        parts = [records.where(f"batch_id BETWEEN {turn[0]} AND {turn[-1]}") for turn in turns]
+        return reduce(DataFrame.unionByName, (materialize(self._score(part)) for part in parts))
+
+    def _score(self, records: DataFrame) -> DataFrame:
+        models = self._models.current(*CLASSIFIERS)
+        predictions = predict(records, classifiers_of(models))
+        counts = metrics.confusion_counts(predictions, "model", "batch_id")
+        return counts.join(saves_frame(self.spark, models.values()), "model")
 
 
 class ClusterAnalysis(LineJob):
     """Assigns every record to a current centre and maps it on axes fitted to its own batch.
 
-    Late records change their batch's axes, so that batch's points are written anew. ``points`` gives
+    Late records change their batch's axes, so its points are written anew. ``points`` gives
     the newest of each batch, and ``counts`` has the running counts of class by cluster.
     """
 
@@ -95,7 +118,7 @@ class ClusterAnalysis(LineJob):
             "batch_id",
         )
         self._batches = self.state_table(
-            "batches", f"batch_id BIGINT, mapped_in BIGINT, {_typed(cluster_reports.CELLS, 'BIGINT')}"
+            "batches", _typed(["batch_id", "mapped_in", *cluster_reports.CELLS], "BIGINT")
         )
         self.counts = self.state_table(
             "counts", "batch_id BIGINT, sentiment INT, cluster INT, n BIGINT, running_n BIGINT"
@@ -122,7 +145,8 @@ class ClusterAnalysis(LineJob):
             self._publish_points(kmeans.assign(records, model.weights), epoch)
         new = cluster_reports.class_counts(self._points.read([epoch]))
         untouched = self._batches.read_latest().join(new, "batch_id", "left_anti")
-        self._batches.publish(epoch, untouched.unionByName(new.withColumn("mapped_in", F.lit(epoch))))
+        remapped = new.withColumn("mapped_in", F.lit(epoch))
+        self._batches.publish(epoch, untouched.unionByName(remapped))
         self.counts.publish(epoch, cluster_reports.contingency(self._batches.read([epoch])))
 
     def _publish_points(self, assigned: DataFrame, epoch: int) -> None:

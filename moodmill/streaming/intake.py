@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from moodmill.domain import BATCH_SECONDS
 from moodmill.operators import envelopes
 from moodmill.sources.storage import SharedPath, cached
+from moodmill.streaming.background import background
 from moodmill.streaming.job import StreamJob
 
 _LEDGER_PERIOD_SECONDS = 300
@@ -62,7 +63,8 @@ class LineJob(StreamJob):
         super().__init__(source, folder, batch_seconds)
         line_key = source.drop("received_at", "payload").schema
         self.record_key = f"{line_key.toDDL()}, piece INT, record_key STRING, batch_id BIGINT"
-        self.quarantine = self.log_table("quarantine", f"{self.record_key}, reason STRING, raw STRING")
+        rejects = f"{self.record_key}, reason STRING, raw STRING"
+        self.quarantine = self.log_table("quarantine", rejects)
         self._ledger = LineLedger(self.folder / "seen_lines", line_key)
 
     @abstractmethod
@@ -71,7 +73,8 @@ class LineJob(StreamJob):
 
     def process(self, rows: DataFrame, epoch: int) -> None:
         pieces = envelopes.split_lines(self._ledger.unseen(rows, epoch), self.batch_seconds)
-        with cached(envelopes.read_records(pieces, classes_only=self.classes_only)) as records:
+        parsed = envelopes.read_records(pieces, classes_only=self.classes_only)
+        with cached(parsed) as records, background(self.spark) as start:
+            start(self._ledger.remember, rows, epoch)
             self.quarantine.publish(epoch, envelopes.rejected(records))
             self.process_records(envelopes.accepted(records), epoch)
-        self._ledger.remember(rows, epoch)

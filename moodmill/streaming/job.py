@@ -21,7 +21,7 @@ from moodmill.sources.storage import SharedPath
 from moodmill.sources.versioned import VersionedTable
 
 _STATE_VERSIONS_KEPT = 100
-_POLL_SECONDS = 0.2
+POLL_SECONDS = 0.2
 
 
 class StreamJob(ABC):
@@ -30,42 +30,33 @@ class StreamJob(ABC):
     Running it again with the same folder resumes where it stopped.
     """
 
-    output_mode = "append"
-
     def __init__(self, source: DataFrame, folder: str, batch_seconds: int = BATCH_SECONDS) -> None:
         self.source = source
         self.spark = source.sparkSession
         self.folder = SharedPath(self.spark, folder)
         self.checkpoint = self.folder / "_checkpoint"
         self.batch_seconds = batch_seconds
+        self.finished = False
+
+    def restore(self) -> None:
+        """Load whatever the job keeps in memory between epochs. Called before every start."""
 
     @abstractmethod
     def process(self, rows: DataFrame, epoch: int) -> None:
-        """Handle one epoch. Must be safe to repeat, from any point at which it may fail."""
-
-    @property
-    def finished(self) -> bool:
-        """Whether the job wants no more input."""
-        return False
+        """Handle one epoch; set ``finished`` to end the job. Must be safe to repeat."""
 
     def start(self, *, live: bool = False) -> StreamingQuery:
         """Start in the background: once per batch interval if ``live``, else until drained."""
-        ship_package(self.spark)
-        trigger = {"processingTime": f"{self.batch_seconds} seconds"} if live else {"availableNow": True}
-        return (
-            self.source.writeStream.foreachBatch(self.process)
-            .outputMode(self.output_mode)
-            .option("checkpointLocation", str(self.checkpoint))
-            .trigger(**trigger)
-            .start()
-        )
+        self.restore()
+        return self._launch(live)
 
     def run(self, *, live: bool = False) -> Self:
         """Start, and wait until the input is drained, the job has finished or the stream fails."""
+        self.restore()
         if not self.finished:
-            query = self.start(live=live)
+            query = self._launch(live)
             try:
-                while not query.awaitTermination(_POLL_SECONDS) and not self.finished:
+                while not query.awaitTermination(POLL_SECONDS) and not self.finished:
                     pass
             finally:
                 query.stop()
@@ -78,3 +69,12 @@ class StreamJob(ABC):
     def state_table(self, name: str, schema: str | StructType) -> VersionedTable:
         """A table that each epoch replaces."""
         return VersionedTable(self.folder / name, schema, keep=_STATE_VERSIONS_KEPT)
+
+    def _launch(self, live: bool) -> StreamingQuery:
+        ship_package(self.spark)
+        writer = self.source.writeStream.option("checkpointLocation", str(self.checkpoint))
+        if live:
+            writer = writer.trigger(processingTime=f"{self.batch_seconds} seconds")
+        else:
+            writer = writer.trigger(availableNow=True)
+        return writer.foreachBatch(self.process).start()

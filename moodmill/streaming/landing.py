@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from moodmill.domain import BATCH_SECONDS
 from moodmill.operators import envelopes
+from moodmill.operators.batches import deal_by_batch
 from moodmill.sources.lines import logged_lines
 from moodmill.sources.storage import OwnFolder, cached
 from moodmill.sources.tables import LINE_SCHEMA
@@ -58,7 +59,7 @@ class TweetLanding(LineJob):
         self.tweets = self.log_table("tweets", schema, "feed", "batch_id")
 
     def process_records(self, records: DataFrame, epoch: int) -> None:
-        self.tweets.publish(epoch, records)
+        self.tweets.publish(epoch, deal_by_batch(records))
 
 
 class TextFileIngest(StreamJob):
@@ -70,7 +71,8 @@ class TextFileIngest(StreamJob):
     def __init__(self, source: DataFrame, out_dir: str, batch_seconds: int = BATCH_SECONDS) -> None:
         super().__init__(source, out_dir, batch_seconds)
         self.tweets = self.log_table("tweets", "record_key STRING, sentiment INT, tweet STRING")
-        self.quarantine = self.log_table("quarantine", "record_key STRING, reason STRING, raw STRING")
+        rejects = "record_key STRING, reason STRING, raw STRING"
+        self.quarantine = self.log_table("quarantine", rejects)
 
     def process(self, rows: DataFrame, epoch: int) -> None:
         with cached(envelopes.read_records(envelopes.non_blank(rows))) as records:

@@ -1,4 +1,8 @@
-"""Trainers that learn from a raw feed and save as they go."""
+"""Trainers that learn from a raw feed and save as they go.
+
+A trainer's folder is a ``ModelStore``. Each save records which rows it has learned, so a restart
+neither loses nor relearns any.
+"""
 
 from __future__ import annotations
 
@@ -12,6 +16,7 @@ from moodmill.operators import kmeans, linear, naive_bayes
 from moodmill.operators.convergence import ClusterRun, StopRule
 from moodmill.operators.staging import StagedVectors, staged_batches
 from moodmill.sources.models import Model, ModelSource, ModelStore, ModelTables
+from moodmill.streaming.background import background
 from moodmill.streaming.intake import LineJob
 from moodmill.streaming.progress import Progress
 
@@ -37,36 +42,40 @@ class ClassifierTraining(LineJob):
     ) -> None:
         super().__init__(source, model_dir, batch_seconds)
         self.store = ModelStore(self.spark, model_dir)
+        self._names = names
+        self._start_from = start_from
+        self._models: list[Model] = []
+        self._progress = Progress()
+
+    def restore(self) -> None:
         stored = self.store.latest()
-        inherits = start_from is not None and not stored.saves
-        found = start_from.current(*names) if inherits else stored.load(*names)
-        self._models = {name: found.get(name, Model.untrained(name)) for name in names}
+        inherits = self._start_from is not None and not stored.saves
+        found = self._start_from.current(*self._names) if inherits else stored.load(*self._names)
+        self._models = [found.get(name, Model.untrained(name)) for name in self._names]
         self._progress = Progress.restore(stored.progress)
-        if not stored.saves:
-            self.store.save(self._models.values())
-
-    @property
-    def batches_saved(self) -> int:
-        return max(model.batches_seen for model in self._models.values())
+        if inherits:
+            self.store.save(self._models)
 
     def process_records(self, records: DataFrame, epoch: int) -> None:
-        with staged_batches(records, "sentiment") as batches:
+        with staged_batches(records, "sentiment") as batches, background(self.spark) as start:
             for batch_id, batch in batches:
                 if self._progress.covers(epoch, batch_id):
                     continue
-                models = self._learn(batch, int(self._progress.is_new(batch_id)))
-                progress = self._progress.after(epoch, batch_id)
-                self.store.save(models, progress.notes())
-                self._models, self._progress = {model.model: model for model in models}, progress
-                _log.info("learned batch %d; %d so far", batch_id, models[0].batches_seen)
+                self._models = self._learn(batch, int(self._progress.is_new(batch_id)))
+                self._progress = self._progress.after(epoch, batch_id)
+                start(self.store.save, self._models, self._progress.notes())
+                _log.info("learned batch %d; %d so far", batch_id, self._models[0].batches_seen)
 
     def _learn(self, batch: StagedVectors, new_batches: int) -> list[Model]:
-        others = [model for name, model in self._models.items() if name != NAIVE_BAYES]
-        models, by_class = linear.learn_online_with_totals(batch, others, new_batches=new_batches)
-        if bayes := self._models.get(NAIVE_BAYES):
-            totals = bayes.weights + by_class.by_feature
-            models.append(bayes.advanced(by_class.totals["rows"], new_batches, weights=totals))
-        return models
+        others = [model for model in self._models if model.model != NAIVE_BAYES]
+        learned, by_class = linear.learn_online_with_totals(batch, others, new_batches=new_batches)
+        return learned + [
+            model.advanced(
+                by_class.totals["rows"], new_batches, weights=model.weights + by_class.by_feature
+            )
+            for model in self._models
+            if model.model == NAIVE_BAYES
+        ]
 
 
 class NaiveBayesTraining(LineJob):
@@ -87,9 +96,13 @@ class NaiveBayesTraining(LineJob):
     ) -> None:
         super().__init__(source, model_dir, batch_seconds)
         self.store = ModelStore(self.spark, model_dir)
-        if start_from is not None and not self.store.table.versions():
-            inherited = start_from.latest(NAIVE_BAYES)
-            self.store.save_table(inherited.saves.values(), inherited.weights)
+        self._start_from = start_from
+
+    def restore(self) -> None:
+        if self._start_from is not None and not self.store.table.versions():
+            inherited = self._start_from.latest(NAIVE_BAYES)
+            if inherited.saves:
+                self.store.save_table(inherited.saves.values(), inherited.weights)
 
     def process_records(self, records: DataFrame, epoch: int) -> None:
         stored = self.store.latest()
@@ -120,34 +133,36 @@ class ClusterTraining(LineJob):
     ) -> None:
         super().__init__(source, model_dir, batch_seconds)
         self.store = ModelStore(self.spark, model_dir)
-        stored = self.store.latest()
         self._rule = StopRule(snapshot_every, thresholds)
-        self._run = ClusterRun.restore(stored)
-        self._progress = Progress.restore(stored.progress)
-        self._ended = self._converged
+        self._run: ClusterRun | None = None
+        self._progress = Progress()
 
     @property
-    def finished(self) -> bool:
-        return self._ended
+    def converged(self) -> bool:
+        return self._run is not None and self._run.converged
+
+    def restore(self) -> None:
+        stored = self.store.latest()
+        self._run = ClusterRun.restore(stored)
+        self._progress = Progress.restore(stored.progress)
+        self.finished = self.converged
 
     def process(self, rows: DataFrame, epoch: int) -> None:
-        if not self._converged:
+        if not self.finished:
             super().process(rows, epoch)
-        self._ended = self._converged
+            # Set only now that the last save is safely written, since it makes ``run`` stop.
+            self.finished = self.converged
 
     def process_records(self, records: DataFrame, epoch: int) -> None:
-        with staged_batches(records, "line_id", "piece", "record_key") as batches:
+        staging = staged_batches(records, "line_id", "piece", "record_key")
+        with staging as batches, background(self.spark) as start:
             for batch_id, batch in batches:
                 if self._progress.covers(epoch, batch_id):
                     continue
                 run = self._run or ClusterRun(kmeans.draw_seeds(batch.rows())[0].model)
-                run = run.learn(batch_id, batch, self._rule, is_new=self._progress.is_new(batch_id))
-                progress = self._progress.after(epoch, batch_id)
-                run.save(self.store, **progress.notes())
-                self._run, self._progress = run, progress
-                if run.converged:
+                is_new = self._progress.is_new(batch_id)
+                self._run = run.learn(batch_id, batch, self._rule, is_new=is_new)
+                self._progress = self._progress.after(epoch, batch_id)
+                start(self._run.save, self.store, self._progress.notes())
+                if self.converged:
                     break
-
-    @property
-    def _converged(self) -> bool:
-        return self._run is not None and self._run.converged

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from moodmill.domain import CLASSIFIERS, NAIVE_BAYES
 from moodmill.operators import frequent_terms, metrics, mood, vocabulary
+from moodmill.operators.batches import batch_sizes, deal_by_batch
 from moodmill.operators.features import labelled, with_vectors
 from moodmill.operators.scoring import current_classifiers, predict, predict_side_by_side
 from moodmill.sources.models import ModelSource
@@ -31,7 +32,9 @@ class TweetScoring(TweetJob):
         self.predictions = self.log_table("predictions", schema, "batch_id")
 
     def process(self, rows: DataFrame, epoch: int) -> None:
-        self.predictions.publish(epoch, predict_side_by_side(rows, current_classifiers(self._models)))
+        predictions = predict_side_by_side(rows, current_classifiers(self._models))
+        narrow = predictions.select("tweet_id", "batch_id", *CLASSIFIERS)
+        self.predictions.publish(epoch, deal_by_batch(narrow, batch_sizes(rows)))
 
 
 class VectorLanding(TweetJob):
@@ -53,7 +56,7 @@ class VectorLanding(TweetJob):
         )
 
     def process(self, rows: DataFrame, epoch: int) -> None:
-        self.table.publish(epoch, with_vectors(rows).select("*", "vector.*"))
+        self.table.publish(epoch, with_vectors(deal_by_batch(rows)).select("*", "vector.*"))
 
 
 class StemDictionary(TweetJob):

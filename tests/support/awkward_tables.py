@@ -14,6 +14,7 @@ NO_BREAK_SPACE, WIDE_SPACE = chr(0xA0), chr(0x3000)
 HAPPY = "love loving great happy sunny thanks wonderful smiles".split()
 SAD = "hate hated awful sad rainy tired terrible cries".split()
 NEUTRAL = "the a day work to my gonna English coffee 5pm #Monday #week_1 @someone this".split()
+STOP_WORDS = (" The ", "the", "MY", "this", "it's", "über", "", None)
 COLLIDING = ("duzog", "gokob")
 
 ODD_TEXTS = [
@@ -77,13 +78,15 @@ def moment(batch: int, seconds: float = 0) -> datetime:
 
 
 def envelope(*records: tuple[int, str]) -> str:
-    return json.dumps({n: {"label": label, "text": text} for n, (label, text) in enumerate(records)})
+    members = [{"label": label, "text": text} for label, text in records]
+    return json.dumps(dict(enumerate(members)))
 
 
 def random_tweet(draw: random.Random) -> tuple[int, str]:
     sentiment = draw.choice((0, 4))
     telling = HAPPY if (sentiment == 4) == (draw.random() < 0.85) else SAD
-    words = draw.choices(telling, k=draw.randint(1, 3)) + draw.choices(NEUTRAL, k=draw.randint(0, 5))
+    words = draw.choices(telling, k=draw.randint(1, 3))
+    words += draw.choices(NEUTRAL, k=draw.randint(0, 5))
     return sentiment, " ".join(draw.sample(words, len(words)))
 
 
@@ -97,7 +100,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "test_lines": _lines(draw),
         "model_saves": saves,
         "model_weights": weights,
-        "stop_words": [(word,) for word in (" The ", "the", "MY", "this", "it's", "über", "", None)],
+        "stop_words": [(word,) for word in STOP_WORDS],
     }
 
 

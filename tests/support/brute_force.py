@@ -79,7 +79,7 @@ def centre_rows(centres: list[Vector], counts: list[int]) -> list[dict]:
 def margins(rows: list[dict], model: Vector) -> np.ndarray:
     """``y * (w.x + b)`` of each labelled row; the intercept is the model's feature -1."""
     return np.array(
-        [(row["sentiment"] / 2 - 1) * (dot(row["vector"], model) + model.get(-1, 0)) for row in rows]
+        [(row["sentiment"] / 2 - 1) * dot(row["vector"] | {-1: 1}, model) for row in rows]
     )
 
 
@@ -95,7 +95,7 @@ def naive_bayes_accuracy(training: list[dict], tested: list[dict]) -> float:
     masses = [sum(total.values()) + 0.1 * 2**20 for total in totals]
     model = {-1: math.log(len(classes[1]) / len(classes[0]))}
     for feature in vector_sum(tested):
-        negative, positive = ((totals[side].get(feature, 0) + 0.1) / masses[side] for side in (0, 1))
+        negative, positive = ((t.get(feature, 0) + 0.1) / mass for t, mass in zip(totals, masses))
         model[feature] = math.log(positive / negative)
     return accuracy(tested, model)
 

@@ -30,7 +30,8 @@ def write_parquet(path: Path, table: str, rows: list[tuple]) -> None:
     """Write rows with the schema of the named table."""
     columns = [column.split() for column in SCHEMAS[table].split(",")]
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns])
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    named = [dict(zip(schema.names, row)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(named, schema), path)
 
 
 class Dataset:

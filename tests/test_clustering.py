@@ -116,7 +116,8 @@ def test_equal_vectors_seed_both_centres_with_one_tweet(spark):
 
 def test_best_of_ten_is_a_settled_split_measured_from_its_own_means(spark, sample):
     tweets = sample.tweets("train")
-    placed = {r["tweet_id"]: r for r in rows_of(clustering.kmeans_best_of_ten(spark, sample.folder))}
+    found = rows_of(clustering.kmeans_best_of_ten(spark, sample.folder))
+    placed = {row["tweet_id"]: row for row in found}
     sides = np.array([placed[row["tweet_id"]]["cluster"] for row in tweets])
     means = [brute_force.mean([r for r, s in zip(tweets, sides) if s == side]) for side in (0, 1)]
     distances = [brute_force.squared_distances(tweets, centre) for centre in means]

@@ -63,14 +63,15 @@ def test_envelopes_are_parsed_once_and_in_the_jvm(plan_of):
 
 
 def test_rows_of_a_dominant_group_are_numbered_without_gaps(spark):
-    rows = spark.range(30_000).selectExpr("least(id % 9, 2) AS team", "(id - 9000) * abs(id - 9000) AS id")
+    uneven_ids = "(id - 9000) * abs(id - 9000) AS id"
+    rows = spark.range(30_000).selectExpr("least(id % 9, 2) AS team", uneven_ids)
     numbered = number_rows(rows, "team", "id", "found")
     expected = F.expr("row_number() OVER (PARTITION BY team ORDER BY id)")
     assert numbered.withColumn("expected", expected).where("found = expected").count() == 30_000
 
 
 def test_a_burst_of_copies_is_staged_in_even_shares(spark):
-    tweets = spark.range(48_000).selectExpr("id", "least(id % 12, 2) AS batch_id", "'same' AS tweet")
+    tweets = spark.range(48_000).selectExpr("id", "least(id % 12, 2) AS batch_id", "'hi' AS tweet")
     shares = min(spark.sparkContext.defaultParallelism, 12)
     with staging.staged_batches(tweets) as batches:
         sizes = [

@@ -39,7 +39,7 @@ def test_retention_spares_what_an_earlier_run_wrote(spark, tmp_path):
 def test_models_and_progress_come_back_exactly(spark, tmp_path):
     features = np.array([0, 7, 2**20 - 1], np.int32)
     models = [
-        Model("sgd", 0, 3, 4, 5, -0.1, weights=FeatureMatrix(features, np.array([[0.1], [0], [-2]]))),
+        Model("sgd", 0, 3, 4, 5, -0.1, weights=FeatureMatrix(features, np.vstack([0.1, 0, -2]))),
         Model("nb", 0, 1, 2**40, 0, weights=FeatureMatrix(features, np.eye(3, 2) + [0, 1e-300])),
     ]
     ModelStore(spark, tmp_path).save(models, {"position": [1, 2]})

@@ -86,10 +86,10 @@ def test_both_feeds_land_exactly_once(awkward, halves, out):
 
 def test_classifier_training_resumes_in_the_middle_of_an_epoch(awkward, halves, out):
     lines, records = halves("train_lines"), brute_force.labelled(awkward.records("train"))
-    job = crash_and_resume(lambda: ClassifierTraining(lines, out), "out/version=6")
+    job = crash_and_resume(lambda: ClassifierTraining(lines, out), "out/version=5")
     stored = job.store.latest()
     assert_class_totals(rows_of(model_views.classifiers_by_feature(stored, CLASSIFIERS)), records)
-    assert len(job.store.table.versions()) == 9
+    assert len(job.store.table.versions()) == 8
     for save in stored.saves.values():
         assert [save.rows_0, save.rows_1] == brute_force.class_sizes(records)
         assert save.batches_seen == len(brute_force.by_batch(records)) == 4
@@ -161,7 +161,8 @@ def test_evaluation_corrects_late_batches_and_reports_when_due(awkward, halves,
     sums = ", ".join(f"sum({cell})::BIGINT AS {cell}" for cell in metrics.CELLS)
     awkward.assert_gives(
         job.report.read_latest().select("model", *metrics.CELLS),
-        f"SELECT model, {sums} FROM ({evaluation_sql.FEED_METRICS}) WHERE batch_number <= 3 GROUP BY 1",
+        f"""SELECT model, {sums} FROM ({evaluation_sql.FEED_METRICS})
+            WHERE batch_number <= 3 GROUP BY model""",
     )
 
 
@@ -174,7 +175,8 @@ def test_a_scorer_picks_up_a_model_saved_while_it_runs(spark, halves, tmp_path,
             store.save([Model.untrained("pa").advanced([1, 1], intercept=1.0)])
 
     job = ScoringWithATrainerAlongside(halves("test_tweets"), store, out).run()
-    assert [{row.pa for row in job.predictions.read([n]).collect()} for n in (0, 1)] == [{None}, {4}]
+    by_epoch = [{row.pa for row in job.predictions.read([epoch]).collect()} for epoch in (0, 1)]
+    assert by_epoch == [{None}, {4}]
 
 
 def test_late_records_have_their_whole_batch_mapped_again(awkward, halves, models, out):
@@ -187,7 +189,8 @@ def test_late_records_have_their_whole_batch_mapped_again(awkward, halves, model
         placed = [points[record_key(row)] for row in batch]
         brute_force.assert_leading_projection(batch, [(row["pc1"], row["pc2"]) for row in placed])
     last = [r for r in rows_of(job.counts.read_latest()) if r["batch_id"] == placed[0]["batch_id"]]
-    for side, members in enumerate(brute_force.split(records, awkward.current_save("kmeans")["slots"])):
+    centres = awkward.current_save("kmeans")["slots"]
+    for side, members in enumerate(brute_force.split(records, centres)):
         assert {points[record_key(row)]["cluster"] for row in members} == {side}
         running = {row["sentiment"]: row["running_n"] for row in last if row["cluster"] == side}
         assert [running[0], running[4]] == brute_force.class_sizes(members)
@@ -229,7 +232,8 @@ def test_the_vector_table_trains_the_model_that_the_text_would(spark, awkward, h
     awkward.assert_gives(job.table.read_all(), text_sql.VECTOR_TABLE)
     store = ModelStore(spark, out / "model")
     naive_bayes.fit_into_store(job.vectors().where("sentiment IN (0, 4)"), store)
-    awkward.assert_gives(naive_bayes.log_probabilities(store.latest()), training_sql.LOG_PROBABILITIES)
+    fitted = naive_bayes.log_probabilities(store.latest())
+    awkward.assert_gives(fitted, training_sql.LOG_PROBABILITIES)
 
 
 def test_the_dictionary_counts_no_tweet_twice(awkward, halves, out):
@@ -286,7 +290,8 @@ def test_the_receiver_gives_every_reception_its_own_id_across_restarts(spark, aw
     logged = rows_of(receiver.log.read_all())
     assert len({row["line_id"] for row in logged}) == len(logged)
     assert_same_rows(
-        [{"payload": row["payload"]} for row in logged], 2 * awkward.sql("SELECT payload FROM train_lines")
+        [{"payload": row["payload"]} for row in logged],
+        2 * awkward.sql("SELECT payload FROM train_lines"),
     )
     landed = TweetLanding({"live": receiver.lines()}, out / "landed").run().tweets.read_all()
     assert {row.tweet for row in landed.collect()} == {r["tweet"] for r in awkward.records("train")}

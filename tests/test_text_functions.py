@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from moodmill.functions import cleaning, porter, terms, tokens
 from moodmill.functions.hashing import term_hash
+from moodmill.operators.experiments import preprocessing_comparison
+from moodmill.operators.features import labelled
 from moodmill.operators.stop_list import StopList
-from moodmill.plans import shared_sql, text, text_sql
-from moodmill.sources.tables import read_table
+from moodmill.plans import experiments_sql, shared_sql, text, text_sql
+from moodmill.sources.tables import read_table, read_tweets
 
 WORKED_EXAMPLES = [
     ("RT @bob: Loving #Spark http://t.example/x1 !!", "Loving Spark", "love spark"),
@@ -31,13 +33,14 @@ WORKED_EXAMPLES = [
     ("@a 123 :)", "", ""),
 ]
 
-STEMS = """caresses caress, ponies poni, cats cat, feed feed, agreed agre, motoring motor, sing sing,
+STEMS = """
+    caresses caress, ponies poni, cats cat, feed feed, agreed agre, motoring motor, sing sing,
     conflated conflat, hopping hop, falling fall, filing file, happy happi, relational relat,
     rational ration, generalizations gener, oscillators oscil, controlling control, adoption adopt,
     dying die, skies sky, ties tie, tied tie, cried cri, news news, pay pay, is is, owed owe,
     innings inning, hopefully hope, geology geolog, possibly possibl, conditionally condit"""
 
-FRAGMENTS = [*"@#: \t\n_.7aAmRT", "http", "RT", "pm", "gonna", "CANnot", "é", "😩", chr(0xA0), "\x1c"]
+FRAGMENTS = [*"@#: \t\n\x1c_.7aAmRTé😩", "http", "RT", "pm", "gonna", "CANnot", chr(0xA0)]
 
 
 def texts_frame(spark, texts):
@@ -73,7 +76,7 @@ def test_known_stems(word, expected):
 
 
 def test_stems_and_hashes_of_stacked_suffixes_match_sql():
-    roots = ["", "a", "b", "y", "ay", "by", "at", "hop", "hopp", "box", "fizz", "o_", "relat", "byy"]
+    roots = ["", *"a b y ay by at hop hopp box fizz o_ relat byy".split()]
     suffixes = [*porter.COMPOUND_SUFFIXES, *porter.DERIVING_SUFFIXES, *porter.RESIDUAL_SUFFIXES]
     endings = ["", "s", "es", "ies", "ied", "eed", "ed", "ing", "y", "e", "ll", "ally", "ness"]
     words = sorted({"".join(parts) for parts in product(roots, ["", *suffixes], endings)})
@@ -122,3 +125,7 @@ def test_a_stop_list_too_large_to_inline_is_joined(spark, awkward):
     awkward.assert_gives(
         found.selectExpr("tweet_id", "stemmed AS kept", "removed"), text_sql.UNLISTED_STEMS
     )
+    names = ("train_tweets", "test_tweets")
+    inputs = [labelled(read_tweets(spark, awkward.folder, name)) for name in names]
+    comparison = preprocessing_comparison(*inputs, stop_list)
+    awkward.assert_gives(comparison, experiments_sql.ACCURACY_BY_PREPROCESSING)
