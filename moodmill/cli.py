@@ -18,11 +18,14 @@ from moodmill.sources import lines
 from moodmill.sources.models import ModelStore, ModelTables
 from moodmill.sources.storage import SharedPath
 from moodmill.sources.tables import table_path
-from moodmill.sources.versioned import publish_result
+from moodmill.sources.versioned import VersionedTable, publish_result
 from moodmill.streaming.evaluation import ClassifierEvaluation, ClusterAnalysis
+from moodmill.streaming.job import StreamJob
 from moodmill.streaming.landing import LineReceiver, TextFileIngest
 from moodmill.streaming.training import ClassifierTraining, ClusterTraining
 
+_CELL_WIDTH = 60
+
 
 def table_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The jobs of ``moodmill.plans``, by name."""
@@ -38,58 +41,74 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("moodmill").setLevel(logging.INFO)
-    options.command(build_session(options.master), options).show(options.rows, truncate=60)
+    options.command(build_session(options.master), options)
 
 
-def _receive(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _receive(spark: SparkSession, options: argparse.Namespace) -> None:
     """Log the lines of a TCP socket, for the other jobs to follow."""
-    job = LineReceiver(lines.socket_lines(spark, options.host, options.port), options.out)
-    return job.run(live=True).log.read_all()
+    LineReceiver(lines.socket_lines(spark, options.host, options.port), options.out).run(live=True)
 
 
-def _ingest_files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _ingest_files(spark: SparkSession, options: argparse.Namespace) -> None:
     """Flatten a folder of text files, one envelope per line, into a tweet table."""
     source = lines.text_file_lines(spark, options.source, options.files_per_trigger)
-    return TextFileIngest(source, options.out).run(live=options.live).tweets.read_all()
+    job = TextFileIngest(source, options.out)
+    _follow(job, options, job.tweets.read_latest)
 
 
-def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     """Train the four classifiers, saving them after every batch."""
     start = _models(spark, options.start_from) if options.start_from else None
     job = ClassifierTraining(
         _feed(spark, options), options.models, options.batch_seconds, start_from=start
     )
-    return job.run(live=options.live).store.latest().headers()
+    _follow(job, options, lambda: job.store.latest().headers())
 
 
-def _evaluate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _evaluate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Score a feed with the current classifiers, batch by batch and in a final report."""
     feed, models = _feed(spark, options), _models(spark, options.models)
     job = ClassifierEvaluation(feed, models, options.out, options.report_at, options.batch_seconds)
-    return job.run(live=options.live).report.read_latest()
+    _follow(job, options, lambda: _newest_first(job.batches), job.report.read_latest)
 
 
-def _train_clusters(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _train_clusters(spark: SparkSession, options: argparse.Namespace) -> None:
     """Learn two centres until they stop drifting."""
     rule = (options.snapshot_every, tuple(options.thresholds))
     job = ClusterTraining(_feed(spark, options), options.models, *rule, options.batch_seconds)
-    return drift_log(spark, job.run(live=options.live).store.latest())
+    _follow(job, options, lambda: drift_log(spark, job.store.latest()))
 
 
-def _analyse_clusters(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _analyse_clusters(spark: SparkSession, options: argparse.Namespace) -> None:
     """Assign a feed to the current centres, map it and count classes by cluster."""
     feed, models = _feed(spark, options), _models(spark, options.models)
     job = ClusterAnalysis(feed, models, options.out, options.batch_seconds)
-    return job.run(live=options.live).counts.read_latest()
+    _follow(job, options, lambda: _newest_first(job.counts))
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made job over a folder of tables."""
     job = table_jobs()[options.job]
-    if options.out is None:
-        return job(spark, options.data)
-    extra = {"out_dir": options.out} if "out_dir" in inspect.signature(job).parameters else {}
-    return publish_result(job(spark, options.data, **extra), options.out, "result")
+    writes = "out_dir" in inspect.signature(job).parameters
+    result = job(spark, options.data, options.out) if writes else job(spark, options.data)
+    if options.out is not None:
+        result = publish_result(result, options.out, "result")
+    result.show(options.rows, _CELL_WIDTH)
+
+
+def _follow(job: StreamJob, options: argparse.Namespace, *views: Callable[[], DataFrame]) -> None:
+    """Run a streaming job, and print the views after each of its epochs."""
+
+    def show(_: int) -> None:
+        for view in views:
+            view().show(options.rows, _CELL_WIDTH)
+
+    job.run(live=options.live, after_epoch=show if options.rows else None)
+
+
+def _newest_first(table: VersionedTable) -> DataFrame:
+    rows = table.read_latest()
+    return rows.orderBy(rows.batch_id.desc(), *rows.columns)
 
 
 def _feed(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from typing import Any
 
 import numpy as np
@@ -15,6 +15,8 @@ from pyspark.sql.types import ArrayType, DataType, DoubleType, StructType
 from moodmill.functions.sparse import SparseRows
 from moodmill.session import ship_package
 
+_MOST_BROADCAST_ROWS = 1_000_000
+
 
 def apply_arrow(
     function: Callable[..., pa.Array], result_type: DataType, *columns: Column | str
@@ -50,3 +52,9 @@ def local_frame(spark: SparkSession, rows: Iterable[dict[str, Any]], schema: str
     """A DataFrame of a few rows held in memory. Going through Arrow, it starts no Python worker."""
     struct = StructType.fromDDL(schema)
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct)
+
+
+def lookup_frame(spark: SparkSession, rows: Sequence[dict[str, Any]], schema: str) -> DataFrame:
+    """A ``local_frame`` of short rows to join with: broadcast, unless they are too many."""
+    frame = local_frame(spark, rows, schema)
+    return F.broadcast(frame) if len(rows) <= _MOST_BROADCAST_ROWS else frame

@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.functions.arrow import local_frame
+from moodmill.functions.arrow import lookup_frame
 
 _SMALLEST_TASK_ROWS = 4_000
 _LARGEST_TASK_ROWS = 2_000_000
@@ -35,7 +35,7 @@ def deal_by_batch(rows: DataFrame, sizes: Mapping[int, int] | None = None) -> Da
     sizes = batch_sizes(rows) if sizes is None else sizes
     *starts, total = accumulate(sizes.values(), initial=0)
     tasks = task_count(rows.sparkSession, total, _SMALLEST_TASK_ROWS, _LARGEST_TASK_ROWS)
-    spans = local_frame(
+    spans = lookup_frame(
         rows.sparkSession,
         [
             {"batch_id": batch_id, "span_start": start, "span_size": size}

@@ -112,11 +112,7 @@ def learn_averaged(
 
 
 def learn_online(
-    batch: StagedVectors,
-    models: Sequence[Model],
-    rules: Sequence[Rule] | None = None,
-    *,
-    new_batches: int = 1,
+    batch: StagedVectors, models: Sequence[Model], rules: Sequence[Rule] | None = None
 ) -> list[Model]:
     """Learn the batch tweet by tweet, in one scan for all models.
 
@@ -124,14 +120,13 @@ def learn_online(
     of tweets (iterative parameter mixing; McDonald, Hall and Mann 2010). Averaging divides every
     update by the number of tasks, so each task counts only its share of the steps taken before.
     """
-    return learn_online_with_totals(batch, models, rules, new_batches=new_batches)[0]
+    return learn_online_with_totals(batch, models, rules)[0]
 
 
 def learn_online_with_totals(
     batch: StagedVectors,
     models: Sequence[Model],
     rules: Sequence[Rule] | None = None,
-    *,
     new_batches: int = 1,
 ) -> tuple[list[Model], Sums]:
     """``learn_online``, and from the same scan the sums and ``rows`` by class for naive Bayes."""

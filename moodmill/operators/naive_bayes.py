@@ -20,15 +20,15 @@ from moodmill.domain import (
     POSITIVE,
     SCORE_DECIMALS,
 )
+from moodmill.functions.terms import hashed_vector, term_counts, term_feature
+from moodmill.functions.tokens import token_text
 from moodmill.operators.features import with_vectors
 from moodmill.operators.metrics import add_counts
 from moodmill.operators.ordering import top_per_group
-from moodmill.operators.scoring import SMOOTHING, Classifier, margins
+from moodmill.operators.scoring import SMOOTHING
 from moodmill.sources.models import Model, ModelStore, Save, StoredVersion, slot_matrix
 from moodmill.sources.storage import materialize
 
-CLASS_OF_SLOT = f"IF(slot = 0, {NEGATIVE}, {POSITIVE})"
-
 # The most rows of totals fetched at once: four batches that fill the hash space in both classes.
 _MOST_FETCHED_ROWS = 8 * FEATURE_COUNT
 
@@ -110,17 +110,13 @@ def fit_into_store(tweets: DataFrame, store: ModelStore) -> None:
 
 def stored_totals(stored: StoredVersion) -> DataFrame:
     """A stored model by ``sentiment`` and ``feature``, with class counts and progress."""
-    return (
-        stored.weights.where(f"model = '{NAIVE_BAYES}'")
-        .join(stored.headers(), "model")
-        .selectExpr(
-            f"{CLASS_OF_SLOT} AS sentiment",
-            "feature",
-            "weight AS total",
-            "IF(slot = 0, rows_0, rows_1) AS class_tweets",
-            "rows_0 + rows_1 AS all_tweets",
-            "batches_seen",
-        )
+    return stored.with_headers(stored.weights.where(f"model = '{NAIVE_BAYES}'")).selectExpr(
+        f"IF(slot = 0, {NEGATIVE}, {POSITIVE}) AS sentiment",
+        "feature",
+        "weight AS total",
+        "IF(slot = 0, rows_0, rows_1) AS class_tweets",
+        "rows_0 + rows_1 AS all_tweets",
+        "batches_seen",
     )
 
 
@@ -138,15 +134,41 @@ def log_probabilities(stored: StoredVersion, alpha: float = SMOOTHING) -> DataFr
     )
 
 
-def telling_terms(model: Model, terms: DataFrame, count: int) -> DataFrame:
-    """For each class, the ``count`` rows of a term table whose features favour it most."""
-    classifier = Classifier.naive_bayes(model)
-    without_prior = Classifier(classifier.weights, 0.0, classifier.common_weight)
-    alone = F.expr("struct(array(feature) AS features, array(1D) AS weights)")
-    ratios = terms.withColumn("odds", margins([without_prior], alone)).selectExpr(
-        "term",
-        "feature",
-        f"stack(2, {NEGATIVE}, -odds[0], {POSITIVE}, odds[0]) AS (sentiment, log_ratio)",
+def telling_terms(tweets: DataFrame, count: int, alpha: float = SMOOTHING) -> DataFrame:
+    """For each class, the ``count`` terms whose features favour it most in a model of the tweets.
+
+    One scan sums each term's part of the vectors by class. A feature's totals are then those of
+    its terms, so the model and the vocabulary need no pass of their own.
+    """
+    tokens = token_text("tweet")
+    by_term = materialize(
+        tweets.select(
+            "sentiment",
+            hashed_vector(tokens, with_counts=True).alias("vector"),
+            term_counts(tokens).alias("counts"),
+        )
+        .selectExpr("*", "get(vector.weights, 0) / get(vector.occurrences, 0) AS weight_per_use")
+        .selectExpr("sentiment", "weight_per_use", "inline_outer(counts)")
+        .where("term IS NOT NULL")
+        .groupBy("term")
+        .agg(
+            *(
+                F.expr(f"sum(IF(sentiment = {c}, occurrences * weight_per_use, 0)) AS total_{c}")
+                for c in CLASSES
+            )
+        )
+    )
+    masses = by_term.selectExpr(*(f"coalesce(sum(total_{c}), 0)" for c in CLASSES)).first()
+    negative, positive = (
+        f"ln((sum(total_{label}) OVER (PARTITION BY feature) + {alpha}D)"
+        f" / {mass + alpha * FEATURE_COUNT}D)"
+        for label, mass in zip(CLASSES, masses)
+    )
+    ratios = (
+        by_term.withColumn("feature", term_feature("term"))
+        .selectExpr("term", "feature", f"{positive} - {negative} AS odds")
+        .selectExpr("term", "feature", f"stack(2, {NEGATIVE}, -odds, {POSITIVE}, odds)")
+        .toDF("term", "feature", "sentiment", "log_ratio")
     )
     order = f"round(log_ratio, {SCORE_DECIMALS}) DESC, term"
     return top_per_group(ratios, "sentiment", order, count)

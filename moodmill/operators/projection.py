@@ -7,10 +7,12 @@ Each axis points the way that makes its largest loading positive.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,11 +22,12 @@ from moodmill.functions.sparse import FeatureMatrix, SparseRows
 from moodmill.operators.features import with_vectors
 from moodmill.operators.staging import Block, StagedVectors, Sums, staged_batches
 from moodmill.session import ship_package
-from moodmill.sources.storage import new_folder
+from moodmill.sources.storage import OwnFolder, SharedPath, scratch_folder
 
 # A batch is fitted within one task up to this size: about 100,000 ordinary tweets.
 LARGEST_LOCAL_BATCH_BYTES = 16 << 20
 _BYTES_PER_ROW = 64
+_CONCURRENT_FITS = 3
 
 _AXES = 2
 _SEARCH_WIDTH = 5
@@ -51,12 +54,16 @@ def project(tweets: DataFrame, axes: FeatureMatrix) -> DataFrame:
 
 
 def project_each_batch(
-    tweets: DataFrame, *keep: str, largest_local: int = LARGEST_LOCAL_BATCH_BYTES
+    tweets: DataFrame,
+    *keep: str,
+    scratch: SharedPath | None = None,
+    largest_local: int = LARGEST_LOCAL_BATCH_BYTES,
 ) -> DataFrame:
     """``batch_id``, the ``keep`` columns, and ``pc1`` and ``pc2`` on axes fitted to that batch.
 
     Batches are measured first. The small ones are fitted side by side, each within one task. Each
     large one is fitted by the whole cluster, so no task ever holds more than ``largest_local``.
+    Their points wait in ``scratch``, or else in a folder that lasts as long as the application.
     """
     ship_package(tweets.sparkSession)
     content = "octet_length(tweet)" if "tweet" in tweets.columns else "8 * size(vector.features)"
@@ -71,15 +78,30 @@ def project_each_batch(
         .groupBy("batch_id")
         .applyInArrow(_project_locally, schema)
     )
-    if not large_ids:
-        return points
-    folder = new_folder(tweets.sparkSession, "points")
-    with staged_batches(tweets.where(is_large), *keep) as batches:
-        for batch_id, batch in batches:
-            placed = project(batch.rows(), fit_axes(batch)).drop("batch_id", "vector")
-            placed.write.parquet(str(folder / f"batch_id={batch_id}"))
-    folder.remove_on_exit()
-    return points.unionByName(tweets.sparkSession.read.schema(schema).parquet(str(folder)))
+    if large_ids:
+        points = points.unionByName(_project_on_cluster(tweets.where(is_large), keep, scratch))
+    return points
+
+
+def _project_on_cluster(
+    tweets: DataFrame, keep: Sequence[str], scratch: SharedPath | None
+) -> DataFrame:
+    """Fit a few batches at a time, and write each one's points so that its axes can be let go."""
+    spark = tweets.sparkSession
+    if scratch is None:
+        with scratch_folder(spark, lasting=True) as scratch:
+            return _project_on_cluster(tweets, keep, scratch)
+    folder = OwnFolder(scratch, "points")
+
+    def write_points(batch_id: int, batch: StagedVectors) -> None:
+        points = project(batch.rows(), fit_axes(batch)).drop("vector")
+        points.write.parquet(str(folder / str(batch_id)))
+
+    with staged_batches(tweets, *keep) as batches, ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
+        inheriting = inheritable_thread_target(spark)
+        for fit in [pool.submit(inheriting(write_points), *batch) for batch in batches]:
+            fit.result()
+    return spark.read.parquet(str(folder), recursiveFileLookup=True)
 
 
 def _project_locally(batch: pa.Table) -> pa.Table:

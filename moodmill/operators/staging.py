@@ -29,7 +29,7 @@ from moodmill.functions.sparse import FeatureMatrix, SparseRows
 from moodmill.operators.batches import batch_sizes, deal_by_batch, task_count
 from moodmill.operators.features import with_vectors
 from moodmill.session import ship_package
-from moodmill.sources.storage import SharedPath, new_folder
+from moodmill.sources.storage import SharedPath, scratch_folder
 
 _SMALLEST_TASK_BYTES = 2 << 20
 _LARGEST_TASK_BYTES = 4 << 30
@@ -38,11 +38,9 @@ _LARGEST_TASK_BYTES = 4 << 30
 _MOST_UNSHUFFLED_VECTORS = 32
 
 _BLOCK_SCHEMA = T.StructType().add("block", T.BinaryType())
-_BLOCK_FILE_OPTIONS = {
-    "parquet.block.size": 16 << 20,
-    "parquet.page.size.row.check.min": 1,
-    "parquet.enable.dictionary": False,
-}
+
+# A reader holds one row group at a time, so those stay at a few blocks.
+_BLOCK_FILE_OPTIONS = {"parquet.block.row.count.limit": 4, "parquet.enable.dictionary": False}
 
 
 @dataclass(frozen=True)
@@ -134,17 +132,11 @@ def staged(tweets: DataFrame, *keep: str, lasting: bool = False) -> Iterator[Sta
     The table is removed on leaving the block, or, if ``lasting``, when the application ends.
     """
     vectors = with_vectors(tweets).selectExpr(*keep, "vector")
-    folder = new_folder(tweets.sparkSession, "vectors")
     ship_package(tweets.sparkSession)
-    try:
+    with scratch_folder(tweets.sparkSession, lasting=lasting) as folder:
         blocks = vectors.mapInArrow(_pack, _BLOCK_SCHEMA)
         blocks.write.options(**_BLOCK_FILE_OPTIONS).parquet(str(folder))
         yield StagedVectors(folder, vectors.schema)
-    finally:
-        if lasting:
-            folder.remove_on_exit()
-        else:
-            folder.remove()
 
 
 @contextmanager
@@ -158,17 +150,14 @@ def staged_batches(tweets: DataFrame, *keep: str) -> Iterator[Iterator[tuple[int
         yield iter(())
         return
     vectors = with_vectors(deal_by_batch(tweets, sizes)).selectExpr("batch_id", *keep, "vector")
-    folder = new_folder(tweets.sparkSession, "vectors")
     ship_package(tweets.sparkSession)
-    try:
+    with scratch_folder(tweets.sparkSession) as folder:
         blocks = vectors.mapInArrow(_pack_by_batch, "block BINARY, batch_id BIGINT")
         blocks.write.options(**_BLOCK_FILE_OPTIONS).partitionBy("batch_id").parquet(str(folder))
         yield (
             (batch_id, StagedVectors(folder / f"batch_id={batch_id}", vectors.schema))
             for batch_id in sizes
         )
-    finally:
-        folder.remove()
 
 
 def _packed(columns: pa.RecordBatch) -> bytes:

@@ -25,19 +25,22 @@ DICTIONARY_SCHEMA = (
 _SKETCH_BITS = 15
 
 
+def cleaning_steps(tweets: DataFrame, *keep: str) -> DataFrame:
+    """One row per tweet and cleaning rule that changed it, with the ``text`` after that rule."""
+    changes = [f"nullif(text_{n + 1}, text_{n})" for n in range(len(CLEANING_RULES))]
+    steps = f"posexplode(array({', '.join(changes)})) AS (rule_number, text)"
+    return _after_each_rule(tweets).selectExpr(*keep, steps).where("text IS NOT NULL")
+
+
 def cleaning_rule_impact(tweets: DataFrame) -> DataFrame:
     """How many tweets each cleaning rule changes, and how many characters it removes."""
-    texts = tweets.selectExpr("tweet AS text_0")
-    effects = []
-    for number, rule in enumerate(CLEANING_RULES):
-        before, after = f"text_{number}", f"text_{number + 1}"
-        texts = texts.withColumn(after, rule(before))
-        effects.append(
-            f"""struct({number} AS rule_number,
-                       count_if({before} != {after}) AS tweets_changed,
-                       coalesce(sum(length({before}) - length({after})), 0) AS chars_removed)"""
-        )
-    return texts.selectExpr(f"inline(array({', '.join(effects)}))")
+    effects = [
+        f"""struct({n} AS rule_number,
+                   count_if(text_{n} != text_{n + 1}) AS tweets_changed,
+                   coalesce(sum(length(text_{n}) - length(text_{n + 1})), 0) AS chars_removed)"""
+        for n in range(len(CLEANING_RULES))
+    ]
+    return _after_each_rule(tweets).selectExpr(f"inline(array({', '.join(effects)}))")
 
 
 def token_uses(tweets: DataFrame) -> DataFrame:
@@ -63,6 +66,7 @@ def term_table(tweets: DataFrame) -> DataFrame:
     """Each distinct term with its feature and its uses."""
     return (
         token_uses(tweets)
+        # Filters stop at a generator. Pushed further down, this one would stem every token twice.
         .select(F.explode(F.array(token_term("token"))).alias("term"), "occurrences")
         .where("term IS NOT NULL")
         .groupBy("term")
@@ -120,3 +124,11 @@ def vocabulary_growth(tweets: DataFrame) -> DataFrame:
             f"hll_sketch_estimate(hll_union_agg(features) {so_far}) AS features",
         )
     )
+
+
+def _after_each_rule(tweets: DataFrame) -> DataFrame:
+    """Add ``text_<n>``, the tweet after the first ``n`` cleaning rules, for every ``n``."""
+    texts = tweets.selectExpr("*", "tweet AS text_0")
+    for number, rule in enumerate(CLEANING_RULES):
+        texts = texts.withColumn(f"text_{number + 1}", rule(f"text_{number}"))
+    return texts

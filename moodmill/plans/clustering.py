@@ -122,6 +122,12 @@ def svd_project(spark: SparkSession, data_dir: str) -> DataFrame:
     return points.selectExpr("tweet_id", "batch_id", "pc1", "pc2")
 
 
+def cluster_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each evaluation tweet's class, cluster and point on its batch's axes, ready to plot."""
+    columns = ("tweet_id", "sentiment", "cluster")
+    return projection.project_each_batch(_assigned(spark, data_dir), *columns)
+
+
 def svd_shared_axes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """All evaluation tweets, with class and cluster, on one pair of axes, which is stored."""
     tweets = read_tweets(spark, data_dir, "test_tweets")

@@ -33,7 +33,7 @@ def current_models(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     store = ModelStore(spark, output_folder(spark, out_dir), folder_per_model=True)
     store.save_table(current.saves.values(), current.weights)
     published = store.latest()
-    return published.weights.join(published.headers(), "model")
+    return published.with_headers(published.weights)
 
 
 def nb_predict(spark: SparkSession, data_dir: str) -> DataFrame:

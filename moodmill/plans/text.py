@@ -25,6 +25,11 @@ def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cleaning_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tweet's text after every rule that changes it, to trace where a word got lost."""
+    return vocabulary.cleaning_steps(_archive(spark, data_dir), "tweet_id")
+
+
 def cleaning_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each cleaning rule does to the archive, to see which matter and which destroy text."""
     return vocabulary.cleaning_rule_impact(_archive(spark, data_dir))

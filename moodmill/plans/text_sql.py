@@ -18,14 +18,27 @@ CLEANED_TEXTS = query(
         FROM train""",
 )
 
+_BEFORE_AND_AFTER = [
+    f"""(SELECT tweet_id, {cleaned("tweet", CLEANING[:number])} AS old,
+                {cleaned("old", [rule])} AS new FROM train)"""
+    for number, rule in enumerate(CLEANING)
+]
+
+CHANGED_TEXTS = query(
+    tweets("train"),
+    " UNION ALL ".join(
+        f"SELECT tweet_id, {number} AS rule_number, new AS text FROM {texts} WHERE old != new"
+        for number, texts in enumerate(_BEFORE_AND_AFTER)
+    ),
+)
+
 RULE_IMPACT = query(
     tweets("train"),
     " UNION ALL ".join(
         f"""SELECT {number} AS rule_number, count(*) FILTER (old != new) AS tweets_changed,
                    coalesce(sum(length(old) - length(new)), 0)::BIGINT AS chars_removed
-            FROM (SELECT {cleaned("tweet", CLEANING[:number])} AS old,
-                         {cleaned("old", [rule])} AS new FROM train)"""
-        for number, rule in enumerate(CLEANING)
+            FROM {texts}"""
+        for number, texts in enumerate(_BEFORE_AND_AFTER)
     ),
 )
 

@@ -11,7 +11,7 @@ from moodmill.domain import (
     LONG_BATCH_SECONDS,
     NAIVE_BAYES,
 )
-from moodmill.operators import huber_fit, linear, model_views, naive_bayes, vocabulary
+from moodmill.operators import huber_fit, linear, model_views, naive_bayes
 from moodmill.operators.features import labelled
 from moodmill.operators.scoring import Classifier, predict
 from moodmill.operators.staging import staged, staged_batches
@@ -36,11 +36,8 @@ def nb_train(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 
 def top_sentiment_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms that speak most strongly for each class, which makes the hashed model readable."""
-    tweets = _archive(spark, data_dir)
-    terms = vocabulary.term_table(tweets)
-    return naive_bayes.telling_terms(naive_bayes.fit(tweets), terms, TELLING_TERMS).selectExpr(
-        "sentiment", "place", "term", "feature", "log_ratio"
-    )
+    terms = naive_bayes.telling_terms(_archive(spark, data_dir), TELLING_TERMS)
+    return terms.selectExpr("sentiment", "place", "term", "feature", "log_ratio")
 
 
 def sgd_train(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -126,10 +123,8 @@ def resume_linear_stream(
         start_from=ModelTables(spark, data_dir),
     )
     stored = job.run().store.latest()
-    return (
-        model_views.with_constants(stored)
-        .join(stored.headers(), "model")
-        .selectExpr("model", "feature", "weight", "batches_seen", "rows_0", "rows_1")
+    return stored.with_headers(model_views.with_constants(stored)).selectExpr(
+        "model", "feature", "weight", "batches_seen", "rows_0", "rows_1"
     )
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.domain import FEATURE_COUNT, LINEAR_MODELS
-from moodmill.functions.arrow import local_frame
+from moodmill.functions.arrow import local_frame, lookup_frame
 from moodmill.functions.sparse import FeatureMatrix
 from moodmill.sources.storage import SharedPath
 from moodmill.sources.tables import read_table
@@ -186,6 +186,11 @@ class StoredVersion:
         weights = self.weights.where(F.col("model").isin(*names))
         return {model.model: model for model in _load(saves, weights, "model")}
 
+    def with_headers(self, rows: DataFrame) -> DataFrame:
+        """Add the columns of its model's save to each of the rows."""
+        headers = [save.header() for save in self.saves.values()]
+        return rows.join(lookup_frame(rows.sparkSession, headers, SAVE_SCHEMA), "model")
+
     def headers(self) -> DataFrame:
         """One row per model."""
         return saves_frame(self.weights.sparkSession, self.saves.values())

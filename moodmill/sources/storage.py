@@ -115,12 +115,30 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return str(new_folder(spark, "output") if out_dir is None else out_dir)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a shared table that outlives any executor, and read it back."""
-    folder = new_folder(rows.sparkSession, "table")
-    rows.write.parquet(str(folder))
-    folder.remove_on_exit()
-    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
+@contextmanager
+def scratch_folder(spark: SparkSession, *, lasting: bool = False) -> Iterator[SharedPath]:
+    """A fresh shared folder, removed after the block or, if ``lasting``, with the application."""
+    folder = new_folder(spark, "scratch")
+    try:
+        yield folder
+    finally:
+        if lasting:
+            folder.remove_on_exit()
+        else:
+            folder.remove()
+
+
+def materialize(rows: DataFrame, scratch: SharedPath | None = None) -> DataFrame:
+    """Compute ``rows`` once into a shared table that outlives any executor, and read it back.
+
+    The table lasts as long as the ``scratch`` folder, or else as long as the application.
+    """
+    if scratch is None:
+        with scratch_folder(rows.sparkSession, lasting=True) as scratch:
+            return materialize(rows, scratch)
+    folder = str(OwnFolder(scratch, "table"))
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection, Iterable
 from functools import reduce
 from itertools import batched
 
@@ -10,19 +11,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.domain import BATCH_SECONDS, CLASSIFIERS, KMEANS
+from moodmill.functions.arrow import lookup_frame
 from moodmill.operators import cluster_reports, kmeans, metrics
 from moodmill.operators.batches import batch_sizes
 from moodmill.operators.features import with_vectors
 from moodmill.operators.projection import project_each_batch
 from moodmill.operators.scoring import classifiers_of, predict
 from moodmill.sources.models import ModelSource, saves_frame
-from moodmill.sources.storage import materialize
+from moodmill.sources.storage import SharedPath, materialize, scratch_folder
 from moodmill.streaming.intake import LineJob
 
 _log = logging.getLogger(__name__)
 
 
-def _typed(names, sql_type: str) -> str:
+def _typed(names: Iterable[str], sql_type: str) -> str:
     return ", ".join(f"{name} {sql_type}" for name in names)
 
 
@@ -70,7 +72,8 @@ class ClassifierEvaluation(LineJob):
         )
 
     def process_records(self, records: DataFrame, epoch: int) -> None:
-        self.scored.publish(epoch, self._score_in_turn(records))
+        with scratch_folder(self.spark) as scratch:
+            self.scored.publish(epoch, self._score_in_turn(records, scratch))
 
         # Built on what was published, the totals agree with the log even if a crash came between.
         new = self.scored.read([epoch]).drop("save_id", "batches_seen")
@@ -80,13 +83,14 @@ class ClassifierEvaluation(LineJob):
         report = metrics.final_report(self.batches.read([epoch]), self._report_at)
         self.report.publish(epoch, report)
 
-    def _score_in_turn(self, records: DataFrame) -> DataFrame:
+    def _score_in_turn(self, records: DataFrame, scratch: SharedPath) -> DataFrame:
         per_reload = self._batches_per_reload
         turns = list(batched(batch_sizes(records), per_reload)) if per_reload else []
         if len(turns) < 2:
             return self._score(records)
         parts = [records.where(f"batch_id BETWEEN {turn[0]} AND {turn[-1]}") for turn in turns]
-        return reduce(DataFrame.unionByName, (materialize(self._score(part)) for part in parts))
+        counts = [materialize(self._score(part), scratch) for part in parts]
+        return reduce(DataFrame.unionByName, counts)
 
     def _score(self, records: DataFrame) -> DataFrame:
         models = self._models.current(*CLASSIFIERS)
@@ -124,17 +128,15 @@ class ClusterAnalysis(LineJob):
             "counts", "batch_id BIGINT, sentiment INT, cluster INT, n BIGINT, running_n BIGINT"
         )
 
-    def points(self, batch_ids: DataFrame | None = None) -> DataFrame:
+    def points(self, batch_ids: Collection[int] | None = None) -> DataFrame:
         """The current point of every record, or of those in the given batches."""
-        current = self._batches.read_latest().select("batch_id", "mapped_in")
-        if batch_ids is not None:
-            current = current.join(batch_ids, "batch_id", "left_semi")
-        wanted = current.collect()
-        written = self._points.read({row.mapped_in for row in wanted})
-        if batch_ids is not None:
-            written = written.where(F.col("batch_id").isin([row.batch_id for row in wanted]))
+        is_wanted = F.lit(True) if batch_ids is None else F.col("batch_id").isin(*batch_ids)
+        batches = self._batches.read_latest().where(is_wanted)
+        current = batches.select("batch_id", "mapped_in").toArrow().to_pylist()
+        written = self._points.read({batch["mapped_in"] for batch in current}).where(is_wanted)
+        newest = lookup_frame(self.spark, current, "batch_id BIGINT, mapped_in BIGINT")
         columns = [name for name in written.columns if name != "mapped_in"]
-        return written.join(current, ["batch_id", "mapped_in"], "left_semi").selectExpr(*columns)
+        return written.join(newest, ["batch_id", "mapped_in"], "left_semi").selectExpr(*columns)
 
     def process_records(self, records: DataFrame, epoch: int) -> None:
         if not self._points.has(epoch):
@@ -152,8 +154,9 @@ class ClusterAnalysis(LineJob):
     def _publish_points(self, assigned: DataFrame, epoch: int) -> None:
         members = assigned.drop("dist2")
         if self._batches.versions():
-            earlier = self.points(assigned.select("batch_id").distinct()).drop("pc1", "pc2")
+            earlier = self.points(batch_sizes(assigned)).drop("pc1", "pc2")
             members = members.unionByName(with_vectors(earlier))
         keep = [name for name in members.columns if name not in ("batch_id", "vector")]
-        points = project_each_batch(members, *keep)
-        self._points.publish(epoch, points.selectExpr("*", f"{epoch}L AS mapped_in"))
+        with scratch_folder(self.spark) as scratch:
+            points = project_each_batch(members, *keep, scratch=scratch)
+            self._points.publish(epoch, points.selectExpr("*", f"{epoch}L AS mapped_in"))

@@ -9,6 +9,7 @@ version of that number, which makes repeating an epoch harmless.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -20,8 +21,10 @@ from moodmill.session import ship_package
 from moodmill.sources.storage import SharedPath
 from moodmill.sources.versioned import VersionedTable
 
-_STATE_VERSIONS_KEPT = 100
 POLL_SECONDS = 0.2
+_STATE_VERSIONS_KEPT = 100
+
+EpochHook = Callable[[int], None] | None
 
 
 class StreamJob(ABC):
@@ -45,16 +48,19 @@ class StreamJob(ABC):
     def process(self, rows: DataFrame, epoch: int) -> None:
         """Handle one epoch; set ``finished`` to end the job. Must be safe to repeat."""
 
-    def start(self, *, live: bool = False) -> StreamingQuery:
-        """Start in the background: once per batch interval if ``live``, else until drained."""
+    def start(self, *, live: bool = False, after_epoch: EpochHook = None) -> StreamingQuery:
+        """Start in the background: once per batch interval if ``live``, else until drained.
+
+        ``after_epoch`` is called whenever the job's tables have been brought up to date.
+        """
         self.restore()
-        return self._launch(live)
+        return self._launch(live, after_epoch)
 
-    def run(self, *, live: bool = False) -> Self:
+    def run(self, *, live: bool = False, after_epoch: EpochHook = None) -> Self:
         """Start, and wait until the input is drained, the job has finished or the stream fails."""
         self.restore()
         if not self.finished:
-            query = self._launch(live)
+            query = self._launch(live, after_epoch)
             try:
                 while not query.awaitTermination(POLL_SECONDS) and not self.finished:
                     pass
@@ -70,11 +76,16 @@ class StreamJob(ABC):
         """A table that each epoch replaces."""
         return VersionedTable(self.folder / name, schema, keep=_STATE_VERSIONS_KEPT)
 
-    def _launch(self, live: bool) -> StreamingQuery:
+    def _launch(self, live: bool, after_epoch: EpochHook) -> StreamingQuery:
+        def handle(rows: DataFrame, epoch: int) -> None:
+            self.process(rows, epoch)
+            if after_epoch:
+                after_epoch(epoch)
+
         ship_package(self.spark)
         writer = self.source.writeStream.option("checkpointLocation", str(self.checkpoint))
         if live:
             writer = writer.trigger(processingTime=f"{self.batch_seconds} seconds")
         else:
             writer = writer.trigger(availableNow=True)
-        return writer.foreachBatch(self.process).start()
+        return writer.foreachBatch(handle).start()

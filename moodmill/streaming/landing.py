@@ -27,24 +27,26 @@ class LineReceiver(StreamJob):
     def __init__(self, source: DataFrame, out_dir: str, batch_seconds: int = BATCH_SECONDS) -> None:
         super().__init__(source, out_dir, batch_seconds)
         self.log = self.log_table("lines", LINE_SCHEMA)
-        self._first_version = self.log.next_version()
-        self._next_id = self._id_after(self.log.read_all(), 0)
-        # A socket's offsets mean nothing after a reconnection, so every run checkpoints afresh.
-        self.checkpoint = OwnFolder(self.folder, "_checkpoint")
+        self._first_version = 0
 
     def lines(self) -> DataFrame:
         """The log as a stream, for any of the jobs that read lines."""
         return logged_lines(self.spark, str(self.log.folder / "version=*"))
 
+    def restore(self) -> None:
+        # A socket's offsets mean nothing after a reconnection, so every run checkpoints afresh.
+        self.checkpoint = OwnFolder(self.folder, "_checkpoint")
+        self._first_version = self.log.next_version()
+
     def process(self, rows: DataFrame, epoch: int) -> None:
         version = self._first_version + epoch
-        line_id = f"{self._next_id}L + monotonically_increasing_id() AS line_id"
-        self.log.publish(version, rows.selectExpr("*", line_id))
-        self._next_id = self._id_after(self.log.read([version]), self._next_id)
+        first_id = self._id_after(version - 1) if version else 0
+        numbered = rows.selectExpr("*", f"{first_id}L + monotonically_increasing_id() AS line_id")
+        self.log.publish(version, numbered, {"first_id": first_id})
 
-    @staticmethod
-    def _id_after(lines: DataFrame, default: int) -> int:
-        return lines.selectExpr(f"coalesce(max(line_id) + 1, {default})").first()[0]
+    def _id_after(self, version: int) -> int:
+        last_id = self.log.read([version]).selectExpr("max(line_id)").first()[0]
+        return self.log.notes(version)["first_id"] if last_id is None else last_id + 1
 
 
 class TweetLanding(LineJob):

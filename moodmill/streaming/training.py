@@ -7,7 +7,7 @@ neither loses nor relearns any.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -38,11 +38,13 @@ class ClassifierTraining(LineJob):
         batch_seconds: int = BATCH_SECONDS,
         *,
         names: Sequence[str] = CLASSIFIERS,
+        rules: Mapping[str, linear.Rule] = linear.DEFAULT_RULES,
         start_from: ModelSource | None = None,
     ) -> None:
         super().__init__(source, model_dir, batch_seconds)
         self.store = ModelStore(self.spark, model_dir)
         self._names = names
+        self._rules = rules
         self._start_from = start_from
         self._models: list[Model] = []
         self._progress = Progress()
@@ -68,7 +70,8 @@ class ClassifierTraining(LineJob):
 
     def _learn(self, batch: StagedVectors, new_batches: int) -> list[Model]:
         others = [model for model in self._models if model.model != NAIVE_BAYES]
-        learned, by_class = linear.learn_online_with_totals(batch, others, new_batches=new_batches)
+        rules = [self._rules[model.model] for model in others]
+        learned, by_class = linear.learn_online_with_totals(batch, others, rules, new_batches)
         return learned + [
             model.advanced(
                 by_class.totals["rows"], new_batches, weights=model.weights + by_class.by_feature

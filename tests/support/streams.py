@@ -46,15 +46,11 @@ def crash_and_resume[Job: StreamJob](make_job: Callable[[], Job], before_publish
 
 def repeat_last_epoch[Job: StreamJob](make_job: Callable[[], Job]) -> Job:
     """Crash a job when it has done its second epoch but Spark does not know yet, then resume."""
-    job = make_job()
-    process = job.process
 
-    def process_then_crash(rows, epoch):
-        process(rows, epoch)
+    def crash(epoch):
         if epoch == 1:
             raise OSError("simulated crash")
 
-    job.process = process_then_crash
     with pytest.raises(StreamingQueryException, match="simulated crash"):
-        job.run()
+        make_job().run(after_epoch=crash)
     return make_job().run()

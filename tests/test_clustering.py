@@ -8,7 +8,7 @@ import pytest
 from moodmill.functions.sparse import FeatureMatrix
 from moodmill.operators import convergence, kmeans, projection
 from moodmill.operators.staging import staged
-from moodmill.plans import clustering, end_to_end
+from moodmill.plans import clustering, clustering_sql, end_to_end
 from moodmill.sources.models import Model, ModelStore, ModelTables
 from moodmill.sources.tables import read_tweets
 from tests.support import brute_force
@@ -172,10 +172,20 @@ def test_each_batch_is_projected_on_its_own_leading_axes(spark, sample):
 def test_batches_too_large_for_one_task_are_projected_alike(spark, awkward):
     tweets = read_tweets(spark, awkward.folder, "test_tweets")
     points = projection.project_each_batch(tweets, "tweet_id", largest_local=5000)
-    assert "Union" in points._jdf.queryExecution().toString()
+    assert any("scratch" in path for path in points.inputFiles())
     assert_projected_by_batch(awkward.tweets("test"), rows_of(points))
 
 
+def test_points_carry_class_and_cluster(spark, awkward):
+    tweets, points = awkward.tweets("test"), clustering.cluster_points(spark, awkward.folder)
+    assert_projected_by_batch(tweets, rows_of(points))
+    awkward.assert_gives(
+        points.select("tweet_id", "sentiment", "cluster"),
+        f"""SELECT tweet_id, sentiment, cluster
+            FROM ({clustering_sql.NEAREST_CENTRES}) JOIN test_tweets USING (tweet_id)""",
+    )
+
+
 def test_shared_axes_are_stored_and_place_all_batches(spark, awkward, tmp_path):
     tweets = awkward.tweets("test")
     points = rows_of(clustering.svd_shared_axes(spark, awkward.folder, tmp_path))

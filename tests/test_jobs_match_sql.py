@@ -26,6 +26,7 @@ STATEMENTS = {
     ingest.row_index: ingest_sql.ROW_POSITIONS,
     ingest.land_tweets_stream: ingest_sql.LANDED_TWEETS,
     text.clean_text: text_sql.CLEANED_TEXTS,
+    text.cleaning_steps: text_sql.CHANGED_TEXTS,
     text.cleaning_rule_impact: text_sql.RULE_IMPACT,
     text.tokenize: text_sql.TOKEN_LISTS,
     text.stem_corpus: text_sql.STEM_TABLE,

@@ -54,7 +54,7 @@ def test_models_and_progress_come_back_exactly(spark, tmp_path):
 
 def test_staged_vectors_live_in_the_checkpoint_folder_only_while_needed(spark):
     root = Path(spark.conf.get(CHECKPOINT_SETTING))
-    before = set(root.glob("*/vectors-*"))
+    before = set(root.glob("*/scratch-*"))
     with staged(vector_frame(spark, [{"vector": {1: 1.0}}])):
-        assert len(set(root.glob("*/vectors-*")) - before) == 1
-    assert set(root.glob("*/vectors-*")) == before
+        assert len(set(root.glob("*/scratch-*")) - before) == 1
+    assert set(root.glob("*/scratch-*")) == before
