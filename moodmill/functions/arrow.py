@@ -48,10 +48,14 @@ def as_lists(lengths: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray
     return pa.ListArray.from_arrays(offsets, values)
 
 
-def local_frame(spark: SparkSession, rows: Iterable[dict[str, Any]], schema: str) -> DataFrame:
+def local_frame(
+    spark: SparkSession, rows: Iterable[dict[str, Any]], schema: str, rows_per_task: int = 10_000
+) -> DataFrame:
     """A DataFrame of a few rows held in memory. Going through Arrow, it starts no Python worker."""
     struct = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct)
+    table = pa.Table.from_pylist(list(rows), to_arrow_schema(struct))
+    chunks = table.to_batches(rows_per_task)
+    return spark.createDataFrame(pa.Table.from_batches(chunks) if chunks else table, struct)
 
 
 def lookup_frame(spark: SparkSession, rows: Sequence[dict[str, Any]], schema: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from moodmill.functions.arrow import lookup_frame
 
 _SMALLEST_TASK_ROWS = 4_000
-_LARGEST_TASK_ROWS = 2_000_000
+_LARGEST_TASK_ROWS = 8_000_000
 
 
 def task_count(spark: SparkSession, amount: int, smallest: int, largest: int) -> int:

@@ -12,8 +12,8 @@ from moodmill.functions.arrow import local_frame, measure_vectors
 from moodmill.functions.sparse import SparseRows
 from moodmill.functions.terms import term_counts
 from moodmill.functions.tokens import token_text
-from moodmill.operators.metrics import add_counts, cell_rows
 from moodmill.operators.ordering import top_per_group
+from moodmill.operators.tallies import add_counts, cell_rows
 from moodmill.sources.models import Save, slot_matrix
 from moodmill.sources.storage import materialize
 

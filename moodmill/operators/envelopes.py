@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from moodmill.domain import BATCH_SECONDS, CLASSES
 from moodmill.functions.cleaning import strip_text
-from moodmill.operators.metrics import with_running_totals
+from moodmill.operators.tallies import with_running_totals
 
 _LAYOUT_COLUMNS = ("label_field", "text_field", "field_count")
 _OBJECT = "'map<string, variant>'"

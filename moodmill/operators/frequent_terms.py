@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.operators.features import tweet_terms
-from moodmill.operators.metrics import add_counts
 from moodmill.operators.ordering import top_per_group
+from moodmill.operators.tallies import add_counts
 
 COUNTERS = 1000
 SUMMARY_SCHEMA = "sentiment INT, term STRING, occurrences BIGINT, total BIGINT"

@@ -1,8 +1,8 @@
 """Classifier quality, from rows with a true ``sentiment`` and a ``prediction`` or ``score``.
 
 Most reports start from ``confusion_counts``, whose columns ``n00``, ``n04``, ``n40`` and ``n44``
-count by true class (first digit) and predicted class (second). Those counts are combined before
-the shuffle, so the windows here run over one row per batch, never over tweets.
+count by true class (first digit) and predicted class (second). Tasks count before they shuffle, so
+the size of a batch does not matter.
 """
 
 from __future__ import annotations
@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from moodmill.domain import CLASSES, NEGATIVE, POSITIVE, SCORE_DECIMALS
 from moodmill.operators.ordering import running_total, top_per_group
+from moodmill.operators.tallies import merge_lane, with_running_totals
 from moodmill.sources.storage import materialize
 
 CELLS = {f"n{true}{predicted}": (true, predicted) for true, predicted in product(CLASSES, CLASSES)}
 BATCH_METRICS = ("macro_precision", "macro_recall", "macro_f1", "accuracy")
 REPORT_AT_BATCH = 80
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
+_GRID_POINTS = 250
 
 TOTAL = "(n00 + n04 + n40 + n44)"
 
@@ -45,12 +47,6 @@ def confusion_counts(predictions: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def add_counts(earlier: DataFrame, new: DataFrame, *keys: str) -> DataFrame:
-    """Add ``new`` to ``earlier`` by key. The columns of ``new`` say what is counted."""
-    sums = [F.expr(f"sum({name}) AS {name}") for name in new.columns if name not in keys]
-    return earlier.selectExpr(*new.columns).unionByName(new).groupBy(*keys).agg(*sums)
-
-
 def accuracy(predictions: DataFrame, *keys: str) -> DataFrame:
     """Each group's ``tested`` and ``correct`` rows, and their ratio."""
     return (
@@ -68,27 +64,6 @@ def with_macro_metrics(counts: DataFrame) -> DataFrame:
     return counts.selectExpr("*", *(f"{value} AS {name}" for value, name in values))
 
 
-def with_running_totals(batches: DataFrame, columns: Sequence[str], *keys: str) -> DataFrame:
-    """For one row per key and batch, add ``batch_number`` and ``running_<column>`` sums."""
-    group = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    so_far = f"OVER ({group} ORDER BY batch_id ROWS UNBOUNDED PRECEDING)"
-    return batches.selectExpr(
-        "*",
-        f"count(*) {so_far} AS batch_number",
-        *(f"sum({column}) {so_far} AS running_{column}" for column in columns),
-    )
-
-
-def cell_rows(
-    counts: DataFrame, cells: dict[str, tuple[int, int]], outcome: str, *keys: str
-) -> DataFrame:
-    """One row per key, batch and cell: ``sentiment``, the ``outcome``, ``n`` and ``running_n``."""
-    values = ", ".join(f"{row}, {column}, {cell}" for cell, (row, column) in cells.items())
-    stacked = f"stack({len(cells)}, {values}) AS (sentiment, {outcome}, n)"
-    rows = counts.selectExpr(*keys, "batch_id", stacked)
-    return with_running_totals(rows, ["n"], *keys, "sentiment", outcome).drop("batch_number")
-
-
 def final_report(counts: DataFrame, at_batch: int = REPORT_AT_BATCH) -> DataFrame:
     """Each model's totals and negative-class metrics over its first ``at_batch`` batches.
 
@@ -172,14 +147,25 @@ def confident_errors(predictions: DataFrame, count: int) -> DataFrame:
 
 
 def score_quantiles(predictions: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
-    """Percentiles of each model's scores by true class, within 0.1% in rank."""
+    """Percentiles of each model's scores by true class, within 0.3% in rank.
+
+    Each lane boils its scores down to evenly spaced quantiles, which then stand in for them.
+    """
+    ranks = ", ".join(f"{(point + 0.5) / _GRID_POINTS}D" for point in range(_GRID_POINTS))
     shares = ", ".join(f"{pct / 100}D" for pct in percentiles)
     return (
         predictions.where("score IS NOT NULL")
+        .withColumn("lane", merge_lane())
+        .groupBy("model", "sentiment", "lane")
+        .agg(
+            F.expr("count(*) AS n"),
+            F.expr(f"percentile_approx(score, array({ranks}), 1000) AS grid"),
+        )
+        .selectExpr("model", "sentiment", "n", "explode(grid) AS point")
         .groupBy("model", "sentiment")
         .agg(
-            F.expr("count(*) AS tweets"),
-            F.expr(f"percentile_approx(score, array({shares}), 1000) AS scores"),
+            F.expr(f"sum(n) DIV {_GRID_POINTS} AS tweets"),
+            F.expr(f"percentile(point, array({shares}), n) AS scores"),
         )
         .withColumn("pcts", F.lit(list(percentiles)))
         .selectExpr("*", "inline(arrays_zip(pcts, scores)) AS (pct, score)")

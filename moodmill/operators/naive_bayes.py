@@ -23,9 +23,9 @@ from moodmill.domain import (
 from moodmill.functions.terms import hashed_vector, term_counts, term_feature
 from moodmill.functions.tokens import token_text
 from moodmill.operators.features import with_vectors
-from moodmill.operators.metrics import add_counts
 from moodmill.operators.ordering import top_per_group
 from moodmill.operators.scoring import SMOOTHING
+from moodmill.operators.tallies import add_counts
 from moodmill.sources.models import Model, ModelStore, Save, StoredVersion, slot_matrix
 from moodmill.sources.storage import materialize
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _SLICES_PER_PARTITION = 4
+_MOST_SLICES = 20_000
 
 
 def running_total(rows: DataFrame, group: str, order: str, value: str, name: str) -> DataFrame:
@@ -17,7 +18,7 @@ def running_total(rows: DataFrame, group: str, order: str, value: str, name: str
     totals of the slices before it are added. ``rows`` is read three times, so it should be cheap.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = _SLICES_PER_PARTITION * partitions
+    slices = min(_SLICES_PER_PARTITION * partitions, _MOST_SLICES)
     cuts = rows.approxQuantile(order, [cut / slices for cut in range(1, slices)], 0.25 / slices)
     bounds = [-float("inf"), *sorted(set(cuts) or {0.0}), float("inf")]
     sliced = Bucketizer(splits=bounds, inputCol=order, outputCol="slice").transform(rows)

@@ -15,6 +15,7 @@ from moodmill.functions.terms import (
 )
 from moodmill.functions.tokens import split_words, token_text
 from moodmill.operators.features import with_vectors
+from moodmill.operators.tallies import merge_lane
 
 DICTIONARY_SCHEMA = (
     "token STRING, stem STRING, feature INT, occurrences BIGINT, first_batch_id BIGINT,"
@@ -101,7 +102,7 @@ def upsert_dictionary(dictionary: DataFrame, tweets: DataFrame) -> DataFrame:
 def vocabulary_growth(tweets: DataFrame) -> DataFrame:
     """Up to each batch: the exact number of tweets, and estimates of distinct terms and features.
 
-    Only two HyperLogLog sketches per batch are shuffled; the running union is over those.
+    Only HyperLogLog sketches are shuffled, and the running union is over two of them per batch.
     """
     so_far = "OVER (ORDER BY batch_id ROWS UNBOUNDED PRECEDING)"
     return (
@@ -111,12 +112,19 @@ def vocabulary_growth(tweets: DataFrame) -> DataFrame:
             "batch_id",
             "posexplode_outer(arrays_zip(counts.term, vector.features)) AS (place, pair)",
         )
-        .groupBy("batch_id")
+        .withColumn("lane", merge_lane())
+        .groupBy("batch_id", "lane")
         .agg(
             F.expr("count_if(coalesce(place, 0) = 0) AS tweets"),
             F.expr(f"hll_sketch_agg(pair.term, {_SKETCH_BITS}) AS terms"),
             F.expr(f"hll_sketch_agg(pair.features, {_SKETCH_BITS}) AS features"),
         )
+        .groupBy("batch_id")
+        .agg(
+            F.expr("sum(tweets) AS tweets"),
+            F.expr("hll_union_agg(terms) AS terms"),
+            F.expr("hll_union_agg(features) AS features"),
+        )
         .selectExpr(
             "batch_id",
             f"sum(tweets) {so_far} AS tweets",

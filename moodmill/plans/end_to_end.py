@@ -11,7 +11,7 @@ from moodmill.domain import KMEANS
 from moodmill.operators import cluster_reports, envelopes, kmeans, metrics
 from moodmill.operators.scoring import classifiers_of, predict
 from moodmill.sources.models import ModelStore, ModelTables
-from moodmill.sources.storage import cached, output_folder
+from moodmill.sources.storage import materialized, output_folder
 from moodmill.sources.tables import read_table, stream_table
 from moodmill.sources.versioned import publish_result
 from moodmill.streaming.evaluation import ClassifierEvaluation
@@ -86,6 +86,6 @@ def _validated(
 ) -> Iterator[DataFrame]:
     """The feed's good records, after the bad ones have been written to a quarantine table."""
     pieces = envelopes.split_lines(envelopes.distinct_lines(read_table(spark, data_dir, feed)))
-    with cached(envelopes.read_records(pieces, classes_only=classes_only)) as records:
+    with materialized(envelopes.read_records(pieces, classes_only=classes_only)) as records:
         publish_result(envelopes.rejected(records), out_dir, f"quarantine/{feed}")
         yield envelopes.accepted(records)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from moodmill.domain import CLASSIFIERS, LINEAR_MODELS, NAIVE_BAYES
-from moodmill.operators import backtests, metrics, mood
+from moodmill.operators import backtests, metrics, mood, tallies
 from moodmill.operators.features import labelled
 from moodmill.operators.scoring import current_classifiers, predict, predict_side_by_side
 from moodmill.sources.models import ModelStore, ModelTables
@@ -49,7 +49,7 @@ def linear_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """True against predicted classes for each model, per batch and as running totals."""
-    return metrics.cell_rows(_batch_counts(spark, data_dir), metrics.CELLS, "prediction", "model")
+    return tallies.cell_rows(_batch_counts(spark, data_dir), metrics.CELLS, "prediction", "model")
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -242,6 +242,6 @@ def _weight_rows(spark: SparkSession, models: Sequence[Model]) -> DataFrame:
             vector = {"feature": model.weights.features[stored], "weight": values[stored]}
             slots.append({"model": model.model, "slot": slot, **vector})
     schema = "model STRING, slot INT, feature ARRAY<INT>, weight ARRAY<DOUBLE>"
-    return local_frame(spark, slots, schema).selectExpr(
+    return local_frame(spark, slots, schema, rows_per_task=1).selectExpr(
         "model", "slot", "inline(arrays_zip(feature, weight))"
     )

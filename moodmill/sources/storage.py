@@ -142,12 +142,10 @@ def materialize(rows: DataFrame, scratch: SharedPath | None = None) -> DataFrame
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` within a block. The lineage stays, so lost partitions are recomputed."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block."""
+    with scratch_folder(rows.sparkSession) as scratch:
+        yield materialize(rows, scratch)
 
 
 def _checkpoint_root(spark: SparkSession) -> str:

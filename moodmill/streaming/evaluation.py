@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from moodmill.domain import BATCH_SECONDS, CLASSIFIERS, KMEANS
 from moodmill.functions.arrow import lookup_frame
-from moodmill.operators import cluster_reports, kmeans, metrics
+from moodmill.operators import cluster_reports, kmeans, metrics, tallies
 from moodmill.operators.batches import batch_sizes
 from moodmill.operators.features import with_vectors
 from moodmill.operators.projection import project_each_batch
@@ -77,8 +77,8 @@ class ClassifierEvaluation(LineJob):
 
         # Built on what was published, the totals agree with the log even if a crash came between.
         new = self.scored.read([epoch]).drop("save_id", "batches_seen")
-        totals = metrics.add_counts(self.batches.read_latest(), new, "model", "batch_id")
-        totals = metrics.with_running_totals(totals, list(metrics.CELLS), "model")
+        totals = tallies.add_counts(self.batches.read_latest(), new, "model", "batch_id")
+        totals = tallies.with_running_totals(totals, list(metrics.CELLS), "model")
         self.batches.publish(epoch, metrics.with_macro_metrics(totals))
         report = metrics.final_report(self.batches.read([epoch]), self._report_at)
         self.report.publish(epoch, report)

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from moodmill.domain import BATCH_SECONDS
 from moodmill.operators import envelopes
-from moodmill.sources.storage import SharedPath, cached
+from moodmill.sources.storage import SharedPath, materialized
 from moodmill.streaming.background import background
 from moodmill.streaming.job import StreamJob
 
@@ -74,7 +74,7 @@ class LineJob(StreamJob):
     def process(self, rows: DataFrame, epoch: int) -> None:
         pieces = envelopes.split_lines(self._ledger.unseen(rows, epoch), self.batch_seconds)
         parsed = envelopes.read_records(pieces, classes_only=self.classes_only)
-        with cached(parsed) as records, background(self.spark) as start:
+        with materialized(parsed) as records, background(self.spark) as start:
             start(self._ledger.remember, rows, epoch)
             self.quarantine.publish(epoch, envelopes.rejected(records))
             self.process_records(envelopes.accepted(records), epoch)

@@ -12,7 +12,7 @@ from moodmill.domain import BATCH_SECONDS
 from moodmill.operators import envelopes
 from moodmill.operators.batches import deal_by_batch
 from moodmill.sources.lines import logged_lines
-from moodmill.sources.storage import OwnFolder, cached
+from moodmill.sources.storage import OwnFolder, materialized
 from moodmill.sources.tables import LINE_SCHEMA
 from moodmill.streaming.intake import LineJob
 from moodmill.streaming.job import StreamJob
@@ -77,6 +77,6 @@ class TextFileIngest(StreamJob):
         self.quarantine = self.log_table("quarantine", rejects)
 
     def process(self, rows: DataFrame, epoch: int) -> None:
-        with cached(envelopes.read_records(envelopes.non_blank(rows))) as records:
+        with materialized(envelopes.read_records(envelopes.non_blank(rows))) as records:
             self.quarantine.publish(epoch, envelopes.rejected(records))
             self.tweets.publish(epoch, envelopes.accepted(records))

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from moodmill.domain import CLASSIFIERS, NAIVE_BAYES
-from moodmill.operators import frequent_terms, metrics, mood, vocabulary
+from moodmill.operators import frequent_terms, mood, tallies, vocabulary
 from moodmill.operators.batches import batch_sizes, deal_by_batch
 from moodmill.operators.features import labelled, with_vectors
 from moodmill.operators.scoring import current_classifiers, predict, predict_side_by_side
 from moodmill.sources.models import ModelSource
-from moodmill.sources.storage import cached
+from moodmill.sources.storage import materialized
 from moodmill.streaming.job import StreamJob
 
 
@@ -90,7 +90,7 @@ class SentimentTrend(TweetJob):
 
     def process(self, rows: DataFrame, epoch: int) -> None:
         new = mood.batch_counts(predict(rows, current_classifiers(self._models, NAIVE_BAYES)))
-        counts = metrics.add_counts(self.trend.read_latest(), new, "batch_id")
+        counts = tallies.add_counts(self.trend.read_latest(), new, "batch_id")
         self.trend.publish(epoch, mood.with_trend(counts))
 
 
@@ -105,5 +105,5 @@ class FrequentTerms(TweetJob):
         return frequent_terms.report(self.summary.read_latest())
 
     def process(self, rows: DataFrame, epoch: int) -> None:
-        with cached(frequent_terms.class_term_uses(rows)) as uses:
+        with materialized(frequent_terms.class_term_uses(rows)) as uses:
             self.summary.publish(epoch, frequent_terms.update(self.summary.read_latest(), uses))

@@ -6,7 +6,7 @@ from moodmill.cli import table_jobs
 from moodmill.plans import clustering, end_to_end, evaluation, training
 from tests.support.awkward_tables import awkward_tables
 from tests.support.dataset import Dataset
-from tests.test_jobs_match_sql import STATEMENTS
+from tests.support.statements import STATEMENTS
 
 # These jobs report intercepts or rules even when there is nothing to learn from.
 ROWS_WITHOUT_INPUT = {

@@ -14,7 +14,7 @@ from moodmill.plans import clustering, evaluation, experiments, ingest, text
 from moodmill.sources.models import Model
 from moodmill.sources.tables import read_tweets
 from tests.support import brute_force
-from tests.test_jobs_match_sql import STATEMENTS
+from tests.support.statements import STATEMENTS
 
 
 @pytest.fixture
@@ -50,13 +50,19 @@ def test_top_lists_are_cut_before_their_only_shuffle(plan_of, job):
     assert plan.count("Exchange") == plan.count("EvalPython") == 1
 
 
-@pytest.mark.parametrize("job", [evaluation.compare_models, evaluation.approx_score_quantiles])
+@pytest.mark.parametrize("job", [evaluation.compare_models, experiments.nb_holdout_report])
 def test_the_label_filter_reaches_the_scan(plan_of, job):
     plan = plan_of(job)
     assert "In(sentiment, [0,4])" in plan
     assert plan.count("Exchange") == plan.count("EvalPython") == 1
 
 
+@pytest.mark.parametrize("job", [evaluation.approx_score_quantiles, text.approx_vocabulary_growth])
+def test_sketches_are_first_merged_in_lanes(plan_of, job):
+    plan = plan_of(job)
+    assert "lane" in re.findall("Exchange.*", plan)[-1] and plan.count("EvalPython") == 1
+
+
 def test_envelopes_are_parsed_once_and_in_the_jvm(plan_of):
     plan = plan_of(ingest.parse_envelopes)
     assert plan.count("parseJson") == 1 and "Python" not in plan

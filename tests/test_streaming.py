@@ -16,9 +16,10 @@ from moodmill.plans import (
     training,
     training_sql,
 )
-from moodmill.sources.lines import text_file_lines
+from moodmill.sources.lines import socket_lines, text_file_lines
 from moodmill.sources.models import Model, ModelStore, ModelTables
 from moodmill.sources.tables import stream_table
+from moodmill.streaming.background import background
 from moodmill.streaming.evaluation import ClassifierEvaluation, ClusterAnalysis
 from moodmill.streaming.landing import LineReceiver, TextFileIngest, TweetLanding
 from moodmill.streaming.progress import Progress
@@ -297,6 +298,20 @@ def test_the_receiver_gives_every_reception_its_own_id_across_restarts(spark, aw
     assert {row.tweet for row in landed.collect()} == {r["tweet"] for r in awkward.records("train")}
 
 
+def test_the_socket_source_has_the_columns_that_the_receiver_needs(spark):
+    unconnected = socket_lines(spark)
+    assert unconnected.isStreaming
+    assert unconnected.dtypes == [("payload", "string"), ("received_at", "timestamp")]
+
+
+def test_a_failed_background_write_stops_all_later_ones(spark):
+    written = []
+    with pytest.raises(ZeroDivisionError), background(spark) as start:
+        for number in (1, 2, 0, 4):
+            start(lambda divisor: written.append(4 / divisor), number)
+    assert written == [4, 2]
+
+
 def test_progress_keeps_learned_batches_as_ranges():
     progress = Progress().after(0, 5, 9).after(1, 3).after(1, 4).after(1, 5)
     restored = Progress.restore(progress.notes())
