@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.arrow import lookup_frame
 
-_SMALLEST_TASK_ROWS = 4_000
+_SMALLEST_TASK_ROWS = 1_000
 _LARGEST_TASK_ROWS = 8_000_000
 
 

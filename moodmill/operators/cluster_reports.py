@@ -23,18 +23,14 @@ CELLS = {f"n{label}_in_{side}": (label, side) for label, side in product(CLASSES
 _CLASS_COUNTS = [f"count_if(sentiment = {label}) AS n{label}" for label in CLASSES]
 
 
-def class_counts(assigned: DataFrame) -> DataFrame:
-    """One row per batch, counting its tweets by class and cluster; other labels count nowhere."""
-    return assigned.groupBy("batch_id").agg(
+def contingency(assigned: DataFrame) -> DataFrame:
+    """Each batch's tweets by class and cluster, with running totals; other labels count nowhere."""
+    counts = assigned.groupBy("batch_id").agg(
         *(
             F.expr(f"count_if(sentiment = {label} AND cluster = {cluster}) AS {cell}")
             for cell, (label, cluster) in CELLS.items()
         )
     )
-
-
-def contingency(counts: DataFrame) -> DataFrame:
-    """``class_counts`` as four rows per batch, with running totals."""
     return cell_rows(counts, CELLS, "cluster")
 
 

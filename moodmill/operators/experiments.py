@@ -6,7 +6,7 @@ each input once.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import astuple
 from itertools import pairwise, product
 
@@ -157,11 +157,13 @@ def linear_parameter_search(
     return report.drop("variant")
 
 
-def _accuracy_by_batch(models, predict_group: Callable[[dict], DataFrame]) -> DataFrame:
+def _accuracy_by_batch(
+    models: Iterable[tuple[int, Model]], predict_group: Callable[[dict[int, Classifier]], DataFrame]
+) -> DataFrame:
     """The accuracy of each ``(batch_id, model)``, with the number of tweets it was trained on."""
     sizes = []
 
-    def classifiers():
+    def classifiers() -> Iterator[tuple[int, Classifier]]:
         for batch_id, model in models:
             sizes.append({"batch_id": batch_id, "trained": model.rows_0 + model.rows_1})
             yield batch_id, Classifier.of(model)

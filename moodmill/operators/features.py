@@ -45,11 +45,13 @@ def unseen_feature_rate(training: DataFrame, evaluation: DataFrame) -> DataFrame
 
     The known features are at most the hash space, so they are broadcast.
     """
-    known = with_vectors(training).selectExpr("explode(vector.features) AS feature").distinct()
+    # For a plain explode, Spark would infer an emptiness filter that builds every vector twice.
+    seen = with_vectors(training).selectExpr("explode_outer(vector.features) AS feature")
+    known = seen.distinct().selectExpr("feature", "true AS known")
     return (
         with_vectors(evaluation)
         .selectExpr("batch_id", "posexplode_outer(vector.features) AS (place, feature)")
-        .join(F.broadcast(known.selectExpr("feature", "true AS known")), "feature", "left")
+        .join(F.broadcast(known), "feature", "left")
         .groupBy("batch_id")
         .agg(
             F.expr("count_if(coalesce(place, 0) = 0) AS tweets"),

@@ -7,6 +7,7 @@ by the rule's ``shrinkage``.
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -24,13 +25,15 @@ INTERCEPT_RATE = 0.01
 _GROUP_SIZE = 32
 
 
-class Rule:
+class Rule(ABC):
     """How a linear model reacts to a tweet. All arguments may be arrays."""
 
+    @abstractmethod
     def correction(self, z: np.ndarray, squared_norm: np.ndarray, step: np.ndarray) -> np.ndarray:
-        raise NotImplementedError
+        """How far a tweet pulls the model towards its own class at the given step, from 1."""
 
     def shrinkage(self, step: np.ndarray) -> np.ndarray:
+        """The factor by which the given step scales all weights."""
         return np.ones(np.shape(step))
 
 
@@ -91,7 +94,9 @@ class _Start:
     steps_taken: np.ndarray
 
     @classmethod
-    def of(cls, models: Sequence[Model], rules: Sequence[Rule] | None, steps: Sequence[float]):
+    def of(
+        cls, models: Sequence[Model], rules: Sequence[Rule] | None, steps: Sequence[float]
+    ) -> _Start:
         return cls(
             rules or [DEFAULT_RULES[model.model] for model in models],
             FeatureMatrix.side_by_side([model.weights for model in models]),
@@ -171,31 +176,48 @@ def _simultaneous_updates(block: Block, start: _Start) -> Sums:
     return Sums(rows.weighted_sums(updates), totals)
 
 
+class _LocalModel:
+    """One model as a task moves it: ``shrinkage * (start + change)``, so shrinking is free."""
+
+    def __init__(self, rule: Rule, intercept: float, steps_taken: float) -> None:
+        self._rule, self._intercept, self._steps_taken = rule, intercept, steps_taken
+        self.change = np.zeros(FEATURE_COUNT)
+        self.shrinkage = 1.0
+        self.shift = 0.0
+
+    def learn(self, block: Block, start: np.ndarray) -> None:
+        """Go through a block, given the starting weights of its features."""
+        rows = block.vectors
+        weights = self.shrinkage * (start + self.change[rows.features])
+        steps = self._steps_taken + 1 + np.arange(rows.count)
+        updates, kept = _walk(self._rule, block, weights, self._intercept + self.shift, steps)
+        factors = updates / (self.shrinkage * kept)
+        self.change[rows.features] += rows.weighted_sums(factors[:, None]).values[:, 0]
+        self.shrinkage *= kept[-1]
+        self.shift += INTERCEPT_RATE * updates.sum()
+        self._steps_taken += rows.count
+
+
 def _successive_updates(blocks: Iterator[Block], start: _Start) -> Iterator[Sums]:
-    """A task's models are ``shrinkage * (start + change)``, so shrinking touches no weight."""
-    count = len(start.rules)
-    sums = np.zeros((FEATURE_COUNT, count + len(CLASSES)))
+    """How a task's tweets move each model, times their number; then their sums by class."""
+    models = list(map(_LocalModel, start.rules, start.intercepts, start.steps_taken))
+    by_class, sizes = np.zeros((FEATURE_COUNT, len(CLASSES))), np.zeros(len(CLASSES))
     touched = np.zeros(FEATURE_COUNT, bool)
-    shrinkages, shifts, seen = np.ones(count), np.zeros(count), np.zeros(len(CLASSES))
     for block in blocks:
         features = block.vectors.features
-        weights = shrinkages * (start.weights.at(features) + sums[features, :count])
-        factors = []
-        for index, rule in enumerate(start.rules):
-            steps = start.steps_taken[index] + seen.sum() + np.arange(block.vectors.count) + 1
-            intercept = start.intercepts[index] + shifts[index]
-            updates, kept = _walk(rule, block, weights[:, index], intercept, steps)
-            factors.append(updates / (shrinkages[index] * kept))
-            shrinkages[index] *= kept[-1]
-            shifts[index] += INTERCEPT_RATE * updates.sum()
-        changes = block.vectors.weighted_sums(np.column_stack([*factors, block.classes]))
-        sums[features] += changes.values
+        for model, weights in zip(models, start.weights.at(features).T):
+            model.learn(block, weights)
+        by_class[features] += block.vectors.weighted_sums(block.classes).values
+        sizes += block.classes.sum(axis=0)
         touched[features] = True
-        seen += block.classes.sum(axis=0)
-    features = np.flatnonzero(touched).astype(np.int32)
-    scale = np.concatenate([seen.sum() * shrinkages, np.ones(len(CLASSES))])
-    totals = {"rows": seen, "shift": seen.sum() * shifts, "shrinkage": seen.sum() * shrinkages}
-    yield Sums(FeatureMatrix(features, sums[features] * scale), totals)
+    features, count = np.flatnonzero(touched).astype(np.int32), sizes.sum()
+    changes = [count * model.shrinkage * model.change[features] for model in models]
+    totals = {
+        "rows": sizes,
+        "shift": count * np.array([model.shift for model in models]),
+        "shrinkage": count * np.array([model.shrinkage for model in models]),
+    }
+    yield Sums(FeatureMatrix(features, np.column_stack([*changes, by_class[features]])), totals)
 
 
 def _walk(

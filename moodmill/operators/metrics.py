@@ -64,14 +64,18 @@ def with_macro_metrics(counts: DataFrame) -> DataFrame:
     return counts.selectExpr("*", *(f"{value} AS {name}" for value, name in values))
 
 
-def final_report(counts: DataFrame, at_batch: int = REPORT_AT_BATCH) -> DataFrame:
+def with_running_cells(counts: DataFrame) -> DataFrame:
+    """For one row per model and batch, add ``batch_number`` and ``running_n00`` and so on."""
+    return with_running_totals(counts, list(CELLS), "model")
+
+
+def final_report(running: DataFrame, at_batch: int = REPORT_AT_BATCH) -> DataFrame:
     """Each model's totals and negative-class metrics over its first ``at_batch`` batches.
 
-    ``counts`` has a row per model and batch. A model with fewer batches has no report yet.
+    ``running`` comes from ``with_running_cells``. A model with fewer batches has no report yet.
     """
     return (
-        with_running_totals(counts.selectExpr("model", "batch_id", *CELLS), list(CELLS), "model")
-        .where(f"batch_number = {at_batch}")
+        running.where(f"batch_number = {at_batch}")
         .selectExpr("model", "batch_id AS last_batch_id", *(f"running_{n} AS {n}" for n in CELLS))
         .selectExpr(
             "*",

@@ -22,6 +22,7 @@ def running_total(rows: DataFrame, group: str, order: str, value: str, name: str
     cuts = rows.approxQuantile(order, [cut / slices for cut in range(1, slices)], 0.25 / slices)
     bounds = [-float("inf"), *sorted(set(cuts) or {0.0}), float("inf")]
     sliced = Bucketizer(splits=bounds, inputCol=order, outputCol="slice").transform(rows)
+    sliced = sliced.withColumn("slice", F.expr("int(slice)"))
     offsets = (
         sliced.groupBy(group, "slice")
         .agg(F.expr(f"sum({value}) AS amount"))

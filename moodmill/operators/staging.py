@@ -31,7 +31,8 @@ from moodmill.operators.features import with_vectors
 from moodmill.session import ship_package
 from moodmill.sources.storage import SharedPath, scratch_folder
 
-_SMALLEST_TASK_BYTES = 2 << 20
+# Like Spark's own scans, count opening a file as this many bytes, and split no finer.
+_SMALLEST_TASK_BYTES = 4 << 20
 _LARGEST_TASK_BYTES = 4 << 30
 
 # Up to this many partial vectors, of at most 8 MiB each, are added without a shuffle.
@@ -86,7 +87,7 @@ class StagedVectors:
         self.spark = folder.spark
         self._schema = schema
         self._blocks = self.spark.read.schema(_BLOCK_SCHEMA).parquet(str(folder))
-        size = folder.size()
+        size = folder.size(extra_per_file=_SMALLEST_TASK_BYTES)
         self.tasks = task_count(self.spark, size, _SMALLEST_TASK_BYTES, _LARGEST_TASK_BYTES)
 
     def rows(self) -> DataFrame:

@@ -23,8 +23,7 @@ def add_counts(earlier: DataFrame, new: DataFrame, *keys: str) -> DataFrame:
 
 def with_running_totals(batches: DataFrame, columns: Sequence[str], *keys: str) -> DataFrame:
     """For one row per key and batch, add ``batch_number`` and ``running_<column>`` sums."""
-    group = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    so_far = f"OVER ({group} ORDER BY batch_id ROWS UNBOUNDED PRECEDING)"
+    so_far = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY batch_id ROWS UNBOUNDED PRECEDING)"
     return batches.selectExpr(
         "*",
         f"count(*) {so_far} AS batch_number",

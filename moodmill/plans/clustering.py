@@ -96,7 +96,7 @@ def cluster_assign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_contingency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class against cluster, per batch and as running totals: do the clusters follow sentiment?"""
-    return cluster_reports.contingency(cluster_reports.class_counts(_assigned(spark, data_dir)))
+    return cluster_reports.contingency(_assigned(spark, data_dir))
 
 
 def cluster_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:

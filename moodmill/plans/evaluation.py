@@ -61,7 +61,8 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def final_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each model's totals and negative-class metrics over the first 80 batches."""
-    return publish_result(metrics.final_report(_batch_counts(spark, data_dir)), out_dir, "report")
+    running = metrics.with_running_cells(_batch_counts(spark, data_dir))
+    return publish_result(metrics.final_report(running), out_dir, "report")
 
 
 def backtest_model_saves(spark: SparkSession, data_dir: str) -> DataFrame:

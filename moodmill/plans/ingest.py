@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from moodmill.domain import BATCH_SECONDS, LONG_BATCH_SECONDS
 from moodmill.operators import envelopes
 from moodmill.operators.ordering import number_rows
-from moodmill.sources.storage import output_folder
+from moodmill.sources.storage import materialize, output_folder
 from moodmill.sources.tables import read_table, stream_table
 from moodmill.sources.versioned import publish_result
 from moodmill.streaming.landing import TweetLanding
@@ -48,7 +48,8 @@ def batch_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training tweet's position in its batch, by ascending id."""
     tweets = read_table(spark, data_dir, "train_tweets").where("tweet IS NOT NULL")
-    return number_rows(tweets.select("tweet_id", "batch_id"), "batch_id", "tweet_id", "row_idx")
+    ids = materialize(tweets.select("tweet_id", "batch_id"))
+    return number_rows(ids, "batch_id", "tweet_id", "row_idx")
 
 
 def land_tweets_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

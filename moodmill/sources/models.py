@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, fields, replace
-from typing import Any, Protocol
+from datetime import UTC, datetime
+from functools import lru_cache
+from typing import Any, Protocol, Self
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +47,7 @@ class Save:
     def header(self) -> dict[str, Any]:
         return {field.name: getattr(self, field.name) for field in fields(Save)}
 
-    def advanced(self, new_rows: Sequence[float], new_batches: int = 1, **changes: Any):
+    def advanced(self, new_rows: Sequence[float], new_batches: int = 1, **changes: Any) -> Self:
         """The unsaved successor that has learned ``new_rows`` more rows in each of the slots."""
         return replace(
             self,
@@ -81,6 +83,7 @@ class ModelTables:
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self._spark = spark
         self._data_dir = data_dir
+        self._load_current = lru_cache(maxsize=1)(self.load)
 
     def complete_saves(self, *names: str) -> DataFrame:
         """The saves that were written to the end, of the named models or else of all."""
@@ -103,7 +106,9 @@ class ModelTables:
         return _load(saves, self.weights(save.save_id for save in saves), "save_id")
 
     def current(self, *names: str) -> dict[str, Model]:
-        return {model.model: model for model in self.load(self.current_saves(*names))}
+        """Looks at the saves every time, but fetches weights only when those have changed."""
+        models = self._load_current(tuple(self.current_saves(*names)))
+        return {model.model: model for model in models}
 
     def latest(self, *names: str) -> StoredVersion:
         """The current saves of the named models, or else of all, with their weights as a table."""
@@ -161,7 +166,9 @@ class ModelStore:
         headers = [
             save.header() | ({"save_id": version} if save.save_id is None else {}) for save in saves
         ]
-        self.table.publish(version, weights, {"saves": headers, "progress": progress or {}})
+        saved_at = datetime.now(UTC).isoformat()
+        notes = {"saved_at": saved_at, "saves": headers, "progress": progress or {}}
+        self.table.publish(version, weights, notes)
 
 
 @dataclass(frozen=True)

@@ -35,10 +35,11 @@ class SharedPath:
         files, path = self._handles
         return files.isFile(path)
 
-    def size(self) -> int:
+    def size(self, extra_per_file: int = 0) -> int:
         """Bytes in this file, or in all files below this folder."""
         files, path = self._handles
-        return files.getContentSummary(path).getLength()
+        content = files.getContentSummary(path)
+        return content.getLength() + extra_per_file * content.getFileCount()
 
     def partition_numbers(self, column: str) -> list[int]:
         """The numbers ``n`` of the sub-folders named ``column=n``, ascending."""

@@ -78,10 +78,10 @@ class ClassifierEvaluation(LineJob):
         # Built on what was published, the totals agree with the log even if a crash came between.
         new = self.scored.read([epoch]).drop("save_id", "batches_seen")
         totals = tallies.add_counts(self.batches.read_latest(), new, "model", "batch_id")
-        totals = tallies.with_running_totals(totals, list(metrics.CELLS), "model")
-        self.batches.publish(epoch, metrics.with_macro_metrics(totals))
+        self.batches.publish(epoch, metrics.with_macro_metrics(metrics.with_running_cells(totals)))
         report = metrics.final_report(self.batches.read([epoch]), self._report_at)
-        self.report.publish(epoch, report)
+        if not report.isEmpty():
+            self.report.publish(epoch, report)
 
     def _score_in_turn(self, records: DataFrame, scratch: SharedPath) -> DataFrame:
         per_reload = self._batches_per_reload
@@ -103,7 +103,8 @@ class ClusterAnalysis(LineJob):
     """Assigns every record to a current centre and maps it on axes fitted to its own batch.
 
     Late records change their batch's axes, so its points are written anew. ``points`` gives
-    the newest of each batch, and ``counts`` has the running counts of class by cluster.
+    the newest of each batch. ``counts`` has the running counts of class by cluster, and the epoch
+    that each batch was last ``mapped_in``.
     """
 
     def __init__(
@@ -121,17 +122,16 @@ class ClusterAnalysis(LineJob):
             " mapped_in BIGINT",
             "batch_id",
         )
-        self._batches = self.state_table(
-            "batches", _typed(["batch_id", "mapped_in", *cluster_reports.CELLS], "BIGINT")
-        )
         self.counts = self.state_table(
-            "counts", "batch_id BIGINT, sentiment INT, cluster INT, n BIGINT, running_n BIGINT"
+            "counts",
+            "batch_id BIGINT, sentiment INT, cluster INT, n BIGINT, running_n BIGINT,"
+            " mapped_in BIGINT",
         )
 
     def points(self, batch_ids: Collection[int] | None = None) -> DataFrame:
         """The current point of every record, or of those in the given batches."""
         is_wanted = F.lit(True) if batch_ids is None else F.col("batch_id").isin(*batch_ids)
-        batches = self._batches.read_latest().where(is_wanted)
+        batches = self.counts.read_latest().where(is_wanted).where("sentiment = 0 AND cluster = 0")
         current = batches.select("batch_id", "mapped_in").toArrow().to_pylist()
         written = self._points.read({batch["mapped_in"] for batch in current}).where(is_wanted)
         newest = lookup_frame(self.spark, current, "batch_id BIGINT, mapped_in BIGINT")
@@ -145,15 +145,22 @@ class ClusterAnalysis(LineJob):
                 _log.warning("epoch %d is passed over: there are no complete centres", epoch)
                 return
             self._publish_points(kmeans.assign(records, model.weights), epoch)
-        new = cluster_reports.class_counts(self._points.read([epoch]))
-        untouched = self._batches.read_latest().join(new, "batch_id", "left_anti")
-        remapped = new.withColumn("mapped_in", F.lit(epoch))
-        self._batches.publish(epoch, untouched.unionByName(remapped))
-        self.counts.publish(epoch, cluster_reports.contingency(self._batches.read([epoch])))
+        self._publish_counts(epoch)
+
+    def _publish_counts(self, epoch: int) -> None:
+        new = cluster_reports.contingency(self._points.read([epoch]))
+        newest = (
+            self.counts.read_latest()
+            .unionByName(new.selectExpr("*", f"{epoch}L AS mapped_in"))
+            .groupBy("batch_id", "sentiment", "cluster")
+            .agg(F.expr("max_by(n, mapped_in) AS n"), F.expr("max(mapped_in) AS mapped_in"))
+        )
+        running = tallies.with_running_totals(newest, ["n"], "sentiment", "cluster")
+        self.counts.publish(epoch, running)
 
     def _publish_points(self, assigned: DataFrame, epoch: int) -> None:
         members = assigned.drop("dist2")
-        if self._batches.versions():
+        if self.counts.versions():
             earlier = self.points(batch_sizes(assigned)).drop("pc1", "pc2")
             members = members.unionByName(with_vectors(earlier))
         keep = [name for name in members.columns if name not in ("batch_id", "vector")]

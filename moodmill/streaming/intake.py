@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from moodmill.domain import BATCH_SECONDS
 from moodmill.operators import envelopes
-from moodmill.sources.storage import SharedPath, materialized
+from moodmill.sources.storage import SharedPath, materialize, scratch_folder
 from moodmill.streaming.background import background
 from moodmill.streaming.job import StreamJob
 
@@ -46,7 +46,7 @@ class LineLedger:
         entries.write.mode("append").partitionBy("period").parquet(str(self._folder))
 
     @staticmethod
-    def _period():
+    def _period() -> Column:
         return envelopes.batch_of("received_at", _LEDGER_PERIOD_SECONDS).alias("period")
 
 
@@ -74,7 +74,8 @@ class LineJob(StreamJob):
     def process(self, rows: DataFrame, epoch: int) -> None:
         pieces = envelopes.split_lines(self._ledger.unseen(rows, epoch), self.batch_seconds)
         parsed = envelopes.read_records(pieces, classes_only=self.classes_only)
-        with materialized(parsed) as records, background(self.spark) as start:
+        with scratch_folder(self.spark) as scratch, background(self.spark) as start:
             start(self._ledger.remember, rows, epoch)
-            self.quarantine.publish(epoch, envelopes.rejected(records))
+            records = materialize(parsed, scratch)
+            start(self.quarantine.publish, epoch, envelopes.rejected(records))
             self.process_records(envelopes.accepted(records), epoch)

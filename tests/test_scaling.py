@@ -63,6 +63,11 @@ def test_sketches_are_first_merged_in_lanes(plan_of, job):
     assert "lane" in re.findall("Exchange.*", plan)[-1] and plan.count("EvalPython") == 1
 
 
+def test_each_side_of_the_unseen_feature_join_is_vectorized_once(plan_of):
+    plan = plan_of(text.unseen_feature_rate)
+    assert plan.count("EvalPython") == plan.count("FileScan") == 2 and "BroadcastHashJoin" in plan
+
+
 def test_envelopes_are_parsed_once_and_in_the_jvm(plan_of):
     plan = plan_of(ingest.parse_envelopes)
     assert plan.count("parseJson") == 1 and "Python" not in plan
@@ -78,7 +83,7 @@ def test_rows_of_a_dominant_group_are_numbered_without_gaps(spark):
 
 def test_a_burst_of_copies_is_staged_in_even_shares(spark):
     tweets = spark.range(48_000).selectExpr("id", "least(id % 12, 2) AS batch_id", "'hi' AS tweet")
-    shares = min(spark.sparkContext.defaultParallelism, 12)
+    shares = min(spark.sparkContext.defaultParallelism, 48)
     with staging.staged_batches(tweets) as batches:
         sizes = [
             row["count"]
@@ -96,7 +101,6 @@ def test_sums_of_many_tasks_are_shuffled_and_still_exact(spark, sample, monkeypa
         return staging.Sums(block.vectors.weighted_sums(ones), {"rows": ones.sum(axis=0)})
 
     with staging.staged(read_tweets(spark, sample.folder, "test_tweets").repartition(5)) as vectors:
-        vectors.tasks = 5
         sums = vectors.sum_blocks(add_up, None, 1)
     tweets = sample.tweets("test")
     found = dict(zip(sums.by_feature.features, sums.by_feature.values[:, 0]))
@@ -107,7 +111,6 @@ def test_sums_of_many_tasks_are_shuffled_and_still_exact(spark, sample, monkeypa
 def test_models_mixed_from_several_tasks_still_learn(spark, sample):
     tweets = labelled(read_tweets(spark, sample.folder, "train_tweets")).repartition(4)
     with staging.staged(tweets, "sentiment") as batch:
-        batch.tasks = 4
         models = linear.learn_online(batch, list(map(Model.untrained, linear.DEFAULT_RULES)))
     held_out = brute_force.labelled(sample.tweets("test"))
     for model in models:
