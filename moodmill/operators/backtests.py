@@ -1,4 +1,4 @@
-"""Judging earlier versions of the stored classifiers."""
+"""Assessing earlier versions of the stored classifiers."""
 
 from __future__ import annotations
 

@@ -30,7 +30,8 @@ def batch_of(received_at: str, seconds: int = BATCH_SECONDS) -> Column:
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Each reception once. Copies are equal in all columns, and collapse before the shuffle."""
-    return lines.where("payload IS NOT NULL").distinct()
+    identity = [name for name in lines.columns if name != "payload"]
+    return lines.where("payload IS NOT NULL").dropDuplicates(identity)
 
 
 def non_blank(pieces: DataFrame) -> DataFrame:
@@ -51,13 +52,13 @@ def split_lines(lines: DataFrame, batch_seconds: int = BATCH_SECONDS) -> DataFra
 def read_records(pieces: DataFrame, *, classes_only: bool = False) -> DataFrame:
     """Replace each piece's ``content`` by one row per record, good or bad.
 
-    Good records have ``sentiment`` and ``tweet``. Bad ones have a ``reason`` and their ``raw``
-    JSON; so has a piece that is no envelope, under an empty ``record_key``. With ``classes_only``,
-    a record of neither class is bad too.
+    Good records have ``sentiment`` and ``tweet``. Bad ones have a ``reason``, and in ``raw`` their
+    JSON as Spark writes it back. A piece that is no envelope is kept verbatim, under an empty
+    ``record_key``. With ``classes_only``, a record of neither class is bad too.
     """
     keys = [name for name in pieces.columns if name != "content"]
     other_class = f"WHEN sentiment NOT IN {CLASSES} THEN 'other_class'" if classes_only else ""
-    judged = (
+    checked = (
         _members(pieces, keys)
         .selectExpr("*", f"try_variant_get(record, '$', {_OBJECT}) AS fields")
         .selectExpr("*", "sort_array(map_keys(fields)) AS names")
@@ -79,7 +80,7 @@ def read_records(pieces: DataFrame, *, classes_only: bool = False) -> DataFrame:
                      {other_class} END AS reason""",
         )
     )
-    verdict = F.struct(
+    outcome = F.struct(
         "sentiment",
         strip_text(F.expr("IF(reason IS NULL, CAST(text AS STRING), NULL)")).alias("tweet"),
         "reason",
@@ -87,7 +88,7 @@ def read_records(pieces: DataFrame, *, classes_only: bool = False) -> DataFrame:
         *_LAYOUT_COLUMNS,
     )
     # Filters stop at a generator. Pushed further down, each would decode every record again.
-    return judged.select(*keys, "record_key", F.inline(F.array(verdict)))
+    return checked.select(*keys, "record_key", F.inline(F.array(outcome)))
 
 
 def accepted(records: DataFrame) -> DataFrame:

@@ -21,7 +21,6 @@ from moodmill.functions.tokens import token_text
 from moodmill.operators import linear, metrics, naive_bayes
 from moodmill.operators.features import with_vectors
 from moodmill.operators.scoring import Classifier, decision, in_scans, margins, predict
-from moodmill.operators.staging import staged_batches
 from moodmill.operators.stop_list import StopList
 from moodmill.sources.models import Model, ModelStore
 from moodmill.sources.storage import materialize
@@ -135,10 +134,8 @@ def linear_parameter_search(
     """
     candidates = [("sgd", "penalty", linear.ModifiedHuber(value)) for value in penalties]
     candidates += [("pa", "C", linear.PassiveAggressive(value)) for value in aggressiveness]
-    models = [Model.untrained(name) for name, _, _ in candidates]
-    with staged_batches(training, "sentiment") as batches:
-        for _, batch in batches:
-            models = linear.learn_online(batch, models, [rule for _, _, rule in candidates])
+    names, _, rules = zip(*candidates)
+    models = linear.learn_batches(training, [Model.untrained(name) for name in names], rules)
     settings = local_frame(
         training.sparkSession,
         [

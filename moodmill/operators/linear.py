@@ -12,10 +12,11 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import DataFrame
 
 from moodmill.domain import CLASSES, FEATURE_COUNT, SCORE_DECIMALS
 from moodmill.functions.sparse import FeatureMatrix
-from moodmill.operators.staging import Block, StagedVectors, Sums
+from moodmill.operators.staging import Block, StagedVectors, Sums, staged_batches
 from moodmill.sources.models import Model
 
 # The intercept is touched by every tweet, so it learns this much slower than the sparse weights.
@@ -135,12 +136,27 @@ def learn_online_with_totals(
     new_batches: int = 1,
 ) -> tuple[list[Model], Sums]:
     """``learn_online``, and from the same scan the sums and ``rows`` by class for naive Bayes."""
-    start = _Start.of(models, rules, [(m.rows_0 + m.rows_1) / batch.tasks for m in models])
+    start = _Start.of(models, rules, [(m.rows_0 + m.rows_1) / batch.full_shares for m in models])
     sums = batch.sum_shares(_successive_updates, start, len(models) + len(CLASSES))
     by_class = Sums(sums.by_feature.columns(-2, -1), {"rows": sums.totals["rows"]})
     return _moved(models, sums, new_batches), by_class
 
 
+def learn_batches(
+    tweets: DataFrame,
+    models: Sequence[Model],
+    rules: Sequence[Rule] | None = None,
+    *,
+    averaged: bool = False,
+) -> list[Model]:
+    """One pass over labelled tweets by ascending batch, online or in ``averaged`` steps."""
+    learn = learn_averaged if averaged else learn_online
+    with staged_batches(tweets, "sentiment") as batches:
+        for _, batch in batches:
+            models = learn(batch, models, rules)
+    return list(models)
+
+
 def _moved(models: Sequence[Model], sums: Sums, new_batches: int) -> list[Model]:
     """Apply changes that were summed over tweets, as their mean."""
     rows = sums.totals["rows"]

@@ -63,7 +63,7 @@ def with_totals(model: Model, totals: pa.Table) -> Model:
 
 
 def fit(tweets: DataFrame) -> Model:
-    """A new model of the labelled tweets."""
+    """A new model of the labelled tweets. Its totals are at most two rows per hash bucket."""
     return with_totals(Model.untrained(NAIVE_BAYES), class_totals(tweets).toArrow())
 
 

@@ -81,14 +81,19 @@ class Sums:
 
 
 class StagedVectors:
-    """The staged tweets of one table or one batch."""
+    """The staged tweets of one table or one batch.
+
+    ``full_shares`` is the number of tasks that they fill. Small files may add a few lighter ones.
+    """
 
     def __init__(self, folder: SharedPath, schema: T.StructType) -> None:
         self.spark = folder.spark
         self._schema = schema
         self._blocks = self.spark.read.schema(_BLOCK_SCHEMA).parquet(str(folder))
-        size = folder.size(extra_per_file=_SMALLEST_TASK_BYTES)
-        self.tasks = task_count(self.spark, size, _SMALLEST_TASK_BYTES, _LARGEST_TASK_BYTES)
+        size, files = folder.usage()
+        limits = (_SMALLEST_TASK_BYTES, _LARGEST_TASK_BYTES)
+        self.full_shares = task_count(self.spark, size, *limits)
+        self._most_tasks = task_count(self.spark, size + files * _SMALLEST_TASK_BYTES, *limits)
 
     def rows(self) -> DataFrame:
         """The staged columns and ``vector``, one row per tweet."""
@@ -118,8 +123,8 @@ class StagedVectors:
                 yield from _sums_as_rows(sums, values)
 
         try:
-            parts = self._blocks.coalesce(self.tasks).mapInArrow(run_share, schema)
-            if self.tasks * width > _MOST_UNSHUFFLED_VECTORS:
+            parts = self._blocks.coalesce(self._most_tasks).mapInArrow(run_share, schema)
+            if self._most_tasks * width > _MOST_UNSHUFFLED_VECTORS:
                 parts = parts.groupBy("total", "feature").sum(*values)
             return _sums_from_rows(parts.toArrow())
         finally:

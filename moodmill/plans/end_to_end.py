@@ -1,4 +1,4 @@
-"""Jobs that take both raw feeds all the way to a verdict on the models."""
+"""Jobs that take both raw feeds all the way to a report on the models."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Applying and judging the stored classifiers. A model without a complete save gives no rows."""
+"""Applying and assessing stored classifiers. A model without a complete save gives no rows."""
 
 from __future__ import annotations
 

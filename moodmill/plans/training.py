@@ -14,7 +14,7 @@ from moodmill.domain import (
 from moodmill.operators import huber_fit, linear, model_views, naive_bayes
 from moodmill.operators.features import labelled
 from moodmill.operators.scoring import Classifier, predict
-from moodmill.operators.staging import staged, staged_batches
+from moodmill.operators.staging import staged
 from moodmill.sources.models import Model, ModelStore, ModelTables
 from moodmill.sources.storage import output_folder
 from moodmill.sources.tables import read_tweets, stream_table
@@ -59,10 +59,8 @@ def linear_minibatch_train(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Train and store the linear models by one averaged step per batch, alike on any cluster."""
-    models = [Model.untrained(name) for name in LINEAR_MODELS]
-    with staged_batches(_archive(spark, data_dir, spread=False), "sentiment") as batches:
-        for _, batch in batches:
-            models = linear.learn_averaged(batch, models)
+    untrained = [Model.untrained(name) for name in LINEAR_MODELS]
+    models = linear.learn_batches(_archive(spark, data_dir, spread=False), untrained, averaged=True)
     store = ModelStore(spark, output_folder(spark, out_dir))
     store.save(models)
     return model_views.classifiers_by_feature(store.latest(), LINEAR_MODELS)
@@ -131,10 +129,7 @@ def resume_linear_stream(
 def _train_and_score(
     spark: SparkSession, data_dir: str, out_dir: str | None, name: str
 ) -> DataFrame:
-    model = Model.untrained(name)
-    with staged_batches(_archive(spark, data_dir, spread=False), "sentiment") as batches:
-        for _, batch in batches:
-            [model] = linear.learn_online(batch, [model])
+    [model] = linear.learn_batches(_archive(spark, data_dir, spread=False), [Model.untrained(name)])
     ModelStore(spark, output_folder(spark, out_dir)).save([model])
     held_out = read_tweets(spark, data_dir, "test_tweets")
     predictions = predict(held_out, {name: Classifier.of(model)})

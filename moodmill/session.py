@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import io
 import threading
 import uuid
 import zipfile
 from pathlib import Path
 
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from moodmill.sources.storage import new_folder
-
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -41,13 +39,11 @@ def ship_package(spark: SparkSession) -> None:
         # A package that is no folder was imported from an archive given to spark-submit.
         if application in _shipped_to or not package.is_dir():
             return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        # Spark owns this folder, and serves added files to every executor, also to later ones.
+        target = Path(SparkFiles.getRootDirectory()) / "built" / f"moodmill-{uuid.uuid4().hex}.zip"
+        target.parent.mkdir(exist_ok=True)
+        with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
             for module in sorted(package.rglob("*.py")):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        folder = new_folder(spark, "package")
-        target = folder / f"moodmill-{uuid.uuid4().hex}.zip"
-        target.write_bytes(content.getvalue())
-        folder.remove_on_exit()
         spark.sparkContext.addPyFile(str(target))
         _shipped_to.add(application)

@@ -35,18 +35,18 @@ class SharedPath:
         files, path = self._handles
         return files.isFile(path)
 
-    def size(self, extra_per_file: int = 0) -> int:
-        """Bytes in this file, or in all files below this folder."""
+    def usage(self) -> tuple[int, int]:
+        """The number of bytes and of files at or below this path."""
         files, path = self._handles
         content = files.getContentSummary(path)
-        return content.getLength() + extra_per_file * content.getFileCount()
+        return content.getLength(), content.getFileCount()
 
     def partition_numbers(self, column: str) -> list[int]:
         """The numbers ``n`` of the sub-folders named ``column=n``, ascending."""
         files, path = self._handles
         if not files.exists(path):
             return []
-        # Joined in the JVM: fetching the names one by one costs a round trip each.
+        # Joined in the JVM: fetching the names one by one costs several calls each.
         children = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(files.listStatus(path))
         listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(children)
         return sorted(map(int, re.findall(rf"/{column}=(\d+)[,}}]", listing)))

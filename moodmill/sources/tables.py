@@ -71,7 +71,8 @@ def stream_tweets(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def _spread_if_small(tweets: DataFrame, path: str) -> DataFrame:
     """A table too small to give every core a split is spread out. Larger ones are not shuffled."""
     spark = tweets.sparkSession
-    size, cores = SharedPath(spark, path).size(), spark.sparkContext.defaultParallelism
+    size, _ = SharedPath(spark, path).usage()
+    cores = spark.sparkContext.defaultParallelism
     tasks = min(cores, size // _SMALLEST_TEXT_TASK)
     if tasks > 1 and size < cores * _SMALLEST_SCAN_SPLIT:
         return tweets.repartition(tasks, "tweet_id")

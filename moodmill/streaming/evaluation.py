@@ -1,4 +1,4 @@
-"""Jobs that judge stored models on a raw feed. They reload the models for every epoch."""
+"""Jobs that assess stored models on a raw feed. They reload the models for every epoch."""
 
 from __future__ import annotations
 

@@ -31,20 +31,25 @@ class LineLedger:
 
     def unseen(self, lines: DataFrame, epoch: int) -> DataFrame:
         """The lines that no earlier epoch had, each once."""
-        if self._folder.exists():
-            periods = lines.select(self._period()).distinct().collect()
-            folders = [self._folder / f"period={row.period}" for row in periods]
-            if paths := [str(folder) for folder in folders if folder.exists()]:
-                schema = T.StructType([*self._key, T.StructField("epoch", T.LongType())])
-                seen = lines.sparkSession.read.schema(schema).parquet(*paths)
-                lines = lines.join(seen.where(f"epoch < {epoch}"), self._key.names, "left_anti")
-        return envelopes.distinct_lines(lines)
+        distinct, paths = envelopes.distinct_lines(lines), self._folders_of(lines)
+        if not paths:
+            return distinct
+        schema = T.StructType([*self._key, T.StructField("epoch", T.LongType())])
+        seen = lines.sparkSession.read.schema(schema).parquet(*paths).where(f"epoch < {epoch}")
+        return distinct.join(seen.drop("epoch").distinct(), self._key.names, "left_anti")
 
     def remember(self, lines: DataFrame, epoch: int) -> None:
         """Note the epoch's lines. Noting them twice does no harm."""
         entries = lines.select(*self._key.names, F.expr(f"{epoch}L AS epoch"), self._period())
         entries.write.mode("append").partitionBy("period").parquet(str(self._folder))
 
+    def _folders_of(self, lines: DataFrame) -> list[str]:
+        if not self._folder.exists():
+            return []
+        periods = lines.select(self._period()).distinct().collect()
+        folders = [self._folder / f"period={row.period}" for row in periods]
+        return [str(folder) for folder in folders if folder.exists()]
+
     @staticmethod
     def _period() -> Column:
         return envelopes.batch_of("received_at", _LEDGER_PERIOD_SECONDS).alias("period")
@@ -65,7 +70,7 @@ class LineJob(StreamJob):
         self.record_key = f"{line_key.toDDL()}, piece INT, record_key STRING, batch_id BIGINT"
         rejects = f"{self.record_key}, reason STRING, raw STRING"
         self.quarantine = self.log_table("quarantine", rejects)
-        self._ledger = LineLedger(self.folder / "seen_lines", line_key)
+        self._ledger = LineLedger(self.folder / "seen_lines", source.drop("payload").schema)
 
     @abstractmethod
     def process_records(self, records: DataFrame, epoch: int) -> None:

@@ -35,5 +35,5 @@ def awkward(tmp_path_factory) -> Dataset:
 
 @pytest.fixture(scope="session")
 def sample() -> Dataset:
-    """Several thousand realistic tweets: enough to judge what the models learn."""
+    """Several thousand realistic tweets: enough to see what the models learn."""
     return Dataset(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

@@ -1,14 +1,21 @@
 """Versioned tables, the model store and scratch folders."""
 
+import sys
 from pathlib import Path
+from unittest.mock import Mock
+from zipfile import ZipFile
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql.types import LongType
 
+from moodmill.functions.arrow import apply_arrow
 from moodmill.functions.sparse import FeatureMatrix
 from moodmill.operators.staging import staged
+from moodmill.session import ship_package
 from moodmill.sources.models import Model, ModelStore
-from moodmill.sources.storage import CHECKPOINT_SETTING, SharedPath
+from moodmill.sources.storage import CHECKPOINT_SETTING, SharedPath, new_folder
 from moodmill.sources.versioned import VersionedTable
 from tests.support.dataset import vector_frame
 
@@ -58,3 +65,20 @@ def test_staged_vectors_live_in_the_checkpoint_folder_only_while_needed(spark):
     with staged(vector_frame(spark, [{"vector": {1: 1.0}}])):
         assert len(set(root.glob("*/scratch-*")) - before) == 1
     assert set(root.glob("*/scratch-*")) == before
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(ValueError, match=CHECKPOINT_SETTING):
+        new_folder(cluster, "anything")
+
+
+def test_workers_receive_the_package_once(spark):
+    def shipped_archives(_):
+        archives = [path for path in sys.path if Path(path).match("moodmill-*.zip")]
+        return pa.array([sum("moodmill/domain.py" in ZipFile(a).namelist() for a in archives)])
+
+    ship_package(spark)
+    assert spark.range(1).select(apply_arrow(shipped_archives, LongType(), "id")).first() == (1,)

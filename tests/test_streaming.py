@@ -182,7 +182,7 @@ def test_a_scorer_picks_up_a_model_saved_while_it_runs(spark, halves, tmp_path,
 
 def test_late_records_have_their_whole_batch_mapped_again(awkward, halves, models, out):
     lines, records = halves("test_lines"), awkward.records("test")
-    job = crash_and_resume(lambda: ClusterAnalysis(lines, models, out), "batches/version=1")
+    job = crash_and_resume(lambda: ClusterAnalysis(lines, models, out), "counts/version=1")
     found = rows_of(job.points())
     points = {record_key(row): row for row in found}
     assert len(found) == len(records)
