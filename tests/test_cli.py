@@ -5,6 +5,7 @@ import pytest
 from moodmill import cli
 from moodmill.plans import ingest_sql
 from moodmill.sources.tables import table_path
+from tests.support.awkward_tables import envelope
 
 
 def test_models_trained_by_one_command_are_evaluated_by_the_next(spark, awkward, tmp_path, capsys):
@@ -18,6 +19,24 @@ def test_models_trained_by_one_command_are_evaluated_by_the_next(spark, awkward,
     assert all(word in report for word in ("precision_0", "nb|", "sgd|", "perceptron|", "pa|"))
 
 
+def test_centres_trained_by_one_command_are_analysed_by_the_next(spark, awkward, tmp_path, capsys):
+    feed = table_path(awkward.folder, "train_lines")
+    shared = ["--source", feed, "--models", str(tmp_path / "models")]
+    cli.main(["train-clusters", *shared, "--snapshot-every", "1", "--thresholds", "9", "9"])
+    assert "true|" in capsys.readouterr().out
+    cli.main(["analyse-clusters", *shared, "--out", str(tmp_path / "out")])
+    assert "running_n" in capsys.readouterr().out
+    points = spark.read.parquet(str(tmp_path / "out" / "points"))
+    assert points.count() == len(awkward.records("train"))
+
+
+def test_text_files_are_flattened(spark, tmp_path, capsys):
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files" / "made-up.txt").write_text(envelope((4, "fine day")))
+    cli.main(["ingest-files", "--source", str(tmp_path / "files"), "--out", str(tmp_path / "out")])
+    assert "fine day" in capsys.readouterr().out
+
+
 def test_run_writes_the_result_beside_the_tables_of_the_job(spark, awkward, tmp_path):
     cli.main(["run", "quarantine_rejects", "--data", awkward.folder, "--out", str(tmp_path)])
     result = spark.read.parquet(str(tmp_path / "result" / "version=0"))
