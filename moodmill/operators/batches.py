@@ -43,11 +43,11 @@ def deal_by_batch(rows: DataFrame, sizes: Mapping[int, int] | None = None) -> Da
         ],
         "batch_id BIGINT, span_start BIGINT, span_size BIGINT",
     )
-    task = f"int((span_start + pmod(draw, span_size)) DIV {total // tasks + 1})"
+    task = f"int((span_start + pmod(_draw, span_size)) DIV {total // tasks + 1})"
     return (
-        rows.selectExpr("*", "xxhash64(*) AS draw")
+        rows.selectExpr("*", "xxhash64(*) AS _draw")
         .join(spans, "batch_id")
         .repartitionById(tasks, F.expr(task))
-        .sortWithinPartitions("batch_id", "draw")
-        .selectExpr(*rows.columns)
+        .sortWithinPartitions("batch_id", "_draw")
+        .drop("_draw", "span_start", "span_size")
     )

@@ -34,7 +34,7 @@ def running_total(rows: DataFrame, group: str, order: str, value: str, name: str
     )
     in_slice = f"PARTITION BY {group}, slice ORDER BY {order} ROWS UNBOUNDED PRECEDING"
     return sliced.join(offsets, [group, "slice"]).selectExpr(
-        *rows.columns, f"before_slice + sum({value}) OVER ({in_slice}) AS {name}"
+        "* EXCEPT (slice, before_slice)", f"before_slice + sum({value}) OVER ({in_slice}) AS {name}"
     )
 
 

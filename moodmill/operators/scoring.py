@@ -105,14 +105,12 @@ def predict(
     """One row per tweet and classifier, adding its ``key``, ``score`` and ``prediction``."""
     keys = F.lit(list(classifiers)).cast(f"array<{key_type}>").alias(key)
     return (
-        with_vectors(tweets if classifiers else tweets.limit(0))
-        .withColumn("margin", margins(list(classifiers.values())))
-        .select(*tweets.columns, F.inline(F.arrays_zip(keys, "margin")))
+        _with_margins(tweets if classifiers else tweets.limit(0), classifiers)
+        .select("*", F.inline(F.arrays_zip(keys, F.col("_margins").alias("_margin"))))
         .selectExpr(
-            *tweets.columns,
-            key,
-            "IF(abs(margin) = double('inf'), NULL, margin) AS score",
-            f"{decision('margin')} AS prediction",
+            "* EXCEPT (_margins, _margin)",
+            "IF(abs(_margin) = double('inf'), NULL, _margin) AS score",
+            f"{decision('_margin')} AS prediction",
         )
     )
 
@@ -121,14 +119,9 @@ def predict_side_by_side(
     tweets: DataFrame, classifiers: Mapping[str, Classifier], names: Sequence[str] = CLASSIFIERS
 ) -> DataFrame:
     """Add one prediction column per name; it is null if there is no such classifier."""
-    decisions = {name: decision(f"margins[{index}]") for index, name in enumerate(classifiers)}
-    return (
-        with_vectors(tweets)
-        .withColumn("margins", margins(list(classifiers.values())))
-        .selectExpr(
-            *tweets.columns, *(f"{decisions.get(name, 'int(NULL)')} AS {name}" for name in names)
-        )
-    )
+    decisions = {name: decision(f"_margins[{index}]") for index, name in enumerate(classifiers)}
+    columns = [f"{decisions.get(name, 'int(NULL)')} AS `{name}`" for name in names]
+    return _with_margins(tweets, classifiers).selectExpr("* EXCEPT (_margins)", *columns)
 
 
 def in_scans(
@@ -146,6 +139,11 @@ def in_scans(
     return reduce(DataFrame.unionByName, summaries) if summaries else summarize({})
 
 
+def _with_margins(tweets: DataFrame, classifiers: Mapping[object, Classifier]) -> DataFrame:
+    scored = with_vectors(tweets).withColumn("_margins", margins(list(classifiers.values())))
+    return scored if "vector" in tweets.columns else scored.drop("vector")
+
+
 def _margins(rows: SparseRows, stacked: tuple[FeatureMatrix, np.ndarray, np.ndarray]) -> np.ndarray:
     weights, common_weights, intercepts = stacked
     return rows.dot(weights) + np.outer(rows.sums(), common_weights) + intercepts

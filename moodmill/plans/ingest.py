@@ -49,7 +49,7 @@ def row_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training tweet's position in its batch, by ascending id."""
     tweets = read_table(spark, data_dir, "train_tweets").where("tweet IS NOT NULL")
     ids = materialize(tweets.select("tweet_id", "batch_id"))
-    return number_rows(ids, "batch_id", "tweet_id", "row_idx")
+    return number_rows(ids, "batch_id", "tweet_id", "row_idx").select(*ids.columns, "row_idx")
 
 
 def land_tweets_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 
 from moodmill.domain import LINEAR_MODELS
 from moodmill.operators import huber_fit, linear
+from moodmill.operators.scoring import Classifier, predict
 from moodmill.operators.staging import staged
 from moodmill.plans import experiments, training
 from moodmill.sources.models import Model, ModelStore
@@ -56,6 +57,18 @@ def test_one_pass_comes_near_naive_bayes(spark, sample, tmp_path, job):
     assert [predictions[row["tweet_id"]]["score"] for row in held_out] == pytest.approx(scores)
 
 
+def test_training_and_scoring_leave_the_callers_own_columns_alone(spark):
+    tweets = spark.sql(
+        """VALUES (1L, 4, 'good', 7, 'a'), (1L, 0, 'bad', 8, 'b')
+           AS tweets(batch_id, sentiment, tweet, margin, `user name`)"""
+    )
+    [model] = linear.learn_batches(tweets, [Model.untrained("perceptron")])
+    scored = predict(tweets, {"mine": Classifier.of(model)})
+    assert scored.columns == [*tweets.columns, "model", "score", "prediction"]
+    found = [row[3:] for row in scored.collect()]
+    assert found == [(7, "a", "mine", 1, 4), (8, "b", "mine", -1, 0)]
+
+
 def test_full_fit_is_within_a_percent_of_a_long_gradient_descent(spark, awkward):
     tweets = brute_force.labelled(awkward.tweets("train"))
     features, matrix = brute_force.dense(tweets)
