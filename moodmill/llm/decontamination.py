@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from moodmill.llm.frames import checkpointed, document_key, named, text_or_empty, with_finding
 from moodmill.llm.skew import salted_join
-from moodmill.llm.texts import FOLDED_WORD
 
-# What stands between the words of a text that still has its capitals.
+# What stands between words: all of ASCII but its digits and letters.
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 # What a broadcast row takes in a hash table beyond its strings.
 _ROW_BYTES = 32
@@ -106,7 +105,7 @@ def remove_benchmark_spans(
 
 def _words(text: Column) -> Column:
     folded = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(folded, F.lit(FOLDED_WORD), 0)
+    return F.regexp_extract_all(folded, F.lit(f"[^{_SEPARATORS}]+"), 0)
 
 
 def _word_positions(rows: DataFrame) -> DataFrame:

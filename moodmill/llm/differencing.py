@@ -8,6 +8,9 @@ from collections.abc import Sequence
 # A bin is its sum and the numbers of its items. A partial partition is a heap of its filled bins.
 Bin = tuple[int, list[int]]
 
+_NEARLY_FULL = 0.995
+_SLOW_PROGRESS = 0.98
+
 
 def balanced_bins(sizes: Sequence[int], count: int) -> list[Bin]:
     """Deal the items into at most ``count`` bins by the largest differencing method.
@@ -33,3 +36,28 @@ def balanced_bins(sizes: Sequence[int], count: int) -> list[Bin]:
         emptiest = bins[0][0] if len(bins) == count else 0
         heapq.heappush(partitions, (emptiest - fullest, tie_break, fullest, bins))
     return partitions[0][3] if partitions else []
+
+
+def fitting_bins(sizes: Sequence[int], capacity: int) -> list[list[int]]:
+    """Deal the items, none larger than ``capacity``, into few bins that do not exceed it.
+
+    Differencing starts with as few bins as the sum allows. If one then exceeds the capacity, the
+    nearly full ones are closed and the rest is dealt anew; once that gains little, the count rises.
+    """
+    closed: list[list[int]] = []
+    items, spare = list(range(len(sizes))), 0
+    while items:
+        open_sizes = [sizes[item] for item in items]
+        needed = max(1, -(-sum(open_sizes) // capacity))
+        bins = balanced_bins(open_sizes, needed + spare)
+        least = _NEARLY_FULL * capacity if max(bins)[0] > capacity else 0
+        rest = []
+        for total, members in bins:
+            if least <= total <= capacity:
+                closed.append([items[member] for member in members])
+            else:
+                rest += [items[member] for member in members]
+        if len(rest) > _SLOW_PROGRESS * len(items):
+            spare += 1 + spare // 4
+        items = sorted(rest)
+    return closed

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from moodmill.functions.arrow import lookup_frame
 from moodmill.llm.frames import named, text_or_empty, with_fields
 from moodmill.llm.suffix_automaton import PADDING, SuffixAutomaton
-from moodmill.llm.texts import bounds_of, flat_bytes, per_slice
+from moodmill.llm.texts import bounds_of, per_slice, spaced_words
 from moodmill.session import ship_package
 
 UNDETERMINED = "und"
@@ -32,8 +32,6 @@ _PASSAGE_CHARACTERS = 256
 _LANE_BYTES = 256
 _SLICE_BYTES = 8 << 20
 _OVERSAMPLING = 4
-_NO_LETTERS = bytes(code for code in range(128) if not chr(code).isalpha())
-_BLANK_NO_LETTERS = bytes.maketrans(_NO_LETTERS, b" " * len(_NO_LETTERS))
 
 
 class Language(NamedTuple):
@@ -119,29 +117,17 @@ _REFERENCE_SCHEMA = (
 
 def _build_reference(passages: pa.Table, budget: int) -> pa.Table:
     drawn = passages.sort_by([("draw", "ascending"), ("passage", "ascending")])["passage"]
-    reference = _normalised(pa.array([" ".join(drawn.to_pylist())]))[0][:budget].tobytes()
+    reference = spaced_words(pa.array([" ".join(drawn.to_pylist())]))[0][:budget].tobytes()
     edges = {name: [array] for name, array in SuffixAutomaton.of(reference)._asdict().items()}
     return pa.table({"lang": passages["lang"][:1], "size": [len(reference)], **edges})
 
 
-def _normalised(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes and sizes of the texts in lower case, with single spaces around their words."""
-    space, nothing = pa.scalar(" ", texts.type), pa.scalar("", texts.type)
-    spaced = pc.binary_join_element_wise(space, pc.utf8_lower(texts), space, nothing)
-    content, bounds = flat_bytes(spaced)
-    content = np.frombuffer(content.tobytes().translate(_BLANK_NO_LETTERS), np.uint8)
-    surplus = content == ord(" ")
-    surplus[1:] &= surplus[:-1].copy()
-    surplus[bounds[:-1]] = False
-    return content[~surplus], np.diff(bounds - np.searchsorted(np.flatnonzero(surplus), bounds))
-
-
 def _identify(texts: pa.Array, languages: list[Language]) -> pa.Array:
     decided = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
     names = np.full(len(texts), UNDETERMINED, object)
     scores, entropies = np.zeros(len(texts)), np.full(len(texts), np.nan)
     if languages and decided.any():
-        content, sizes = _normalised(texts.filter(decided))
+        content, sizes = spaced_words(texts.filter(decided))
         phrase_bits = np.array([math.log2(language.reference_bytes + 1) for language in languages])
         bits = _count_phrases(content, sizes, languages) * phrase_bits
         least = bits.min(axis=1)

@@ -8,7 +8,6 @@ Documents are scanned where they are read, so nothing is shuffled.
 from __future__ import annotations
 
 import re
-import string
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -22,21 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from moodmill.llm.frames import text_or_empty, with_fields
-from moodmill.llm.texts import per_text
+from moodmill.llm.texts import FOLD_ASCII, per_text
 
 _CHARACTERS_PER_EDIT = 10
 _MOST_EDITS = 3
 
-_SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
-_FOLD = bytes.maketrans(
-    string.ascii_uppercase.encode() + _SEPARATORS,
-    string.ascii_lowercase.encode() + b" " * len(_SEPARATORS),
-)
-
 
 def _normalised(text: bytes) -> tuple[str, int]:
     """The words with A-Z lower-cased, each between single spaces, and their number."""
-    words = text.translate(_FOLD).split()
+    words = text.translate(FOLD_ASCII).split()
     return f" {b' '.join(words).decode(errors='replace')} ", len(words)
 
 
@@ -187,7 +180,7 @@ def _best_readings(readings: set[_Reading | None]) -> list[_Reading]:
 
 def _locate(text: bytes, found: list[tuple[_Reading, Notice]]) -> list[dict]:
     """Carry readings from the normalised text back to the original."""
-    folded = text.translate(_FOLD).decode(errors="replace")
+    folded = text.translate(FOLD_ASCII).decode(errors="replace")
     words = [word.span() for word in re.finditer("[^ ]+", folded)]
     normal_starts = list(accumulate((end - start + 1 for start, end in words), initial=1))
     places = []

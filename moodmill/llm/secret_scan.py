@@ -157,7 +157,8 @@ def _value_weight(value: Assignment) -> float:
 
 def _suspects(texts: pa.Array) -> list[str | None]:
     """The texts, with None for those that cannot hold a secret."""
-    return pc.if_else(pc.match_substring_regex(texts, _ANY_TRACE), texts, None).to_pylist()
+    has_trace = pc.match_substring_regex(texts, _ANY_TRACE).to_pylist()
+    return [text.as_py() if suspect else None for text, suspect in zip(texts, has_trace)]
 
 
 def _scan_slice(least_score: float, texts: pa.Array) -> pa.Array:

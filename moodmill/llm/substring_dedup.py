@@ -36,7 +36,14 @@ from moodmill.llm.frames import (
     text_or_empty,
     with_finding,
 )
-from moodmill.llm.texts import bounds_of, byte_slices, concatenated_ranges, flat_bytes, per_slice
+from moodmill.llm.texts import (
+    as_binaries,
+    bounds_of,
+    byte_slices,
+    concatenated_ranges,
+    flat_bytes,
+    per_slice,
+)
 from moodmill.session import ship_package
 from moodmill.sources.storage import scratch_folder
 
@@ -185,9 +192,9 @@ class _Level:
         yield _messages(
             bucket=addresses[firsts] >> 32,
             block=np.full(len(firsts), block),
-            names=_binaries(addresses.astype(np.uint32), bounds),
-            checks=_binaries(columns[1][sent], bounds) if self.is_last else None,
-            places=_binaries(places[sent], bounds),
+            names=as_binaries(addresses.astype(np.uint32), bounds),
+            checks=as_binaries(columns[1][sent], bounds) if self.is_last else None,
+            places=as_binaries(places[sent], bounds),
         )
         yield _messages(
             bucket=[-1 - block],
@@ -218,7 +225,7 @@ class _Level:
         bounds = np.searchsorted(found, byte_bounds // 4)
         answers = _messages(
             block=packets["block"].to_numpy(),
-            places=_binaries(places.view(np.uint32)[found], bounds),
+            places=as_binaries(places.view(np.uint32)[found], bounds),
         )
         return pa.table(answers).filter(np.diff(bounds) > 0)
 
@@ -287,13 +294,6 @@ def _messages(**columns: object) -> pa.RecordBatch:
     )
 
 
-def _binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The bytes of ``values`` between each two bounds."""
-    offsets = (bounds * values.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
-
-
 def _flat_spans(spans: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row, start and end of every span."""
     owners = np.repeat(np.arange(len(spans)), pc.list_value_length(spans).fill_null(0).to_numpy())
@@ -320,7 +320,7 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
     return pa.StructArray.from_arrays(
         [
-            _binaries(kept, bounds - bounds_of(per_document(cut_to - cut_from))),
+            as_binaries(kept, bounds - bounds_of(per_document(cut_to - cut_from))),
             np.diff(first_words),
             per_document(ends - starts),
         ],

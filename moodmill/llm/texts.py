@@ -15,8 +15,8 @@ from pyspark.sql.types import DataType
 
 from moodmill.functions.arrow import apply_arrow
 
-# A word of a text whose A-Z are lower-cased: ASCII digits and letters, and all that is not ASCII.
-FOLDED_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A byte table that lower-cases A-Z and blanks all of ASCII but its digits and letters.
+FOLD_ASCII = bytes(code if code > 127 or chr(code).isalnum() else 32 for code in range(256)).lower()
 
 _SLICE_BYTES = 1 << 20
 
@@ -39,6 +39,25 @@ def flat_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def as_binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of ``values`` between each two bounds."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def spaced_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes and sizes of the texts in lower case, with nothing but single spaces around words."""
+    space, nothing = pa.scalar(" ", texts.type), pa.scalar("", texts.type)
+    spaced = pc.binary_join_element_wise(space, pc.utf8_lower(texts), space, nothing)
+    content, bounds = flat_bytes(spaced)
+    content = np.frombuffer(content.tobytes().translate(FOLD_ASCII), np.uint8)
+    surplus = content == ord(" ")
+    surplus[1:] &= surplus[:-1].copy()
+    surplus[bounds[:-1]] = False
+    return content[~surplus], np.diff(bounds - np.searchsorted(np.flatnonzero(surplus), bounds))
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these sizes start, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
