@@ -44,6 +44,8 @@ def fitting_bins(sizes: Sequence[int], capacity: int) -> list[list[int]]:
     Differencing starts with as few bins as the sum allows. If one then exceeds the capacity, the
     nearly full ones are closed and the rest is dealt anew; once that gains little, the count rises.
     """
+    if max(sizes, default=0) > capacity:
+        raise ValueError(f"an item of size {max(sizes)} exceeds the capacity {capacity}")
     closed: list[list[int]] = []
     items, spare = list(range(len(sizes))), 0
     while items:

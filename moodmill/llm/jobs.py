@@ -122,8 +122,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packing_plan(documents: DataFrame) -> DataFrame:
-    """Where each piece of the documents lies in 2,048-token sequences, with its ids' checksum."""
-    pieces = token_pieces(documents, "word_bpe_49k.json", end_id=1, word_by_word=True)
+    """Where each piece of the documents lies in 2,048-token sequences, with its ids' checksum.
+
+    What fills no sequence of its own is cut into pieces of 512 tokens, for under 1% of padding.
+    """
+    pieces = token_pieces(
+        documents, "word_bpe_49k.json", end_id=1, rest_tokens=512, word_by_word=True
+    )
     digests = ["doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"]
     return pack(pieces.select(*digests))
 

@@ -114,7 +114,7 @@ def scan_licenses(
         raise ValueError("give at least one notice, each with at least one word")
     result_type = StructType.fromDDL(_RESULT)
     text = text_or_empty(text_col).cast("binary")
-    return with_fields(docs, per_text(_Scanner(notices).scan, result_type, text), result_type.names)
+    return with_fields(docs, per_text(NoticeScanner(notices).scan, result_type, text), result_type.names)
 
 
 class _Reading(NamedTuple):
@@ -125,7 +125,9 @@ class _Reading(NamedTuple):
     edits: int
 
 
-class _Scanner:
+class NoticeScanner:
+    """Finds the given notices in one UTF-8 text at a time."""
+
     def __init__(self, notices: Sequence[Notice]) -> None:
         self._notices = tuple(dict.fromkeys(notices))
 

@@ -1,7 +1,7 @@
 """Packing tokenized documents into training sequences by Karmarkar-Karp differencing.
 
-A document is cut only if it is longer than a sequence. The pieces are dealt by hash into shards of
-a few thousand, whatever their source, and each shard is packed by one task.
+Documents are cut into pieces that fit a sequence. The pieces are dealt by hash into shards of a few
+thousand, whatever their source, and each shard is packed by one task.
 """
 
 from __future__ import annotations
@@ -37,6 +37,7 @@ def token_pieces(
     end_id: int,
     capacity: int = SEQUENCE_TOKENS,
     *,
+    rest_tokens: int | None = None,
     word_by_word: bool = False,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -44,20 +45,23 @@ def token_pieces(
     """Encode every text, append ``end_id``, and cut after every ``capacity`` tokens.
 
     Columns: ``doc_id``, ``start`` (the document's tokens before the piece), ``length``,
-    ``doc_tokens`` and ``ids`` (little-endian unsigned 32-bit). See ``IdEncoder`` for
-    ``word_by_word``.
+    ``doc_tokens`` and ``ids`` (little-endian unsigned 32-bit). The rest of a document that fills no
+    sequence stays whole, or is cut after every ``rest_tokens``: shorter pieces keep less context
+    but need less padding. See ``IdEncoder`` for ``word_by_word``.
 
     Null and empty texts consist of the end id. Every token of a long text lies in one piece.
     Repeated rows are encoded again, and ids may be null. No rows give none. Other columns are
     ignored.
     """
-    if capacity < 1:
-        raise ValueError("capacity must be positive")
+    rest_tokens = capacity if rest_tokens is None else rest_tokens
+    if not 0 < rest_tokens <= capacity:
+        raise ValueError("rest_tokens must lie between 1 and the capacity")
     ship_package(docs.sparkSession)
     definition = shared_vocabulary(docs.sparkSession, tokenizer_file)
     texts = docs.select(named(id_col).alias("doc_id"), text_or_empty(text_col).alias("text"))
     schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(_PIECE_COLUMNS)])
-    return texts.mapInArrow(partial(_cut_pieces, definition, word_by_word, end_id, capacity), schema)
+    cut = partial(_cut_pieces, definition, word_by_word, end_id, capacity, rest_tokens)
+    return texts.mapInArrow(cut, schema)
 
 
 def pack(
@@ -116,6 +120,7 @@ def _cut_pieces(
     word_by_word: bool,
     end_id: int,
     capacity: int,
+    rest_tokens: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
@@ -124,10 +129,7 @@ def _cut_pieces(
             text_bounds = encoded.offsets.to_numpy().astype(np.int64)
             ids = np.insert(encoded.values.to_numpy(), text_bounds[1:], end_id)
             doc_tokens = np.diff(text_bounds) + 1
-            counts = -(-doc_tokens // capacity)
-            owners = np.repeat(np.arange(len(counts)), counts)
-            starts = capacity * concatenated_ranges(np.zeros_like(counts), counts)
-            lengths = np.minimum(capacity, doc_tokens[owners] - starts)
+            owners, starts, lengths = _cuts(doc_tokens, capacity, rest_tokens)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"][part].take(owners),
@@ -139,6 +141,20 @@ def _cut_pieces(
             )
 
 
+def _cuts(
+    doc_tokens: np.ndarray, capacity: int, rest_tokens: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The document number, start and length of every piece."""
+    full, rest = np.divmod(doc_tokens, capacity)
+    counts = full - (-rest // rest_tokens)
+    owners = np.repeat(np.arange(len(counts)), counts)
+    numbers = concatenated_ranges(np.zeros_like(counts), counts)
+    full_before = np.minimum(numbers, full[owners])
+    starts = capacity * full_before + rest_tokens * (numbers - full_before)
+    longest = np.where(numbers < full[owners], capacity, rest_tokens)
+    return owners, starts, np.minimum(longest, doc_tokens[owners] - starts)
+
+
 def _pack_shard(shard: pa.Table, capacity: int) -> pa.Table:
     ties = [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")]
     pieces = pa.Table.from_struct_array(shard["piece"]).sort_by(ties)
