@@ -25,29 +25,47 @@ def batch_sizes(rows: DataFrame) -> dict[int, int]:
     return dict(sorted(rows.groupBy("batch_id").count().collect()))
 
 
+def tasks_for_rows(spark: SparkSession, rows: int) -> int:
+    return task_count(spark, rows, _SMALLEST_TASK_ROWS, _LARGEST_TASK_ROWS)
+
+
 def deal_by_batch(rows: DataFrame, sizes: Mapping[int, int] | None = None) -> DataFrame:
     """Lay the batches end to end and cut them into tasks of equal size.
 
-    A burst then spans many tasks, while each task meets few batches and so writes few files. Within
-    a batch, rows are in an order that looks random but depends only on their content, so a retried
-    task gets the same rows. Pass ``sizes`` if ``rows`` is too costly to compute twice.
+    A burst then spans many tasks, while each task meets few batches and so writes few files. A
+    row's task depends only on its content, so a retried task gets the same rows. Pass ``sizes`` if
+    ``rows`` is too costly to compute twice.
     """
     sizes = batch_sizes(rows) if sizes is None else sizes
+    return _deal(rows, sizes, 1).drop("_draw", "_group").sortWithinPartitions("batch_id")
+
+
+def deal_in_groups(rows: DataFrame, sizes: Mapping[int, int], group_rows: int) -> DataFrame:
+    """``deal_by_batch``, adding a ``_group`` of about ``group_rows`` rows that stay together.
+
+    Groups, and the order within them, look random but depend only on the batch's rows. The number
+    of cores decides just which task gets a group.
+    """
+    dealt = _deal(rows, sizes, group_rows)
+    return dealt.sortWithinPartitions("batch_id", "_group", "_draw").drop("_draw")
+
+
+def _deal(rows: DataFrame, sizes: Mapping[int, int], group_rows: int) -> DataFrame:
     *starts, total = accumulate(sizes.values(), initial=0)
-    tasks = task_count(rows.sparkSession, total, _SMALLEST_TASK_ROWS, _LARGEST_TASK_ROWS)
+    tasks = tasks_for_rows(rows.sparkSession, total)
     spans = lookup_frame(
         rows.sparkSession,
         [
-            {"batch_id": batch_id, "span_start": start, "span_size": size}
+            {"batch_id": batch_id, "_start": start, "_size": size, "_groups": -(-size // group_rows)}
             for (batch_id, size), start in zip(sizes.items(), starts)
         ],
-        "batch_id BIGINT, span_start BIGINT, span_size BIGINT",
+        "batch_id BIGINT, _start BIGINT, _size BIGINT, _groups BIGINT",
     )
-    task = f"int((span_start + pmod(_draw, span_size)) DIV {total // tasks + 1})"
+    task = f"int((_start + _group * (_size / _groups)) / {total // tasks + 1})"
     return (
         rows.selectExpr("*", "xxhash64(*) AS _draw")
         .join(spans, "batch_id")
+        .selectExpr("*", "pmod(_draw, _groups) AS _group")
         .repartitionById(tasks, F.expr(task))
-        .sortWithinPartitions("batch_id", "_draw")
-        .drop("_draw", "span_start", "span_size")
+        .drop("_start", "_size", "_groups")
     )

@@ -8,13 +8,13 @@ by the rule's ``shrinkage``.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from moodmill.domain import CLASSES, FEATURE_COUNT, SCORE_DECIMALS
+from moodmill.domain import CLASSES, SCORE_DECIMALS
 from moodmill.functions.sparse import FeatureMatrix
 from moodmill.operators.staging import Block, StagedVectors, Sums, staged_batches
 from moodmill.sources.models import Model
@@ -22,8 +22,10 @@ from moodmill.sources.models import Model
 # The intercept is touched by every tweet, so it learns this much slower than the sparse weights.
 INTERCEPT_RATE = 0.01
 
-# Online learning scores this many tweets with the same weights before it applies their updates.
-_GROUP_SIZE = 32
+# Online learning cuts a batch by row hash into groups of about this many tweets.
+GROUP_ROWS = 2048
+# Within a group, it scores this many tweets with the same weights before it applies their updates.
+_STRIDE = 32
 
 
 class Rule(ABC):
@@ -114,17 +116,20 @@ def learn_averaged(
     Every tweet is scored before the step, so the result does not depend on order or partitioning.
     """
     start = _Start.of(models, rules, [model.batches_seen for model in models])
-    return _moved(models, batch.sum_blocks(_simultaneous_updates, start, len(models)), 1)
+    sums = batch.sum_blocks(_simultaneous_updates, start, len(models))
+    return _moved(models, sums.by_feature * (1 / sums.totals["rows"].sum()), sums.totals, 1)
 
 
 def learn_online(
     batch: StagedVectors, models: Sequence[Model], rules: Sequence[Rule] | None = None
 ) -> list[Model]:
-    """Learn the batch tweet by tweet, in one scan for all models.
+    """Learn a batch that was staged in groups tweet by tweet, in one scan for all models.
 
-    Each task runs the rules over its own share, and the tasks' models are averaged by their number
-    of tweets (iterative parameter mixing; McDonald, Hall and Mann 2010). Averaging divides every
-    update by the number of tasks, so each task counts only its share of the steps taken before.
+    Every group starts from the given models, at the step after the tweets that they have learned,
+    and applies each of its tweets' updates in full. A weight then moves by the mean change of the
+    groups that have its feature, weighted by their tweets with it (after McDonald, Hall and Mann
+    2010). So a rare word keeps its whole update in a batch of any size, and a frequent word, which
+    every group corrects on its own, is not corrected many times over.
     """
     return learn_online_with_totals(batch, models, rules)[0]
 
@@ -136,10 +141,14 @@ def learn_online_with_totals(
     new_batches: int = 1,
 ) -> tuple[list[Model], Sums]:
     """``learn_online``, and from the same scan the sums and ``rows`` by class for naive Bayes."""
-    start = _Start.of(models, rules, [(m.rows_0 + m.rows_1) / batch.full_shares for m in models])
-    sums = batch.sum_shares(_successive_updates, start, len(models) + len(CLASSES))
-    by_class = Sums(sums.by_feature.columns(-2, -1), {"rows": sums.totals["rows"]})
-    return _moved(models, sums, new_batches), by_class
+    start = _Start.of(models, rules, [model.rows_0 + model.rows_1 for model in models])
+    sums = batch.sum_blocks(_successive_updates, start, len(models) + 1 + len(CLASSES))
+    features = sums.by_feature.features
+    changes, uses, by_class = np.hsplit(sums.by_feature.values, [len(models), len(models) + 1])
+    return (
+        _moved(models, FeatureMatrix(features, changes / uses), sums.totals, new_batches),
+        Sums(FeatureMatrix(features, by_class), {"rows": sums.totals["rows"]}),
+    )
 
 
 def learn_batches(
@@ -148,41 +157,51 @@ def learn_batches(
     rules: Sequence[Rule] | None = None,
     *,
     averaged: bool = False,
+    group_rows: int = GROUP_ROWS,
 ) -> list[Model]:
-    """One pass over labelled tweets by ascending batch, online or in ``averaged`` steps."""
-    learn = learn_averaged if averaged else learn_online
-    with staged_batches(tweets, "sentiment") as batches:
+    """One pass over labelled tweets by ascending batch, online or in ``averaged`` steps.
+
+    The weights depend on the rows and, online, on ``group_rows``; never on the cluster.
+    """
+    learn, grouping = (learn_averaged, None) if averaged else (learn_online, group_rows)
+    with staged_batches(tweets, "sentiment", group_rows=grouping, one_pass=True) as batches:
         for _, batch in batches:
             models = learn(batch, models, rules)
     return list(models)
 
 
-def _moved(models: Sequence[Model], sums: Sums, new_batches: int) -> list[Model]:
-    """Apply changes that were summed over tweets, as their mean."""
-    rows = sums.totals["rows"]
-    shrinkages, shifts = (sums.totals[name] / rows.sum() for name in ("shrinkage", "shift"))
-    changes = sums.by_feature * (1 / rows.sum())
+def _moved(
+    models: Sequence[Model], changes: FeatureMatrix, totals: dict[str, np.ndarray], new_batches: int
+) -> list[Model]:
+    """Apply the changes, and the mean of the shrinkages and shifts that were summed over tweets."""
+    count = totals["rows"].sum()
     return [
         model.advanced(
-            rows,
+            totals["rows"],
             new_batches,
-            weights=model.weights * shrinkages[index] + changes.columns(index),
-            intercept=float(model.intercept + shifts[index]),
+            weights=model.weights * (totals["shrinkage"][index] / count) + changes.columns(index),
+            intercept=float(model.intercept + totals["shift"][index] / count),
         )
         for index, model in enumerate(models)
     ]
 
 
+def _updates(
+    rules: Sequence[Rule], block: Block, tweets: slice, scores: np.ndarray, steps: np.ndarray
+) -> np.ndarray:
+    """``u * y`` of some of the block's tweets, one column per rule."""
+    signs, squared_norms = block.signs[tweets, None], block.vectors.squared_norms[tweets]
+    z = np.round(signs * scores, SCORE_DECIMALS)
+    corrections = np.empty_like(z)
+    for index, rule in enumerate(rules):
+        corrections[:, index] = rule.correction(z[:, index], squared_norms, steps[..., index])
+    return signs * corrections
+
+
 def _simultaneous_updates(block: Block, start: _Start) -> Sums:
-    rows, signs = block.vectors, block.signs[:, None]
-    z = np.round(signs * (rows.dot(start.weights) + start.intercepts), SCORE_DECIMALS)
-    steps = start.steps_taken + 1
-    updates = signs * np.column_stack(
-        [
-            rule.correction(z[:, index], rows.squared_norms, steps[index])
-            for index, rule in enumerate(start.rules)
-        ]
-    )
+    rows, steps = block.vectors, start.steps_taken + 1
+    scores = rows.dot(start.weights) + start.intercepts
+    updates = _updates(start.rules, block, slice(None), scores, steps)
     shrinkages = np.array([rule.shrinkage(step) for rule, step in zip(start.rules, steps)])
     totals = {
         "rows": block.classes.sum(axis=0),
@@ -192,73 +211,41 @@ def _simultaneous_updates(block: Block, start: _Start) -> Sums:
     return Sums(rows.weighted_sums(updates), totals)
 
 
-class _LocalModel:
-    """One model as a task moves it: ``shrinkage * (start + change)``, so shrinking is free."""
-
-    def __init__(self, rule: Rule, intercept: float, steps_taken: float) -> None:
-        self._rule, self._intercept, self._steps_taken = rule, intercept, steps_taken
-        self.change = np.zeros(FEATURE_COUNT)
-        self.shrinkage = 1.0
-        self.shift = 0.0
-
-    def learn(self, block: Block, start: np.ndarray) -> None:
-        """Go through a block, given the starting weights of its features."""
-        rows = block.vectors
-        weights = self.shrinkage * (start + self.change[rows.features])
-        steps = self._steps_taken + 1 + np.arange(rows.count)
-        updates, kept = _walk(self._rule, block, weights, self._intercept + self.shift, steps)
-        factors = updates / (self.shrinkage * kept)
-        self.change[rows.features] += rows.weighted_sums(factors[:, None]).values[:, 0]
-        self.shrinkage *= kept[-1]
-        self.shift += INTERCEPT_RATE * updates.sum()
-        self._steps_taken += rows.count
-
-
-def _successive_updates(blocks: Iterator[Block], start: _Start) -> Iterator[Sums]:
-    """How a task's tweets move each model, times their number; then their sums by class."""
-    models = list(map(_LocalModel, start.rules, start.intercepts, start.steps_taken))
-    by_class, sizes = np.zeros((FEATURE_COUNT, len(CLASSES))), np.zeros(len(CLASSES))
-    touched = np.zeros(FEATURE_COUNT, bool)
-    for block in blocks:
-        features = block.vectors.features
-        for model, weights in zip(models, start.weights.at(features).T):
-            model.learn(block, weights)
-        by_class[features] += block.vectors.weighted_sums(block.classes).values
-        sizes += block.classes.sum(axis=0)
-        touched[features] = True
-    features, count = np.flatnonzero(touched).astype(np.int32), sizes.sum()
-    changes = [count * model.shrinkage * model.change[features] for model in models]
+def _successive_updates(block: Block, start: _Start) -> Sums:
+    """Per feature of a group: each model's change times the uses, the uses, and sums by class."""
+    rows = block.vectors
+    steps = start.steps_taken + 1 + np.arange(rows.count)[:, None]
+    scales = np.ones((rows.count + 1, len(start.rules)))
+    for index, rule in enumerate(start.rules):
+        scales[1:, index] = np.cumprod(rule.shrinkage(steps[:, index]))
+    updates = _walk(block, start, steps, scales)
+    changes = rows.weighted_sums(updates / scales[1:] * scales[-1]).values
+    uses = np.bincount(rows.places, minlength=len(rows.features))[:, None]
+    by_class = rows.weighted_sums(block.classes).values
     totals = {
-        "rows": sizes,
-        "shift": count * np.array([model.shift for model in models]),
-        "shrinkage": count * np.array([model.shrinkage for model in models]),
+        "rows": block.classes.sum(axis=0),
+        "shift": rows.count * INTERCEPT_RATE * updates.sum(axis=0),
+        "shrinkage": rows.count * scales[-1],
     }
-    yield Sums(FeatureMatrix(features, np.column_stack([*changes, by_class[features]])), totals)
+    return Sums(FeatureMatrix(rows.features, np.hstack([changes * uses, uses, by_class])), totals)
 
 
-def _walk(
-    rule: Rule, block: Block, weights: np.ndarray, intercept: float, steps: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Run one rule through a block; gives each tweet's update and the shrinkage up to it.
+def _walk(block: Block, start: _Start, steps: np.ndarray, scales: np.ndarray) -> np.ndarray:
+    """Run all rules through a group together; gives each tweet's updates.
 
-    The outcome is the mean of the models met on the second half of the way, which is far steadier
-    than the last of them. That amounts to fading the updates of that half out.
+    Before tweet ``i`` the weights are ``scales[i] * unscaled``, which makes shrinking them free.
     """
     rows = block.vectors
-    weights = weights.copy()
-    shrinkages = rule.shrinkage(steps)
-    scales = np.concatenate([[1], np.cumprod(shrinkages)])
+    unscaled, intercepts = start.weights.at(rows.features), start.intercepts
     first_entries = np.searchsorted(rows.rows, np.arange(rows.count + 1))
-    updates = np.empty(rows.count)
-    for first in range(0, rows.count, _GROUP_SIZE):
-        group = slice(first, min(first + _GROUP_SIZE, rows.count))
-        entries = slice(first_entries[first], first_entries[group.stop])
-        owners, places, values = rows.rows[entries], rows.places[entries], rows.weights[entries]
-        dots = np.bincount(owners - first, values * weights[places], group.stop - first)
-        z = block.signs[group] * (scales[first] * dots + intercept)
-        correction = rule.correction(z, rows.squared_norms[group], steps[group])
-        updates[group] = block.signs[group] * correction
-        np.add.at(weights, places, values * updates[owners] / scales[group.stop])
-        intercept += INTERCEPT_RATE * updates[group].sum()
-    fading = np.minimum(1, 2 * (1 - np.arange(rows.count) / rows.count))
-    return updates * fading, np.cumprod(shrinkages**fading)
+    updates = np.empty_like(steps)
+    for first in range(0, rows.count, _STRIDE):
+        tweets = slice(first, min(first + _STRIDE, rows.count))
+        entries = slice(first_entries[first], first_entries[tweets.stop])
+        owned = np.arange(first, tweets.stop)[:, None] == rows.rows[entries]
+        vectors, places = owned * rows.weights[entries], rows.places[entries]
+        scores = scales[first] * (vectors @ unscaled[places]) + intercepts
+        updates[tweets] = _updates(start.rules, block, tweets, scores, steps[tweets])
+        np.add.at(unscaled, places, vectors.T @ (updates[tweets] / scales[1:][tweets]))
+        intercepts = intercepts + INTERCEPT_RATE * updates[tweets].sum(axis=0)
+    return updates

@@ -14,8 +14,9 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from functools import cached_property
-from itertools import pairwise
+from functools import cached_property, partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import Any
 
 import numpy as np
@@ -26,7 +27,13 @@ from pyspark.sql import types as T
 
 from moodmill.domain import CLASSES, FEATURE_COUNT, POSITIVE
 from moodmill.functions.sparse import FeatureMatrix, SparseRows
-from moodmill.operators.batches import batch_sizes, deal_by_batch, task_count
+from moodmill.operators.batches import (
+    batch_sizes,
+    deal_by_batch,
+    deal_in_groups,
+    task_count,
+    tasks_for_rows,
+)
 from moodmill.operators.features import with_vectors
 from moodmill.session import ship_package
 from moodmill.sources.storage import SharedPath, scratch_folder
@@ -46,7 +53,7 @@ _BLOCK_FILE_OPTIONS = {"parquet.block.row.count.limit": 4, "parquet.enable.dicti
 
 @dataclass(frozen=True)
 class Block:
-    """One Arrow batch of staged tweets, as a task sees it."""
+    """One Arrow batch or one group of staged tweets, as a task sees it."""
 
     columns: pa.RecordBatch
 
@@ -81,34 +88,27 @@ class Sums:
 
 
 class StagedVectors:
-    """The staged tweets of one table or one batch.
+    """The staged tweets of one table or one batch."""
 
-    ``full_shares`` is the number of tasks that they fill. Small files may add a few lighter ones.
-    """
-
-    def __init__(self, folder: SharedPath, schema: T.StructType) -> None:
-        self.spark = folder.spark
+    def __init__(self, blocks: DataFrame, schema: T.StructType, most_tasks: int) -> None:
+        self.spark = blocks.sparkSession
+        self._blocks = blocks
         self._schema = schema
-        self._blocks = self.spark.read.schema(_BLOCK_SCHEMA).parquet(str(folder))
+        self._most_tasks = most_tasks
+
+    @classmethod
+    def read(cls, folder: SharedPath, schema: T.StructType) -> StagedVectors:
         size, files = folder.usage()
-        limits = (_SMALLEST_TASK_BYTES, _LARGEST_TASK_BYTES)
-        self.full_shares = task_count(self.spark, size, *limits)
-        self._most_tasks = task_count(self.spark, size + files * _SMALLEST_TASK_BYTES, *limits)
+        cost = size + files * _SMALLEST_TASK_BYTES
+        tasks = task_count(folder.spark, cost, _SMALLEST_TASK_BYTES, _LARGEST_TASK_BYTES)
+        return cls(folder.spark.read.schema(_BLOCK_SCHEMA).parquet(str(folder)), schema, tasks)
 
     def rows(self) -> DataFrame:
         """The staged columns and ``vector``, one row per tweet."""
         return self._blocks.mapInArrow(_unpack, self._schema)
 
     def sum_blocks(self, kernel: Callable[[Block, Any], Sums], model: Any, width: int) -> Sums:
-        """Add up ``kernel(block, model)``, with its ``width`` sums per feature, over all blocks."""
-        return self.sum_shares(
-            lambda blocks, shared: (kernel(block, shared) for block in blocks), model, width
-        )
-
-    def sum_shares(
-        self, kernel: Callable[[Iterator[Block], Any], Iterable[Sums]], model: Any, width: int
-    ) -> Sums:
-        """Add up all that ``kernel(blocks, model)`` yields for each task's share of the blocks.
+        """Add up ``kernel(block, model)``, with its ``width`` sums per feature, over all blocks.
 
         Without any tweets, the result has no features and no totals.
         """
@@ -119,7 +119,7 @@ class StagedVectors:
         shared = self.spark.sparkContext.broadcast(model)
 
         def run_share(packed: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for sums in _combined(kernel(map(Block, _unpack(packed)), shared.value)):
+            for sums in _combined(kernel(Block(rows), shared.value) for rows in _unpack(packed)):
                 yield from _sums_as_rows(sums, values)
 
         try:
@@ -142,26 +142,39 @@ def staged(tweets: DataFrame, *keep: str, lasting: bool = False) -> Iterator[Sta
     with scratch_folder(tweets.sparkSession, lasting=lasting) as folder:
         blocks = vectors.mapInArrow(_pack, _BLOCK_SCHEMA)
         blocks.write.options(**_BLOCK_FILE_OPTIONS).parquet(str(folder))
-        yield StagedVectors(folder, vectors.schema)
+        yield StagedVectors.read(folder, vectors.schema)
 
 
 @contextmanager
-def staged_batches(tweets: DataFrame, *keep: str) -> Iterator[Iterator[tuple[int, StagedVectors]]]:
+def staged_batches(
+    tweets: DataFrame, *keep: str, group_rows: int | None = None, one_pass: bool = False
+) -> Iterator[Iterator[tuple[int, StagedVectors]]]:
     """Stage the vectors in one folder per batch; gives ``(batch_id, vectors)``, ascending.
 
-    A step over one batch then reads that batch alone, and finds its tweets well mixed.
+    A step over one batch then reads that batch alone. With ``group_rows``, each block is one group
+    of ``deal_in_groups``, the same on any cluster. A lone batch that is read in ``one_pass`` needs
+    no folder, and is computed when it is read.
     """
-    sizes = batch_sizes(tweets)
+    spark, sizes = tweets.sparkSession, batch_sizes(tweets)
     if not sizes:
         yield iter(())
         return
-    vectors = with_vectors(deal_by_batch(tweets, sizes)).selectExpr("batch_id", *keep, "vector")
-    ship_package(tweets.sparkSession)
-    with scratch_folder(tweets.sparkSession) as folder:
-        blocks = vectors.mapInArrow(_pack_by_batch, "block BINARY, batch_id BIGINT")
+    if group_rows:
+        dealt, keys = deal_in_groups(tweets, sizes, group_rows), ["batch_id", "_group"]
+        pack = partial(_pack_by_group, 2 * group_rows)
+    else:
+        dealt, keys, pack = deal_by_batch(tweets, sizes), ["batch_id"], _pack_by_batch
+    vectors = with_vectors(dealt).selectExpr(*keys, *keep, "vector")
+    ship_package(spark)
+    blocks = vectors.mapInArrow(pack, "block BINARY, batch_id BIGINT")
+    if one_pass and len(sizes) == 1:
+        [(batch_id, size)] = sizes.items()
+        yield iter([(batch_id, StagedVectors(blocks, vectors.schema, tasks_for_rows(spark, size)))])
+        return
+    with scratch_folder(spark) as folder:
         blocks.write.options(**_BLOCK_FILE_OPTIONS).partitionBy("batch_id").parquet(str(folder))
         yield (
-            (batch_id, StagedVectors(folder / f"batch_id={batch_id}", vectors.schema))
+            (batch_id, StagedVectors.read(folder / f"batch_id={batch_id}", vectors.schema))
             for batch_id in sizes
         )
 
@@ -179,11 +192,34 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _pack_by_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for (batch_id,), rows in _runs(batches, "batch_id"):
+        yield pa.record_batch({"block": [_packed(rows)], "batch_id": [batch_id]})
+
+
+def _pack_by_group(most_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One block per group. Only equal rows swell one to ``most_rows``, after which it is cut."""
+    for (batch_id, _), runs in groupby(_runs(batches, "batch_id", "_group"), itemgetter(0)):
+        for rows in _in_lengths(map(itemgetter(1), runs), most_rows):
+            yield pa.record_batch({"block": [_packed(rows)], "batch_id": [batch_id]})
+
+
+def _runs(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """The stretches of each Arrow batch in which the keys stay the same."""
     for columns in batches:
-        ids = columns["batch_id"].to_numpy()
-        for start, end in pairwise([0, *np.flatnonzero(np.diff(ids)) + 1, len(ids)]):
-            block = _packed(columns.slice(start, end - start))
-            yield pa.record_batch({"block": [block], "batch_id": [ids[start]]})
+        ids = np.column_stack([columns[key].to_numpy() for key in keys])
+        changes = np.flatnonzero((ids[1:] != ids[:-1]).any(axis=1)) + 1
+        for start, end in pairwise([0, *changes, len(ids)]):
+            yield tuple(ids[start]), columns.slice(start, end - start)
+
+
+def _in_lengths(parts: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    rest: list[pa.RecordBatch] = []
+    for part in parts:
+        rows = pa.concat_batches([*rest, part])
+        *full, last = (rows.slice(start, length) for start in range(0, len(rows), length))
+        yield from full
+        rest = [last]
+    yield from rest
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,14 +1,18 @@
 """The linear learners, against worked steps, brute force and held-out accuracy."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
 from moodmill.domain import LINEAR_MODELS
-from moodmill.operators import huber_fit, linear
+from moodmill.operators import batches, huber_fit, linear
+from moodmill.operators.features import labelled, with_vectors
 from moodmill.operators.scoring import Classifier, predict
 from moodmill.operators.staging import staged
 from moodmill.plans import experiments, training
 from moodmill.sources.models import Model, ModelStore
+from moodmill.sources.tables import read_tweets
 from tests.support import brute_force
 from tests.support.dataset import assert_same_rows, rows_of, vector_frame
 
@@ -16,9 +20,18 @@ POSITIVE_ROW = {"sentiment": 4, "vector": {0: 1.0}}
 NEGATIVE_ROW = {"sentiment": 0, "vector": {1: 1.0}}
 
 
-def learn(spark, step, *batches):
-    models = [Model.untrained(name) for name in LINEAR_MODELS]
-    for rows in batches:
+def untrained():
+    return [Model.untrained(name) for name in LINEAR_MODELS]
+
+
+def distinct_words(spark, count):
+    """One batch of positive tweets, each of one word of its own."""
+    return vector_frame(spark, [{"sentiment": 4, "vector": {word: 1.0}} for word in range(count)])
+
+
+def learn(spark, step, *rows_by_batch):
+    models = untrained()
+    for rows in rows_by_batch:
         with staged(vector_frame(spark, rows), "sentiment") as batch:
             models = step(batch, models)
     return [[*model.weights.values[:, 0], model.intercept] for model in models]
@@ -32,6 +45,52 @@ def test_one_tweet_at_a_time_follows_the_textbook_rules(spark, step):
     assert pa == pytest.approx([0.005964215, -0.005964570, -3.557e-9], abs=1e-9)
 
 
+def test_every_tweet_of_a_batch_counts_in_full(spark):
+    sgd, perceptron, pa = linear.learn_batches(distinct_words(spark, 8), untrained())
+    assert perceptron.weights.values.ravel().tolist() == [1] * 8
+    assert perceptron.intercept == pytest.approx(0.08)
+    assert sgd.weights.values.ravel() == pytest.approx([2 * 10000 / 1007] * 8)
+    assert pa.weights.values.ravel() == pytest.approx([1 / (1 + 1 / 0.006)] * 8)
+
+
+@pytest.mark.parametrize("count", [500, 9000])
+def test_a_rare_word_gets_its_whole_update_in_a_batch_of_any_size(spark, count):
+    always_wrong = replace(Model.untrained("perceptron"), intercept=-100.0)
+    [model] = linear.learn_batches(distinct_words(spark, count), [always_wrong])
+    assert model.weights.values.ravel().tolist() == [1] * count
+
+
+def test_the_step_count_continues_from_the_rows_learned(spark):
+    resumed = replace(Model.untrained("sgd"), rows_0=4000, rows_1=5000)
+    [model] = linear.learn_batches(distinct_words(spark, 1), [resumed])
+    assert model.weights.values.item() == pytest.approx(2 * 10000 / (999 + 9001))
+
+
+def test_tasks_and_arrow_batches_do_not_change_the_weights(spark, sample, monkeypatch):
+    setting, outcomes = "spark.sql.execution.arrow.maxRecordsPerBatch", []
+    for tasks, arrow_rows in [(1, 10_000), (5, 77)]:
+        session = spark.newSession()
+        session.conf.set(setting, arrow_rows)
+        monkeypatch.setattr(batches, "tasks_for_rows", lambda *_, count=tasks: count)
+        tweets = labelled(read_tweets(session, sample.folder, "train_tweets", spread=False))
+        tweets = tweets.withColumn("batch_id", tweets.batch_id % 2)
+        models = linear.learn_batches(tweets, untrained(), group_rows=500)
+        outcomes.append(np.concatenate([[*m.weights.values.ravel(), m.intercept] for m in models]))
+    assert np.allclose(*outcomes, rtol=1e-7, atol=1e-7)
+
+
+def test_a_burst_of_many_groups_comes_near_naive_bayes(spark, sample):
+    tweets = with_vectors(labelled(read_tweets(spark, sample.folder, "train_tweets")))
+    copies = "explode(sequence(1, 30)) AS copy"
+    burst = tweets.selectExpr("tweet_id", "sentiment", "vector", "0L AS batch_id", copies)
+    archive, held_out = (brute_force.labelled(sample.tweets(name)) for name in ("train", "test"))
+    bar = brute_force.naive_bayes_accuracy(archive, held_out) - 0.1
+    for model in linear.learn_batches(burst, untrained()):
+        weights = dict(zip(model.weights.features, model.weights.values[:, 0]))
+        assert model.rows_0 + model.rows_1 == 30 * len(archive) > 250_000
+        assert brute_force.accuracy(held_out, weights | {-1: model.intercept}) > bar
+
+
 def test_averaged_training_equals_brute_force(spark, awkward):
     tweets = brute_force.labelled(awkward.tweets("train"))
     models = {name: brute_force.averaged_steps(tweets, name) for name in LINEAR_MODELS}
