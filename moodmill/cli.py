@@ -46,7 +46,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _receive(spark: SparkSession, options: argparse.Namespace) -> None:
     """Log the lines of a TCP socket, for the other jobs to follow."""
-    LineReceiver(lines.socket_lines(spark, options.host, options.port), options.out).run(live=True)
+    socket = lines.socket_lines(spark, options.host, options.port)
+    LineReceiver(socket, options.out, replayable=False).run(live=True)
 
 
 def _ingest_files(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -75,7 +76,10 @@ def _evaluate(spark: SparkSession, options: argparse.Namespace) -> None:
 def _train_clusters(spark: SparkSession, options: argparse.Namespace) -> None:
     """Learn two centres until they stop drifting."""
     rule = (options.snapshot_every, tuple(options.thresholds))
-    job = ClusterTraining(_feed(spark, options), options.models, *rule, options.batch_seconds)
+    start = _models(spark, options.start_from) if options.start_from else None
+    job = ClusterTraining(
+        _feed(spark, options), options.models, *rule, options.batch_seconds, start_from=start
+    )
     _follow(job, options, lambda: drift_log(spark, job.store.latest()))
 
 
@@ -89,8 +93,13 @@ def _analyse_clusters(spark: SparkSession, options: argparse.Namespace) -> None:
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made job over a folder of tables."""
     job = table_jobs()[options.job]
-    writes = "out_dir" in inspect.signature(job).parameters
-    result = job(spark, options.data, options.out) if writes else job(spark, options.data)
+    parameters = inspect.signature(job).parameters
+    arguments = {"out_dir": options.out} if "out_dir" in parameters else {}
+    if options.models is not None:
+        if "models" not in parameters:
+            raise SystemExit(f"{options.job} takes no --models")
+        arguments["models"] = _models(spark, options.models)
+    result = job(spark, options.data, **arguments)
     if options.out is not None:
         result = publish_result(result, options.out, "result")
     result.show(options.rows, _CELL_WIDTH)
@@ -112,7 +121,8 @@ def _newest_first(table: VersionedTable) -> DataFrame:
 
 
 def _feed(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return lines.logged_lines(spark, options.source, options.files_per_trigger)
+    read = lines.text_file_lines if options.text else lines.logged_lines
+    return read(spark, options.source, options.files_per_trigger)
 
 
 def _models(spark: SparkSession, folder: str) -> ModelTables | ModelStore:
@@ -136,6 +146,7 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument("--files-per-trigger", type=int, metavar="N")
         if "models" in folders:
             options.add_argument("--batch-seconds", type=int, default=BATCH_SECONDS, metavar="N")
+            options.add_argument("--text", action="store_true", help="the source has text files")
         return options
 
     receive = add("receive", _receive, "out")
@@ -149,8 +160,10 @@ def _parser() -> argparse.ArgumentParser:
     clusters = add("train-clusters", _train_clusters, "source", "models")
     clusters.add_argument("--snapshot-every", type=int, default=StopRule.snapshot_every)
     clusters.add_argument("--thresholds", type=float, nargs=2, default=StopRule.thresholds)
+    clusters.add_argument("--start-from", metavar="PATH", help="centres to continue")
     add("analyse-clusters", _analyse_clusters, "source", "models", "out")
     run = add("run", _run, "data")
     run.add_argument("job", choices=table_jobs(), metavar="job", help="one of %(choices)s")
     run.add_argument("--out", metavar="PATH", help="where to write the result and any models")
+    run.add_argument("--models", metavar="PATH", help="models to use instead of the folder's own")
     return parser

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+import hashlib
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -17,6 +22,33 @@ from moodmill.session import ship_package
 
 _MOST_BROADCAST_ROWS = 1_000_000
 
+# Broadcasts by application and digest of their content.
+_lasting_broadcasts: dict[tuple[str, bytes], Broadcast] = {}
+_broadcasts = ContextVar("broadcasts", default=_lasting_broadcasts)
+
+
+def share(model: Any) -> Broadcast:
+    """One broadcast for all equal models. It lasts as long as the application, since a lazy result
+    may need it at any time, or else to the end of the ``releasing_broadcasts`` block."""
+    context, known = SparkSession.active().sparkContext, _broadcasts.get()
+    key = context.applicationId, hashlib.sha256(pickle.dumps(model)).digest()
+    if key not in known:
+        known[key] = context.broadcast(model)
+    return known[key]
+
+
+@contextmanager
+def releasing_broadcasts() -> Iterator[None]:
+    """Destroy the models that the block shares. Whatever uses them must be computed inside it."""
+    own: dict[tuple[str, bytes], Broadcast] = {}
+    outer = _broadcasts.set(own)
+    try:
+        yield
+    finally:
+        _broadcasts.reset(outer)
+        for shared in own.values():
+            shared.destroy()
+
 
 def apply_arrow(
     function: Callable[..., pa.Array], result_type: DataType, *columns: Column | str
@@ -33,7 +65,7 @@ def measure_vectors(
 
     ``model`` is broadcast, so it must consist of a fixed number of vectors over the hash space.
     """
-    shared = SparkSession.active().sparkContext.broadcast(model)
+    shared = share(model)
 
     def per_batch(vectors: pa.Array) -> pa.Array:
         matrix = measure(SparseRows.from_arrow(vectors), shared.value)

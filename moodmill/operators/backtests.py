@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import batched
+from functools import reduce
+from itertools import batched, groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from moodmill.domain import BATCH_SECONDS, CLASSIFIERS
-from moodmill.functions.arrow import local_frame
+from moodmill.functions.arrow import local_frame, releasing_broadcasts
 from moodmill.operators import envelopes, metrics
-from moodmill.operators.features import labelled
+from moodmill.operators.features import labelled, with_vectors
 from moodmill.operators.scoring import Classifier, in_scans, predict
 from moodmill.sources.models import Model, ModelTables, Save, collect_saves, saves_frame
+from moodmill.sources.storage import materialize, materialized
 
 _SAVES_PER_FETCH = 16
+_ERAS_PER_JOB = 8
 
 
 def backtest(tables: ModelTables, tweets: DataFrame) -> DataFrame:
@@ -41,30 +44,26 @@ def replay_reloads(tables: ModelTables, lines: DataFrame) -> DataFrame:
     """Score each batch of a feed with the saves that were current when the batch closed.
 
     Every save reigns over a range of batches, and each model starts with a reign of no save. So
-    each model and batch falls in exactly one reign, and no as-of search per record is needed.
+    each model and batch falls in exactly one reign, and no as-of search per record is needed. The
+    feed is parsed once, and each record is scored just by the four saves of its own batch.
     """
+    spark = lines.sparkSession
     span = lines.select(envelopes.batch_of("received_at").alias("id"))
-    first, last = span.selectExpr("coalesce(min(id), 0)", "coalesce(max(id), -1)").first()
-    reigns = _reigns(tables, first, last).collect()
-    reigns.sort(key=lambda reign: reign.first_batch)
-    saves = [Save(**reign.save.asDict()) for reign in reigns]
-    records = labelled(envelopes.accepted(envelopes.feed_records(lines)))
-
-    def count_correct(group: dict[int, Classifier]) -> DataFrame:
-        start = min((reigns[index].first_batch for index in group), default=first)
-        end = max((reigns[index].last_batch for index in group), default=last)
-        covered = records.where(f"batch_id BETWEEN {start} AND {end}")
-        return metrics.accuracy(predict(covered, group, "reign", "int"), "reign", "batch_id")
-
-    ranges = local_frame(
-        lines.sparkSession,
-        [{"reign": i, **reign.asDict(), **reign.save.asDict()} for i, reign in enumerate(reigns)],
-        "reign INT, model STRING, save_id BIGINT, first_batch BIGINT, last_batch BIGINT",
-    )
+    first, last = span.selectExpr("coalesce(min(id), 0)", "coalesce(max(id), 0)").first()
+    reigns = sorted(_reigns(tables, first, last).collect(), key=lambda reign: reign.first_batch)
+    records = with_vectors(labelled(envelopes.accepted(envelopes.feed_records(lines))))
+    by_batch = records.select("batch_id", "sentiment", "vector").sortWithinPartitions("batch_id")
+    counts = []
+    with materialized(by_batch) as vectors:
+        for eras in batched(_eras(tables, reigns), _ERAS_PER_JOB):
+            with releasing_broadcasts():
+                parts = [predict(vectors.where(era), saves, "reign", "int") for era, saves in eras]
+                predictions = reduce(DataFrame.union, parts)
+                counts.append(materialize(metrics.accuracy(predictions, "reign", "batch_id")))
+    saves = [{"reign": number, **reign.save.asDict()} for number, reign in enumerate(reigns)]
     return (
-        in_scans(enumerate(_classifiers(tables, saves)), count_correct)
-        .join(ranges, "reign")
-        .where("batch_id BETWEEN first_batch AND last_batch")
+        reduce(DataFrame.union, counts)
+        .join(local_frame(spark, saves, "reign INT, model STRING, save_id BIGINT"), "reign")
         .selectExpr(
             "model",
             "batch_id",
@@ -75,6 +74,16 @@ def replay_reloads(tables: ModelTables, lines: DataFrame) -> DataFrame:
     )
 
 
+def _eras(tables: ModelTables, reigns: Sequence[Row]) -> Iterator[tuple[str, dict[int, Classifier]]]:
+    """A condition for each run of batches in which no reign begins, with its reigns' classifiers."""
+    classifiers = _classifiers(tables, [Save(**reign.save.asDict()) for reign in reigns])
+    reigning = {}
+    for first, beginning in groupby(enumerate(reigns), lambda numbered: numbered[1].first_batch):
+        reigning |= {reign.save.model: (number, next(classifiers)) for number, reign in beginning}
+        last = min(reigns[number].last_batch for number, _ in reigning.values())
+        yield f"batch_id BETWEEN {first} AND {last}", dict(reigning.values())
+
+
 def _reigns(tables: ModelTables, first: int, last: int) -> DataFrame:
     """The ``save`` that is current from ``first_batch`` to ``last_batch``, within the span."""
     saves = tables.complete_saves(*CLASSIFIERS)

@@ -44,10 +44,12 @@ class ClusterRun:
 
     @classmethod
     def restore(cls, stored: StoredVersion) -> ClusterRun | None:
-        """The run that ``save`` stored, if any."""
+        """The run that ``save`` stored, if any. Centres of any other job start a new run."""
         models = stored.load(KMEANS, SNAPSHOT)
         if KMEANS not in models:
             return None
+        if "batch_number" not in stored.progress:
+            return cls(models[KMEANS])
         batch_number, drifts = stored.progress["batch_number"], tuple(stored.progress["drifts"])
         return cls(models[KMEANS], models.get(SNAPSHOT), batch_number, drifts)
 

@@ -6,23 +6,25 @@ each input once.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import astuple
 from itertools import pairwise, product
 
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.domain import FEATURE_COUNT, NAIVE_BAYES
-from moodmill.functions.arrow import local_frame
+from moodmill.functions.arrow import local_frame, lookup_frame
+from moodmill.functions.sparse import SparseRows
 from moodmill.functions.terms import TermRules, hashed_vector
 from moodmill.functions.tokens import token_text
 from moodmill.operators import linear, metrics, naive_bayes
 from moodmill.operators.features import with_vectors
 from moodmill.operators.scoring import Classifier, decision, in_scans, margins, predict
 from moodmill.operators.stop_list import StopList
-from moodmill.sources.models import Model, ModelStore
+from moodmill.sources.models import Model, ModelStore, slot_matrix
 from moodmill.sources.storage import materialize
 
 ALPHAS = (0.001, 0.01, 0.1, 0.5, 1.0)
@@ -30,6 +32,8 @@ HASH_WIDTHS = (10, 12, 14, 16, 18, 20)
 PENALTIES = (0.00001, 0.0001, 0.001, 0.01)
 AGGRESSIVENESS = (0.0003, 0.003, 0.03, 0.3)
 
+_SHARE_TWEETS = 200_000
+
 
 def holdout_report(training: DataFrame, held_out: DataFrame) -> DataFrame:
     """The confusion matrix and metrics of naive Bayes; no row if either input is empty."""
@@ -60,24 +64,51 @@ def smoothing_search(
 
 def learning_curve(training: DataFrame, held_out: DataFrame) -> DataFrame:
     """The held-out accuracy of naive Bayes after each training batch."""
-    return _accuracy_by_batch(
-        naive_bayes.models_along_batches(training),
-        lambda group: predict(held_out.drop("batch_id"), group, "batch_id", "bigint"),
+    vectors = materialize(with_vectors(held_out).select("sentiment", "vector"))
+    running = naive_bayes.RunningModels(training)
+    results = in_scans(
+        running.classifiers(),
+        lambda group: metrics.accuracy(predict(vectors, group, "batch_id", "bigint"), "batch_id"),
     )
+    sizes = [{"batch_id": step.batch_id, "trained": step.trained} for step in running.steps]
+    trained = local_frame(training.sparkSession, sizes, "batch_id BIGINT, trained BIGINT")
+    return trained.join(results, "batch_id")
 
 
 def prequential_accuracy(tweets: DataFrame) -> DataFrame:
-    """The accuracy of naive Bayes on each batch but the first, when fitted on all earlier ones."""
-    vectors = materialize(with_vectors(tweets).selectExpr("batch_id", "sentiment", "vector"))
-
-    def predict_own_batch(group: dict[int, Classifier]) -> DataFrame:
-        covered = vectors.where(F.col("batch_id").isin(list(group)))
-        return predict(covered, group, "model_for", "bigint").where("model_for = batch_id")
+    """The accuracy of naive Bayes on each batch but the first, when fitted on all earlier ones.
 
-    steps = pairwise(naive_bayes.models_along_batches(vectors))
-    return _accuracy_by_batch(
-        ((batch_id, earlier) for (_, earlier), (batch_id, _) in steps), predict_own_batch
+    Each batch is cut into shares of bounded size, and each share is joined with the weights that
+    the batch's features had before it. So a tweet is scored once, and no model is broadcast.
+    """
+    numbered = with_vectors(tweets).withColumn("row", F.monotonically_increasing_id())
+    vectors = materialize(numbered.select("row", "batch_id", "sentiment", "vector"))
+    running = naive_bayes.RunningModels(vectors)
+    models = lookup_frame(
+        tweets.sparkSession,
+        [
+            {
+                "batch_id": step.batch_id,
+                "shares": step.tweets // _SHARE_TWEETS + 1,
+                "trained": earlier.trained,
+                "intercept": earlier.classifier.intercept,
+                "common_weight": earlier.classifier.common_weight,
+            }
+            for earlier, step in pairwise(running.steps)
+        ],
+        "batch_id BIGINT, shares BIGINT, trained BIGINT, intercept DOUBLE, common_weight DOUBLE",
+    )
+    shares = vectors.join(models, "batch_id").selectExpr("*", "pmod(xxhash64(row), shares) AS share")
+    weights = running.weights.join(models, "batch_id").selectExpr(
+        "batch_id", "explode(sequence(0L, shares - 1)) share", "0 slot", "feature", "before weight"
     )
+    predictions = (
+        shares.groupBy("batch_id", "share")
+        .cogroup(weights.groupBy("batch_id", "share"))
+        .applyInArrow(_score_share, "batch_id BIGINT, trained BIGINT, sentiment INT, margin DOUBLE")
+        .selectExpr("*", f"{decision('margin')} AS prediction")
+    )
+    return metrics.accuracy(predictions, "batch_id", "trained")
 
 
 def hash_width_search(
@@ -154,22 +185,11 @@ def linear_parameter_search(
     return report.drop("variant")
 
 
-def _accuracy_by_batch(
-    models: Iterable[tuple[int, Model]], predict_group: Callable[[dict[int, Classifier]], DataFrame]
-) -> DataFrame:
-    """The accuracy of each ``(batch_id, model)``, with the number of tweets it was trained on."""
-    sizes = []
-
-    def classifiers() -> Iterator[tuple[int, Classifier]]:
-        for batch_id, model in models:
-            sizes.append({"batch_id": batch_id, "trained": model.rows_0 + model.rows_1})
-            yield batch_id, Classifier.of(model)
-
-    results = in_scans(
-        classifiers(), lambda group: metrics.accuracy(predict_group(group), "batch_id")
-    )
-    trained = local_frame(results.sparkSession, sizes, "batch_id BIGINT, trained BIGINT")
-    return trained.join(results, "batch_id")
+def _score_share(tweets: pa.Table, weights: pa.Table) -> pa.Table:
+    [model] = tweets.select(["intercept", "common_weight"]).slice(0, 1).to_pylist()
+    vectors = SparseRows.from_arrow(tweets["vector"].combine_chunks())
+    margin = pa.array(Classifier(slot_matrix(weights, 1), **model).margins(vectors))
+    return tweets.select(["batch_id", "trained", "sentiment"]).append_column("margin", margin)
 
 
 def _compare_vectors(

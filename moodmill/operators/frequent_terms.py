@@ -7,6 +7,10 @@ tweets were split over updates.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,23 +22,23 @@ COUNTERS = 1000
 SUMMARY_SCHEMA = "sentiment INT, term STRING, occurrences BIGINT, total BIGINT"
 
 
-def class_term_uses(tweets: DataFrame) -> DataFrame:
-    """The exact ``occurrences`` of each term in each class of the labelled tweets."""
-    return (
-        tweet_terms(tweets, "sentiment")
-        .groupBy("sentiment", "term")
-        .agg(F.expr("sum(occurrences) AS occurrences"))
-    )
+def task_summaries(tweets: DataFrame) -> DataFrame:
+    """Each task's own summary of its labelled tweets, so that no vocabulary is ever shuffled.
+
+    The uses that its counters have given up stand under a null ``term``.
+    """
+    uses = tweet_terms(tweets, "sentiment")
+    return uses.mapInArrow(_summarize, "sentiment INT, term STRING, occurrences BIGINT")
 
 
 def update(summary: DataFrame, uses: DataFrame) -> DataFrame:
-    """Add ``class_term_uses`` to a summary: keep the largest counters, less the last of them."""
+    """Add ``task_summaries`` to a summary: keep the largest counters, less the last of them."""
     totals = add_counts(
         summary.select("sentiment", "total").distinct(),
         uses.selectExpr("sentiment", "occurrences AS total"),
         "sentiment",
     )
-    merged = add_counts(summary, uses, "sentiment", "term")
+    merged = add_counts(summary, uses.where("term IS NOT NULL"), "sentiment", "term")
     last = f"max(IF(place = {COUNTERS}, occurrences, 0)) OVER (PARTITION BY sentiment)"
     return (
         top_per_group(merged, "sentiment", "occurrences DESC, term", COUNTERS)
@@ -46,3 +50,27 @@ def update(summary: DataFrame, uses: DataFrame) -> DataFrame:
 def report(summary: DataFrame) -> DataFrame:
     """All terms with at least 0.2% of their class's term uses, and none with less than 0.1%."""
     return summary.where(f"occurrences * {COUNTERS} >= total")
+
+
+def _summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    summary: list[pa.RecordBatch] = []
+    for batch in batches:
+        merged = pa.Table.from_batches([*summary, batch]).group_by(["sentiment", "term"])
+        merged = merged.aggregate([("occurrences", "sum")]).rename_columns(batch.schema.names)
+        summary = [
+            _trimmed(merged.filter(pc.field("sentiment") == sentiment), batch.schema)
+            for sentiment in merged["sentiment"].unique()
+        ]
+    yield from summary
+
+
+def _trimmed(uses: pa.Table, schema: pa.Schema) -> pa.RecordBatch:
+    """The largest counters of one class, less the last of them, and the rest under a null term."""
+    largest = uses.drop_null().sort_by([("occurrences", "descending"), ("term", "ascending")])
+    counters = largest["occurrences"][:COUNTERS].to_numpy()
+    if len(counters) == COUNTERS:
+        counters = counters - counters[-1]
+    given_up = pc.sum(uses["occurrences"]).as_py() - counters.sum()
+    terms = [*largest["term"][:COUNTERS].to_numpy(), None]
+    sentiments = pa.repeat(uses["sentiment"][0], len(terms))
+    return pa.record_batch([sentiments, terms, [*counters, given_up]], schema=schema)

@@ -96,7 +96,7 @@ def learn_batch(batch: StagedVectors, model: Model, new_batches: int = 1) -> Mod
 
 def learn_batches(tweets: DataFrame, model: Model) -> Model:
     """``learn_batch`` for each of the tweets' batches, in ascending order."""
-    with staged_batches(tweets) as batches:
+    with staged_batches(tweets, one_pass=True) as batches:
         for _, batch in batches:
             model = learn_batch(batch, model)
     return model
@@ -136,21 +136,20 @@ def best_of_starts(
     """The tightest of several k-means fits from random starts.
 
     All unsettled starts share each pass. A start has settled when its own means would move no
-    more than the share ``tolerance`` of the tweets to the other cluster.
+    more than the share ``tolerance`` of the tweets to the other cluster. Every pass that moves a
+    tweet tightens the fit, so every start settles.
     """
     centres = [drawn.model.weights for drawn in draw_seeds(vectors.rows(), starts, seed)]
     if not centres:
         return Fit(FeatureMatrix.zeros(2), Model.untrained(KMEANS))
     running, _ = _improve(vectors, centres, centres)
     settled: list[Fit] = []
-    for _ in range(MOST_PASSES):
+    while running:
         means, splits = [fit.model.weights for fit in running], [fit.split for fit in running]
         improved, moved = _improve(vectors, means, splits)
         settled += [fit for fit, share in zip(running, moved) if share <= tolerance]
         running = [fit for fit, share in zip(improved, moved) if share > tolerance]
-        if not running:
-            break
-    return max(settled or running, key=lambda fit: fit.explained)
+    return max(settled, key=lambda fit: fit.explained)
 
 
 @dataclass(frozen=True)

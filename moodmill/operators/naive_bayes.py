@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from itertools import batched
 
 import numpy as np
@@ -20,17 +22,18 @@ from moodmill.domain import (
     POSITIVE,
     SCORE_DECIMALS,
 )
+from moodmill.functions.sparse import FeatureMatrix
 from moodmill.functions.terms import hashed_vector, term_counts, term_feature
 from moodmill.functions.tokens import token_text
 from moodmill.operators.features import with_vectors
 from moodmill.operators.ordering import top_per_group
-from moodmill.operators.scoring import SMOOTHING
+from moodmill.operators.scoring import SMOOTHING, Classifier
 from moodmill.operators.tallies import add_counts
 from moodmill.sources.models import Model, ModelStore, Save, StoredVersion, slot_matrix
-from moodmill.sources.storage import materialize
+from moodmill.sources.storage import materialize, materialized
 
-# The most rows of totals fetched at once: four batches that fill the hash space in both classes.
-_MOST_FETCHED_ROWS = 8 * FEATURE_COUNT
+# The most changes of weights fetched at once: four batches that fill the hash space.
+_MOST_FETCHED_ROWS = 4 * FEATURE_COUNT
 
 
 def class_totals(tweets: DataFrame, *keys: str) -> DataFrame:
@@ -39,17 +42,17 @@ def class_totals(tweets: DataFrame, *keys: str) -> DataFrame:
     The row of ``CONSTANT_FEATURE`` counts the class's tweets, termless ones included. Tasks sum
     before they shuffle, so a frequent word costs one row per task.
     """
+    cells = _entries(tweets, *keys).groupBy(*keys, "slot", "feature")
+    return cells.agg(F.expr("sum(weight) AS weight"))
+
+
+def _entries(tweets: DataFrame, *keys: str) -> DataFrame:
     features = f"array_append(vector.features, {CONSTANT_FEATURE})"
     weights = "array_append(vector.weights, 1D)"
-    return (
-        with_vectors(tweets)
-        .selectExpr(
-            *keys,
-            f"int(sentiment = {POSITIVE}) AS slot",
-            f"inline(arrays_zip({features}, {weights})) AS (feature, weight)",
-        )
-        .groupBy(*keys, "slot", "feature")
-        .agg(F.expr("sum(weight) AS weight"))
+    return with_vectors(tweets).selectExpr(
+        *keys,
+        f"int(sentiment = {POSITIVE}) AS slot",
+        f"inline(arrays_zip({features}, {weights})) AS (feature, weight)",
     )
 
 
@@ -67,45 +70,104 @@ def fit(tweets: DataFrame) -> Model:
     return with_totals(Model.untrained(NAIVE_BAYES), class_totals(tweets).toArrow())
 
 
-def models_along_batches(tweets: DataFrame) -> Iterator[tuple[int, Model]]:
-    """For each batch in ascending order, the model of the labelled tweets up to and including it.
+@dataclass(frozen=True)
+class Step:
+    """A batch's ``tweets`` and ``features``, and the model after it, but for its weights."""
 
-    The tweets are scanned once. Their totals are then fetched a few batches at a time.
-    """
-    totals = materialize(class_totals(tweets, "batch_id").sortWithinPartitions("batch_id"))
-    sizes = dict(totals.groupBy("batch_id").count().collect())
-    model = Model.untrained(NAIVE_BAYES)
-    for group in batched(sorted(sizes), _MOST_FETCHED_ROWS // max(sizes.values(), default=1)):
-        fetched = totals.where(f"batch_id BETWEEN {group[0]} AND {group[-1]}").toArrow()
-        for batch_id in group:
-            model = with_totals(model, fetched.filter(pc.field("batch_id") == batch_id))
-            yield batch_id, model
+    batch_id: int
+    tweets: int
+    features: int
+    trained: int
+    classifier: Classifier
 
 
-def tweets_by_batch(tweets: DataFrame) -> dict[int, tuple[int, int]]:
-    """Each batch's number of tweets in the two classes."""
-    counts = [F.expr(f"count_if(sentiment = {label})") for label in CLASSES]
-    return {row[0]: row[1:] for row in tweets.groupBy("batch_id").agg(*counts).collect()}
+class RunningModels:
+    """Naive Bayes after each batch of the labelled tweets, from one scan.
 
+    ``weights`` has a row per batch and feature that occurs in it, with the feature's weight in the
+    classifier ``before`` and ``after`` that batch. The running sums are windows over one feature's
+    batches, so no task sees more than a row per batch at a time.
+    """
 
-def merged_weights(stored: StoredVersion, tweets: DataFrame) -> DataFrame:
-    """The stored model's weights plus the labelled tweets: known features grow, new ones join."""
-    new = class_totals(tweets).where(f"feature != {CONSTANT_FEATURE}")
-    earlier = stored.weights.where(f"model = '{NAIVE_BAYES}'")
-    return add_counts(earlier, new, "slot", "feature").withColumn("model", F.lit(NAIVE_BAYES))
+    def __init__(self, tweets: DataFrame, alpha: float = SMOOTHING) -> None:
+        def log_ratio(last: str) -> str:
+            frame = f"(PARTITION BY feature ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND {last})"
+            sums = (f"coalesce(sum(total_{slot}) OVER {frame}, 0)" for slot in (1, 0))
+            return " - ".join(f"ln({so_far} + {alpha}D)" for so_far in sums)
+
+        totals = [F.expr(f"sum(IF(slot = {slot}, weight, 0)) AS total_{slot}") for slot in (0, 1)]
+        self._totals = materialize(
+            _entries(tweets, "batch_id")
+            .groupBy("batch_id", "feature")
+            .agg(*totals)
+            .withColumn("before", F.expr(log_ratio("1 PRECEDING")))
+            .withColumn("after", F.expr(log_ratio("CURRENT ROW")))
+            .sortWithinPartitions("batch_id")
+        )
+        self.weights = self._totals.where(f"feature != {CONSTANT_FEATURE}")
+        self.steps = list(self._steps(alpha))
+
+    def classifiers(self) -> Iterator[tuple[int, Classifier]]:
+        """The classifier after each batch. Only changes are fetched, a few batches at a time."""
+        weights = FeatureMatrix.zeros(1)
+        largest = max((step.features for step in self.steps), default=0)
+        for steps in batched(self.steps, _MOST_FETCHED_ROWS // max(largest, 1)):
+            covered = self.weights.where(F.col("batch_id").between(steps[0].batch_id, steps[-1].batch_id))
+            changes = covered.selectExpr("batch_id", "0 slot", "feature", "after - before weight")
+            fetched = changes.toArrow()
+            for step in steps:
+                weights += slot_matrix(fetched.filter(pc.field("batch_id") == step.batch_id), 1)
+                yield step.batch_id, replace(step.classifier, weights=weights)
+
+    def _steps(self, alpha: float) -> Iterator[Step]:
+        sums = [
+            F.expr(f"sum(IF(feature {relation} {CONSTANT_FEATURE}, total_{slot}, 0))")
+            for relation in ("=", "!=")
+            for slot in (0, 1)
+        ]
+        batches = self._totals.groupBy("batch_id").agg(F.count("*") - 1, *sums).collect()
+        so_far = np.zeros(len(sums))
+        for batch_id, features, *own in sorted(batches):
+            so_far += own
+            rows, masses = np.split(so_far, 2)
+            blank = Classifier.log_odds(FeatureMatrix.zeros(1), rows, masses + alpha * FEATURE_COUNT)
+            yield Step(batch_id, round(sum(own[:2])), features, round(rows.sum()), blank)
+
+
+class Addition:
+    """What labelled tweets add to a model: sums per feature, and class counts per batch."""
+
+    def __init__(self, totals: DataFrame) -> None:
+        self._totals = totals
+        counts = totals.where(f"feature = {CONSTANT_FEATURE}").toArrow()
+        self.batch_ids = sorted(counts["batch_id"].unique().to_pylist())
+        self._rows = np.bincount(counts["slot"].to_numpy(), counts["weight"].to_numpy(), len(CLASSES))
+
+    def merged(self, stored: StoredVersion, new_batches: int) -> tuple[list[Save], DataFrame]:
+        """The stored model, or a blank one, with the addition; its weights stay a table."""
+        new = self._totals.where(f"feature != {CONSTANT_FEATURE}").drop("batch_id")
+        earlier = stored.weights.where(f"model = '{NAIVE_BAYES}'")
+        return (
+            [stored.save_of(NAIVE_BAYES).advanced(self._rows, new_batches)],
+            add_counts(earlier, new, "slot", "feature").withColumn("model", F.lit(NAIVE_BAYES)),
+        )
 
 
-def merged_save(stored: StoredVersion, sizes: Iterable[Sequence[int]], new_batches: int) -> Save:
-    """The stored model's header, or a blank one, after batches of the given class sizes."""
-    rows = np.reshape(list(sizes), (-1, len(CLASSES))).sum(axis=0)
-    return stored.save_of(NAIVE_BAYES).advanced(rows, new_batches)
+@contextmanager
+def addition_of(tweets: DataFrame) -> Iterator[Addition]:
+    """Sum the labelled tweets in one scan, into a table that lasts for the block."""
+    batch_id = F.expr(f"IF(feature = {CONSTANT_FEATURE}, batch_id, NULL)").alias("batch_id")
+    cells = _entries(tweets, "batch_id").groupBy(batch_id, "slot", "feature")
+    with materialized(cells.agg(F.expr("sum(weight) AS weight"))) as totals:
+        yield Addition(totals)
 
 
 def fit_into_store(tweets: DataFrame, store: ModelStore) -> None:
-    """Store a new model of the labelled tweets. Its weights stay a table throughout."""
-    blank, sizes = StoredVersion.empty(tweets.sparkSession), tweets_by_batch(tweets)
-    save = merged_save(blank, sizes.values(), len(sizes))
-    store.save_table([save], merged_weights(blank, tweets))
+    """Store a new model of the labelled tweets, if there are any."""
+    with addition_of(tweets) as new:
+        if new.batch_ids:
+            blank = StoredVersion.empty(tweets.sparkSession)
+            store.save_table(*new.merged(blank, len(new.batch_ids)))
 
 
 def stored_totals(stored: StoredVersion) -> DataFrame:

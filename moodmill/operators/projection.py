@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from moodmill.functions.arrow import measure_vectors
+from moodmill.functions.arrow import measure_vectors, releasing_broadcasts
 from moodmill.functions.sparse import FeatureMatrix, SparseRows
 from moodmill.operators.features import with_vectors
 from moodmill.operators.staging import Block, StagedVectors, Sums, staged_batches
@@ -34,7 +34,7 @@ _SEARCH_WIDTH = 5
 _KEPT_DIRECTIONS = 15
 _RELATIVE_RESIDUAL = 0.01
 _NEGLIGIBLE = 1e-10
-_MOST_PASSES = 200
+_MOST_PASSES = 5000
 
 
 def fit_axes(vectors: StagedVectors) -> FeatureMatrix:
@@ -94,8 +94,9 @@ def _project_on_cluster(
     folder = OwnFolder(scratch, "points")
 
     def write_points(batch_id: int, batch: StagedVectors) -> None:
-        points = project(batch.rows(), fit_axes(batch)).drop("vector")
-        points.write.parquet(str(folder / str(batch_id)))
+        with releasing_broadcasts():
+            points = project(batch.rows(), fit_axes(batch)).drop("vector")
+            points.write.parquet(str(folder / str(batch_id)))
 
     with staged_batches(tweets, *keep) as batches, ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
         inheriting = inheritable_thread_target(spark)
@@ -141,6 +142,8 @@ def _leading_axes(product: Callable[[FeatureMatrix | None, int], FeatureMatrix])
         fresh = _orthonormal(residuals - basis @ (basis.T @ residuals), values[0])
         if fresh.size == 0 or np.all(errors <= _RELATIVE_RESIDUAL * values[:_AXES]):
             break
+    else:
+        raise ArithmeticError(f"the axes did not converge in {_MOST_PASSES} passes")
     axes = np.zeros((len(features), _AXES))
     for index, axis in enumerate(basis.T[:_AXES]):
         axes[:, index] = axis * np.sign(axis[np.abs(axis).argmax()])

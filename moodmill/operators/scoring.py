@@ -25,7 +25,7 @@ from moodmill.domain import (
     POSITIVE,
     SMALLEST_POSITIVE,
 )
-from moodmill.functions.arrow import measure_vectors
+from moodmill.functions.arrow import measure_vectors, releasing_broadcasts
 from moodmill.functions.sparse import FeatureMatrix, SparseRows
 from moodmill.operators.features import with_vectors
 from moodmill.sources.models import Model, ModelSource
@@ -60,14 +60,23 @@ class Classifier:
     ) -> Classifier:
         """The log odds of the positive class. Smoothing spans every bucket, seen or not."""
         totals = model.weights.values
-        log_ratios = np.diff(np.log(totals + alpha), axis=1)
-        negative_mass, positive_mass = totals.sum(axis=0) + alpha * feature_count
-        if model.rows_0 and model.rows_1:
-            prior = math.log(model.rows_1 / model.rows_0)
+        weights = FeatureMatrix(model.weights.features, np.diff(np.log(totals + alpha), axis=1))
+        masses = totals.sum(axis=0) + alpha * feature_count
+        return cls.log_odds(weights, (model.rows_0, model.rows_1), masses)
+
+    @classmethod
+    def log_odds(
+        cls, log_ratios: FeatureMatrix, rows: Sequence[float], masses: Sequence[float]
+    ) -> Classifier:
+        """Naive Bayes from its features' log ratios and each class's tweets and smoothed mass."""
+        if rows[0] and rows[1]:
+            prior = math.log(rows[1] / rows[0])
         else:
-            prior = math.inf if model.rows_1 else -math.inf
-        weights = FeatureMatrix(model.weights.features, log_ratios)
-        return cls(weights, prior, math.log(negative_mass / positive_mass))
+            prior = math.inf if rows[1] else -math.inf
+        return cls(log_ratios, prior, math.log(masses[0] / masses[1]))
+
+    def margins(self, rows: SparseRows) -> np.ndarray:
+        return rows.dot(self.weights)[:, 0] + rows.sums() * self.common_weight + self.intercept
 
 
 def classifiers_of(models: Mapping[str, Model]) -> dict[str, Classifier]:
@@ -132,13 +141,19 @@ def in_scans(
 
     Each full group is finished before the next is loaded, so only one is in memory.
     """
-    summaries = []
-    for group in batched(classifiers, CLASSIFIERS_PER_SCAN):
-        summary = summarize(dict(group))
-        summaries.append(materialize(summary) if len(group) == CLASSIFIERS_PER_SCAN else summary)
+    groups = batched(classifiers, CLASSIFIERS_PER_SCAN)
+    summaries = [
+        _finished(summarize, group) if len(group) == CLASSIFIERS_PER_SCAN else summarize(group)
+        for group in map(dict, groups)
+    ]
     return reduce(DataFrame.unionByName, summaries) if summaries else summarize({})
 
 
+def _finished(summarize: Callable[[dict], DataFrame], group: dict) -> DataFrame:
+    with releasing_broadcasts():
+        return materialize(summarize(group))
+
+
 def _with_margins(tweets: DataFrame, classifiers: Mapping[object, Classifier]) -> DataFrame:
     scored = with_vectors(tweets).withColumn("_margins", margins(list(classifiers.values())))
     return scored if "vector" in tweets.columns else scored.drop("vector")

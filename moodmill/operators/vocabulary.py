@@ -83,19 +83,19 @@ def colliding_terms(terms: DataFrame) -> DataFrame:
     )
 
 
-def upsert_dictionary(dictionary: DataFrame, tweets: DataFrame) -> DataFrame:
-    """The dictionary after the tweets: new tokens inserted, known ones counted on."""
-    arrivals = token_uses(tweets).withColumns(
+def dictionary_entries(tweets: DataFrame) -> DataFrame:
+    """The dictionary of these tweets alone."""
+    return token_uses(tweets).withColumns(
         {"stem": token_stem("token"), "feature": token_feature("token")}
     )
-    return (
-        dictionary.unionByName(arrivals)
-        .groupBy("token", "stem", "feature")
-        .agg(
-            F.expr("sum(occurrences) AS occurrences"),
-            F.expr("min(first_batch_id) AS first_batch_id"),
-            F.expr("max(last_batch_id) AS last_batch_id"),
-        )
+
+
+def merge_entries(entries: DataFrame) -> DataFrame:
+    """One entry per token from several: uses add up, and the range of batches widens."""
+    return entries.groupBy("token", "stem", "feature").agg(
+        F.expr("sum(occurrences) AS occurrences"),
+        F.expr("min(first_batch_id) AS first_batch_id"),
+        F.expr("max(last_batch_id) AS last_batch_id"),
     )
 
 

@@ -1,10 +1,13 @@
 """Unsupervised sentiment: two clusters, and maps of the tweets.
 
-Jobs that start from the stored centres give no rows if there is no complete k-means save.
+Jobs that need centres take them from the given ``models``, or else from the model tables of the
+data folder. They give no rows if there is no complete k-means save.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +16,7 @@ from moodmill.functions.arrow import local_frame
 from moodmill.operators import cluster_reports, convergence, kmeans, model_views, projection
 from moodmill.operators.features import with_vectors
 from moodmill.operators.staging import staged
-from moodmill.sources.models import Model, ModelStore, ModelTables
+from moodmill.sources.models import Model, ModelSource, ModelStore, ModelTables, models_or_tables
 from moodmill.sources.storage import output_folder
 from moodmill.sources.tables import read_tweets, stream_table
 from moodmill.streaming.evaluation import ClusterAnalysis
@@ -24,9 +27,9 @@ TOP_TERMS = 20
 EXEMPLARS = 20
 
 
-def _assigned(spark: SparkSession, data_dir: str) -> DataFrame:
+def _assigned(spark: SparkSession, data_dir: str, models: ModelSource | None) -> DataFrame:
     tweets = read_tweets(spark, data_dir, "test_tweets")
-    return kmeans.assign_to_current(tweets, ModelTables(spark, data_dir))
+    return kmeans.assign_to_current(tweets, models_or_tables(spark, data_dir, models))
 
 
 def kmeans_init(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -43,12 +46,23 @@ def kmeans_init(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return local_frame(spark, chosen, "cluster INT, batch_id BIGINT, tweet_id BIGINT, dist2 DOUBLE")
 
 
-def kmeans_update(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Continue the stored centres over the archive batch by batch, and store the outcome."""
+def kmeans_update(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    models: ModelSource | None = None,
+) -> DataFrame:
+    """Continue the stored centres over the archive batch by batch, and store any change."""
+    source = models_or_tables(spark, data_dir, models)
     store = ModelStore(spark, output_folder(spark, out_dir))
-    if model := ModelTables(spark, data_dir).current(KMEANS).get(KMEANS):
+    if model := source.current(KMEANS).get(KMEANS):
         tweets = read_tweets(spark, data_dir, "train_tweets", spread=False)
-        store.save([kmeans.learn_batches(tweets, model)])
+        learned = kmeans.learn_batches(tweets, model)
+        if learned is model:
+            unchanged = model_views.centres_by_feature(source.latest(KMEANS))
+            return unchanged.where("centre_0 != 0 OR centre_1 != 0")
+        store.save([learned])
     return model_views.centres_by_feature(store.latest())
 
 
@@ -59,20 +73,31 @@ def centroid_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def convergence_stop(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, snapshot_every: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    snapshot_every: int = 2,
+    *,
+    models: ModelSource | None = None,
 ) -> DataFrame:
     """Continue the stored centres only until they stop drifting; gives every drift measured."""
     store = ModelStore(spark, output_folder(spark, out_dir))
-    if model := ModelTables(spark, data_dir).current(KMEANS).get(KMEANS):
+    if model := models_or_tables(spark, data_dir, models).current(KMEANS).get(KMEANS):
         tweets = read_tweets(spark, data_dir, "train_tweets", spread=False)
         convergence.train_until_settled(tweets, model, convergence.StopRule(snapshot_every), store)
     return convergence.drift_log(spark, store.latest())
 
 
-def kmeans_refit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def kmeans_refit(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    models: ModelSource | None = None,
+) -> DataFrame:
     """Refit the stored centres on the whole archive until they settle, and store the outcome."""
     store, passes = ModelStore(spark, output_folder(spark, out_dir)), 0
-    if model := ModelTables(spark, data_dir).current(KMEANS).get(KMEANS):
+    if model := models_or_tables(spark, data_dir, models).current(KMEANS).get(KMEANS):
         with staged(read_tweets(spark, data_dir, "train_tweets")) as vectors:
             model, passes = kmeans.refit(vectors, model)
         store.save([model])
@@ -89,31 +114,41 @@ def kmeans_best_of_ten(spark: SparkSession, data_dir: str, out_dir: str | None =
     return placed.selectExpr("tweet_id", "cluster", "dist2")
 
 
-def cluster_assign(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_assign(
+    spark: SparkSession, data_dir: str, *, models: ModelSource | None = None
+) -> DataFrame:
     """Each evaluation tweet's nearer stored centre, and its squared distance from it."""
-    return _assigned(spark, data_dir).selectExpr("tweet_id", "cluster", "dist2")
+    return _assigned(spark, data_dir, models).selectExpr("tweet_id", "cluster", "dist2")
 
 
-def cluster_contingency(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_contingency(
+    spark: SparkSession, data_dir: str, *, models: ModelSource | None = None
+) -> DataFrame:
     """Class against cluster, per batch and as running totals: do the clusters follow sentiment?"""
-    return cluster_reports.contingency(_assigned(spark, data_dir))
+    return cluster_reports.contingency(_assigned(spark, data_dir, models))
 
 
-def cluster_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_top_terms(
+    spark: SparkSession, data_dir: str, *, models: ModelSource | None = None
+) -> DataFrame:
     """The terms that set each cluster apart from the other."""
-    terms = cluster_reports.distinctive_terms(_assigned(spark, data_dir), TOP_TERMS)
+    terms = cluster_reports.distinctive_terms(_assigned(spark, data_dir, models), TOP_TERMS)
     return terms.selectExpr("cluster", "place", "term", "tweets", "share_gap")
 
 
-def cluster_exemplars(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_exemplars(
+    spark: SparkSession, data_dir: str, *, models: ModelSource | None = None
+) -> DataFrame:
     """The raw tweets nearest each centre, for a person to read."""
-    nearest = cluster_reports.exemplars(_assigned(spark, data_dir), EXEMPLARS)
+    nearest = cluster_reports.exemplars(_assigned(spark, data_dir, models), EXEMPLARS)
     return nearest.selectExpr("cluster", "place", "tweet_id", "sentiment", "dist2", "tweet")
 
 
-def cluster_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_quality(
+    spark: SparkSession, data_dir: str, *, models: ModelSource | None = None
+) -> DataFrame:
     """Each stored cluster's size, compactness, silhouette and purity of sentiment."""
-    return cluster_reports.quality(_assigned(spark, data_dir))
+    return cluster_reports.quality(_assigned(spark, data_dir, models))
 
 
 def svd_project(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,19 +157,27 @@ def svd_project(spark: SparkSession, data_dir: str) -> DataFrame:
     return points.selectExpr("tweet_id", "batch_id", "pc1", "pc2")
 
 
-def cluster_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_points(
+    spark: SparkSession, data_dir: str, *, models: ModelSource | None = None
+) -> DataFrame:
     """Each evaluation tweet's class, cluster and point on its batch's axes, ready to plot."""
     columns = ("tweet_id", "sentiment", "cluster")
-    return projection.project_each_batch(_assigned(spark, data_dir), *columns)
+    return projection.project_each_batch(_assigned(spark, data_dir, models), *columns)
 
 
-def svd_shared_axes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def svd_shared_axes(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    models: ModelSource | None = None,
+) -> DataFrame:
     """All evaluation tweets, with class and cluster, on one pair of axes, which is stored."""
     tweets = read_tweets(spark, data_dir, "test_tweets")
     with staged(tweets, "tweet_id", "batch_id", "sentiment", lasting=True) as vectors:
         axes = projection.fit_axes(vectors)
     ModelStore(spark, output_folder(spark, out_dir)).save([Model(AXES, weights=axes)])
-    assigned = kmeans.assign_to_current(vectors.rows(), ModelTables(spark, data_dir))
+    assigned = kmeans.assign_to_current(vectors.rows(), models_or_tables(spark, data_dir, models))
     return projection.project(assigned, axes).drop("vector", "dist2")
 
 
@@ -151,10 +194,38 @@ def train_clusters_stream(
     )
 
 
+def resume_clusters_stream(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    models: ModelSource | None = None,
+) -> DataFrame:
+    """Continue the stored centres on the raw feed, or seed new ones; gives the last save.
+
+    It has a row for every feature of the starting save too, even if both centres have lost it.
+    """
+    source = models_or_tables(spark, data_dir, models)
+    inherited = source.latest(KMEANS).weights.withColumn("weight", F.lit(0.0))
+    lines = stream_table(spark, data_dir, "train_lines")
+    job = ClusterTraining(lines, output_folder(spark, out_dir), start_from=source)
+    stored = job.run().store.latest(KMEANS)
+    stored = replace(stored, weights=stored.weights.unionByName(inherited))
+    batches_seen = stored.save_of(KMEANS).batches_seen
+    return model_views.centres_by_feature(stored).selectExpr(
+        "*", "rows_0 + rows_1 AS total_rows", f"{batches_seen}L AS batches_seen"
+    )
+
+
 def analyse_clusters_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    models: ModelSource | None = None,
 ) -> DataFrame:
     """Every record of the raw evaluation feed with its cluster and its point in its batch's map."""
     lines = stream_table(spark, data_dir, "test_lines")
-    job = ClusterAnalysis(lines, ModelTables(spark, data_dir), output_folder(spark, out_dir))
+    models = models_or_tables(spark, data_dir, models)
+    job = ClusterAnalysis(lines, models, output_folder(spark, out_dir))
     return job.run().points()

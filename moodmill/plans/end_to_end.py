@@ -1,4 +1,4 @@
-"""Jobs that take both raw feeds all the way to a report on the models."""
+"""Jobs that chain trainers and scorers, linked only by a model store."""
 
 from __future__ import annotations
 
@@ -9,17 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodmill.domain import KMEANS
 from moodmill.operators import cluster_reports, envelopes, kmeans, metrics
-from moodmill.operators.scoring import classifiers_of, predict
+from moodmill.operators.scoring import classifiers_of, current_classifiers, predict
+from moodmill.plans.clustering import cluster_assign, kmeans_update
+from moodmill.plans.training import linear_minibatch_train, nb_train
 from moodmill.sources.models import ModelStore, ModelTables
 from moodmill.sources.storage import materialized, output_folder
-from moodmill.sources.tables import read_table, stream_table
+from moodmill.sources.tables import read_table, read_tweets, stream_table
 from moodmill.sources.versioned import publish_result
 from moodmill.streaming.evaluation import ClassifierEvaluation
 from moodmill.streaming.job import POLL_SECONDS
 from moodmill.streaming.training import ClassifierTraining
 
-BATCHES_PER_RELOAD = 12
-
 
 def train_then_evaluate(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
@@ -66,9 +66,7 @@ def evaluate_while_training(
     out_dir = output_folder(spark, out_dir)
     training = ClassifierTraining(stream_table(spark, data_dir, "train_lines"), f"{out_dir}/models")
     lines = stream_table(spark, data_dir, "test_lines")
-    evaluation = ClassifierEvaluation(
-        lines, training.store, f"{out_dir}/evaluation", batches_per_reload=BATCHES_PER_RELOAD
-    )
+    evaluation = ClassifierEvaluation(lines, training.store, f"{out_dir}/evaluation")
     trainer = training.start()
     try:
         while not training.store.table.versions() and not trainer.awaitTermination(POLL_SECONDS):
@@ -80,6 +78,35 @@ def evaluate_while_training(
     return metrics.with_macro_metrics(evaluation.scored.read_all())
 
 
+def retrain_then_rescore(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Retrain all five models into one store, and set each tweet's old prediction beside its new.
+
+    The store starts with the data folder's current saves. For ``kmeans``, the prediction is the
+    cluster and the score the squared distance from its centre.
+    """
+    out_dir = output_folder(spark, out_dir)
+    model_dir = f"{out_dir}/models"
+    store = ModelStore(spark, model_dir)
+    store.adopt(ModelTables(spark, data_dir))
+    old = _all_predictions(spark, data_dir, store).selectExpr(
+        "model", "tweet_id", "prediction AS old_prediction"
+    )
+    old = publish_result(old, out_dir, "old_predictions")
+    nb_train(spark, data_dir, model_dir)
+    linear_minibatch_train(spark, data_dir, model_dir)
+    kmeans_update(spark, data_dir, model_dir, models=store)
+    both = old.join(_all_predictions(spark, data_dir, store), ["model", "tweet_id"], "right")
+    return publish_result(both, out_dir, "predictions")
+
+
+def _all_predictions(spark: SparkSession, data_dir: str, store: ModelStore) -> DataFrame:
+    classes = predict(read_tweets(spark, data_dir, "test_tweets"), current_classifiers(store))
+    clusters = cluster_assign(spark, data_dir, models=store).selectExpr(f"'{KMEANS}'", "*")
+    return classes.select("model", "tweet_id", "prediction", "score").union(clusters)
+
+
 @contextmanager
 def _validated(
     spark: SparkSession, data_dir: str, feed: str, out_dir: str, *, classes_only: bool = False

@@ -1,4 +1,8 @@
-"""Applying and assessing stored classifiers. A model without a complete save gives no rows."""
+"""Applying and assessing stored classifiers. A model without a complete save gives no rows.
+
+Jobs use the given ``models``, such as the store that a trainer wrote, or else the model tables of
+the data folder.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +12,7 @@ from moodmill.domain import CLASSIFIERS, LINEAR_MODELS, NAIVE_BAYES
 from moodmill.operators import backtests, metrics, mood, tallies
 from moodmill.operators.features import labelled
 from moodmill.operators.scoring import current_classifiers, predict, predict_side_by_side
-from moodmill.sources.models import ModelStore, ModelTables
+from moodmill.sources.models import ModelSource, ModelStore, ModelTables, models_or_tables
 from moodmill.sources.storage import output_folder
 from moodmill.sources.tables import read_table, read_tweets, stream_table, stream_tweets
 from moodmill.sources.versioned import publish_result
@@ -18,50 +22,67 @@ from moodmill.streaming.tweets import SentimentTrend, TweetScoring
 CONFIDENT_ERRORS = 50
 
 
-def _predictions(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-    classifiers = current_classifiers(ModelTables(spark, data_dir), *names)
+def _predictions(
+    spark: SparkSession, data_dir: str, models: ModelSource | None, *names: str
+) -> DataFrame:
+    classifiers = current_classifiers(models_or_tables(spark, data_dir, models), *names)
     return predict(read_tweets(spark, data_dir, "test_tweets"), classifiers)
 
 
-def _batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.confusion_counts(labelled(_predictions(spark, data_dir)), "model", "batch_id")
+def _batch_counts(spark: SparkSession, data_dir: str, models: ModelSource | None) -> DataFrame:
+    predictions = labelled(_predictions(spark, data_dir, models))
+    return metrics.confusion_counts(predictions, "model", "batch_id")
 
 
 def current_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish each model's newest complete save to a folder of its own, and read them back."""
-    current = ModelTables(spark, data_dir).latest()
     store = ModelStore(spark, output_folder(spark, out_dir), folder_per_model=True)
-    store.save_table(current.saves.values(), current.weights)
+    store.adopt(ModelTables(spark, data_dir))
     published = store.latest()
     return published.with_headers(published.weights)
 
 
-def nb_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+def nb_predict(
+    spark: SparkSession, data_dir: str, *, models: ModelSource | None = None
+) -> DataFrame:
     """Each evaluation tweet's log odds and class under naive Bayes."""
-    return _predictions(spark, data_dir, NAIVE_BAYES).selectExpr("tweet_id", "score", "prediction")
+    predictions = _predictions(spark, data_dir, models, NAIVE_BAYES)
+    return predictions.selectExpr("tweet_id", "score", "prediction")
 
 
-def linear_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+def linear_predict(
+    spark: SparkSession, data_dir: str, *, models: ModelSource | None = None
+) -> DataFrame:
     """Each evaluation tweet's score and class under each linear model."""
-    predictions = _predictions(spark, data_dir, *LINEAR_MODELS)
+    predictions = _predictions(spark, data_dir, models, *LINEAR_MODELS)
     return predictions.selectExpr("model", "tweet_id", "score", "prediction")
 
 
-def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def confusion_matrix(
+    spark: SparkSession, data_dir: str, *, models: ModelSource | None = None
+) -> DataFrame:
     """True against predicted classes for each model, per batch and as running totals."""
-    return tallies.cell_rows(_batch_counts(spark, data_dir), metrics.CELLS, "prediction", "model")
+    return tallies.cell_rows(_batch_counts(spark, data_dir, models), metrics.CELLS, "prediction", "model")
 
 
-def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_models(
+    spark: SparkSession, data_dir: str, *, models: ModelSource | None = None
+) -> DataFrame:
     """Each model's macro precision, recall and F1 and its accuracy on every batch."""
-    return metrics.with_macro_metrics(_batch_counts(spark, data_dir)).selectExpr(
+    return metrics.with_macro_metrics(_batch_counts(spark, data_dir, models)).selectExpr(
         "model", "batch_id", f"{metrics.TOTAL} AS tweets", *metrics.BATCH_METRICS
     )
 
 
-def final_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def final_report(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    models: ModelSource | None = None,
+) -> DataFrame:
     """Write each model's totals and negative-class metrics over the first 80 batches."""
-    running = metrics.with_running_cells(_batch_counts(spark, data_dir))
+    running = metrics.with_running_cells(_batch_counts(spark, data_dir, models))
     return publish_result(metrics.final_report(running), out_dir, "report")
 
 
@@ -77,59 +98,85 @@ def replay_model_reloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtests.replay_reloads(ModelTables(spark, data_dir), lines)
 
 
-def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_agreement(
+    spark: SparkSession, data_dir: str, *, models: ModelSource | None = None
+) -> DataFrame:
     """For each pair of models, the tweets that both, one or neither get right."""
     tweets = labelled(read_tweets(spark, data_dir, "test_tweets"))
-    classifiers = current_classifiers(ModelTables(spark, data_dir))
+    classifiers = current_classifiers(models_or_tables(spark, data_dir, models))
     return metrics.agreement(predict_side_by_side(tweets, classifiers), CLASSIFIERS)
 
 
-def model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_auc(
+    spark: SparkSession, data_dir: str, *, models: ModelSource | None = None
+) -> DataFrame:
     """How well each model ranks positive above negative tweets, whatever the threshold."""
-    return metrics.area_under_curve(labelled(_predictions(spark, data_dir)))
+    return metrics.area_under_curve(labelled(_predictions(spark, data_dir, models)))
 
 
-def confident_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def confident_errors(
+    spark: SparkSession, data_dir: str, *, models: ModelSource | None = None
+) -> DataFrame:
     """The tweets that each model gets wrong most confidently."""
-    errors = metrics.confident_errors(labelled(_predictions(spark, data_dir)), CONFIDENT_ERRORS)
+    predictions = labelled(_predictions(spark, data_dir, models))
+    errors = metrics.confident_errors(predictions, CONFIDENT_ERRORS)
     return errors.selectExpr("model", "place", "tweet_id", "sentiment", "score", "tweet")
 
 
-def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_score_quantiles(
+    spark: SparkSession, data_dir: str, *, models: ModelSource | None = None
+) -> DataFrame:
     """Each model's score distribution by true class, to see how far apart the classes lie."""
-    return metrics.score_quantiles(labelled(_predictions(spark, data_dir)))
+    return metrics.score_quantiles(labelled(_predictions(spark, data_dir, models)))
 
 
-def sentiment_by_hashtag(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_by_hashtag(
+    spark: SparkSession, data_dir: str, *, models: ModelSource | None = None
+) -> DataFrame:
     """The share of each hashtag's tweets that naive Bayes finds positive."""
-    classifiers = current_classifiers(ModelTables(spark, data_dir), NAIVE_BAYES)
+    classifiers = current_classifiers(models_or_tables(spark, data_dir, models), NAIVE_BAYES)
     return mood.by_hashtag(read_tweets(spark, data_dir, "test_tweets"), classifiers).drop("model")
 
 
 def evaluate_classifiers_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    models: ModelSource | None = None,
 ) -> DataFrame:
     """Score the raw evaluation feed; gives each batch's confusion matrix and metrics."""
     lines = stream_table(spark, data_dir, "test_lines")
-    job = ClassifierEvaluation(lines, ModelTables(spark, data_dir), output_folder(spark, out_dir))
+    models = models_or_tables(spark, data_dir, models)
+    job = ClassifierEvaluation(lines, models, output_folder(spark, out_dir))
     batches = job.run().batches.read_latest()
     return batches.drop(*(f"running_{cell}" for cell in metrics.CELLS))
 
 
 def score_tweets_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    models: ModelSource | None = None,
 ) -> DataFrame:
     """Stream the evaluation tweets into a table of all four models' classes, and read it back."""
     tweets = stream_tweets(spark, data_dir, "test_tweets")
-    job = TweetScoring(tweets, ModelTables(spark, data_dir), output_folder(spark, out_dir))
+    models = models_or_tables(spark, data_dir, models)
+    job = TweetScoring(tweets, models, output_folder(spark, out_dir))
     return job.run().predictions.read_all()
 
 
 def sentiment_trend_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    models: ModelSource | None = None,
 ) -> DataFrame:
     """Mood and accuracy of naive Bayes over a sliding minute of the streamed evaluation tweets."""
     tweets = stream_tweets(spark, data_dir, "test_tweets")
-    job = SentimentTrend(tweets, ModelTables(spark, data_dir), output_folder(spark, out_dir))
+    models = models_or_tables(spark, data_dir, models)
+    job = SentimentTrend(tweets, models, output_folder(spark, out_dir))
     trend = job.run().trend.read_latest()
     return trend.selectExpr("batch_id", "tweets", "positive_share", "labelled", "accuracy")

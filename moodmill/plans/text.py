@@ -97,7 +97,7 @@ def stem_dictionary_stream(
 ) -> DataFrame:
     """Stream the archive into a dictionary from token to stem and feature, and read it back."""
     tweets = stream_tweets(spark, data_dir, "train_tweets")
-    return StemDictionary(tweets, output_folder(spark, out_dir)).run().dictionary.read_latest()
+    return StemDictionary(tweets, output_folder(spark, out_dir)).run().dictionary()
 
 
 def approx_frequent_terms_stream(

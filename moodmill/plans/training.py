@@ -62,8 +62,8 @@ def linear_minibatch_train(
     untrained = [Model.untrained(name) for name in LINEAR_MODELS]
     models = linear.learn_batches(_archive(spark, data_dir, spread=False), untrained, averaged=True)
     store = ModelStore(spark, output_folder(spark, out_dir))
-    store.save(models)
-    return model_views.classifiers_by_feature(store.latest(), LINEAR_MODELS)
+    store.save(model for model in models if model.batches_seen)
+    return model_views.classifiers_by_feature(store.latest(*LINEAR_MODELS), LINEAR_MODELS)
 
 
 def sgd_train_to_convergence(
@@ -74,7 +74,7 @@ def sgd_train_to_convergence(
         model = huber_fit.fit_to_convergence(vectors)
     store = ModelStore(spark, output_folder(spark, out_dir))
     store.save([model] if model else [])
-    return model_views.with_constants(store.latest()).selectExpr("feature", "weight")
+    return model_views.with_constants(store.latest("sgd")).selectExpr("feature", "weight")
 
 
 def train_classifiers_stream(
@@ -86,7 +86,7 @@ def train_classifiers_stream(
     """Train all four classifiers from the raw feed; gives the last save, one row per feature."""
     lines = stream_table(spark, data_dir, "train_lines")
     job = ClassifierTraining(lines, output_folder(spark, out_dir), batch_seconds)
-    stored = job.run().store.latest()
+    stored = job.run().store.latest(*CLASSIFIERS)
     batches_seen = stored.save_of(NAIVE_BAYES).batches_seen
     return model_views.classifiers_by_feature(stored, CLASSIFIERS).selectExpr(
         "*", f"{batches_seen}L AS batches_seen"
@@ -120,7 +120,7 @@ def resume_linear_stream(
         names=LINEAR_MODELS,
         start_from=ModelTables(spark, data_dir),
     )
-    stored = job.run().store.latest()
+    stored = job.run().store.latest(*LINEAR_MODELS)
     return stored.with_headers(model_views.with_constants(stored)).selectExpr(
         "model", "feature", "weight", "batches_seen", "rows_0", "rows_1"
     )
@@ -130,7 +130,8 @@ def _train_and_score(
     spark: SparkSession, data_dir: str, out_dir: str | None, name: str
 ) -> DataFrame:
     [model] = linear.learn_batches(_archive(spark, data_dir, spread=False), [Model.untrained(name)])
-    ModelStore(spark, output_folder(spark, out_dir)).save([model])
+    if model.batches_seen:
+        ModelStore(spark, output_folder(spark, out_dir)).save([model])
     held_out = read_tweets(spark, data_dir, "test_tweets")
     predictions = predict(held_out, {name: Classifier.of(model)})
     return predictions.selectExpr("tweet_id", "score", "prediction")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodmill.sources.tables import LINE_SCHEMA, stream_parquet
+from moodmill.sources.tables import LINE_SCHEMA, file_stream_reader, stream_parquet
 
 DEFAULT_HOST = "localhost"
 DEFAULT_PORT = 6100
@@ -29,8 +29,11 @@ def logged_lines(spark: SparkSession, path: str, files_per_trigger: int | None =
 def text_file_lines(
     spark: SparkSession, folder: str, files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The ``content`` of every line in a folder of UTF-8 files. Only a line feed ends a line."""
-    reader = spark.readStream.option("lineSep", "\n")
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.text(str(folder)).selectExpr("value AS content")
+    """The ``content`` of every line in a folder of UTF-8 files, with its ``file`` and ``split``.
+
+    Only a line feed ends a line. Every job that reads lines takes this stream too.
+    """
+    reader = file_stream_reader(spark, files_per_trigger).option("lineSep", "\n")
+    return reader.text(str(folder)).selectExpr(
+        "value AS content", "_metadata.file_path AS file", "_metadata.file_block_start AS split"
+    )

@@ -74,7 +74,13 @@ class ModelSource(Protocol):
     """Anything that scorers can take their models from."""
 
     def current(self, *names: str) -> dict[str, Model]:
-        """The newest complete save, as of now, of each named model that has one."""
+        """The newest complete save, as of now, of each named model that has one.
+
+        As long as the saves stay the same, so do the returned models, and no weights are fetched.
+        """
+
+    def latest(self, *names: str) -> StoredVersion:
+        """The current saves of the named models, or else of all, with their weights as a table."""
 
 
 class ModelTables:
@@ -106,12 +112,10 @@ class ModelTables:
         return _load(saves, self.weights(save.save_id for save in saves), "save_id")
 
     def current(self, *names: str) -> dict[str, Model]:
-        """Looks at the saves every time, but fetches weights only when those have changed."""
         models = self._load_current(tuple(self.current_saves(*names)))
         return {model.model: model for model in models}
 
     def latest(self, *names: str) -> StoredVersion:
-        """The current saves of the named models, or else of all, with their weights as a table."""
         saves = self.current_saves(*names)
         weights = (
             self.weights(save.save_id for save in saves)
@@ -122,10 +126,10 @@ class ModelTables:
 
 
 class ModelStore:
-    """The folder that one trainer saves to, and that any number of scorers may read meanwhile.
+    """A folder that trainers save to, one at a time, while any number of scorers may read it.
 
-    Each version holds all of the trainer's models together with its progress, and appears
-    atomically. A trainer that restarts therefore finds exactly what its models have learned.
+    Each version holds the current save of every model, and appears atomically. It also holds the
+    last trainer's progress, so one that restarts finds exactly what its models have learned.
     """
 
     def __init__(
@@ -138,37 +142,64 @@ class ModelStore:
             partition_by=["model"] if folder_per_model else [],
             keep=keep,
         )
+        self._load_version = lru_cache(maxsize=2)(
+            lambda version, names: self._read(version, names).load(*names)
+        )
 
-    def latest(self) -> StoredVersion:
-        """The newest version; an empty one if nothing was saved yet."""
-        version = self.table.latest_version()
-        if version is None:
-            return StoredVersion.empty(self._spark)
-        notes = self.table.notes(version)
-        saves = {header["model"]: Save(**header) for header in notes["saves"]}
-        # An empty name comes back as null from a folder name.
-        weights = self.table.read([version]).fillna("", "model")
-        return StoredVersion(saves, weights, notes["progress"])
+    def latest(self, *names: str) -> StoredVersion:
+        """The newest version, or the named models in it; an empty one if nothing was saved yet."""
+        return self._read(self.table.latest_version(), names)
 
     def current(self, *names: str) -> dict[str, Model]:
-        return self.latest().load(*names)
+        return dict(self._load_version(self.table.latest_version(), names))
 
     def save(self, models: Iterable[Model], progress: dict[str, Any] | None = None) -> None:
-        """Store the models as the next version."""
-        models = list(models)
-        self.save_table(models, _weight_rows(self._spark, models), progress)
+        """Make the models the current ones of their names. Without any, nothing is stored."""
+        if models := list(models):
+            self.save_table(models, _weight_rows(self._spark, models), progress)
 
     def save_table(
         self, saves: Iterable[Save], weights: DataFrame, progress: dict[str, Any] | None = None
     ) -> None:
-        """Store a table of ``(model, slot, feature, weight)`` as the next version."""
+        """``save`` for a table of ``(model, slot, feature, weight)``.
+
+        The other models are carried over into the new version. So is the stored progress, unless
+        there is new progress or one of the models that it describes is replaced.
+        """
         version = self.table.next_version()
         headers = [
             save.header() | ({"save_id": version} if save.save_id is None else {}) for save in saves
         ]
+        if not headers:
+            return
+        names = {header["model"] for header in headers}
+        notes = {"progress": progress or {}, "progress_of": sorted(names)}
+        if version:
+            before = self.table.notes(version - 1)
+            if progress is None and names.isdisjoint(before.get("progress_of", names)):
+                notes = before
+            if others := [header for header in before["saves"] if header["model"] not in names]:
+                carried = self._read(version - 1, [header["model"] for header in others])
+                headers, weights = headers + others, weights.unionByName(carried.weights)
         saved_at = datetime.now(UTC).isoformat()
-        notes = {"saved_at": saved_at, "saves": headers, "progress": progress or {}}
-        self.table.publish(version, weights, notes)
+        self.table.publish(version, weights, notes | {"saved_at": saved_at, "saves": headers})
+
+    def adopt(self, source: ModelSource, *names: str) -> None:
+        """Save the source's current saves of the named models, or else of all."""
+        current = source.latest(*names)
+        self.save_table(current.saves.values(), current.weights)
+
+    def _read(self, version: int | None, names: Sequence[str]) -> StoredVersion:
+        if version is None:
+            return StoredVersion.empty(self._spark)
+        notes = self.table.notes(version)
+        saves = {header["model"]: Save(**header) for header in notes["saves"]}
+        # An empty name comes back as null from a folder name.
+        weights = self.table.read([version]).fillna("", "model")
+        if names:
+            saves = {name: saves[name] for name in names if name in saves}
+            weights = weights.where(F.col("model").isin(*names))
+        return StoredVersion(saves, weights, notes["progress"])
 
 
 @dataclass(frozen=True)
@@ -203,6 +234,11 @@ class StoredVersion:
         return saves_frame(self.weights.sparkSession, self.saves.values())
 
 
+def models_or_tables(spark: SparkSession, data_dir: str, models: ModelSource | None) -> ModelSource:
+    """The caller's models, or else those in the tables of the data folder."""
+    return ModelTables(spark, data_dir) if models is None else models
+
+
 def saves_frame(spark: SparkSession, saves: Iterable[Save]) -> DataFrame:
     return local_frame(spark, [save.header() for save in saves], SAVE_SCHEMA)
 

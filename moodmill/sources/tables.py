@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from moodmill.sources.storage import SharedPath
 
@@ -27,6 +28,7 @@ SCHEMAS = {
 # Spark cuts no scan finer than 4 MiB, but 256 KiB of compressed tweets already repay a task.
 _SMALLEST_SCAN_SPLIT = 4 << 20
 _SMALLEST_TEXT_TASK = 256 << 10
+_EPOCH_BYTES_PER_CORE = 128 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -45,13 +47,22 @@ def read_tweets(spark: SparkSession, data_dir: str, name: str, *, spread: bool =
     return _spread_if_small(tweets, table_path(data_dir, name)) if spread else tweets
 
 
+def file_stream_reader(spark: SparkSession, files_per_trigger: int | None) -> DataStreamReader:
+    """A reader that works off a backlog in epochs of so many files, or else of a task per core.
+
+    That bounds an epoch's scratch tables and the work that a crash repeats. No file is left out.
+    """
+    if files_per_trigger:
+        return spark.readStream.option("maxFilesPerTrigger", files_per_trigger)
+    epoch_bytes = _EPOCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.option("maxBytesPerTrigger", epoch_bytes)
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: str, files_per_trigger: int | None = None
 ) -> DataFrame:
     """A stream over one Parquet file, or over a folder that may keep receiving files."""
-    reader = spark.readStream.schema(schema)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    reader = file_stream_reader(spark, files_per_trigger).schema(schema)
     if SharedPath(spark, path).is_file():
         # The file source takes only folders and globs, so name the file by a one-match glob.
         path = re.sub(r"(\w)(\W*)$", r"[\1]\2", str(path))

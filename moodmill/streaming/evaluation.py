@@ -1,11 +1,12 @@
-"""Jobs that assess stored models on a raw feed. They reload the models for every epoch."""
+"""Jobs that assess stored models on a raw feed.
+
+Every batch gets the saves that are current when its turn comes. Records that arrive before a
+model's first save are kept in the ``waiting`` table until there is one.
+"""
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Collection, Iterable
-from functools import reduce
-from itertools import batched
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,11 +18,10 @@ from moodmill.operators.batches import batch_sizes
 from moodmill.operators.features import with_vectors
 from moodmill.operators.projection import project_each_batch
 from moodmill.operators.scoring import classifiers_of, predict
-from moodmill.sources.models import ModelSource, saves_frame
-from moodmill.sources.storage import SharedPath, materialize, scratch_folder
+from moodmill.sources.models import Model, ModelSource
+from moodmill.sources.storage import SharedPath
 from moodmill.streaming.intake import LineJob
-
-_log = logging.getLogger(__name__)
+from moodmill.streaming.reloading import ScoreLog
 
 
 def _typed(names: Iterable[str], sql_type: str) -> str:
@@ -34,9 +34,6 @@ class ClassifierEvaluation(LineJob):
     - ``scored``: a log of confusion counts by model, batch and the save that was used.
     - ``batches``: each batch's counts and metrics with running totals, corrected for late lines.
     - ``report``: the totals over the first ``report_at`` batches, once there are that many.
-
-    Every batch is scored by the saves that are current at that moment. When a backlog puts many
-    batches into one epoch they are scored in one scan, or ``batches_per_reload`` at a time.
     """
 
     classes_only = True
@@ -49,12 +46,10 @@ class ClassifierEvaluation(LineJob):
         report_at: int = metrics.REPORT_AT_BATCH,
         batch_seconds: int = BATCH_SECONDS,
         *,
-        batches_per_reload: int | None = None,
+        names: Sequence[str] = CLASSIFIERS,
     ) -> None:
         super().__init__(source, out_dir, batch_seconds)
-        self._models = models
         self._report_at = report_at
-        self._batches_per_reload = batches_per_reload
         cells = _typed(metrics.CELLS, "BIGINT")
         running = _typed((f"running_{cell}" for cell in metrics.CELLS), "BIGINT")
         self.scored = self.log_table(
@@ -70,40 +65,43 @@ class ClassifierEvaluation(LineJob):
             f"model STRING, last_batch_id BIGINT, {cells},"
             " precision_0 DOUBLE, recall_0 DOUBLE, f1_0 DOUBLE, accuracy DOUBLE",
         )
+        waiting = self.log_table("waiting", "batch_id BIGINT, sentiment INT, tweet STRING")
+        self._log = ScoreLog(self.scored, waiting, models, names, self._score)
 
     def process_records(self, records: DataFrame, epoch: int) -> None:
-        with scratch_folder(self.spark) as scratch:
-            self.scored.publish(epoch, self._score_in_turn(records, scratch))
-
-        # Built on what was published, the totals agree with the log even if a crash came between.
-        new = self.scored.read([epoch]).drop("save_id", "batches_seen")
-        totals = tallies.add_counts(self.batches.read_latest(), new, "model", "batch_id")
-        self.batches.publish(epoch, metrics.with_macro_metrics(metrics.with_running_cells(totals)))
-        report = metrics.final_report(self.batches.read([epoch]), self._report_at)
-        if not report.isEmpty():
-            self.report.publish(epoch, report)
-
-    def _score_in_turn(self, records: DataFrame, scratch: SharedPath) -> DataFrame:
-        per_reload = self._batches_per_reload
-        turns = list(batched(batch_sizes(records), per_reload)) if per_reload else []
-        if len(turns) < 2:
-            return self._score(records)
-        parts = [records.where(f"batch_id BETWEEN {turn[0]} AND {turn[-1]}") for turn in turns]
-        counts = [materialize(self._score(part), scratch) for part in parts]
-        return reduce(DataFrame.unionByName, counts)
-
-    def _score(self, records: DataFrame) -> DataFrame:
-        models = self._models.current(*CLASSIFIERS)
+        self._log.add(records, epoch)
+        self._update_totals()
+
+    def catch_up(self) -> None:
+        self._log.catch_up()
+        self._update_totals()
+
+    def _score(self, records: DataFrame, models: dict[str, Model]) -> DataFrame:
         predictions = predict(records, classifiers_of(models))
         counts = metrics.confusion_counts(predictions, "model", "batch_id")
-        return counts.join(saves_frame(self.spark, models.values()), "model")
+        saves = [
+            f"'{name}', struct({model.save_id}L AS save_id, {model.batches_seen}L AS batches_seen)"
+            for name, model in models.items()
+        ]
+        return counts.selectExpr("*", f"inline(array(map({', '.join(saves)})[model]))")
+
+    def _update_totals(self) -> None:
+        """Built on what was published, the totals agree with the log even after a crash."""
+        for version in self._log.versions_after(self.batches):
+            new = self.scored.read([version]).drop("save_id", "batches_seen")
+            totals = tallies.add_counts(self.batches.read_latest(), new, "model", "batch_id")
+            running = metrics.with_running_cells(totals)
+            self.batches.publish(version, metrics.with_macro_metrics(running))
+        for version in self._log.versions_after(self.report):
+            report = metrics.final_report(self.batches.read([version]), self._report_at)
+            self.report.publish(version, report)
 
 
 class ClusterAnalysis(LineJob):
     """Assigns every record to a current centre and maps it on axes fitted to its own batch.
 
     Late records change their batch's axes, so its points are written anew. ``points`` gives
-    the newest of each batch. ``counts`` has the running counts of class by cluster, and the epoch
+    the newest of each batch. ``counts`` has the running counts of class by cluster, and the version
     that each batch was last ``mapped_in``.
     """
 
@@ -115,7 +113,6 @@ class ClusterAnalysis(LineJob):
         batch_seconds: int = BATCH_SECONDS,
     ) -> None:
         super().__init__(source, out_dir, batch_seconds)
-        self._models = models
         self._points = self.log_table(
             "points",
             f"{self.record_key}, sentiment INT, tweet STRING, cluster INT, pc1 DOUBLE, pc2 DOUBLE,"
@@ -127,6 +124,8 @@ class ClusterAnalysis(LineJob):
             "batch_id BIGINT, sentiment INT, cluster INT, n BIGINT, running_n BIGINT,"
             " mapped_in BIGINT",
         )
+        waiting = self.log_table("waiting", f"{self.record_key}, sentiment INT, tweet STRING")
+        self._log = ScoreLog(self._points, waiting, models, [KMEANS], self._assign, self._map)
 
     def points(self, batch_ids: Collection[int] | None = None) -> DataFrame:
         """The current point of every record, or of those in the given batches."""
@@ -138,32 +137,37 @@ class ClusterAnalysis(LineJob):
         columns = [name for name in written.columns if name != "mapped_in"]
         return written.join(newest, ["batch_id", "mapped_in"], "left_semi").selectExpr(*columns)
 
+    def restore(self) -> None:
+        self._update_counts()
+
     def process_records(self, records: DataFrame, epoch: int) -> None:
-        if not self._points.has(epoch):
-            model = self._models.current(KMEANS).get(KMEANS)
-            if model is None:
-                _log.warning("epoch %d is passed over: there are no complete centres", epoch)
-                return
-            self._publish_points(kmeans.assign(records, model.weights), epoch)
-        self._publish_counts(epoch)
-
-    def _publish_counts(self, epoch: int) -> None:
-        new = cluster_reports.contingency(self._points.read([epoch]))
-        newest = (
-            self.counts.read_latest()
-            .unionByName(new.selectExpr("*", f"{epoch}L AS mapped_in"))
-            .groupBy("batch_id", "sentiment", "cluster")
-            .agg(F.expr("max_by(n, mapped_in) AS n"), F.expr("max(mapped_in) AS mapped_in"))
-        )
-        running = tallies.with_running_totals(newest, ["n"], "sentiment", "cluster")
-        self.counts.publish(epoch, running)
-
-    def _publish_points(self, assigned: DataFrame, epoch: int) -> None:
-        members = assigned.drop("dist2")
-        if self.counts.versions():
-            earlier = self.points(batch_sizes(assigned)).drop("pc1", "pc2")
-            members = members.unionByName(with_vectors(earlier))
+        self._log.add(records, epoch)
+        self._update_counts()
+
+    def catch_up(self) -> None:
+        self._log.catch_up()
+        self._update_counts()
+
+    def _assign(self, records: DataFrame, models: dict[str, Model]) -> DataFrame:
+        return kmeans.assign(records, models[KMEANS].weights).drop("dist2")
+
+    def _map(self, members: DataFrame, version: int, scratch: SharedPath) -> DataFrame:
+        if version:
+            earlier = self.points(batch_sizes(members)).drop("pc1", "pc2")
+            if earlier.inputFiles():
+                members = members.unionByName(with_vectors(earlier))
         keep = [name for name in members.columns if name not in ("batch_id", "vector")]
-        with scratch_folder(self.spark) as scratch:
-            points = project_each_batch(members, *keep, scratch=scratch)
-            self._points.publish(epoch, points.selectExpr("*", f"{epoch}L AS mapped_in"))
+        points = project_each_batch(members, *keep, scratch=scratch)
+        return points.selectExpr("*", f"{version}L AS mapped_in")
+
+    def _update_counts(self) -> None:
+        for version in self._log.versions_after(self.counts):
+            new = cluster_reports.contingency(self._points.read([version]))
+            newest = (
+                self.counts.read_latest()
+                .unionByName(new.selectExpr("*", f"{version}L AS mapped_in"))
+                .groupBy("batch_id", "sentiment", "cluster")
+                .agg(F.expr("max_by(n, mapped_in) AS n"), F.expr("max(mapped_in) AS mapped_in"))
+            )
+            running = tallies.with_running_totals(newest, ["n"], "sentiment", "cluster")
+            self.counts.publish(version, running)

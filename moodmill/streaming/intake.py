@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from abc import abstractmethod
+from collections.abc import Callable
+from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from moodmill.domain import BATCH_SECONDS
+from moodmill.functions.arrow import local_frame, lookup_frame
 from moodmill.operators import envelopes
 from moodmill.sources.storage import SharedPath, materialize, scratch_folder
+from moodmill.sources.versioned import VersionedTable
 from moodmill.streaming.background import background
 from moodmill.streaming.job import StreamJob
 
@@ -25,11 +30,18 @@ class LineLedger:
     into the folders that its own lines fall in.
     """
 
-    def __init__(self, folder: SharedPath, key: T.StructType) -> None:
+    def __init__(self, folder: SharedPath, lines: DataFrame, batch_seconds: int) -> None:
         self._folder = folder
-        self._key = key
+        self._key = lines.drop("payload").schema
+        self._batch_seconds = batch_seconds
+        self.line_key = lines.drop("received_at", "payload").schema.toDDL()
 
-    def unseen(self, lines: DataFrame, epoch: int) -> DataFrame:
+    def admit(self, lines: DataFrame, epoch: int) -> tuple[DataFrame, Callable[[], None]]:
+        """The pieces of the epoch's new lines, and the action that notes those lines as seen."""
+        pieces = envelopes.split_lines(self._unseen(lines, epoch), self._batch_seconds)
+        return pieces, partial(self._remember, lines, epoch)
+
+    def _unseen(self, lines: DataFrame, epoch: int) -> DataFrame:
         """The lines that no earlier epoch had, each once."""
         distinct, paths = envelopes.distinct_lines(lines), self._folders_of(lines)
         if not paths:
@@ -38,7 +50,7 @@ class LineLedger:
         seen = lines.sparkSession.read.schema(schema).parquet(*paths).where(f"epoch < {epoch}")
         return distinct.join(seen.drop("epoch").distinct(), self._key.names, "left_anti")
 
-    def remember(self, lines: DataFrame, epoch: int) -> None:
+    def _remember(self, lines: DataFrame, epoch: int) -> None:
         """Note the epoch's lines. Noting them twice does no harm."""
         entries = lines.select(*self._key.names, F.expr(f"{epoch}L AS epoch"), self._period())
         entries.write.mode("append").partitionBy("period").parquet(str(self._folder))
@@ -55,32 +67,72 @@ class LineLedger:
         return envelopes.batch_of("received_at", _LEDGER_PERIOD_SECONDS).alias("period")
 
 
+class FileLedger:
+    """Numbers the files and lines of ``text_file_lines``, which have no ids or times.
+
+    A file is a batch. Files count on from epoch to epoch, and within one by name; lines likewise.
+    Equal lines cannot be told from copies, so all count.
+    """
+
+    line_key = "line_id BIGINT"
+
+    def __init__(self, folder: SharedPath) -> None:
+        self.files = VersionedTable(folder, "file STRING, batch_id BIGINT")
+
+    def admit(self, lines: DataFrame, epoch: int) -> tuple[DataFrame, Callable[[], None]]:
+        """The epoch's lines as pieces, and the action that notes which numbers they took."""
+        taken = self.files.notes(epoch - 1) if epoch else {"files": 0, "lines": 0}
+        # Rows are numbered consecutively within a split, so each split needs just one shift.
+        lines = lines.withColumn("row", F.monotonically_increasing_id())
+        splits = sorted(lines.groupBy("file", "split").agg(F.min("row"), F.count("*")).collect())
+        names = sorted({split.file for split in splits})
+        batch_ids = {name: number for number, name in enumerate(names, taken["files"])}
+        *firsts, total = accumulate((size for *_, size in splits), initial=taken["lines"])
+        shifts = [
+            {"file": file, "split": split, "batch_id": batch_ids[file], "shift": first - row}
+            for (file, split, row, _), first in zip(splits, firsts)
+        ]
+        spark, schema = lines.sparkSession, "file STRING, split BIGINT, batch_id BIGINT, shift BIGINT"
+        pieces = lines.join(lookup_frame(spark, shifts, schema), ["file", "split"]).selectExpr(
+            "row + shift AS line_id", "1 AS piece", "batch_id", "content"
+        )
+        files = local_frame(spark, {shift["file"]: shift for shift in shifts}.values(), schema)
+        taken = {"files": taken["files"] + len(names), "lines": total}
+        return envelopes.non_blank(pieces), partial(self.files.publish, epoch, files, taken)
+
+
 class LineJob(StreamJob):
-    """A job over ``(line_id, received_at, payload)`` lines that works on their good records.
+    """A job that works on the good records of raw lines.
 
-    Everything else goes to the ``quarantine`` table, with a reason and its raw content. Any further
-    columns of the source count as part of a line's identity.
+    The source is ``text_file_lines``, or has ``(line_id, received_at, payload)``; any further
+    columns then count as part of a line's identity. Whatever is no good record goes to the
+    ``quarantine`` table, with a reason and its raw content.
     """
 
     classes_only = False
 
     def __init__(self, source: DataFrame, folder: str, batch_seconds: int = BATCH_SECONDS) -> None:
         super().__init__(source, folder, batch_seconds)
-        line_key = source.drop("received_at", "payload").schema
-        self.record_key = f"{line_key.toDDL()}, piece INT, record_key STRING, batch_id BIGINT"
+        if "payload" in source.columns:
+            self._ledger = LineLedger(self.folder / "seen_lines", source, batch_seconds)
+        else:
+            self._ledger = FileLedger(self.folder / "files")
+        self.record_key = f"{self._ledger.line_key}, piece INT, record_key STRING, batch_id BIGINT"
         rejects = f"{self.record_key}, reason STRING, raw STRING"
         self.quarantine = self.log_table("quarantine", rejects)
-        self._ledger = LineLedger(self.folder / "seen_lines", source.drop("payload").schema)
 
     @abstractmethod
     def process_records(self, records: DataFrame, epoch: int) -> None:
-        """Handle the good records of the epoch's new lines. Must be safe to repeat."""
+        """Handle the good records of the epoch's new lines. Must be safe to repeat.
+
+        They lie in files sorted by batch, so a filter on ``batch_id`` skips the other batches.
+        """
 
     def process(self, rows: DataFrame, epoch: int) -> None:
-        pieces = envelopes.split_lines(self._ledger.unseen(rows, epoch), self.batch_seconds)
+        pieces, remember = self._ledger.admit(rows, epoch)
         parsed = envelopes.read_records(pieces, classes_only=self.classes_only)
         with scratch_folder(self.spark) as scratch, background(self.spark) as start:
-            start(self._ledger.remember, rows, epoch)
-            records = materialize(parsed, scratch)
+            start(remember)
+            records = materialize(parsed.sortWithinPartitions("batch_id"), scratch)
             start(self.quarantine.publish, epoch, envelopes.rejected(records))
             self.process_records(envelopes.accepted(records), epoch)

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from moodmill.domain import BATCH_SECONDS
+from moodmill.functions.arrow import releasing_broadcasts
 from moodmill.session import ship_package
 from moodmill.sources.storage import SharedPath
 from moodmill.sources.versioned import VersionedTable
@@ -48,6 +49,9 @@ class StreamJob(ABC):
     def process(self, rows: DataFrame, epoch: int) -> None:
         """Handle one epoch; set ``finished`` to end the job. Must be safe to repeat."""
 
+    def catch_up(self) -> None:
+        """Do any work that needs no new input. Called when ``run`` has drained the source."""
+
     def start(self, *, live: bool = False, after_epoch: EpochHook = None) -> StreamingQuery:
         """Start in the background: once per batch interval if ``live``, else until drained.
 
@@ -66,6 +70,8 @@ class StreamJob(ABC):
                     pass
             finally:
                 query.stop()
+            with releasing_broadcasts():
+                self.catch_up()
         return self
 
     def log_table(self, name: str, schema: str | StructType, *partition_by: str) -> VersionedTable:
@@ -78,7 +84,8 @@ class StreamJob(ABC):
 
     def _launch(self, live: bool, after_epoch: EpochHook) -> StreamingQuery:
         def handle(rows: DataFrame, epoch: int) -> None:
-            self.process(rows, epoch)
+            with releasing_broadcasts():
+                self.process(rows, epoch)
             if after_epoch:
                 after_epoch(epoch)
 

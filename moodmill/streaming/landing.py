@@ -22,10 +22,20 @@ class LineReceiver(StreamJob):
     """Numbers the ``(payload, received_at)`` rows of a live source and logs them.
 
     Unlike a socket the log can be replayed, and any number of jobs can follow it through ``lines``.
+    A ``replayable`` source is resumed where it stopped. For a socket, pass False: its offsets mean
+    nothing after a reconnection, so every run then checkpoints afresh and appends to the log.
     """
 
-    def __init__(self, source: DataFrame, out_dir: str, batch_seconds: int = BATCH_SECONDS) -> None:
+    def __init__(
+        self,
+        source: DataFrame,
+        out_dir: str,
+        batch_seconds: int = BATCH_SECONDS,
+        *,
+        replayable: bool = True,
+    ) -> None:
         super().__init__(source, out_dir, batch_seconds)
+        self._replayable = replayable
         self.log = self.log_table("lines", LINE_SCHEMA)
         self._first_version = 0
 
@@ -34,9 +44,9 @@ class LineReceiver(StreamJob):
         return logged_lines(self.spark, str(self.log.folder / "version=*"))
 
     def restore(self) -> None:
-        # A socket's offsets mean nothing after a reconnection, so every run checkpoints afresh.
-        self.checkpoint = OwnFolder(self.folder, "_checkpoint")
-        self._first_version = self.log.next_version()
+        if not self._replayable:
+            self.checkpoint = OwnFolder(self.folder, "_checkpoint")
+            self._first_version = self.log.next_version()
 
     def process(self, rows: DataFrame, epoch: int) -> None:
         version = self._first_version + epoch
@@ -77,6 +87,7 @@ class TextFileIngest(StreamJob):
         self.quarantine = self.log_table("quarantine", rejects)
 
     def process(self, rows: DataFrame, epoch: int) -> None:
-        with materialized(envelopes.read_records(envelopes.non_blank(rows))) as records:
+        pieces = envelopes.non_blank(rows.select("content"))
+        with materialized(envelopes.read_records(pieces)) as records:
             self.quarantine.publish(epoch, envelopes.rejected(records))
             self.tweets.publish(epoch, envelopes.accepted(records))

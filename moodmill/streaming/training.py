@@ -11,11 +11,11 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from moodmill.domain import BATCH_SECONDS, CLASSIFIERS, NAIVE_BAYES
+from moodmill.domain import BATCH_SECONDS, CLASSIFIERS, KMEANS, NAIVE_BAYES
 from moodmill.operators import kmeans, linear, naive_bayes
 from moodmill.operators.convergence import ClusterRun, StopRule
 from moodmill.operators.staging import StagedVectors, staged_batches
-from moodmill.sources.models import Model, ModelSource, ModelStore, ModelTables
+from moodmill.sources.models import Model, ModelSource, ModelStore
 from moodmill.streaming.background import background
 from moodmill.streaming.intake import LineJob
 from moodmill.streaming.progress import Progress
@@ -27,6 +27,7 @@ class ClassifierTraining(LineJob):
     """Trains classifiers batch by batch, and saves them all after every batch that has a record.
 
     The models continue from ``model_dir`` if it has any, else from ``start_from``, else from zero.
+    See ``linear.learn_online`` for ``group_rows``.
     """
 
     classes_only = True
@@ -40,17 +41,19 @@ class ClassifierTraining(LineJob):
         names: Sequence[str] = CLASSIFIERS,
         rules: Mapping[str, linear.Rule] = linear.DEFAULT_RULES,
         start_from: ModelSource | None = None,
+        group_rows: int = linear.GROUP_ROWS,
     ) -> None:
         super().__init__(source, model_dir, batch_seconds)
         self.store = ModelStore(self.spark, model_dir)
         self._names = names
         self._rules = rules
+        self._group_rows = group_rows
         self._start_from = start_from
         self._models: list[Model] = []
         self._progress = Progress()
 
     def restore(self) -> None:
-        stored = self.store.latest()
+        stored = self.store.latest(*self._names)
         inherits = self._start_from is not None and not stored.saves
         found = self._start_from.current(*self._names) if inherits else stored.load(*self._names)
         self._models = [found.get(name, Model.untrained(name)) for name in self._names]
@@ -59,7 +62,8 @@ class ClassifierTraining(LineJob):
             self.store.save(self._models)
 
     def process_records(self, records: DataFrame, epoch: int) -> None:
-        with staged_batches(records, "sentiment") as batches, background(self.spark) as start:
+        staging = staged_batches(records, "sentiment", group_rows=self._group_rows, one_pass=True)
+        with staging as batches, background(self.spark) as start:
             for batch_id, batch in batches:
                 if self._progress.covers(epoch, batch_id):
                     continue
@@ -95,35 +99,31 @@ class NaiveBayesTraining(LineJob):
         model_dir: str,
         batch_seconds: int = BATCH_SECONDS,
         *,
-        start_from: ModelTables | None = None,
+        start_from: ModelSource | None = None,
     ) -> None:
         super().__init__(source, model_dir, batch_seconds)
         self.store = ModelStore(self.spark, model_dir)
         self._start_from = start_from
 
     def restore(self) -> None:
-        if self._start_from is not None and not self.store.table.versions():
-            inherited = self._start_from.latest(NAIVE_BAYES)
-            if inherited.saves:
-                self.store.save_table(inherited.saves.values(), inherited.weights)
+        if self._start_from is not None and not self.store.latest(NAIVE_BAYES).saves:
+            self.store.adopt(self._start_from, NAIVE_BAYES)
 
     def process_records(self, records: DataFrame, epoch: int) -> None:
         stored = self.store.latest()
         progress = Progress.restore(stored.progress)
-        sizes = naive_bayes.tweets_by_batch(records)
-        if sizes and not progress.covers(epoch, max(sizes)):
-            self.store.save_table(
-                [naive_bayes.merged_save(stored, sizes.values(), sum(map(progress.is_new, sizes)))],
-                naive_bayes.merged_weights(stored, records),
-                progress.after(epoch, *sizes).notes(),
-            )
+        with naive_bayes.addition_of(records) as new:
+            if new.batch_ids and not progress.covers(epoch, new.batch_ids[-1]):
+                saves, weights = new.merged(stored, sum(map(progress.is_new, new.batch_ids)))
+                self.store.save_table(saves, weights, progress.after(epoch, *new.batch_ids).notes())
 
 
 class ClusterTraining(LineJob):
     """Learns two centres from all records, whatever their label, until the centres stop drifting.
 
-    The centres are seeded from the first batch. After every batch the model is saved together with
-    its last snapshot and its drift log. ``run`` returns on convergence, even on a live feed.
+    The centres continue from ``model_dir`` if any job has saved some there, else from
+    ``start_from``, else they are seeded from the first batch. After every batch the model is saved
+    with its last snapshot and its drift log. ``run`` returns on convergence, even on a live feed.
     """
 
     def __init__(
@@ -133,9 +133,12 @@ class ClusterTraining(LineJob):
         snapshot_every: int = StopRule.snapshot_every,
         thresholds: tuple[float, float] = StopRule.thresholds,
         batch_seconds: int = BATCH_SECONDS,
+        *,
+        start_from: ModelSource | None = None,
     ) -> None:
         super().__init__(source, model_dir, batch_seconds)
         self.store = ModelStore(self.spark, model_dir)
+        self._start_from = start_from
         self._rule = StopRule(snapshot_every, thresholds)
         self._run: ClusterRun | None = None
         self._progress = Progress()
@@ -145,6 +148,8 @@ class ClusterTraining(LineJob):
         return self._run is not None and self._run.converged
 
     def restore(self) -> None:
+        if self._start_from is not None and not self.store.latest(KMEANS).saves:
+            self.store.adopt(self._start_from, KMEANS)
         stored = self.store.latest()
         self._run = ClusterRun.restore(stored)
         self._progress = Progress.restore(stored.progress)
@@ -157,7 +162,8 @@ class ClusterTraining(LineJob):
             self.finished = self.converged
 
     def process_records(self, records: DataFrame, epoch: int) -> None:
-        staging = staged_batches(records, "line_id", "piece", "record_key")
+        is_seeded = self._run is not None
+        staging = staged_batches(records, "line_id", "piece", "record_key", one_pass=is_seeded)
         with staging as batches, background(self.spark) as start:
             for batch_id, batch in batches:
                 if self._progress.covers(epoch, batch_id):

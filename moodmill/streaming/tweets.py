@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from moodmill.domain import CLASSIFIERS, NAIVE_BAYES
 from moodmill.operators import frequent_terms, mood, tallies, vocabulary
 from moodmill.operators.batches import batch_sizes, deal_by_batch
 from moodmill.operators.features import labelled, with_vectors
-from moodmill.operators.scoring import current_classifiers, predict, predict_side_by_side
-from moodmill.sources.models import ModelSource
-from moodmill.sources.storage import materialized
+from moodmill.operators.scoring import classifiers_of, predict, predict_side_by_side
+from moodmill.sources.models import Model, ModelSource
+from moodmill.sources.storage import materialize, materialized, scratch_folder
 from moodmill.streaming.job import StreamJob
+from moodmill.streaming.reloading import ScoreLog, score_by_batch
 
 
 class TweetJob(StreamJob):
@@ -32,9 +35,16 @@ class TweetScoring(TweetJob):
         self.predictions = self.log_table("predictions", schema, "batch_id")
 
     def process(self, rows: DataFrame, epoch: int) -> None:
-        predictions = predict_side_by_side(rows, current_classifiers(self._models))
-        narrow = predictions.select("tweet_id", "batch_id", *CLASSIFIERS)
-        self.predictions.publish(epoch, deal_by_batch(narrow, batch_sizes(rows)))
+        reload = partial(self._models.current, *CLASSIFIERS)
+        with scratch_folder(self.spark) as scratch:
+            tweets = materialize(rows.sortWithinPartitions("batch_id"), scratch)
+            sizes = batch_sizes(tweets)
+            scored = score_by_batch(tweets, list(sizes), reload(), reload, self._score, scratch)
+            self.predictions.publish(epoch, deal_by_batch(scored, sizes))
+
+    def _score(self, tweets: DataFrame, models: dict[str, Model]) -> DataFrame:
+        predictions = predict_side_by_side(tweets, classifiers_of(models))
+        return predictions.select("tweet_id", "batch_id", *CLASSIFIERS)
 
 
 class VectorLanding(TweetJob):
@@ -60,38 +70,83 @@ class VectorLanding(TweetJob):
 
 
 class StemDictionary(TweetJob):
-    """Keeps ``dictionary``, from token to stem and feature, so hashed models stay readable."""
+    """Keeps a dictionary from token to stem and feature, so that hashed models stay readable.
+
+    An epoch writes only the entries of its own tokens, as one version of ``changes``. Every
+    sixteenth also merges in the fifteen before it, every 256th the fifteen such merges before it,
+    and so on. An entry is thus rewritten a logarithmic number of times, and ``dictionary`` has to
+    merge only a few versions.
+    """
+
+    merge_width = 16
 
     def __init__(self, source: DataFrame, out_dir: str) -> None:
         super().__init__(source, out_dir)
-        self.dictionary = self.state_table("dictionary", vocabulary.DICTIONARY_SCHEMA)
+        self.changes = self.log_table("changes", vocabulary.DICTIONARY_SCHEMA)
+
+    def dictionary(self) -> DataFrame:
+        versions = self._covering(0, self.changes.next_version())
+        entries = self.changes.read(versions)
+        return vocabulary.merge_entries(entries) if len(versions) > 1 else entries
 
     def process(self, rows: DataFrame, epoch: int) -> None:
-        updated = vocabulary.upsert_dictionary(self.dictionary.read_latest(), rows)
-        self.dictionary.publish(epoch, updated)
+        entries = vocabulary.dictionary_entries(rows)
+        if earlier := self._covering(self._first_epoch_in(epoch), epoch):
+            entries = vocabulary.merge_entries(entries.unionByName(self.changes.read(earlier)))
+        self.changes.publish(epoch, entries)
+
+    def _first_epoch_in(self, version: int) -> int:
+        epochs = 1
+        while (version + 1) % (epochs * self.merge_width) == 0:
+            epochs *= self.merge_width
+        return version + 1 - epochs
+
+    def _covering(self, start: int, end: int) -> list[int]:
+        """The versions that together hold each epoch from ``start`` to before ``end`` once."""
+        return [] if end <= start else [*self._covering(start, self._first_epoch_in(end - 1)), end - 1]
 
 
 class SentimentTrend(TweetJob):
     """Keeps ``trend``: mood and accuracy of naive Bayes over the minute up to each batch.
 
     The table also holds each batch's own counts, so a tweet corrects its windows however late it
-    comes. A watermark would have dropped it.
+    comes. A watermark would have dropped it. Tweets that come before the model's first save are
+    kept in ``waiting`` until there is one.
     """
 
     def __init__(self, source: DataFrame, models: ModelSource, out_dir: str) -> None:
         super().__init__(source, out_dir)
-        self._models = models
         self.trend = self.state_table(
             "trend",
             "batch_id BIGINT, tweets BIGINT, positive_share DOUBLE, labelled BIGINT,"
             " accuracy DOUBLE, batch_tweets BIGINT, batch_positive BIGINT, batch_labelled BIGINT,"
             " batch_correct BIGINT",
         )
+        self.counted = self.log_table(
+            "counted",
+            "batch_id BIGINT, batch_tweets BIGINT, batch_positive BIGINT, batch_labelled BIGINT,"
+            " batch_correct BIGINT",
+        )
+        waiting = self.log_table("waiting", "batch_id BIGINT, sentiment INT, tweet STRING")
+        self._log = ScoreLog(self.counted, waiting, models, [NAIVE_BAYES], self._count)
 
     def process(self, rows: DataFrame, epoch: int) -> None:
-        new = mood.batch_counts(predict(rows, current_classifiers(self._models, NAIVE_BAYES)))
-        counts = tallies.add_counts(self.trend.read_latest(), new, "batch_id")
-        self.trend.publish(epoch, mood.with_trend(counts))
+        with materialized(rows.sortWithinPartitions("batch_id")) as tweets:
+            self._log.add(tweets, epoch)
+        self._update_trend()
+
+    def catch_up(self) -> None:
+        self._log.catch_up()
+        self._update_trend()
+
+    def _count(self, tweets: DataFrame, models: dict[str, Model]) -> DataFrame:
+        return mood.batch_counts(predict(tweets, classifiers_of(models)))
+
+    def _update_trend(self) -> None:
+        for version in self._log.versions_after(self.trend):
+            new = self.counted.read([version])
+            counts = tallies.add_counts(self.trend.read_latest(), new, "batch_id")
+            self.trend.publish(version, mood.with_trend(counts))
 
 
 class FrequentTerms(TweetJob):
@@ -105,5 +160,5 @@ class FrequentTerms(TweetJob):
         return frequent_terms.report(self.summary.read_latest())
 
     def process(self, rows: DataFrame, epoch: int) -> None:
-        with materialized(frequent_terms.class_term_uses(rows)) as uses:
+        with materialized(frequent_terms.task_summaries(rows)) as uses:
             self.summary.publish(epoch, frequent_terms.update(self.summary.read_latest(), uses))

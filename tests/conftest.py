@@ -36,4 +36,6 @@ def awkward(tmp_path_factory) -> Dataset:
 @pytest.fixture(scope="session")
 def sample() -> Dataset:
     """Several thousand realistic tweets: enough to see what the models learn."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return Dataset(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

@@ -39,7 +39,7 @@ def crash_and_resume[Job: StreamJob](make_job: Callable[[], Job], before_publish
         rename(folder, target)
 
     with patch.object(OwnFolder, "rename", crashing_rename):
-        with pytest.raises(StreamingQueryException, match="simulated crash"):
+        with pytest.raises((StreamingQueryException, OSError), match="simulated crash"):
             make_job().run()
     return make_job().run()
 

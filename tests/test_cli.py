@@ -5,6 +5,7 @@ import pytest
 from moodmill import cli
 from moodmill.plans import ingest_sql
 from moodmill.sources.tables import table_path
+from tests.support import brute_force
 from tests.support.awkward_tables import envelope
 
 
@@ -44,6 +45,16 @@ def test_run_writes_the_result_beside_the_tables_of_the_job(spark, awkward, tmp_
     assert "raw" in spark.read.parquet(str(tmp_path / "quarantine")).columns
 
 
+def test_run_scores_with_the_model_that_an_earlier_run_trained(spark, awkward, tmp_path):
+    models, out = str(tmp_path / "models"), str(tmp_path / "out")
+    cli.main(["run", "nb_train", "--data", awkward.folder, "--out", models])
+    cli.main(["run", "compare_models", "--data", awkward.folder, "--models", models, "--out", out])
+    rows = spark.read.parquet(f"{out}/result").collect()
+    trained, tested = (brute_force.labelled(awkward.tweets(name)) for name in ("train", "test"))
+    correct = len(tested) * brute_force.naive_bayes_accuracy(trained, tested)
+    assert sum(row.tweets * row.accuracy for row in rows) == pytest.approx(correct)
+
+
 def test_an_unknown_job_is_refused_with_the_known_ones(capsys):
     with pytest.raises(SystemExit):
         cli.main(["run", "no_such_job", "--data", "anywhere"])

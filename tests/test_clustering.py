@@ -126,6 +126,11 @@ def test_best_of_ten_is_a_settled_split_measured_from_its_own_means(spark, sampl
     assert [placed[row["tweet_id"]]["dist2"] for row in tweets] == pytest.approx(own)
     assert np.mean(own <= other) >= 0.99
 
+    refit = rows_of(clustering.kmeans_refit(spark, sample.folder))
+    centres = [{row["feature"]: row[f"centre_{side}"] for row in refit} for side in (0, 1)]
+    rival = np.minimum(*(brute_force.squared_distances(tweets, centre) for centre in centres))
+    assert own.sum() <= 1.01 * rival.sum()
+
 
 def test_silhouette_equals_the_pairwise_definition(spark, awkward):
     clusters = brute_force.split(awkward.tweets("test"), awkward.current_save("kmeans")["slots"])
@@ -164,6 +169,21 @@ def test_worked_projections(spark, vectors, expected):
     assert np.array(found) == pytest.approx(np.array(expected), abs=1e-9)
 
 
+NEARLY_TIED = [{"vector": {word: 1 - word / 1e4, word + 1: 0.05}} for word in range(300)]
+
+
+def test_nearly_tied_axes_are_iterated_until_they_hold(spark):
+    with staged(vector_frame(spark, NEARLY_TIED), "tweet_id") as tweets:
+        points = projection.project(tweets.rows(), projection.fit_axes(tweets)).collect()
+    brute_force.assert_leading_projection(NEARLY_TIED, [(p.pc1, p.pc2) for p in sorted(points)])
+
+
+def test_axes_that_have_not_converged_are_never_returned(spark, monkeypatch):
+    monkeypatch.setattr(projection, "_MOST_PASSES", 1)
+    with staged(vector_frame(spark, NEARLY_TIED)) as tweets, pytest.raises(ArithmeticError):
+        projection.fit_axes(tweets)
+
+
 def test_each_batch_is_projected_on_its_own_leading_axes(spark, sample):
     points = rows_of(clustering.svd_project(spark, sample.folder))
     assert_projected_by_batch(sample.tweets("test"), points)

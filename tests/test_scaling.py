@@ -5,13 +5,14 @@ import re
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from moodmill.functions.arrow import apply_arrow
 from moodmill.functions.sparse import FeatureMatrix
-from moodmill.operators import linear, scoring, staging
-from moodmill.operators.features import labelled
+from moodmill.functions.tokens import token_text
+from moodmill.operators import backtests, scoring, staging
 from moodmill.operators.ordering import number_rows
 from moodmill.plans import clustering, evaluation, experiments, ingest, text
-from moodmill.sources.models import Model
 from moodmill.sources.tables import read_tweets
 from tests.support import brute_force
 from tests.support.statements import STATEMENTS
@@ -108,28 +109,36 @@ def test_sums_of_many_tasks_are_shuffled_and_still_exact(spark, sample, monkeypa
     assert sums.totals["rows"].tolist() == [len(tweets)]
 
 
-def test_models_mixed_from_several_tasks_still_learn(spark, sample):
-    tweets = labelled(read_tweets(spark, sample.folder, "train_tweets")).repartition(4)
-    with staging.staged(tweets, "sentiment") as batch:
-        models = linear.learn_online(batch, list(map(Model.untrained, linear.DEFAULT_RULES)))
-    held_out = brute_force.labelled(sample.tweets("test"))
-    for model in models:
-        weights = dict(zip(model.weights.features, model.weights.values[:, 0]))
-        assert brute_force.accuracy(held_out, weights | {-1: model.intercept}) > 0.72
+def test_more_saves_than_one_scan_takes(spark, awkward, monkeypatch):
+    monkeypatch.setattr(scoring, "CLASSIFIERS_PER_SCAN", 3)
+    job = evaluation.backtest_model_saves
+    awkward.assert_gives(job(spark, awkward.folder), STATEMENTS[job])
 
 
 @pytest.mark.parametrize(
-    "job",
+    ("job", "inputs"),
     [
-        evaluation.backtest_model_saves,
-        evaluation.replay_model_reloads,
-        experiments.nb_learning_curve,
-        experiments.nb_test_then_train,
+        (evaluation.replay_model_reloads, lambda data: data.records("test")),
+        (experiments.nb_learning_curve, lambda data: data.tweets("train") + data.tweets("test")),
+        (experiments.nb_test_then_train, lambda data: data.tweets("train")),
     ],
 )
-def test_more_models_than_one_scan_takes(spark, awkward, monkeypatch, job):
-    monkeypatch.setattr(scoring, "CLASSIFIERS_PER_SCAN", 3)
+def test_text_is_vectorized_once_however_many_models(spark, awkward, monkeypatch, job, inputs):
+    cleaned = spark.sparkContext.accumulator(0)
+
+    def counted(texts):
+        cleaned.add(len(texts))
+        return texts
+
+    monkeypatch.setattr(
+        "moodmill.operators.features.token_text",
+        lambda column: apply_arrow(counted, StringType(), token_text(column)),
+    )
+    monkeypatch.setattr(scoring, "CLASSIFIERS_PER_SCAN", 4)
+    monkeypatch.setattr(backtests, "_ERAS_PER_JOB", 2)
+    monkeypatch.setattr("moodmill.operators.experiments._SHARE_TWEETS", 20)
     awkward.assert_gives(job(spark, awkward.folder), STATEMENTS[job])
+    assert cleaned.value == len(brute_force.labelled(inputs(awkward)))
 
 
 def test_an_oversized_broadcast_is_refused(spark):

@@ -142,6 +142,10 @@ def test_cluster_training_reports_its_last_save(spark, awkward):
     rows = rows_of(clustering.train_clusters_stream(spark, awkward.folder))
     assert_centres_hold(rows, awkward.records("train"))
     assert {(row["batches_seen"], row["converged"]) for row in rows} == {(5, False)}
+    records = awkward.records("train")
+    to_centres = [brute_force.squared_distances(records, column(rows, f"centre_{n}")) for n in (0, 1)]
+    to_mean = brute_force.squared_distances(records, brute_force.mean(records))
+    assert np.minimum(*to_centres).mean() <= to_mean.mean()
 
 
 def test_a_live_cluster_stream_ends_on_convergence_and_stays_ended(spark, halves, out):
@@ -240,7 +244,7 @@ def test_the_vector_table_trains_the_model_that_the_text_would(spark, awkward, h
 def test_the_dictionary_counts_no_tweet_twice(awkward, halves, out):
     tweets = halves("train_tweets")
     job = repeat_last_epoch(lambda: StemDictionary(tweets, out))
-    awkward.assert_gives(job.dictionary.read_latest(), text_sql.STEM_DICTIONARY)
+    awkward.assert_gives(job.dictionary(), text_sql.STEM_DICTIONARY)
 
 
 def test_the_trend_is_corrected_for_late_tweets(awkward, halves, models, out):
@@ -284,7 +288,7 @@ def test_text_files_are_taken_once_and_equal_records_are_all_kept(spark, tmp_pat
     assert job.quarantine.read_all().collect() == [("", "bad_envelope", "{cut")]
 
 
-def test_the_receiver_gives_every_reception_its_own_id_across_restarts(spark, awkward, out):
+def test_the_receiver_logs_a_replayable_source_once_across_restarts(spark, awkward, out):
     live = stream_table(spark, awkward.folder, "train_lines").drop("line_id")
     for _ in range(2):
         receiver = LineReceiver(live, out / "receiver").run()
@@ -292,12 +296,20 @@ def test_the_receiver_gives_every_reception_its_own_id_across_restarts(spark, aw
     assert len({row["line_id"] for row in logged}) == len(logged)
     assert_same_rows(
         [{"payload": row["payload"]} for row in logged],
-        2 * awkward.sql("SELECT payload FROM train_lines"),
+        awkward.sql("SELECT payload FROM train_lines"),
     )
     landed = TweetLanding({"live": receiver.lines()}, out / "landed").run().tweets.read_all()
     assert {row.tweet for row in landed.collect()} == {r["tweet"] for r in awkward.records("train")}
 
 
+def test_each_new_connection_is_appended_under_new_ids(spark, awkward, out):
+    for feed in ("train_lines", "test_lines"):
+        connection = stream_table(spark, awkward.folder, feed).drop("line_id")
+        receiver = LineReceiver(connection, out, replayable=False).run()
+    ids = [row.line_id for row in receiver.log.read_all().collect()]
+    assert len(set(ids)) == len(ids) == len(awkward.sql("FROM train_lines UNION ALL FROM test_lines"))
+
+
 def test_the_socket_source_has_the_columns_that_the_receiver_needs(spark):
     unconnected = socket_lines(spark)
     assert unconnected.isStreaming
