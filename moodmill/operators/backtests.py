@@ -74,8 +74,8 @@ def replay_reloads(tables: ModelTables, lines: DataFrame) -> DataFrame:
     )
 
 
-def _eras(tables: ModelTables, reigns: Sequence[Row]) -> Iterator[tuple[str, dict[int, Classifier]]]:
-    """A condition for each run of batches in which no reign begins, with its reigns' classifiers."""
+def _eras(tables: ModelTables, reigns: list[Row]) -> Iterator[tuple[str, dict[int, Classifier]]]:
+    """A condition for each run of batches under the same reigns, with their classifiers."""
     classifiers = _classifiers(tables, [Save(**reign.save.asDict()) for reign in reigns])
     reigning = {}
     for first, beginning in groupby(enumerate(reigns), lambda numbered: numbered[1].first_batch):

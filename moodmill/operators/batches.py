@@ -56,8 +56,8 @@ def _deal(rows: DataFrame, sizes: Mapping[int, int], group_rows: int) -> DataFra
     spans = lookup_frame(
         rows.sparkSession,
         [
-            {"batch_id": batch_id, "_start": start, "_size": size, "_groups": -(-size // group_rows)}
-            for (batch_id, size), start in zip(sizes.items(), starts)
+            {"batch_id": batch, "_start": start, "_size": size, "_groups": -(-size // group_rows)}
+            for (batch, size), start in zip(sizes.items(), starts)
         ],
         "batch_id BIGINT, _start BIGINT, _size BIGINT, _groups BIGINT",
     )

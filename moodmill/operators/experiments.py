@@ -98,7 +98,7 @@ def prequential_accuracy(tweets: DataFrame) -> DataFrame:
         ],
         "batch_id BIGINT, shares BIGINT, trained BIGINT, intercept DOUBLE, common_weight DOUBLE",
     )
-    shares = vectors.join(models, "batch_id").selectExpr("*", "pmod(xxhash64(row), shares) AS share")
+    shares = vectors.join(models, "batch_id").selectExpr("*", "pmod(hash(row), shares) AS share")
     weights = running.weights.join(models, "batch_id").selectExpr(
         "batch_id", "explode(sequence(0L, shares - 1)) share", "0 slot", "feature", "before weight"
     )

@@ -59,10 +59,12 @@ def _entries(tweets: DataFrame, *keys: str) -> DataFrame:
 def with_totals(model: Model, totals: pa.Table) -> Model:
     """The model after learning one key's rows of ``class_totals``."""
     is_count = pc.field("feature") == CONSTANT_FEATURE
-    sizes = totals.filter(is_count)
-    counts = np.bincount(sizes["slot"].to_numpy(), sizes["weight"].to_numpy(), len(CLASSES))
     weights = model.weights + slot_matrix(totals.filter(~is_count), len(CLASSES))
-    return model.advanced(counts, weights=weights)
+    return model.advanced(_class_sizes(totals.filter(is_count)), weights=weights)
+
+
+def _class_sizes(counts: pa.Table) -> np.ndarray:
+    return np.bincount(counts["slot"].to_numpy(), counts["weight"].to_numpy(), len(CLASSES))
 
 
 def fit(tweets: DataFrame) -> Model:
@@ -91,7 +93,8 @@ class RunningModels:
 
     def __init__(self, tweets: DataFrame, alpha: float = SMOOTHING) -> None:
         def log_ratio(last: str) -> str:
-            frame = f"(PARTITION BY feature ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND {last})"
+            rows = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {last}"
+            frame = f"(PARTITION BY feature ORDER BY batch_id {rows})"
             sums = (f"coalesce(sum(total_{slot}) OVER {frame}, 0)" for slot in (1, 0))
             return " - ".join(f"ln({so_far} + {alpha}D)" for so_far in sums)
 
@@ -112,7 +115,8 @@ class RunningModels:
         weights = FeatureMatrix.zeros(1)
         largest = max((step.features for step in self.steps), default=0)
         for steps in batched(self.steps, _MOST_FETCHED_ROWS // max(largest, 1)):
-            covered = self.weights.where(F.col("batch_id").between(steps[0].batch_id, steps[-1].batch_id))
+            first, last = steps[0].batch_id, steps[-1].batch_id
+            covered = self.weights.where(F.col("batch_id").between(first, last))
             changes = covered.selectExpr("batch_id", "0 slot", "feature", "after - before weight")
             fetched = changes.toArrow()
             for step in steps:
@@ -129,8 +133,8 @@ class RunningModels:
         so_far = np.zeros(len(sums))
         for batch_id, features, *own in sorted(batches):
             so_far += own
-            rows, masses = np.split(so_far, 2)
-            blank = Classifier.log_odds(FeatureMatrix.zeros(1), rows, masses + alpha * FEATURE_COUNT)
+            rows, masses = so_far[:2], so_far[2:] + alpha * FEATURE_COUNT
+            blank = Classifier.log_odds(FeatureMatrix.zeros(1), rows, masses)
             yield Step(batch_id, round(sum(own[:2])), features, round(rows.sum()), blank)
 
 
@@ -141,7 +145,7 @@ class Addition:
         self._totals = totals
         counts = totals.where(f"feature = {CONSTANT_FEATURE}").toArrow()
         self.batch_ids = sorted(counts["batch_id"].unique().to_pylist())
-        self._rows = np.bincount(counts["slot"].to_numpy(), counts["weight"].to_numpy(), len(CLASSES))
+        self._rows = _class_sizes(counts)
 
     def merged(self, stored: StoredVersion, new_batches: int) -> tuple[list[Save], DataFrame]:
         """The stored model, or a blank one, with the addition; its weights stay a table."""

@@ -62,7 +62,8 @@ def confusion_matrix(
     spark: SparkSession, data_dir: str, *, models: ModelSource | None = None
 ) -> DataFrame:
     """True against predicted classes for each model, per batch and as running totals."""
-    return tallies.cell_rows(_batch_counts(spark, data_dir, models), metrics.CELLS, "prediction", "model")
+    counts = _batch_counts(spark, data_dir, models)
+    return tallies.cell_rows(counts, metrics.CELLS, "prediction", "model")
 
 
 def compare_models(

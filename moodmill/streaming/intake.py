@@ -92,7 +92,8 @@ class FileLedger:
             {"file": file, "split": split, "batch_id": batch_ids[file], "shift": first - row}
             for (file, split, row, _), first in zip(splits, firsts)
         ]
-        spark, schema = lines.sparkSession, "file STRING, split BIGINT, batch_id BIGINT, shift BIGINT"
+        spark = lines.sparkSession
+        schema = "file STRING, split BIGINT, batch_id BIGINT, shift BIGINT"
         pieces = lines.join(lookup_frame(spark, shifts, schema), ["file", "split"]).selectExpr(
             "row + shift AS line_id", "1 AS piece", "batch_id", "content"
         )

@@ -15,6 +15,9 @@ from moodmill.sources.models import ModelSource, saves_frame
 from moodmill.streaming.evaluation import ClassifierEvaluation, ClusterAnalysis
 from moodmill.streaming.training import ClassifierTraining, ClusterTraining
 
+# Without snapshots, training cannot stop early.
+_NO_SNAPSHOTS = sys.maxsize
+
 
 def train_and_score(
     spark: SparkSession, training_dir: str, evaluation_dir: str, centres: ModelSource, out_dir: str
@@ -34,12 +37,14 @@ def train_and_score(
     taught = dict(classifiers.latest().saves)
 
     if start := centres.latest(KMEANS).saves.get(KMEANS):
-        never = sys.maxsize
-        clustering = ClusterTraining(training, f"{out_dir}/clusters", never, start_from=centres).run()
-        points = ClusterAnalysis(evaluation, clustering.store, f"{out_dir}/analysis").run().points()
-        sides = labelled(points).selectExpr("*", f"'{KMEANS}' model", f"cluster * {POSITIVE} prediction")
+        job = ClusterTraining(training, f"{out_dir}/clusters", _NO_SNAPSHOTS, start_from=centres)
+        clusters = job.run().store
+        points = ClusterAnalysis(evaluation, clusters, f"{out_dir}/analysis").run().points()
+        sides = labelled(points).selectExpr(
+            "*", f"'{KMEANS}' AS model", f"cluster * {POSITIVE} AS prediction"
+        )
         counts = counts.unionByName(metrics.confusion_counts(sides, "model", "batch_id"))
-        end = clustering.store.latest().saves[KMEANS]
+        end = clusters.latest().saves[KMEANS]
         taught[KMEANS] = end.advanced([-start.rows_0, -start.rows_1], -start.batches_seen)
 
     saves = saves_frame(spark, taught.values() if NAIVE_BAYES in taught else [])

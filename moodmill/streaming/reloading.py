@@ -68,7 +68,7 @@ class ScoreLog:
         score: Score,
         finish: Callable[[DataFrame, int, SharedPath], DataFrame] | None = None,
     ) -> None:
-        """``finish(scored, version, scratch)`` may turn what ``score`` gives into the log's rows."""
+        """``finish(scored, version, scratch)`` may turn all scored rows into the log's rows."""
         self._results = results
         self._waiting = waiting
         self._source = source
@@ -122,14 +122,14 @@ class ScoreLog:
         version, results = self._results.next_version(), self._results.read([])
         with scratch_folder(results.sparkSession) as scratch:
             if work:
-                parts = [self._by_batch(rows, own, scratch) for rows, own in work]
+                parts = [self._scored(rows, own, scratch) for rows, own in work]
                 results = reduce(DataFrame.unionByName, parts)
                 if self._finish:
                     results = self._finish(results, version, scratch)
             notes = {"epoch": epoch, "awaited": sorted(awaited - models.keys())}
             self._results.publish(version, results, notes)
 
-    def _by_batch(self, rows: DataFrame, models: dict[str, Model], scratch: SharedPath) -> DataFrame:
+    def _scored(self, rows: DataFrame, models: dict[str, Model], scratch: SharedPath) -> DataFrame:
         def reload() -> dict[str, Model]:
             current = self._source.current(*self._names)
             return {name: current[name] for name in models}

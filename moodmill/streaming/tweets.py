@@ -103,7 +103,9 @@ class StemDictionary(TweetJob):
 
     def _covering(self, start: int, end: int) -> list[int]:
         """The versions that together hold each epoch from ``start`` to before ``end`` once."""
-        return [] if end <= start else [*self._covering(start, self._first_epoch_in(end - 1)), end - 1]
+        if end <= start:
+            return []
+        return [*self._covering(start, self._first_epoch_in(end - 1)), end - 1]
 
 
 class SentimentTrend(TweetJob):

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from moodmill.functions.arrow import local_frame
 from moodmill.functions.terms import VECTOR_TYPE
 from moodmill.plans import shared_sql
-from moodmill.sources.tables import SCHEMAS, table_path
+from moodmill.sources.tables import SCHEMAS
 
 _ARROW_TYPES = {
     "BIGINT": pa.int64(),
@@ -73,8 +73,8 @@ class Dataset:
 
     def _run(self, statement: str) -> pa.Table:
         with duckdb.connect() as database:
-            for name in SCHEMAS:
-                database.execute(f"CREATE VIEW {name} AS FROM '{table_path(self.folder, name)}'")
+            for table in Path(self.folder).glob("*.parquet"):
+                database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
             return database.sql(statement).to_arrow_table()
 
     def _with_vectors(self, definition: str, name: str) -> list[dict]:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from moodmill.domain import LINEAR_MODELS
+from moodmill.domain import CLASSIFIERS, LINEAR_MODELS
 from moodmill.operators import model_views
 from moodmill.plans import clustering, clustering_sql, end_to_end, evaluation_sql
 from moodmill.sources.lines import text_file_lines
@@ -71,7 +71,7 @@ def test_rescoring_sets_new_predictions_beside_the_old(spark, awkward):
     archive, tweets = awkward.tweets("train"), awkward.tweets("test")
     assert len(found) == len(rows) == 5 * len(tweets)
     for old in awkward.sql(evaluation_sql.PREDICTION_TABLE):
-        assert all(rows[m, old["tweet_id"]].old_prediction == old[m] for m in ("nb", *LINEAR_MODELS))
+        assert all(rows[m, old["tweet_id"]].old_prediction == old[m] for m in CLASSIFIERS)
     for old in awkward.sql(clustering_sql.NEAREST_CENTRES):
         assert rows["kmeans", old["tweet_id"]].old_prediction == old["cluster"]
 

@@ -143,7 +143,8 @@ def test_cluster_training_reports_its_last_save(spark, awkward):
     assert_centres_hold(rows, awkward.records("train"))
     assert {(row["batches_seen"], row["converged"]) for row in rows} == {(5, False)}
     records = awkward.records("train")
-    to_centres = [brute_force.squared_distances(records, column(rows, f"centre_{n}")) for n in (0, 1)]
+    centres = [column(rows, f"centre_{side}") for side in (0, 1)]
+    to_centres = [brute_force.squared_distances(records, centre) for centre in centres]
     to_mean = brute_force.squared_distances(records, brute_force.mean(records))
     assert np.minimum(*to_centres).mean() <= to_mean.mean()
 
@@ -307,7 +308,8 @@ def test_each_new_connection_is_appended_under_new_ids(spark, awkward, out):
         connection = stream_table(spark, awkward.folder, feed).drop("line_id")
         receiver = LineReceiver(connection, out, replayable=False).run()
     ids = [row.line_id for row in receiver.log.read_all().collect()]
-    assert len(set(ids)) == len(ids) == len(awkward.sql("FROM train_lines UNION ALL FROM test_lines"))
+    received = awkward.sql("FROM train_lines UNION ALL FROM test_lines")
+    assert len(set(ids)) == len(ids) == len(received)
 
 
 def test_the_socket_source_has_the_columns_that_the_receiver_needs(spark):
