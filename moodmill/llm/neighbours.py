@@ -9,7 +9,6 @@ meeting gives a query one short list, and a heap merges the lists.
 from __future__ import annotations
 
 import heapq
-import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import batched, groupby
@@ -19,15 +18,18 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from moodmill.functions.arrow import as_lists
 from moodmill.llm.frames import named, shuffle_partitions
-from moodmill.llm.skew import hash_bucket
+from moodmill.llm.skew import dealt_by_number, hash_bucket
+from moodmill.operators.batches import task_count
 from moodmill.session import ship_package
 
+_ROW_BYTES = 32
+_SMALLEST_BLOCK_BYTES = 1 << 20
 _TILE_QUERIES = 128
 _TILE_CANDIDATES = 2048
 _RESCORED_VALUES = 1 << 19
@@ -55,7 +57,7 @@ def nearest_neighbours(
     *,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
-    block_bytes: int = 8 << 20,
+    block_bytes: int = 32 << 20,
 ) -> DataFrame:
     """Each query's ``k`` candidates of largest inner product, or all if there are fewer.
 
@@ -70,20 +72,23 @@ def nearest_neighbours(
     """
     if k < 1:
         raise ValueError("k must be positive")
-    ship_package(queries.sparkSession)
-    queries, query_blocks = _in_blocks(queries, id_col, vector_col, block_bytes, 16 * k)
-    candidates, candidate_blocks = _in_blocks(candidates, id_col, vector_col, block_bytes, 0)
-
-    def meetings(rows: DataFrame, own: str, other: str, other_blocks: int):
-        copies = rows.withColumn(other, F.expr(f"explode(sequence(0L, {other_blocks - 1}L))"))
-        # The work grows with the product of the blocks, so partitions must not be merged by size.
-        meeting = ["query_block", "candidate_block"]
-        spread = copies.withColumnRenamed("block", own).repartition(partitions, *meeting)
-        return spread.groupBy(*meeting)
-
-    partitions = shuffle_partitions(queries)
-    asking = meetings(queries, "query_block", "candidate_block", candidate_blocks)
-    answering = meetings(candidates, "candidate_block", "query_block", query_blocks)
+    spark = queries.sparkSession
+    ship_package(spark)
+    # A query also takes the room of its shortlist.
+    queries, query_bytes = _usable(queries, id_col, vector_col, _ROW_BYTES + 16 * k)
+    candidates, candidate_bytes = _usable(candidates, id_col, vector_col, _ROW_BYTES)
+    query_blocks = query_bytes // block_bytes + 1
+    candidate_blocks = task_count(spark, candidate_bytes, _SMALLEST_BLOCK_BYTES, block_bytes)
+    tasks = min(query_blocks * candidate_blocks, shuffle_partitions(queries))
+
+    def meetings(rows: DataFrame, query_block: Column, candidate_block: Column) -> GroupedData:
+        dealt = rows.select("*", query_block.alias("asks"), candidate_block.alias("answers"))
+        numbered = dealt.withColumn("meeting", F.col("asks") * candidate_blocks + F.col("answers"))
+        # The work grows with the product of two blocks, so tasks must not be merged by their bytes.
+        return dealt_by_number(numbered, "meeting", tasks)
+
+    asking = meetings(queries, _own_block(query_blocks), _every_block(candidate_blocks))
+    answering = meetings(candidates, _every_block(query_blocks), _own_block(candidate_blocks))
     return (
         asking.cogroup(answering)
         .applyInArrow(lambda left, right: _meet(k, left, right), from_arrow_schema(_SHORTLISTS))
@@ -93,19 +98,23 @@ def nearest_neighbours(
     )
 
 
-def _in_blocks(
-    rows: DataFrame, id_col: str, vector_col: str, block_bytes: int, result_bytes: int
-) -> tuple[DataFrame, int]:
-    """The distinct usable rows, dealt evenly into blocks, and the number of blocks."""
+def _usable(rows: DataFrame, id_col: str, vector_col: str, row_bytes: int) -> tuple[DataFrame, int]:
+    """The distinct rows that take part, and at least as many bytes as they fill in a task."""
     vectors = rows.select(named(id_col).cast("long").alias("id"), named(vector_col).alias("vector"))
-    size = vectors.agg(F.sum(8 * F.array_size("vector") + 32 + result_bytes)).first()[0] or 1
-    blocks = math.ceil(size / block_bytes)
+    size = vectors.agg(F.sum(8 * F.array_size("vector") + row_bytes)).first()[0] or 0
     usable = vectors.where(
         "id IS NOT NULL AND exists(vector, x -> x != 0)"
         " AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"
     )
-    dealt = {"digest": F.xxhash64("vector"), "block": hash_bucket(blocks, "id", "vector")}
-    return usable.distinct().withColumns(dealt), blocks
+    return usable.distinct().withColumn("digest", F.xxhash64("vector")), size
+
+
+def _own_block(blocks: int) -> Column:
+    return hash_bucket(blocks, "id", "digest")
+
+
+def _every_block(blocks: int) -> Column:
+    return F.expr(f"explode(sequence(0L, {blocks - 1}L))")
 
 
 class Quantised(NamedTuple):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from moodmill.llm.frames import checkpointed, shuffle_partitions
@@ -14,6 +14,12 @@ def hash_bucket(buckets: int | Column, *columns: Column | str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(buckets))
 
 
+def dealt_by_number(rows: DataFrame, number: str, tasks: int) -> GroupedData:
+    """Deal numbered groups to the tasks in turn; hashing would deal a few groups unevenly."""
+    with_task = rows.withColumn("task", F.pmod(number, F.lit(tasks)).cast("int"))
+    return with_task.repartitionById(tasks, "task").groupBy("task", number)
+
+
 def with_salt(rows: DataFrame, spread_by: str) -> DataFrame:
     """Add ``salt``, which deals the rows of any key over all shuffle partitions."""
     return rows.withColumn("salt", hash_bucket(shuffle_partitions(rows), spread_by))
