@@ -25,7 +25,8 @@ _MOST_BROADCAST_LABELS = 2_000_000
 
 def benchmark_of(spark: SparkSession, data_dir: str) -> Benchmark:
     """The folder's test items. Their 13-word windows contaminate from 5% of a document's words."""
-    return Benchmark(read_table(spark, data_dir, "benchmark"), window_words=13, contaminated_percent=5)
+    items = read_table(spark, data_dir, "benchmark")
+    return Benchmark(items, window_words=13, contaminated_percent=5)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,11 +51,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """A classifier of the labelled documents, less a third that is held out to measure it."""
-    labels = read_table(spark, data_dir, "labels").where(~_toxicity_fold()).select("doc_id", "toxic")
+    labels = read_table(spark, data_dir, "labels").where(~_toxicity_fold())
     if labels.count() <= _MOST_BROADCAST_LABELS:
         labels = F.broadcast(labels)
     texts = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return fit_toxicity(texts.join(labels, "doc_id"))
+    return fit_toxicity(texts.join(labels.select("doc_id", "toxic"), "doc_id"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +80,7 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's license labels; ``base`` columns cover the standard notices as spelt."""
     standard = [notice.phrase for notice in STANDARD_NOTICES]
     base = F.filter("notices", lambda found: (found.edits == 0) & found.phrase.isin(standard))
+    places = "transform(notices, found -> concat_ws(':', found.label, found.start, found.end))"
     return (
         scan_licenses(read_documents(spark, data_dir))
         .withColumn("base", base)
@@ -91,7 +93,7 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
             "array_join(sort_array(array_distinct(base.label)), ',') AS base_labels",
             "array_join(sort_array(array_distinct(notices.label)), ',') AS labels",
             "coalesce(array_max(notices.similarity), 0D) AS score",
-            "array_join(transform(notices, n -> concat_ws(':', n.label, n.start, n.end)), ',') spans",
+            f"array_join({places}, ',') AS spans",
         )
     )
 
@@ -107,7 +109,7 @@ def sentence_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_tokens",
         "n_crossing",
         "bigint(size(part_tokens)) AS n_sentences",
-        "array_join(cast(cast(part_tokens AS ARRAY<INT>) AS ARRAY<STRING>), ',') AS sentence_tokens",
+        "array_join(part_tokens::ARRAY<INT>::ARRAY<STRING>, ',') AS sentence_tokens",
     )
 
 

@@ -114,7 +114,8 @@ def scan_licenses(
         raise ValueError("give at least one notice, each with at least one word")
     result_type = StructType.fromDDL(_RESULT)
     text = text_or_empty(text_col).cast("binary")
-    return with_fields(docs, per_text(NoticeScanner(notices).scan, result_type, text), result_type.names)
+    found = per_text(NoticeScanner(notices).scan, result_type, text)
+    return with_fields(docs, found, result_type.names)
 
 
 class _Reading(NamedTuple):

@@ -21,7 +21,8 @@ class Design(NamedTuple):
     width: int
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, self.values * weights[self.columns], self.height) + weights[-1]
+        sums = np.bincount(self.rows, self.values * weights[self.columns], self.height)
+        return sums + weights[-1]
 
     def transposed_times(self, per_row: np.ndarray) -> np.ndarray:
         sums = np.bincount(self.columns, self.values * per_row[self.rows], self.width)

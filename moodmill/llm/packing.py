@@ -72,7 +72,7 @@ def pack(
     A sequence's pieces follow each other from offset 0, longest first, and hold at most
     ``capacity`` tokens; a longer piece is an error. Sequence ids are unique but not consecutive.
     Ties go by id and start, so the result does not depend on how the input is partitioned. Repeated
-    pieces each get a place. Other columns are carried along, but for those named like the added two.
+    pieces each get a place. Other columns are carried along, unless named like the added two.
     """
     pieces = pieces.drop("sequence_id", "offset")
     rows = checkpointed(

@@ -43,7 +43,9 @@ SENSITIVE_NAMES = {
     0.7: "pass auth bearer dsn connectionstring sessionid",
     0.55: "key salt cookie",
 }
-_NAME_WEIGHTS = {name: weight for weight, names in SENSITIVE_NAMES.items() for name in names.split()}
+_NAME_WEIGHTS = {
+    name: weight for weight, names in SENSITIVE_NAMES.items() for name in names.split()
+}
 # Words after the sensitive one that leave a name's meaning as it is.
 _QUALIFIERS = frozenset("value str string b64 base64 hex prod production dev live old new".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")

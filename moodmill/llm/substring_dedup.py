@@ -116,7 +116,7 @@ def remove_repeated_spans(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """All rows, with the ``repeated_spans`` cut out of the text, plus ``n_words`` and ``n_removed``.
+    """Cut the ``repeated_spans`` out of every text, and add ``n_words`` and ``n_removed``.
 
     Words are runs of anything but ASCII white space, and are compared unchanged. Every occurrence
     goes, the first too, each word with the white space after it; the rest keeps its layout.

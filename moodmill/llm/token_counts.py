@@ -24,11 +24,12 @@ from moodmill.llm.tokenizing import GPT2_PATTERN, offset_encoder, shared_vocabul
 
 RULES = ("first", "last", "most", "split")
 
+_RESULT = "n_tokens BIGINT, n_crossing BIGINT, part_tokens ARRAY<DOUBLE>"
 _SLICE_BYTES = 256 << 10
 
 
 def sentences(text: Column | str) -> Column:
-    """The text cut after every line break, and after every space that follows ``.``, ``!`` or ``?``."""
+    """The text cut after every line break and every space that follows ``.``, ``!`` or ``?``."""
     return F.regexp_extract_all(text, F.lit(r"(?!\z)(?:[^.!?\n]++|[.!?](?! ))*+(?:[.!?] |\n)?"), 0)
 
 
@@ -55,7 +56,7 @@ def count_tokens(
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}")
     holder = spare_name(docs, "parts")
-    result_type = StructType.fromDDL("n_tokens BIGINT, n_crossing BIGINT, part_tokens ARRAY<DOUBLE>")
+    result_type = StructType.fromDDL(_RESULT)
     counted = per_slice(
         partial(_attribute, shared_vocabulary(docs.sparkSession, rank_file), pattern, rule),
         result_type,
@@ -80,7 +81,7 @@ def _attribute(
     reach = last[crossing] - first[crossing] + 1
     tokens, parts = np.repeat(crossing, reach), concatenated_ranges(first[crossing], reach)
     borders = bounds_of(sizes)
-    overlap = np.minimum(ends[tokens], borders[parts + 1]) - np.maximum(starts[tokens], borders[parts])
+    overlap = ends[tokens].clip(max=borders[parts + 1]) - starts[tokens].clip(min=borders[parts])
     match rule:
         case "first":
             shares = parts == first[tokens]

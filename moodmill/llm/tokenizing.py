@@ -57,7 +57,8 @@ class OffsetEncoder:
         ids = [encode(text, disallowed_special=()) for text in texts.to_pylist()]
         byte_bounds = bounds_of(self._token_bytes[np.concatenate(ids)])
         begun = np.cumsum(flat_bytes(texts)[0] >> 6 != 0b10, dtype=np.int32)
-        return np.array(list(map(len, ids))), begun[byte_bounds[:-1]] - 1, begun[byte_bounds[1:] - 1]
+        starts, ends = begun[byte_bounds[:-1]] - 1, begun[byte_bounds[1:] - 1]
+        return np.array(list(map(len, ids))), starts, ends
 
 
 class IdEncoder:

@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 from moodmill.functions.arrow import as_lists
 from moodmill.llm.frames import checkpointed, named, text_or_empty
 from moodmill.llm.logistic import Design, fit_balanced, sigmoid
-from moodmill.llm.texts import bounds_of, byte_slices, per_slice, spaced_words
+from moodmill.llm.texts import byte_slices, per_slice, spaced_words
 from moodmill.session import ship_package
 from moodmill.sources.storage import scratch_folder
 
@@ -188,9 +188,9 @@ def _bucket_lists(texts: pa.Array, wanted: np.ndarray) -> pa.Array:
 
 
 def _bounded_sample(vectors: DataFrame, class_features: int) -> pa.Table:
-    """Per class, the rows of least hash, as many as fit; a row counts one more than its features."""
+    """Per class, the rows of least hash, as many as fit; the intercept counts as a feature."""
     # Under a thousand tiers of geometrically growing size, so some fit however many rows there are.
-    tiered = vectors.withColumn("tier", F.expr("floor(15 * log2(shiftrightunsigned(digest, 1) | 1))"))
+    tiered = vectors.selectExpr("*", "floor(15 * log2(shiftrightunsigned(digest, 1) | 1)) AS tier")
     so_far = F.sum("amount").over(Window.partitionBy("label").orderBy("tier"))
     fitting = (
         tiered.groupBy("label", "tier")
@@ -215,4 +215,5 @@ def _score_column(docs: DataFrame, model: ToxicityModel, text_col: str) -> Colum
 def _scores(texts: pa.Array, model: ToxicityModel, wanted: np.ndarray) -> pa.Array:
     owners, buckets = present_ngrams(texts, wanted)
     sums = np.bincount(owners, model.weights[buckets], len(texts))
-    return pa.array(sigmoid(sums * _length_scale(pc.utf8_length(texts).to_numpy()) + model.intercept))
+    scales = _length_scale(pc.utf8_length(texts).to_numpy())
+    return pa.array(sigmoid(sums * scales + model.intercept))

@@ -65,9 +65,14 @@ def brute_force(text, items):
     return len(words), len(hit), listed, bool(hit) and 20 * len(hit) >= len(words)
 
 
+@pytest.fixture
+def items(spark):
+    return frame(spark, ITEMS, ITEM_SCHEMA)
+
+
 @pytest.mark.parametrize("broadcast_bytes", [1 << 20, 800])
-def test_report_equals_brute_force(spark, broadcast_bytes):
-    benchmark = Benchmark(frame(spark, ITEMS, ITEM_SCHEMA), broadcast_bytes=broadcast_bytes)
+def test_report_equals_brute_force(spark, items, broadcast_bytes):
+    benchmark = Benchmark(items, broadcast_bytes=broadcast_bytes)
     report = contamination(documents(spark, DOCUMENTS), benchmark).collect()
     found = [(r.doc_id, r.n_words, r.n_hit, tuple(r["items"]), r.contaminated) for r in report]
     expected = [(doc_id, *brute_force(text, ITEMS)) for doc_id, text in set(DOCUMENTS)]
@@ -82,23 +87,23 @@ def test_hash_collisions_mark_nothing(spark, monkeypatch):
     assert [tuple(span) for span in row.spans] == [(2, 4)]
 
 
-def test_only_contaminated_rows_are_dropped(spark):
-    kept = drop_contaminated(documents(spark, DOCUMENTS), Benchmark(frame(spark, ITEMS, ITEM_SCHEMA)))
+def test_only_contaminated_rows_are_dropped(spark, items):
+    kept = drop_contaminated(documents(spark, DOCUMENTS), Benchmark(items))
     clean = [row for row in DOCUMENTS if not brute_force(row[1], ITEMS)[-1]]
     assert kept_documents(kept) == Counter(clean)
 
 
-def test_spans_are_cut_and_the_rest_keeps_its_spelling(spark):
+def test_spans_are_cut_and_the_rest_keeps_its_spelling(spark, items):
     rows = [(1, '"Keep THIS: short item, and\nthat" la la la!'), (2, "Short item"), (3, None)]
-    cut = remove_benchmark_spans(documents(spark, rows), Benchmark(frame(spark, ITEMS, ITEM_SCHEMA)))
+    cut = remove_benchmark_spans(documents(spark, rows), Benchmark(items))
     assert kept_documents(cut) == Counter([(1, '"Keep THIS: and\nthat" '), (2, ""), (3, None)])
 
 
-def test_empty_tables(spark):
+def test_empty_tables(spark, items):
     no_items = Benchmark(frame(spark, [], ITEM_SCHEMA))
     [row] = contamination(documents(spark, [(1, "two words")]), no_items).collect()
     assert (row.n_words, row.n_hit, row.contaminated) == (2, 0, False)
-    assert contamination(documents(spark, []), Benchmark(frame(spark, ITEMS, ITEM_SCHEMA))).isEmpty()
+    assert contamination(documents(spark, []), Benchmark(items)).isEmpty()
 
 
 def test_job_equals_brute_force(spark, sample, sample_rows):

@@ -55,10 +55,11 @@ def test_whole_texts_decide_and_letterless_ones_are_undetermined(spark, language
     ]
     result = identify_language(documents(spark, rows).selectExpr("*", "1 AS lang_pred"), languages)
     assert kept_documents(result) == Counter(rows)
-    verdicts = {row.doc_id: (row.lang_pred, row.score, row.bits_per_byte) for row in result.collect()}
+    verdicts = {r.doc_id: (r.lang_pred, r.score, r.bits_per_byte) for r in result.collect()}
     assert [verdicts[doc_id][0] for doc_id in (1, 2, 3)] == ["aa", "el", "bb"]
     assert {verdicts[doc_id] for doc_id in (4, 900, 901, 902)} == {("und", 0.0, None)}
-    assert verdicts[-904][0] in LETTERS and all(0 <= score <= 1 for _, score, _ in verdicts.values())
+    assert verdicts[-904][0] in LETTERS
+    assert all(0 <= score <= 1 for _, score, _ in verdicts.values())
 
 
 def test_ties_go_to_the_first_name(spark):

@@ -18,7 +18,7 @@ SCANNER = NoticeScanner(NOTICES)
 
 def readings(text, scanner=SCANNER):
     _, found = scanner.scan(text.encode())
-    return [(place["label"], text[place["start"] : place["end"]], place["edits"]) for place in found]
+    return [(hit["label"], text[hit["start"] : hit["end"]], hit["edits"]) for hit in found]
 
 
 def standard_places(text):
@@ -92,7 +92,8 @@ def test_job_equals_brute_force(spark, sample, sample_rows):
         row, places = rows.pop(document["doc_id"]), standard_places(document["text"])
         starts, labels = [start for start, _ in places], {label for _, label in places}
         assert (row.n_words, row.n_base) == (len(folded_words(document["text"])), len(places))
-        assert (row.first_word, row.last_word) == (min(starts, default=None), max(starts, default=None))
+        assert row.first_word == min(starts, default=None)
+        assert row.last_word == max(starts, default=None)
         assert row.base_labels == ",".join(sorted(labels))
         assert labels <= set(row.labels.split(",")) and (row.score > 0) == bool(row.labels)
     assert not rows

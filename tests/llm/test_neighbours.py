@@ -69,7 +69,8 @@ def test_bounds_hold_and_are_tight(width):
 
 def test_empty_tables(spark):
     some, none = frame(spark, random_rows(3, 2), SCHEMA), frame(spark, [], SCHEMA)
-    assert nearest_neighbours(some, none).collect() == nearest_neighbours(none, some).collect() == []
+    assert nearest_neighbours(some, none).collect() == []
+    assert nearest_neighbours(none, some).collect() == []
 
 
 def test_job_has_full_recall(spark, sample, sample_rows):

@@ -130,7 +130,7 @@ def test_job_places_every_token_once_with_little_padding(spark, sample, sample_r
     for piece in pieces:
         ids = encoded[piece.doc_id]
         assert (piece.start, piece.doc_tokens) == (covered[piece.doc_id], len(ids) // 4)
-        assert piece.ids_crc32 == zlib.crc32(ids[4 * piece.start : 4 * (piece.start + piece.length)])
+        assert piece.ids_crc32 == zlib.crc32(ids[4 * piece.start :][: 4 * piece.length])
         covered[piece.doc_id] += piece.length
     assert covered == {doc_id: len(ids) // 4 for doc_id, ids in encoded.items()}
     assert covered.total() > 0.99 * 2048 * len(sequences_of(pieces, 2048))

@@ -24,7 +24,8 @@ ODD_COPIES = [(901, ""), (902, " \t\n\x0b\x0c\r"), (None, None), (903, "this row
 def table(spark, rows):
     unknown = F.lit(None).cast("string")
     n_chars = F.when(F.col("doc_id") > 0, F.length("text")).cast("long")
-    return documents(spark, rows).withColumns({"lang": unknown, "source": unknown, "n_chars": n_chars})
+    columns = {"lang": unknown, "source": unknown, "n_chars": n_chars}
+    return documents(spark, rows).withColumns(columns)
 
 
 @pytest.fixture(scope="module")

@@ -16,7 +16,8 @@ ACCESS_KEY, HEX_KEY = "AKIA" + "MADEUP00" * 2, "0123456789abcdef" * 2
 
 
 def pattern_matches(text):
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    names = "password|passwd|secret|token|api_?key"
+    assign = rf"""({names})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [
         ("assign", [m for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6]),
         ("access", [m for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]),

@@ -39,7 +39,9 @@ def brute_force(rows, window):
 
 def outcome(spark, rows, window, **options):
     result = remove_repeated_spans(documents(spark, rows), window, **options).collect()
-    return Counter((r.doc_id, r.n_words, r.n_removed, " ".join(plain_words(r.text))) for r in result)
+    return Counter(
+        (row.doc_id, row.n_words, row.n_removed, " ".join(plain_words(row.text))) for row in result
+    )
 
 
 def test_equals_brute_force(spark):
@@ -56,7 +58,8 @@ def test_texts_full_of_chance_repeats(spark, window, levels, letters):
 
 def test_kept_text_keeps_its_layout(spark):
     rows = [(1, " Title\n\nsame old  words\tend.\n"), (2, "é same old words"), (3, None)]
-    result = remove_repeated_spans(documents(spark, rows).selectExpr("*", "'x' n_words"), 3, levels=1)
+    docs = documents(spark, rows).selectExpr("*", "'x' AS n_words")
+    result = remove_repeated_spans(docs, 3, levels=1)
     assert kept_documents(result) == Counter([(1, " Title\n\nend.\n"), (2, "é "), (3, None)])
     assert result.dtypes[-2:] == [("n_words", "bigint"), ("n_removed", "bigint")]
 

@@ -41,7 +41,8 @@ def brute_force(tokenizer, parts, rule):
         crossing += len(met) > 1
         chosen = {"first": met[0], "last": met[-1], "most": overlaps.index(max(overlaps))}
         for part in met:
-            amounts[part] += overlaps[part] / (end - start) if rule == "split" else part == chosen[rule]
+            share = overlaps[part] / (end - start)
+            amounts[part] += share if rule == "split" else part == chosen[rule]
     return len(offsets), crossing, amounts
 
 

@@ -79,7 +79,8 @@ def test_logistic_fit_ends_where_the_slope_vanishes():
     rows, columns = np.nonzero(matrix)
     *weights, intercept = fit_balanced(Design(rows, columns, matrix.ravel(), 60, 3), labels, 2.0)
     errors = sigmoid(matrix @ weights + intercept) - labels
-    assert [*(errors @ matrix + 2 * np.array(weights)), errors.sum()] == pytest.approx([0] * 4, abs=0.3)
+    slopes = [*(errors @ matrix + 2 * np.array(weights)), errors.sum()]
+    assert slopes == pytest.approx([0] * 4, abs=0.3)
 
 
 @pytest.mark.parametrize("examples", [[], EXAMPLES[-5:]])
