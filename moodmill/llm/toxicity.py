@@ -1,9 +1,9 @@
 """Toxicity scores from character n-grams scaled by naive Bayes log-count ratios.
 
-As in Wang and Manning (2012), a feature is the presence of an n-gram times the log of how much more
-often toxic texts have it, and a linear classifier is fitted on top. The ratios are counted over all
-labelled texts, in a fixed hash space; n-grams whose ratio may be chance get none. Only the linear
-fit uses a bounded sample. Scoring broadcasts one weight per kept n-gram and shuffles nothing.
+After Wang and Manning (2012), an n-gram's feature is its damped frequency in the text times the log
+of how much more often toxic texts have it, and a linear classifier is fitted on top. The ratios are
+counted over all labelled texts, in a fixed hash space; n-grams whose ratio may be chance get none.
+Only the linear fit uses a bounded sample. Scoring broadcasts the weights and shuffles nothing.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType
+from pyspark.sql.types import DataType, DoubleType
 
 from moodmill.functions.arrow import as_lists
 from moodmill.llm.frames import checkpointed, named, text_or_empty
@@ -71,25 +71,21 @@ def fit_toxicity(
         weights[buckets] = ratios
         wanted = spark.sparkContext.broadcast(weights != 0)
         features = per_slice(
-            lambda texts: _bucket_lists(texts, wanted.value),
-            ArrayType(IntegerType()),
+            lambda texts: _feature_lists(texts, wanted.value),
+            DataType.fromDDL("ARRAY<STRUCT<bucket: INT, amount: FLOAT>>"),
             F.col("text"),
             slice_bytes=_SLICE_BYTES,
-        )
-        vectors = examples.select(
-            "label",
-            F.length("text").alias("characters"),
-            F.xxhash64("text").alias("digest"),
-            features.alias("features"),
-        )
+        ).alias("features")
+        vectors = examples.select("label", F.xxhash64("text").alias("digest"), features)
         sample = _bounded_sample(checkpointed(vectors, scratch), sample_features // 2)
         wanted.destroy()
     labels = sample["label"].to_numpy()
     if len(set(labels)) < 2:
         raise ValueError(f"sample_features={sample_features} leaves a class without a text")
     rows = np.repeat(np.arange(len(labels)), pc.list_value_length(sample["features"]).to_numpy())
-    columns = np.searchsorted(buckets, pc.list_flatten(sample["features"]).to_numpy())
-    values = ratios[columns] * _length_scale(sample["characters"].to_numpy())[rows]
+    found, amounts = (field.to_numpy() for field in pc.list_flatten(sample["features"]).flatten())
+    columns = np.searchsorted(buckets, found)
+    values = ratios[columns] * amounts
     fitted = fit_balanced(Design(rows, columns, values, len(labels), len(buckets)), labels, penalty)
     weights[buckets] = ratios * fitted[:-1]
     return ToxicityModel(weights, float(fitted[-1]))
@@ -124,10 +120,10 @@ def log_count_ratios(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return telling["bucket"].to_numpy(), telling["ratio"].to_numpy()
 
 
-def present_ngrams(
+def count_ngrams(
     texts: pa.Array, wanted: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of text number and bucket, sorted; only ``wanted`` buckets if given."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted pairs of text number and bucket, and their counts; just ``wanted`` ones, if given."""
     content, sizes = spaced_words(texts)
     characters = np.frombuffer(content.tobytes().decode().encode("utf-32-le"), np.uint32)
     owners = np.repeat(np.arange(len(texts), dtype=np.int32), sizes)[content >> 6 != 0b10]
@@ -136,19 +132,25 @@ def present_ngrams(
         hashes = (hashes[:-1] + characters[length - 1 :]) * _MULTIPLIER
         if length in NGRAM_LENGTHS:
             buckets = hashes >> (32 - HASH_BITS)
-            counts = owners[: len(buckets)] == owners[length - 1 :]
+            is_kept = owners[: len(buckets)] == owners[length - 1 :]
             if wanted is not None:
-                counts &= wanted.take(buckets)
-            starts = np.flatnonzero(counts)
+                is_kept &= wanted.take(buckets)
+            starts = np.flatnonzero(is_kept)
             pairs.append(owners[starts].astype(np.int64) << HASH_BITS | buckets[starts])
     ordered = np.sort(np.concatenate(pairs))
-    distinct = ordered[np.diff(ordered, prepend=-1) > 0]
-    return distinct >> HASH_BITS, distinct & (_BUCKETS - 1)
+    firsts = np.flatnonzero(np.diff(ordered, prepend=-1))
+    distinct = ordered[firsts]
+    return distinct >> HASH_BITS, distinct & (_BUCKETS - 1), np.diff(firsts, append=len(ordered))
 
 
-def _length_scale(characters: np.ndarray) -> np.ndarray:
-    """Long texts meet more n-grams by chance, but one insult must not vanish in them."""
-    return ((characters + 30) / 1200) ** -0.25
+def _features(texts: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``count_ngrams``, with counts damped by their logarithm and a root of the text's length.
+
+    Long texts meet more n-grams by chance, but one insult must not vanish in them.
+    """
+    owners, buckets, counts = count_ngrams(texts, wanted)
+    scales = ((pc.utf8_length(texts).to_numpy() + 30) / 1200) ** -0.25
+    return owners, buckets, (1 + np.log(counts)) * scales[owners]
 
 
 def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,7 +158,7 @@ def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros((_BUCKETS, 2), np.int32)
     for batch in batches:
         for part in byte_slices(batch["text"], _SLICE_BYTES):
-            owners, buckets = present_ngrams(batch["text"][part])
+            owners, buckets, _ = count_ngrams(batch["text"][part])
             cells = 2 * buckets + batch["label"][part].to_numpy()[owners]
             np.add.at(counts.ravel(), cells, np.int32(1))
     totals = [int(column.sum()) for column in counts.T]
@@ -182,9 +184,11 @@ def _telling_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     yield pa.record_batch({"bucket": first + seen[telling], "ratio": rates[:, 1] - rates[:, 0]})
 
 
-def _bucket_lists(texts: pa.Array, wanted: np.ndarray) -> pa.Array:
-    owners, buckets = present_ngrams(texts, wanted)
-    return as_lists(np.bincount(owners, minlength=len(texts)), buckets.astype(np.int32))
+def _feature_lists(texts: pa.Array, wanted: np.ndarray) -> pa.Array:
+    owners, buckets, amounts = _features(texts, wanted)
+    fields = [buckets.astype(np.int32), amounts.astype(np.float32)]
+    features = pa.StructArray.from_arrays(fields, ["bucket", "amount"])
+    return as_lists(np.bincount(owners, minlength=len(texts)), features)
 
 
 def _bounded_sample(vectors: DataFrame, class_features: int) -> pa.Table:
@@ -213,7 +217,6 @@ def _score_column(docs: DataFrame, model: ToxicityModel, text_col: str) -> Colum
 
 
 def _scores(texts: pa.Array, model: ToxicityModel, wanted: np.ndarray) -> pa.Array:
-    owners, buckets = present_ngrams(texts, wanted)
-    sums = np.bincount(owners, model.weights[buckets], len(texts))
-    scales = _length_scale(pc.utf8_length(texts).to_numpy())
-    return pa.array(sigmoid(sums * scales + model.intercept))
+    owners, buckets, amounts = _features(texts, wanted)
+    sums = np.bincount(owners, model.weights[buckets] * amounts, len(texts))
+    return pa.array(sigmoid(sums + model.intercept))

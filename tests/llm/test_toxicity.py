@@ -8,7 +8,7 @@ import pytest
 
 from moodmill.llm import jobs, toxicity
 from moodmill.llm.logistic import Design, fit_balanced, sigmoid
-from moodmill.llm.toxicity import drop_toxic, fit_toxicity, present_ngrams, score_toxicity
+from moodmill.llm.toxicity import count_ngrams, drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.corpus import ODD_DOCUMENTS, documents, frame, kept_documents, prose
 
 SCHEMA = "text STRING, toxic INT"
@@ -52,16 +52,16 @@ def test_ratios_count_texts_not_occurrences(spark):
     rows = [(f"{'xy ' * times}", 1) for times in range(1, 21)]
     rows += [(prose(seed, 5), 0) for seed in range(20)]
     ratios = dict(zip(*toxicity.log_count_ratios(frame(spark, rows, "text STRING, label INT"))))
-    owners, _ = present_ngrams(pa.array([text for text, _ in rows]))
+    owners, *_ = count_ngrams(pa.array([text for text, _ in rows]))
     toxic, clean = (owners < 20).sum(), (owners >= 20).sum()
     share = toxic / (toxic + clean)
-    [bucket] = present_ngrams(pa.array(["xy"]))[1]
+    [bucket] = count_ngrams(pa.array(["xy"]))[1]
     expected = math.log((20 + 2 * share) / toxic) - math.log(2 * (1 - share) / clean)
     assert ratios[bucket] == pytest.approx(expected)
 
 
 def test_ngrams_are_of_characters_and_stay_inside_their_text():
-    owners, _ = present_ngrams(pa.array(["éè", "", "a", "abcdef"]))
+    owners, *_ = count_ngrams(pa.array(["éè", "", "a", "abcdef"]))
     assert np.bincount(owners).tolist() == [1, 0, 0, 5 + 3 + 1]
 
 
