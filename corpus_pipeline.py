@@ -45,7 +45,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every token of every row, repeated rows too, its place in a training sequence."""
-    return jobs.packing_plan(docs)
+    return jobs.pack_documents(docs, with_ids=True)
 
 
 STAGES = [

@@ -123,21 +123,24 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packing_plan(documents: DataFrame) -> DataFrame:
+def pack_documents(documents: DataFrame, *, with_ids: bool) -> DataFrame:
     """Where each piece of the documents lies in 2,048-token sequences, with its ids' checksum.
 
+    ``with_ids`` also carries the ids themselves along, as ``assemble_sequences`` needs them.
     What fills no sequence of its own is cut into pieces of 512 tokens, for under 1% of padding.
     """
     pieces = token_pieces(
         documents, "word_bpe_49k.json", end_id=1, rest_tokens=512, word_by_word=True
     )
     digests = ["doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"]
-    return pack(pieces.select(*digests))
+    carried = ["ids"] if with_ids else []
+    packed = pack(pieces.select(*digests, *carried))
+    return packed.select(*packed.drop("ids").columns, *carried)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``packing_plan`` of all documents."""
-    return packing_plan(read_documents(spark, data_dir))
+    """The layout of all documents in training sequences, without the token ids."""
+    return pack_documents(read_documents(spark, data_dir), with_ids=False)
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

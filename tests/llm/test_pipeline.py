@@ -1,3 +1,4 @@
+import zlib
 from collections import Counter
 
 import pytest
@@ -59,6 +60,7 @@ def test_run_packs_what_the_stages_keep(spark, folder):
     packed = corpus_pipeline.run(spark, folder).where("start = 0").collect()
     expected = Counter(doc_id for doc_id, _ in (Counter(ROWS) - gone).elements())
     assert Counter(piece.doc_id for piece in packed) == expected
+    assert all(zlib.crc32(piece.ids) == piece.ids_crc32 for piece in packed)
 
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
