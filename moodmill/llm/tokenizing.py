@@ -26,7 +26,8 @@ GPT2_PATTERN = (
     r"|(?:\s{256}(?=\s\s))*+\s+(?!\S)|\s+"
 )
 
-_REMEMBERED_WORDS = 1 << 20
+# With a slice's new words, this stays under the 2^20 entries at which Arrow's hash table grows.
+_REMEMBERED_WORDS = 800_000
 _WORDS_PER_CALL = 512
 
 
@@ -65,7 +66,7 @@ class IdEncoder:
     """A tokenizer of the ``tokenizers`` library.
 
     If it drops white space and encodes each word alone, ``word_by_word`` gives the same ids several
-    times faster: only new words are encoded, and the first million met are remembered.
+    times faster: only new words are encoded, and the first 800,000 met are remembered.
     """
 
     def __init__(self, definition: str, word_by_word: bool) -> None:
