@@ -21,20 +21,24 @@ from moodmill.functions.sparse import SparseRows
 from moodmill.session import ship_package
 
 _MOST_BROADCAST_ROWS = 1_000_000
+_REUSED_BROADCASTS = 8
 
 # Broadcasts by application and digest of their content.
-_lasting_broadcasts: dict[tuple[str, bytes], Broadcast] = {}
-_broadcasts = ContextVar("broadcasts", default=_lasting_broadcasts)
+_recent_broadcasts: dict[tuple[str, bytes], Broadcast] = {}
+_broadcasts = ContextVar("broadcasts", default=_recent_broadcasts)
 
 
 def share(model: Any) -> Broadcast:
-    """One broadcast for all equal models. It lasts as long as the application, since a lazy result
-    may need it at any time, or else to the end of the ``releasing_broadcasts`` block."""
+    """Broadcast a model, or reuse the recent broadcast of an equal one.
+
+    Outside ``releasing_broadcasts`` it is left to Spark's cleaner, as a lazy result may need it.
+    """
     context, known = SparkSession.active().sparkContext, _broadcasts.get()
     key = context.applicationId, hashlib.sha256(pickle.dumps(model)).digest()
-    if key not in known:
-        known[key] = context.broadcast(model)
-    return known[key]
+    shared = known[key] = known.pop(key, None) or context.broadcast(model)
+    for old in list(_recent_broadcasts)[:-_REUSED_BROADCASTS]:
+        _recent_broadcasts.pop(old, None)
+    return shared
 
 
 @contextmanager

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from moodmill.functions.terms import SHORTEST_TERM, TermRules, hashed_vector, stemmed_text
 
 LARGEST_INLINE_LIST = 10_000
+_SALTS = 32
 
 
 class StopList:
@@ -60,10 +61,12 @@ class StopList:
         return kept.withColumn(name, hashed_vector(name, as_they_are))
 
     def _listed_words(self, rows: DataFrame, key: str) -> DataFrame:
-        """Each row's listed words. Adaptive execution splits the partitions of frequent ones."""
+        """Each row's listed words. A salt deals the uses of a frequent word over many tasks."""
+        salts = f"explode(sequence(0, {_SALTS - 1})) AS salt"
         return (
             rows.selectExpr(key, "explode(array_distinct(words)) AS word")
-            .join(self._words, "word", "left_semi")
+            .withColumn("salt", F.pmod(F.hash(key), F.lit(_SALTS)))
+            .join(self._words.selectExpr("word", salts), ["word", "salt"], "left_semi")
             .groupBy(key)
             .agg(F.collect_list("word").alias("listed"))
         )

@@ -109,7 +109,7 @@ def kmeans_best_of_ten(spark: SparkSession, data_dir: str, out_dir: str | None =
     store = ModelStore(spark, output_folder(spark, out_dir))
     with staged(read_tweets(spark, data_dir, "train_tweets"), "tweet_id", lasting=True) as vectors:
         fit = kmeans.best_of_starts(vectors, starts=10)
-    store.save([fit.model])
+    store.save([fit.model] if fit.model.batches_seen else [])
     placed = kmeans.assign_by_split(vectors.rows(), fit.split, fit.model.weights)
     return placed.selectExpr("tweet_id", "cluster", "dist2")
 

@@ -79,11 +79,11 @@ class ClassifierEvaluation(LineJob):
     def _score(self, records: DataFrame, models: dict[str, Model]) -> DataFrame:
         predictions = predict(records, classifiers_of(models))
         counts = metrics.confusion_counts(predictions, "model", "batch_id")
-        saves = [
-            f"'{name}', struct({model.save_id}L AS save_id, {model.batches_seen}L AS batches_seen)"
-            for name, model in models.items()
-        ]
-        return counts.selectExpr("*", f"inline(array(map({', '.join(saves)})[model]))")
+        names = F.lit(list(models))
+        for field in ("save_id", "batches_seen"):
+            values = F.lit([getattr(model, field) for model in models.values()]).cast("array<long>")
+            counts = counts.withColumn(field, F.map_from_arrays(names, values)[F.col("model")])
+        return counts
 
     def _update_totals(self) -> None:
         """Built on what was published, the totals agree with the log even after a crash."""

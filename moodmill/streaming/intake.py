@@ -81,7 +81,8 @@ class FileLedger:
 
     def admit(self, lines: DataFrame, epoch: int) -> tuple[DataFrame, Callable[[], None]]:
         """The epoch's lines as pieces, and the action that notes which numbers they took."""
-        taken = self.files.notes(epoch - 1) if epoch else {"files": 0, "lines": 0}
+        earlier = [version for version in self.files.versions() if version < epoch]
+        taken = self.files.notes(earlier[-1]) if earlier else {"files": 0, "lines": 0}
         # Rows are numbered consecutively within a split, so each split needs just one shift.
         lines = lines.withColumn("row", F.monotonically_increasing_id())
         splits = sorted(lines.groupBy("file", "split").agg(F.min("row"), F.count("*")).collect())
