@@ -18,25 +18,38 @@ from moodmill.llm.secret_scan import redact_secrets
 from moodmill.llm.simhash import drop_near_duplicates
 from moodmill.llm.tables import read_documents
 from moodmill.llm.toxicity import drop_toxic
+from moodmill.sources.storage import scratch_folder
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier of the folder's labelled documents rejects. Copies share a verdict."""
+    """Drop what a classifier of the folder's labelled documents rejects.
+
+    Null and empty texts get the same score, and repeated rows stay or go together.
+    """
     return drop_toxic(docs, jobs.toxicity_model(spark, sf_dir), jobs.TOXIC_FROM)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the least id, of each group of copies and near copies."""
+    """Keep one row, that of the least id, of each group of copies and near copies.
+
+    All texts without words form one group, as do repeated rows. Null ids rank last.
+    """
     return drop_near_duplicates(docs, jobs.NEAR_DUPLICATES)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the folder's benchmark contaminates. Copies share a verdict."""
+    """Drop the documents that the folder's benchmark contaminates.
+
+    Null and empty texts are clean, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, jobs.benchmark_of(spark, sf_dir))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, but mask its secrets. Where the text changes, ``n_chars`` is counted anew."""
+    """Keep every row, but mask its secrets. Where the text changes, ``n_chars`` is counted anew.
+
+    Null and clean texts stay as they are, with whatever ``n_chars`` they had.
+    """
     original = spare_name(docs, "original")
     masked = redact_secrets(docs.withColumn(original, F.col("text")))
     n_chars = F.when(F.col("text") != F.col(original), F.length("text")).otherwise(F.col("n_chars"))
@@ -44,7 +57,10 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every token of every row, repeated rows too, its place in a training sequence."""
+    """Give every token of every row, repeated rows too, its place in a training sequence.
+
+    A null or empty text is just the end token. Columns other than id and text are left behind.
+    """
     return jobs.pack_documents(docs, with_ids=True)
 
 
@@ -60,6 +76,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, each from the Parquet table of the one before."""
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = checkpointed(stage(spark, docs, sf_dir))
-    return docs
+    *cleaning, (_, last) = STAGES
+    with scratch_folder(spark) as scratch:
+        for _, stage in cleaning:
+            docs = checkpointed(stage(spark, docs, sf_dir), scratch)
+        return checkpointed(last(spark, docs, sf_dir))

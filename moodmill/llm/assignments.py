@@ -25,7 +25,7 @@ _STRING = re.compile(
       | "((?:[^"\\\n]|\\.)*+)" | '((?:[^'\\\n]|\\.)*+)' | `([^`\n]*+)` )""",
     re.VERBOSE,
 )
-_REFERENCE = re.compile(r"\$?([A-Za-z_]\w*+(?:\.[A-Za-z_]\w*+)*+)(?![^\s,;)\]}+])", re.ASCII)
+_VARIABLE = re.compile(r"\$?([A-Za-z_]\w*+(?:\.[A-Za-z_]\w*+)*+)(?![^\s,;)\]}+])", re.ASCII)
 _BARE = re.compile(r"""(?:\$\{\w++\}|[^\s"'`,;&(){}\[\]<>])++""")
 _JOINT = re.compile(r"""[ \t]*+\+\s*+|[ \t]++\.[ \t]++|[ \t]*+(?:\\\n\s*+)?(?=["'])""")
 _SHELL_SLOT = re.compile(r"\$\{([\w.]++)\}|\$([A-Za-z_]\w*+)")
@@ -87,7 +87,7 @@ class _Lexer:
             self._read_template(assignment, *string.span(string.lastindex), slots)
             assignment.quoted = True
             return string.end()
-        if (name := _REFERENCE.match(self._text, start)) and name[1] in self._known:
+        if (name := _VARIABLE.match(self._text, start)) and name[1] in self._known:
             self._add_constant(assignment, self._known[name[1]])
             return name.end()
         return None

@@ -1,8 +1,8 @@
 """Language identification by cross-parsing (Ziv and Merhav, 1993).
 
-A text is cut greedily into the longest phrases that occur in a language's reference text. Naming a
-phrase costs log2 of the reference's length, so phrases times that cost, per byte, estimate the
-cross-entropy. The language with the least wins. References are sampled and turned into suffix
+A text is cut greedily into the longest phrases that occur in a language's specimen text. Naming a
+phrase costs log2 of the specimen's length, so phrases times that cost, per byte, estimate the
+cross-entropy. The language with the least wins. Specimens are sampled and turned into suffix
 automata on the executors; the automata are broadcast, and prediction shuffles nothing.
 """
 
@@ -36,7 +36,7 @@ _OVERSAMPLING = 4
 
 class Language(NamedTuple):
     name: str
-    reference_bytes: int
+    specimen_bytes: int
     automaton: SuffixAutomaton
 
 
@@ -48,7 +48,7 @@ def fit_languages(
     text_col: str = "text",
     lang_col: str = "lang",
 ) -> list[Language]:
-    """One reference per language, from passages drawn evenly, by hash, from all its texts.
+    """One specimen per language, from passages drawn evenly, by hash, from all its texts.
 
     The sample holds at most ``bytes_per_language`` for a language and ``total_bytes`` for all
     together. The model takes at most 36 bytes for each of these, which bounds its broadcast.
@@ -70,7 +70,7 @@ def fit_languages(
     budget = min(bytes_per_language, total_bytes // len(sizes))
     wanted = _OVERSAMPLING * max(budget, 16 * _PASSAGE_CHARACTERS)
     shares = [{"lang": lang, "share": wanted / characters} for lang, characters in sizes]
-    references = (
+    specimens = (
         texts.join(lookup_frame(spark, shares, "lang STRING, share DOUBLE"), "lang")
         .selectExpr("*", f"explode(sequence(1, characters, {_PASSAGE_CHARACTERS})) AS start")
         .selectExpr("*", "xxhash64(digest, start) / pow(2, 64) + 0.5 AS draw")
@@ -79,13 +79,13 @@ def fit_languages(
         .distinct()
         .repartition(len(sizes), "lang")
         .groupBy("lang")
-        .applyInArrow(lambda passages: _build_reference(passages, budget), _REFERENCE_SCHEMA)
+        .applyInArrow(lambda passages: _build_specimen(passages, budget), _SPECIMEN_SCHEMA)
         .toArrow()
         .sort_by("lang")
     )
     return [
         Language(lang.as_py(), size.as_py(), SuffixAutomaton(*(a.values.to_numpy() for a in edges)))
-        for lang, size, *edges in zip(*references.columns)
+        for lang, size, *edges in zip(*specimens.columns)
     ]
 
 
@@ -96,30 +96,30 @@ def identify_language(
 
     A text that is null or has no letter gets ``und``, score 0 and null bits, as all texts do if no
     language was learned. Texts of any length are parsed whole. Ties go to the first language by
-    name. Every row is judged by its text alone, so repeated rows and nulls elsewhere pass through,
-    and no rows give none. Input columns named like the added ones are replaced.
+    name. Only a row's own text counts, so repeated rows and nulls elsewhere pass through, and no
+    rows give none. Input columns named like the added ones are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(languages)
     result_type = StructType.fromDDL("lang_pred STRING, score DOUBLE, bits_per_byte DOUBLE")
-    verdict = per_slice(
+    outcome = per_slice(
         lambda texts: _identify(texts, shared.value),
         result_type,
         text_or_empty(text_col),
         slice_bytes=_SLICE_BYTES,
     )
-    return with_fields(docs, verdict, result_type.names)
+    return with_fields(docs, outcome, result_type.names)
 
 
-_REFERENCE_SCHEMA = (
+_SPECIMEN_SCHEMA = (
     "lang STRING, size BIGINT, sources ARRAY<INT>, symbols ARRAY<INT>, targets ARRAY<INT>"
 )
 
 
-def _build_reference(passages: pa.Table, budget: int) -> pa.Table:
+def _build_specimen(passages: pa.Table, budget: int) -> pa.Table:
     drawn = passages.sort_by([("draw", "ascending"), ("passage", "ascending")])["passage"]
-    reference = spaced_words(pa.array([" ".join(drawn.to_pylist())]))[0][:budget].tobytes()
-    edges = {name: [array] for name, array in SuffixAutomaton.of(reference)._asdict().items()}
-    return pa.table({"lang": passages["lang"][:1], "size": [len(reference)], **edges})
+    specimen = spaced_words(pa.array([" ".join(drawn.to_pylist())]))[0][:budget].tobytes()
+    edges = {name: [array] for name, array in SuffixAutomaton.of(specimen)._asdict().items()}
+    return pa.table({"lang": passages["lang"][:1], "size": [len(specimen)], **edges})
 
 
 def _identify(texts: pa.Array, languages: list[Language]) -> pa.Array:
@@ -128,7 +128,7 @@ def _identify(texts: pa.Array, languages: list[Language]) -> pa.Array:
     scores, entropies = np.zeros(len(texts)), np.full(len(texts), np.nan)
     if languages and decided.any():
         content, sizes = spaced_words(texts.filter(decided))
-        phrase_bits = np.array([math.log2(language.reference_bytes + 1) for language in languages])
+        phrase_bits = np.array([math.log2(language.specimen_bytes + 1) for language in languages])
         bits = _count_phrases(content, sizes, languages) * phrase_bits
         least = bits.min(axis=1)
         names[decided] = np.array([language.name for language in languages])[bits.argmin(axis=1)]

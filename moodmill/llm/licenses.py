@@ -107,7 +107,7 @@ def scan_licenses(
     all exact ones count, or else the one with the fewest edits, and of those the first.
 
     Null and empty texts have no words and no notices. Texts of any length are scanned whole. Every
-    row is judged alone, so repeated rows and nulls elsewhere pass through, and no rows give none.
+    row is scanned alone, so repeated rows and nulls elsewhere pass through, and no rows give none.
     Input columns named like the added ones are replaced.
     """
     if not notices or not all(notice.wording.strip() for notice in notices):

@@ -84,7 +84,7 @@ def scan_secrets(docs: DataFrame, *, least_score: float = 0.5, text_col: str = "
     assigned to a sensitive name directly and a ``constant`` by way of other names; they count from
     ``least_score`` on. Findings of different kinds may overlap.
 
-    Null and empty texts have no secrets. Texts of any length are scanned whole. Every row is judged
+    Null and empty texts have no secrets. Texts of any length are scanned whole. Every row is taken
     alone, so repeated rows and nulls elsewhere pass through, and no rows give none. An input column
     named ``secrets`` is replaced.
     """

@@ -95,7 +95,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "te
     """Add ``score``, from 0 to 1; the higher, the likelier the text is toxic.
 
     Null and empty texts have no n-grams and get the score of the intercept. Every n-gram of a long
-    text counts. A row is judged by its text alone, so equal texts tie, repeated rows and nulls
+    text counts. A row is scored by its text alone, so equal texts tie, repeated rows and nulls
     elsewhere pass through, and no rows give none. An input column named ``score`` is replaced.
     """
     return docs.withColumn("score", _score_column(docs, model, text_col))

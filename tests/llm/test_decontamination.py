@@ -1,5 +1,6 @@
 import hashlib
 from collections import Counter, defaultdict
+from functools import cache
 
 import pytest
 
@@ -48,13 +49,19 @@ DOCUMENTS = [
 ]
 
 
-def brute_force(text, items):
-    """Words, hit words, items and verdict, by trying every window at every place."""
+@cache
+def items_by_window(items):
     owners = defaultdict(set)
     for item_id, item in items:
         words = folded_words(item)
         for window in windows(words, min(13, len(words))) if words else []:
             owners[window].add(item_id)
+    return owners
+
+
+def brute_force(text, items):
+    """Words, hit words, items and flag, by trying every window at every place."""
+    owners = items_by_window(tuple(items))
     words, hit, found = folded_words(text), set(), set()
     for length in set(map(len, owners)):
         for start, window in enumerate(windows(words, length)):
@@ -110,8 +117,8 @@ def test_job_equals_brute_force(spark, sample, sample_rows):
     items = [(item["item_id"], item["text"]) for item in sample_rows("benchmark")]
     expected = []
     for document in sample_rows("documents"):
-        n_words, n_hit, listed, verdict = brute_force(document["text"], items)
+        n_words, n_hit, listed, flag = brute_force(document["text"], items)
         digest = hashlib.sha256(",".join(listed).encode()).hexdigest()
-        expected.append((document["doc_id"], n_words, n_hit, len(listed), digest, verdict))
+        expected.append((document["doc_id"], n_words, n_hit, len(listed), digest, flag))
     assert any(row[-1] for row in expected)
     assert sorted(jobs.benchmark_contamination(spark, sample.folder).collect()) == sorted(expected)

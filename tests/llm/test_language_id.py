@@ -16,11 +16,11 @@ LETTERS = {"aa": "abcdefg", "bb": "defghij", "el": "αβγδεζη"}
 EXAMPLES = [(lang, prose(seed, 100, LETTERS[lang])) for lang in LETTERS for seed in range(20)]
 
 
-def greedy_phrases(text, reference):
+def greedy_phrases(text, specimen):
     phrases = start = 0
     while start < len(text):
         end = start + 1
-        while end < len(text) and text[start : end + 1] in reference:
+        while end < len(text) and text[start : end + 1] in specimen:
             end += 1
         phrases, start = phrases + 1, end
     return phrases
@@ -28,11 +28,11 @@ def greedy_phrases(text, reference):
 
 @settings(deadline=None)
 @given(st.text("abé", max_size=40), st.lists(st.text("abcé", max_size=30), min_size=1, max_size=4))
-def test_automaton_parses_into_longest_matches(reference, texts):
-    reference, texts = reference.encode(), [text.encode() for text in texts]
+def test_automaton_parses_into_longest_matches(specimen, texts):
+    specimen, texts = specimen.encode(), [text.encode() for text in texts]
     lanes = np.array([list(text.ljust(64, bytes([PADDING]))) for text in texts], np.uint8).T
-    counts = SuffixAutomaton.of(reference).count_phrases(lanes)
-    assert counts.tolist() == [greedy_phrases(text, reference) for text in texts]
+    counts = SuffixAutomaton.of(specimen).count_phrases(lanes)
+    assert counts.tolist() == [greedy_phrases(text, specimen) for text in texts]
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +41,7 @@ def languages(spark):
     return fit_languages(frame(spark, EXAMPLES + odd, SCHEMA), total_bytes=9000)
 
 
-def test_references_share_the_bound(languages):
+def test_specimens_share_the_bound(languages):
     assert [language[:2] for language in languages] == [("aa", 3000), ("bb", 3000), ("el", 3000)]
 
 
@@ -55,11 +55,11 @@ def test_whole_texts_decide_and_letterless_ones_are_undetermined(spark, language
     ]
     result = identify_language(documents(spark, rows).selectExpr("*", "1 AS lang_pred"), languages)
     assert kept_documents(result) == Counter(rows)
-    verdicts = {r.doc_id: (r.lang_pred, r.score, r.bits_per_byte) for r in result.collect()}
-    assert [verdicts[doc_id][0] for doc_id in (1, 2, 3)] == ["aa", "el", "bb"]
-    assert {verdicts[doc_id] for doc_id in (4, 900, 901, 902)} == {("und", 0.0, None)}
-    assert verdicts[-904][0] in LETTERS
-    assert all(0 <= score <= 1 for _, score, _ in verdicts.values())
+    outcomes = {r.doc_id: (r.lang_pred, r.score, r.bits_per_byte) for r in result.collect()}
+    assert [outcomes[doc_id][0] for doc_id in (1, 2, 3)] == ["aa", "el", "bb"]
+    assert {outcomes[doc_id] for doc_id in (4, 900, 901, 902)} == {("und", 0.0, None)}
+    assert outcomes[-904][0] in LETTERS
+    assert all(0 <= score <= 1 for _, score, _ in outcomes.values())
 
 
 def test_ties_go_to_the_first_name(spark):
