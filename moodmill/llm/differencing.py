@@ -9,7 +9,6 @@ from collections.abc import Sequence
 Bin = tuple[int, list[int]]
 
 _NEARLY_FULL = 0.995
-_SLOW_PROGRESS = 0.98
 
 
 def balanced_bins(sizes: Sequence[int], count: int) -> list[Bin]:
@@ -41,8 +40,8 @@ def balanced_bins(sizes: Sequence[int], count: int) -> list[Bin]:
 def fitting_bins(sizes: Sequence[int], capacity: int) -> list[list[int]]:
     """Deal the items, none larger than ``capacity``, into few bins that do not exceed it.
 
-    Differencing starts with as few bins as the sum allows. If one then exceeds the capacity, the
-    nearly full ones are closed and the rest is dealt anew; once that gains little, the count rises.
+    Differencing starts with as few bins as the sum allows. Whenever one exceeds the capacity, the
+    count rises: the bins that are nearly full are closed, and the rest is dealt anew into more.
     """
     if max(sizes, default=0) > capacity:
         raise ValueError(f"an item of size {max(sizes)} exceeds the capacity {capacity}")
@@ -59,7 +58,5 @@ def fitting_bins(sizes: Sequence[int], capacity: int) -> list[list[int]]:
                 closed.append([items[member] for member in members])
             else:
                 rest += [items[member] for member in members]
-        if len(rest) > _SLOW_PROGRESS * len(items):
-            spare += 1 + spare // 4
-        items = sorted(rest)
+        items, spare = sorted(rest), spare + 1 + spare // 16
     return closed
