@@ -12,7 +12,6 @@ window once, so a passage that fills a third of the corpus costs its bucket one
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count
@@ -36,6 +35,7 @@ from moodmill.llm.frames import (
     text_or_empty,
     with_finding,
 )
+from moodmill.llm.skew import dealt_by_number
 from moodmill.llm.texts import (
     as_binaries,
     bounds_of,
@@ -44,16 +44,18 @@ from moodmill.llm.texts import (
     flat_bytes,
     per_slice,
 )
+from moodmill.operators.batches import task_count
 from moodmill.session import ship_package
 from moodmill.sources.storage import scratch_folder
 
 _BLOCK_BYTES = 4 << 20
-_BUCKET_WINDOWS = 1 << 20
+# The fewest and the most windows that a bucket should get.
+_BUCKET_WINDOWS = (1 << 6, 1 << 19)
 _BYTES_PER_WORD = 5
 
 _SPANS = "ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
-# A packet has names, checks and places. A block's one manifest has, instead of names and checks,
-# the keys and word counts of its documents, and the places that repeat within the block.
+# A packet has names, checks and places. A block's one manifest has instead the keys and word counts
+# of its documents, and a bit per place that says whether its window repeats within the block.
 _MESSAGE = pa.schema(
     {
         "bucket": pa.int64(),
@@ -63,6 +65,7 @@ _MESSAGE = pa.schema(
         "places": pa.binary(),
         "keys": pa.list_(pa.string()),
         "sizes": pa.list_(pa.int64()),
+        "repeats": pa.binary(),
     }
 )
 
@@ -92,11 +95,11 @@ def repeated_spans(
         document_key(id_col, text_col).alias("key"), text_or_empty(text_col).alias("text")
     )
     candidates = texts
-    words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / _BYTES_PER_WORD
+    words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_WORD
     lengths = doubling_lengths(window)[-levels:]
     with scratch_folder(docs.sparkSession) as scratch:
         for length in lengths:
-            buckets = max(2 * shuffle_partitions(docs), math.ceil(words / _BUCKET_WINDOWS))
+            buckets = task_count(docs.sparkSession, words, *_BUCKET_WINDOWS)
             survivors = checkpointed(_Level(length, window, buckets).survivors(candidates))
             words = survivors.selectExpr("inline(spans)").selectExpr("sum(end - start)").first()[0]
             if not words or length == window:
@@ -158,10 +161,9 @@ class _Level:
         """Per document, the stretches of ``window`` or more words in which all windows repeat."""
         message = from_arrow_schema(_MESSAGE)
         # Sorted, so that a task which is run again forms the same blocks.
+        sent = candidates.sortWithinPartitions("key").mapInArrow(self._send, message)
         return (
-            candidates.sortWithinPartitions("key")
-            .mapInArrow(lambda batches: self._send(batches), message)
-            .groupBy("bucket")
+            dealt_by_number(sent, "bucket", min(self.buckets, shuffle_partitions(sent)))
             .applyInArrow(lambda bucket: self._compare(bucket), message)
             .groupBy("block")
             .applyInArrow(lambda block: self._stretches(block), f"key STRING, spans {_SPANS}")
@@ -196,12 +198,14 @@ class _Level:
             checks=as_binaries(columns[1][sent], bounds) if self.is_last else None,
             places=as_binaries(places[sent], bounds),
         )
+        repeats = np.zeros(len(codes), bool)
+        repeats[places[order[is_repeated]]] = True
         yield _messages(
-            bucket=[-1 - block],
+            bucket=[-1 - xxhash.xxh32_intdigest(str(block).encode())],
             block=[block],
-            places=[np.sort(places[order[is_repeated]]).tobytes()],
             keys=[docs["key"].to_pylist()],
             sizes=[sizes],
+            repeats=[np.packbits(repeats).tobytes()],
         )
 
     def _candidate_places(self, docs: pa.RecordBatch, sizes: np.ndarray) -> np.ndarray:
@@ -213,9 +217,12 @@ class _Level:
         return concatenated_ranges(starts, (sizes - self.length + 1).clip(min=0)).astype(np.uint32)
 
     def _compare(self, packets: pa.Table) -> pa.Table:
-        """Answer each packet with those of its places whose window another block has too."""
+        """Answer each packet with those of its places whose window another block has too.
+
+        Manifests come in negative buckets of their own, and pass through.
+        """
         if packets["names"].null_count:
-            return packets.cast(_MESSAGE)
+            return packets.select(_MESSAGE.names).cast(_MESSAGE)
         columns = [flat_bytes(packets["names"])[0].view(np.uint32)]
         if self.is_last:
             columns.append(flat_bytes(packets["checks"])[0].view(np.uint64))
@@ -230,9 +237,12 @@ class _Level:
         return pa.table(answers).filter(np.diff(bounds) > 0)
 
     def _stretches(self, messages: pa.Table) -> pa.Table:
-        keys, sizes = (messages[name].drop_null()[0].values for name in ("keys", "sizes"))
-        doc_starts = bounds_of(sizes.to_numpy())
-        places = np.sort(flat_bytes(messages["places"])[0].view(np.uint32)).astype(np.int64)
+        manifest = messages.filter(messages["keys"].is_valid())
+        keys = manifest["keys"][0].values
+        doc_starts = bounds_of(manifest["sizes"][0].values.to_numpy())
+        repeats = np.unpackbits(flat_bytes(manifest["repeats"])[0])
+        repeats[flat_bytes(messages["places"].drop_null())[0].view(np.uint32)] = 1
+        places = np.flatnonzero(repeats)
         owners = np.searchsorted(doc_starts, places, side="right") - 1
         # Candidates need a repeat at every place; in the end, touching windows form one span.
         reach = self.window if self.is_last else 1
