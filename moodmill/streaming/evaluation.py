@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from moodmill.domain import BATCH_SECONDS, CLASSIFIERS, KMEANS
 from moodmill.functions.arrow import lookup_frame
 from moodmill.operators import cluster_reports, kmeans, metrics, tallies
-from moodmill.operators.batches import batch_sizes
 from moodmill.operators.features import with_vectors
 from moodmill.operators.projection import project_each_batch
 from moodmill.operators.scoring import classifiers_of, predict
@@ -151,9 +150,11 @@ class ClusterAnalysis(LineJob):
     def _assign(self, records: DataFrame, models: dict[str, Model]) -> DataFrame:
         return kmeans.assign(records, models[KMEANS].weights).drop("dist2")
 
-    def _map(self, members: DataFrame, version: int, scratch: SharedPath) -> DataFrame:
+    def _map(
+        self, members: DataFrame, batch_ids: set[int], version: int, scratch: SharedPath
+    ) -> DataFrame:
         if version:
-            earlier = self.points(batch_sizes(members)).drop("pc1", "pc2")
+            earlier = self.points(batch_ids).drop("pc1", "pc2")
             if earlier.inputFiles():
                 members = members.unionByName(with_vectors(earlier))
         keep = [name for name in members.columns if name not in ("batch_id", "vector")]

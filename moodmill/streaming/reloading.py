@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +19,12 @@ _log = logging.getLogger(__name__)
 
 _GROWTH = 16
 
+# Rows, each with the models that have yet to score them.
+Work = list[tuple[DataFrame, dict[str, Model]]]
 # Turns rows and models into results that keep their ``batch_id``.
 Score = Callable[[DataFrame, dict[str, Model]], DataFrame]
+# Turns all results, their batch ids, the log's next version and a scratch folder into its rows.
+Finish = Callable[[DataFrame, set[int], int, SharedPath], DataFrame]
 
 
 def score_by_batch(
@@ -66,9 +70,8 @@ class ScoreLog:
         source: ModelSource,
         names: Sequence[str],
         score: Score,
-        finish: Callable[[DataFrame, int, SharedPath], DataFrame] | None = None,
+        finish: Finish = lambda results, *_: results,
     ) -> None:
-        """``finish(scored, version, scratch)`` may turn all scored rows into the log's rows."""
         self._results = results
         self._waiting = waiting
         self._source = source
@@ -107,31 +110,27 @@ class ScoreLog:
         return notes["epoch"], set(notes["awaited"])
 
     def _publish(
-        self,
-        work: list[tuple[DataFrame, dict[str, Model]]],
-        models: dict[str, Model],
-        epoch: int,
-        last_epoch: int,
-        awaited: set[str],
+        self, work: Work, models: dict[str, Model], epoch: int, last_epoch: int, awaited: set[str]
     ) -> None:
         if gone := set(self._names) - awaited - models.keys():
             raise LookupError(f"the saves of {sorted(gone)} have disappeared")
         arrived = {name: model for name, model in models.items() if name in awaited}
         if arrived and last_epoch >= 0:
             work = [(self._waiting.read(range(last_epoch + 1)), arrived), *work]
-        version, results = self._results.next_version(), self._results.read([])
-        with scratch_folder(results.sparkSession) as scratch:
-            if work:
-                parts = [self._scored(rows, own, scratch) for rows, own in work]
-                results = reduce(DataFrame.unionByName, parts)
-                if self._finish:
-                    results = self._finish(results, version, scratch)
+        version = self._results.next_version()
+        with scratch_folder(self._results.folder.spark) as scratch:
+            results = self._results_of(work, version, scratch) if work else self._results.read([])
             notes = {"epoch": epoch, "awaited": sorted(awaited - models.keys())}
             self._results.publish(version, results, notes)
 
-    def _scored(self, rows: DataFrame, models: dict[str, Model], scratch: SharedPath) -> DataFrame:
-        def reload() -> dict[str, Model]:
-            current = self._source.current(*self._names)
-            return {name: current[name] for name in models}
-
-        return score_by_batch(rows, list(batch_sizes(rows)), models, reload, self._score, scratch)
+    def _results_of(self, work: Work, version: int, scratch: SharedPath) -> DataFrame:
+        parts, all_ids = [], set()
+        for rows, models in work:
+            batch_ids, reload = list(batch_sizes(rows)), partial(self._current, list(models))
+            parts.append(score_by_batch(rows, batch_ids, models, reload, self._score, scratch))
+            all_ids.update(batch_ids)
+        return self._finish(reduce(DataFrame.unionByName, parts), all_ids, version, scratch)
+
+    def _current(self, names: list[str]) -> dict[str, Model]:
+        current = self._source.current(*self._names)
+        return {name: current[name] for name in names}
