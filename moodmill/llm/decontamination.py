@@ -21,7 +21,14 @@ from moodmill.llm.skew import salted_join
 # What stands between words: all of ASCII but its digits and letters.
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 # What a broadcast row takes in a hash table beyond its strings.
-_ROW_BYTES = 32
+_ROW_BYTES = 64
+
+# Hashes ignore the case of every letter, which is fast. Verification folds only A-Z.
+_WINDOW_HASH = "xxhash64(slice(codes, start + 1, length))"
+_WINDOW_TEXT = (
+    "translate(array_join(slice(words, start + 1, length), ' '),"
+    f" '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+)
 
 
 @dataclass(frozen=True)
@@ -54,11 +61,8 @@ def contamination(
     clean, and no documents give no rows. Other columns of either table are ignored.
     """
     windows = checkpointed(_benchmark_windows(benchmark))
-    count, text_bytes, lengths = windows.agg(
-        F.count("*"),
-        F.sum(F.octet_length(F.concat_ws("", "window", "item"))),
-        F.collect_set("length"),
-    ).first()
+    strings = F.octet_length(F.concat_ws("", "window", "item"))
+    count, text_bytes = windows.agg(F.count("*"), F.sum(strings)).first()
     words = docs.select(
         named(id_col).alias("doc_id"),
         document_key(id_col, text_col).alias("key"),
@@ -66,10 +70,9 @@ def contamination(
     )
     shards = max(1, math.ceil(count * _ROW_BYTES / benchmark.broadcast_bytes))
     hash_sets = (windows.where(F.pmod("hash", F.lit(shards)) == shard) for shard in range(shards))
-    scans = [checkpointed(_scan(words, hashes, sorted(lengths) or [1])) for hashes in hash_sets]
-    scanned = reduce(DataFrame.union, scans)
+    scanned = reduce(DataFrame.union, [checkpointed(_scan(words, part)) for part in hash_sets])
 
-    suspects, known = scanned.where("window IS NOT NULL"), windows.drop("hash")
+    suspects, known = scanned.where("window IS NOT NULL"), windows.drop("opener", "hash")
     if count * _ROW_BYTES + (text_bytes or 0) <= benchmark.broadcast_bytes:
         hits = suspects.join(F.broadcast(known), "window")
     else:
@@ -84,8 +87,8 @@ def drop_contaminated(
     """The rows that ``contamination`` finds clean, unchanged; repeated rows stay or go together."""
     report = contamination(docs, benchmark, id_col=id_col, text_col=text_col)
     contaminated = checkpointed(report.where("contaminated").select("key", "contaminated"))
-    marked, verdict = with_finding(docs, contaminated, "contaminated", id_col, text_col)
-    return marked.where(F.isnull(verdict)).drop(verdict)
+    marked, flag = with_finding(docs, contaminated, "contaminated", id_col, text_col)
+    return marked.where(F.isnull(flag)).drop(flag)
 
 
 def remove_benchmark_spans(
@@ -104,19 +107,13 @@ def remove_benchmark_spans(
 
 
 def _words(text: Column) -> Column:
-    folded = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(folded, F.lit(f"[^{_SEPARATORS}]+"), 0)
+    return F.regexp_extract_all(text, F.lit(f"[^{_SEPARATORS}]+"), 0)
 
 
 def _word_positions(rows: DataFrame) -> DataFrame:
     """A row per ``start`` in ``words``, at least one, with the hashes of all words as ``codes``."""
-    return rows.withColumn("codes", F.expr("transform(words, word -> xxhash64(word))")).withColumn(
-        "start", F.expr("explode(sequence(0, greatest(size(words) - 1, 0)))")
-    )
-
-
-_WINDOW_HASH = "xxhash64(slice(codes, start + 1, length))"
-_WINDOW_TEXT = "array_join(slice(words, start + 1, length), ' ')"
+    coded = rows.selectExpr("*", "transform(words, word -> xxhash64(lower(word))) AS codes")
+    return coded.selectExpr("*", "explode(sequence(0, greatest(size(words) - 1, 0))) AS start")
 
 
 def _benchmark_windows(benchmark: Benchmark) -> DataFrame:
@@ -127,17 +124,29 @@ def _benchmark_windows(benchmark: Benchmark) -> DataFrame:
         _word_positions(items)
         .withColumn("length", F.least(F.size("words"), F.lit(benchmark.window_words)))
         .where("length > 0 AND start + length <= size(words)")
-        .selectExpr("item", "length", f"{_WINDOW_HASH} AS hash", f"{_WINDOW_TEXT} AS window")
+        .selectExpr(
+            "item",
+            "length",
+            "codes[start] AS opener",
+            f"{_WINDOW_HASH} AS hash",
+            f"{_WINDOW_TEXT} AS window",
+        )
         .distinct()
     )
 
 
-def _scan(words: DataFrame, windows: DataFrame, lengths: list[int]) -> DataFrame:
-    """The document windows whose hash is known, and each document's first position in any case."""
+def _scan(words: DataFrame, windows: DataFrame) -> DataFrame:
+    """The document windows whose hash is known, and each document's first position in any case.
+
+    A position is tried only with the lengths of the windows that open with its word, so short
+    items of many lengths do not multiply the work.
+    """
+    openers = windows.groupBy("opener").agg(F.collect_set("length").alias("lengths"))
     hash_set = windows.select(F.col("hash").alias("known")).distinct()
     return (
         _word_positions(words)
-        .withColumn("length", F.explode(F.lit(lengths)))
+        .join(F.broadcast(openers), F.expr("get(codes, start) = opener"), "left")
+        .withColumn("length", F.explode_outer("lengths"))
         .withColumn("hash", F.expr(f"if(start + length <= size(words), {_WINDOW_HASH}, NULL)"))
         .join(F.broadcast(hash_set), F.expr("hash = known"), "left")
         .where("known IS NOT NULL OR start = 0")
