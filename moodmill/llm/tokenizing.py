@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import string
 from functools import lru_cache
 from itertools import batched
 from pathlib import Path
@@ -17,7 +18,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from moodmill.functions.arrow import as_lists
-from moodmill.llm.texts import bounds_of, flat_bytes
+from moodmill.llm.texts import as_binaries, bounds_of, flat_bytes
 
 # The split pattern of GPT-2 vocabularies. The group before ``\s+`` changes no match; it takes long
 # runs of white space in strides, which keeps the regex engine's stack small.
@@ -65,8 +66,9 @@ class OffsetEncoder:
 class IdEncoder:
     """A tokenizer of the ``tokenizers`` library.
 
-    If it drops white space and encodes each word alone, ``word_by_word`` gives the same ids several
-    times faster: only new words are encoded, and the first 800,000 met are remembered.
+    If it drops white space, and never joins a letter with a full stop or comma, ``word_by_word``
+    gives the same ids several times faster: only new words are encoded, and the first 800,000 met
+    are remembered.
     """
 
     def __init__(self, definition: str, word_by_word: bool) -> None:
@@ -76,7 +78,8 @@ class IdEncoder:
         self._words = pa.array([], pa.string())
         self._word_ids = pa.array([], pa.list_(pa.uint32()))
         self.encode = self._word_by_word if word_by_word else self._whole
-        probe = pa.array([" One word,  then\nanother one. "])
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = pa.array([" One word,  then\nanother one, e.g. this. ", *added])
         if self.encode(probe) != self._whole(probe):
             raise ValueError("this tokenizer does not encode word by word")
 
@@ -85,7 +88,7 @@ class IdEncoder:
         return pa.array(ids, self._word_ids.type)
 
     def _word_by_word(self, texts: pa.Array) -> pa.ListArray:
-        words, known = pc.ascii_split_whitespace(texts.cast(pa.string())), len(self._words)
+        words, known = _words_and_stops(texts), len(self._words)
         # Numbered after the known words, the new ones form the tail of the dictionary.
         coded = pa.concat_arrays([self._words, words.flatten()]).dictionary_encode()
         new = batched(coded.dictionary[known:].to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
@@ -101,5 +104,14 @@ class IdEncoder:
         return as_lists(sizes, np.array(encoded.ids, np.uint32))
 
 
+def _words_and_stops(texts: pa.Array) -> pa.ListArray:
+    """Split at white space, and between an ASCII letter and a full stop or comma."""
+    content, bounds = flat_bytes(texts)
+    stops = np.flatnonzero((content[1:] == ord(".")) | (content[1:] == ord(","))) + 1
+    stops = stops[np.isin(content[stops - 1], list(string.ascii_letters.encode()))]
+    spaced = as_binaries(np.insert(content, stops, ord(" ")), bounds + stops.searchsorted(bounds))
+    return pc.ascii_split_whitespace(spaced.view(pa.string()))
+
+
 offset_encoder = lru_cache(maxsize=1)(OffsetEncoder)
 id_encoder = lru_cache(maxsize=1)(IdEncoder)

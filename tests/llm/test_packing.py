@@ -68,7 +68,9 @@ def test_every_item_gets_one_bin_that_it_fits(sizes):
     assert all(sum(sizes[item] for item in members) <= 50 for members in bins)
 
 
-SNIPPETS = st.sampled_from([" ", "\n", " ", "\x1c", "́", "'s", "Σ", "<|endoftext|>", "12"])
+SNIPPETS = st.sampled_from(
+    [" ", "\n", "\xa0", "\x1c", "\u0301", "'s", "Σ", "<|endoftext|>", "12", "Word", ".", ","]
+)
 
 
 @settings(deadline=None)
