@@ -17,7 +17,9 @@ from moodmill.sources.versioned import VersionedTable
 
 _log = logging.getLogger(__name__)
 
-_GROWTH = 16
+# How fast scans grow while the saves stay the same: at first, and once they were seen to change.
+_BOLD_GROWTH = 128
+_WARY_GROWTH = 2
 
 # Rows, each with the models that have yet to score them.
 Work = list[tuple[DataFrame, dict[str, Model]]]
@@ -43,13 +45,16 @@ def score_by_batch(
     """
     if len(batch_ids) < 2:
         return score(rows, models)
-    results, done, ahead = [], 0, 1
+    results, done, ahead, growth = [], 0, 1, _BOLD_GROWTH
     while turn := batch_ids[done : done + ahead]:
         with releasing_broadcasts():
             covered = rows.where(F.col("batch_id").between(turn[0], turn[-1]))
             result = materialize(score(covered, models), scratch)
         used, models = models, reload()
-        turn, ahead = (turn, ahead * _GROWTH) if models == used else (turn[:1], 1)
+        if models == used:
+            ahead *= growth
+        else:
+            turn, ahead, growth = turn[:1], 1, _WARY_GROWTH
         results.append(result.where(F.col("batch_id") <= turn[-1]))
         done += len(turn)
     return reduce(DataFrame.unionByName, results)
