@@ -77,6 +77,7 @@ class IdEncoder:
         self._tokenizer.no_padding()
         self._words = pa.array([], pa.string())
         self._word_ids = pa.array([], pa.list_(pa.uint32()))
+        self._word_end_ids = _word_end_ids(self._tokenizer)
         self.encode = self._word_by_word if word_by_word else self._whole
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = pa.array([" One word,  then\nanother one, e.g. this. ", *added])
@@ -91,19 +92,43 @@ class IdEncoder:
         words, known = _words_and_stops(texts), len(self._words)
         # Numbered after the known words, the new ones form the tail of the dictionary.
         coded = pa.concat_arrays([self._words, words.flatten()]).dictionary_encode()
-        new = batched(coded.dictionary[known:].to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
-        word_ids = pa.concat_arrays([self._word_ids, *map(self._encode_words, new)])
+        word_ids = pa.concat_arrays([self._word_ids, self._encode_new(coded.dictionary[known:])])
         self._words = coded.dictionary[:_REMEMBERED_WORDS]
         self._word_ids = word_ids[:_REMEMBERED_WORDS]
         per_word = word_ids.take(coded.indices[known:])
         return pa.ListArray.from_arrays(per_word.offsets.take(words.offsets), per_word.values)
 
+    def _encode_new(self, words: pa.Array) -> pa.ListArray:
+        is_plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        words = words.to_numpy(zero_copy_only=False)
+        plain = map(self._encode_plain, batched(words[is_plain], _WORDS_PER_CALL))
+        others = map(self._encode_words, batched(words[~is_plain], _WORDS_PER_CALL))
+        places = np.argsort(np.argsort(~is_plain, stable=True))
+        return pa.concat_arrays([self._word_ids[:0], *plain, *others]).take(places)
+
+    def _encode_plain(self, words: tuple[str, ...]) -> pa.ListArray:
+        """Words of letters take half the time as one text, if tokens mark where each ends."""
+        if len(self._word_end_ids):
+            [text] = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+            ids = np.array(text.ids, np.uint32)
+            ends = np.flatnonzero(np.isin(ids, self._word_end_ids)) + 1
+            if len(ends) == len(words):
+                return as_lists(np.diff(ends, prepend=0), ids)
+        return self._encode_words(words)
+
     def _encode_words(self, words: tuple[str, ...]) -> pa.ListArray:
         encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         sizes = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
         return as_lists(sizes, np.array(encoded.ids, np.uint32))
 
 
+def _word_end_ids(tokenizer: Tokenizer) -> np.ndarray:
+    """The tokens that end a word. None, if they are unmarked or an unknown token may end one."""
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    vocabulary = tokenizer.get_vocab() if suffix and not tokenizer.model.unk_token else {}
+    return np.array([n for token, n in vocabulary.items() if token.endswith(suffix)], np.uint32)
+
+
 def _words_and_stops(texts: pa.Array) -> pa.ListArray:
     """Split at white space, and between an ASCII letter and a full stop or comma."""
     content, bounds = flat_bytes(texts)
