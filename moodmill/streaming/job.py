@@ -41,6 +41,7 @@ class StreamJob(ABC):
         self.checkpoint = self.folder / "_checkpoint"
         self.batch_seconds = batch_seconds
         self.finished = False
+        self._may_stop = False
 
     def restore(self) -> None:
         """Load whatever the job keeps in memory between epochs. Called before every start."""
@@ -66,7 +67,7 @@ class StreamJob(ABC):
         if not self.finished:
             query = self._launch(live, after_epoch)
             try:
-                while not query.awaitTermination(POLL_SECONDS) and not self.finished:
+                while not query.awaitTermination(POLL_SECONDS) and not self._may_stop:
                     pass
             finally:
                 query.stop()
@@ -88,7 +89,9 @@ class StreamJob(ABC):
                 self.process(rows, epoch)
             if after_epoch:
                 after_epoch(epoch)
+            self._may_stop = self.finished
 
+        self._may_stop = False
         ship_package(self.spark)
         writer = self.source.writeStream.option("checkpointLocation", str(self.checkpoint))
         if live:

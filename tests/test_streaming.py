@@ -1,5 +1,7 @@
 """Streams cut into epochs, with late and repeated rows and a crash, end where tables do."""
 
+import time
+
 import numpy as np
 import pytest
 
@@ -157,6 +159,16 @@ def test_a_live_cluster_stream_ends_on_convergence_and_stays_ended(spark, halves
         assert job.store.table.versions() == [0, 1]
 
 
+def test_a_converging_stream_lets_its_last_callback_finish(spark, halves, out):
+    def slow_report(epoch):
+        time.sleep(1)
+        reported.append(spark.range(epoch + 1).count())
+
+    reported = []
+    job = ClusterTraining(halves("train_lines"), out, snapshot_every=1, thresholds=(9, 9))
+    assert job.run(after_epoch=slow_report).finished and reported[:1] == [1]
+
+
 def test_evaluation_corrects_late_batches_and_reports_when_due(awkward, halves, models, out):
     lines = halves("test_lines")
     job = crash_and_resume(
