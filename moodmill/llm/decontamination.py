@@ -15,7 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.llm.frames import checkpointed, document_key, named, text_or_empty, with_finding
+from moodmill.llm.findings import with_finding
+from moodmill.llm.frames import checkpointed, document_key, named, text_or_empty
 from moodmill.llm.skew import salted_join
 
 # What stands between words: all of ASCII but its digits and letters.
@@ -53,7 +54,7 @@ def contamination(
     """Report, for every document, the words that lie in a window of the benchmark.
 
     Columns: ``doc_id``, ``key``, ``n_words``, ``n_hit``, ``spans`` (disjoint word ranges, end
-    exclusive), ``items`` (ids as sorted strings) and ``contaminated``.
+    exclusive), ``items`` (ids as sorted strings), ``contaminated`` and ``copies`` (input rows).
 
     Null and empty texts have no words and are clean. Texts of any length are scanned whole. Rows
     equal in id and text give one row; a null id is an id like any other. An item with a null id
@@ -70,14 +71,15 @@ def contamination(
     )
     shards = max(1, math.ceil(count * _ROW_BYTES / benchmark.broadcast_bytes))
     hash_sets = (windows.where(F.pmod("hash", F.lit(shards)) == shard) for shard in range(shards))
-    scanned = reduce(DataFrame.union, [checkpointed(_scan(words, part)) for part in hash_sets])
+    scans = [checkpointed(_scan(words, part)) for part in hash_sets]
 
-    suspects, known = scanned.where("window IS NOT NULL"), windows.drop("opener", "hash")
+    suspects = reduce(DataFrame.union, scans).where("window IS NOT NULL")
+    known = windows.drop("opener", "hash")
     if count * _ROW_BYTES + (text_bytes or 0) <= benchmark.broadcast_bytes:
         hits = suspects.join(F.broadcast(known), "window")
     else:
         hits = salted_join(suspects, known, "window", spread_by="key")
-    every_document = scanned.where("start = 0").select("doc_id", "key", "n_words")
+    every_document = scans[0].where("is_first").select("doc_id", "key", "n_words")
     return _report(hits.unionByName(every_document, allowMissingColumns=True), benchmark)
 
 
@@ -86,8 +88,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows that ``contamination`` finds clean, unchanged; repeated rows stay or go together."""
     report = contamination(docs, benchmark, id_col=id_col, text_col=text_col)
-    contaminated = checkpointed(report.where("contaminated").select("key", "contaminated"))
-    marked, flag = with_finding(docs, contaminated, "contaminated", id_col, text_col)
+    dropped = checkpointed(report.where("contaminated").select("key", "copies", "contaminated"))
+    marked, flag = with_finding(docs, dropped, "contaminated", id_col, text_col)
     return marked.where(F.isnull(flag)).drop(flag)
 
 
@@ -99,7 +101,7 @@ def remove_benchmark_spans(
     Texts without hits, null ones included, and all other columns stay as they are.
     """
     report = contamination(docs, benchmark, id_col=id_col, text_col=text_col)
-    touched = checkpointed(report.where("n_hit > 0").select("key", "spans"))
+    touched = checkpointed(report.where("n_hit > 0").select("key", "copies", "spans"))
     marked, holder = with_finding(docs, touched, "spans", id_col, text_col)
     text, spans = named(text_col), F.col(holder)
     cut = F.when(spans.isNull(), text).otherwise(_without_spans(text, spans))
@@ -136,7 +138,7 @@ def _benchmark_windows(benchmark: Benchmark) -> DataFrame:
 
 
 def _scan(words: DataFrame, windows: DataFrame) -> DataFrame:
-    """The document windows whose hash is known, and each document's first position in any case.
+    """The document windows whose hash is known, and per document one row that ``is_first``.
 
     A position is tried only with the lengths of the windows that open with its word, so short
     items of many lengths do not multiply the work.
@@ -149,11 +151,13 @@ def _scan(words: DataFrame, windows: DataFrame) -> DataFrame:
         .withColumn("length", F.explode_outer("lengths"))
         .withColumn("hash", F.expr(f"if(start + length <= size(words), {_WINDOW_HASH}, NULL)"))
         .join(F.broadcast(hash_set), F.expr("hash = known"), "left")
-        .where("known IS NOT NULL OR start = 0")
+        .withColumn("is_first", F.expr("start = 0 AND length <=> get(lengths, 0)"))
+        .where("known IS NOT NULL OR is_first")
         .selectExpr(
             "doc_id",
             "key",
             "bigint(size(words)) AS n_words",
+            "is_first",
             "start",
             f"if(known IS NULL, NULL, {_WINDOW_TEXT}) AS window",
         )
@@ -165,21 +169,20 @@ def _report(hits: DataFrame, benchmark: Benchmark) -> DataFrame:
     # With starts and ends sorted apart, a gap lies wherever a start passes the end before it.
     opens = "filter(starts, (start, i) -> coalesce(start > get(ends, i - 1), true))"
     closes = "filter(ends, (end, i) -> coalesce(get(starts, i + 1) > end, true))"
-    n_hit = F.col("n_hit")
+    n_hit, percent = F.col("n_hit"), benchmark.contaminated_percent
+    contaminated = (n_hit > 0) & (100 * n_hit >= percent * F.col("n_words"))
     return (
         hits.groupBy("doc_id", "key", "n_words")
         .agg(
             F.expr(f"collect_set({place}) AS places"),
             F.sort_array(F.collect_set("item")).alias("items"),
+            F.expr("count_if(length IS NULL) AS copies"),
         )
         .withColumns({"starts": F.sort_array("places.start"), "ends": F.sort_array("places.end")})
         .selectExpr("*", f"zip_with({opens}, {closes}, (start, end) -> struct(start, end)) spans")
         .selectExpr("*", "aggregate(spans, 0L, (n, span) -> n + span.end - span.start) AS n_hit")
-        .select("doc_id", "key", "n_words", "n_hit", "spans", "items")
-        .withColumn(
-            "contaminated",
-            (n_hit > 0) & (100 * n_hit >= benchmark.contaminated_percent * F.col("n_words")),
-        )
+        .withColumn("contaminated", contaminated)
+        .select("doc_id", "key", "n_words", "n_hit", "spans", "items", "contaminated", "copies")
     )
 
 

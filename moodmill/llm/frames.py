@@ -41,19 +41,6 @@ def with_fields(rows: DataFrame, struct: Column, fields: Iterable[str]) -> DataF
     return rows.withColumn(holder, struct).withColumns(columns).drop(holder)
 
 
-def with_finding(
-    docs: DataFrame, findings: DataFrame, finding: str, id_col: str, text_col: str
-) -> tuple[DataFrame, str]:
-    """Add the column ``finding`` of a table with one row per document ``key``, else null.
-
-    Returns the documents and the spare name that the column was given.
-    """
-    key, holder = spare_name(docs, "key"), spare_name(docs, "finding")
-    found = findings.select(F.col("key").alias(key), F.col(finding).alias(holder))
-    keyed = docs.withColumn(key, document_key(id_col, text_col))
-    return keyed.join(found, key, "left").drop(key), holder
-
-
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

@@ -24,6 +24,7 @@ from pyspark.sql.types import LongType
 
 from moodmill.llm.bk_forest import BITS, BKForest
 from moodmill.llm.components import component_roots, unite
+from moodmill.llm.findings import KeyFilter
 from moodmill.llm.frames import checkpointed, document_key, named, spare_name, text_or_empty
 from moodmill.llm.skew import hash_bucket, split_large_groups, with_group_minimum, with_salt
 from moodmill.llm.texts import per_text
@@ -126,19 +127,25 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row, unchanged, of each of the ``near_duplicate_groups``: its representative's.
 
-    If several rows have the representative's id and text, the least as a string stays.
+    If several rows have the representative's id and text, the least as a string stays. Two Bloom
+    filters let most rows stay or go where they are read; only the rest is shuffled.
     """
     groups = near_duplicate_groups(docs, rule, id_col=id_col, text_col=text_col)
+    keys = checkpointed(groups.groupBy("key", "representative").count())
+    may_go = KeyFilter(keys.where("NOT representative OR count > 1"))
+    chosen = checkpointed(may_go.passed(keys.where("representative")).select("key"))
+    may_stay = KeyFilter(chosen)
+
     key, place = spare_name(docs, "key"), spare_name(docs, "place")
-    chosen = groups.where("representative").select(F.col("key").alias(key))
+    keyed = docs.withColumn(key, document_key(id_col, text_col))
     others = F.struct(*(named(name) for name in docs.columns if name != text_col)).cast("string")
-    return (
-        docs.withColumn(key, document_key(id_col, text_col))
+    winners = (
+        may_stay.passed(may_go.passed(keyed, key), key)
         .withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(others)))
         .where(F.col(place) == 1)
-        .join(chosen, key, "left_semi")
-        .drop(key, place)
+        .join(chosen.toDF(key), key, "left_semi")
     )
+    return may_go.stopped(keyed, key).drop(key).union(winners.drop(key, place))
 
 
 def near_links(distinct: DataFrame, rule: SimHash, scratch: SharedPath) -> DataFrame:

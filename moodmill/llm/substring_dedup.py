@@ -27,14 +27,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from moodmill.functions.arrow import as_lists
-from moodmill.llm.frames import (
-    checkpointed,
-    document_key,
-    named,
-    shuffle_partitions,
-    text_or_empty,
-    with_finding,
-)
+from moodmill.llm.findings import only_with_finding, with_finding
+from moodmill.llm.frames import checkpointed, document_key, named, shuffle_partitions, text_or_empty
 from moodmill.llm.skew import dealt_by_number
 from moodmill.llm.texts import (
     as_binaries,
@@ -84,7 +78,7 @@ def repeated_spans(
     text_col: str = "text",
 ) -> DataFrame:
     """The ``key`` and ``spans`` (disjoint word ranges, end exclusive) of the documents that have
-    ``window`` consecutive words which also stand anywhere else.
+    ``window`` consecutive words which also stand anywhere else, and each key's rows as ``copies``.
 
     The search starts ``levels - 1`` doublings below the window; that changes only its cost.
     """
@@ -104,7 +98,7 @@ def repeated_spans(
             words = survivors.selectExpr("inline(spans)").selectExpr("sum(end - start)").first()[0]
             if not words or length == window:
                 break
-            candidates = texts.join(survivors, "key")
+            candidates = only_with_finding(texts, survivors, "spans")
             if length == lengths[0]:
                 candidates = checkpointed(candidates, scratch)
                 texts = candidates.drop("spans")
@@ -167,7 +161,8 @@ class _Level:
             .applyInArrow(lambda bucket: self._compare(bucket), message)
             .groupBy("block")
             .applyInArrow(lambda block: self._stretches(block), f"key STRING, spans {_SPANS}")
-            .distinct()
+            .groupBy("key", "spans")
+            .agg(F.count("*").alias("copies"))
         )
 
     def _send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -31,8 +31,9 @@ ODD_DOCUMENTS: list[Document] = [
 
 # Names that the operators use inside, and one that needs quoting.
 CLASHING_NAMES = (
-    "key KEY_ finding result place parts spans words salt start fingerprint original a.b".split()
-)
+    "key KEY_ finding result place part parts spans word words number copies salt start fingerprint"
+    " original a.b"
+).split()
 
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 

@@ -84,6 +84,8 @@ def test_report_equals_brute_force(spark, items, broadcast_bytes):
     found = [(r.doc_id, r.n_words, r.n_hit, tuple(r["items"]), r.contaminated) for r in report]
     expected = [(doc_id, *brute_force(text, ITEMS)) for doc_id, text in set(DOCUMENTS)]
     assert Counter(found) == Counter(expected)
+    copies = [(doc_id, count) for (doc_id, _), count in Counter(DOCUMENTS).items()]
+    assert Counter((row.doc_id, row.copies) for row in report) == Counter(copies)
     assert (2, 260, 13, ("2",), True) in found and (3, 261, 13, ("2",), False) in found
 
 
