@@ -19,8 +19,8 @@ from moodmill.llm.findings import with_finding
 from moodmill.llm.frames import checkpointed, document_key, named, text_or_empty
 from moodmill.llm.skew import salted_join
 
-# What stands between words: all of ASCII but its digits and letters.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# ASCII digits and letters, and all beyond ASCII. Java tests a list of ranges many times slower.
+_IN_WORD = r"\p{Alnum}\P{ASCII}"
 # What a broadcast row takes in a hash table beyond its strings.
 _ROW_BYTES = 64
 
@@ -109,7 +109,7 @@ def remove_benchmark_spans(
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(f"[^{_SEPARATORS}]+"), 0)
+    return F.regexp_extract_all(text, F.lit(f"[{_IN_WORD}]+"), 0)
 
 
 def _word_positions(rows: DataFrame) -> DataFrame:
@@ -193,7 +193,7 @@ def _without_spans(text: Column, spans: Column) -> Column:
         kept = F.zip_with(starts, ends, lambda start, end: F.slice(words, start + 1, end - start))
         return F.array_join(F.flatten(kept), "")
 
-    words = F.regexp_extract_all(text, F.lit(f"[^{_SEPARATORS}]+[{_SEPARATORS}]*"), 0)
+    words = F.regexp_extract_all(text, F.lit(f"[{_IN_WORD}]+[^{_IN_WORD}]*"), 0)
     # Passing the words as a lambda argument splits the text once instead of once per span.
     body = F.transform(F.array(words), between_spans)[0]
-    return F.concat(F.regexp_extract(text, f"^[{_SEPARATORS}]*", 0), body)
+    return F.concat(F.regexp_extract(text, f"^[^{_IN_WORD}]*", 0), body)

@@ -89,6 +89,13 @@ def test_report_equals_brute_force(spark, items, broadcast_bytes):
     assert (2, 260, 13, ("2",), True) in found and (3, 261, 13, ("2",), False) in found
 
 
+def test_only_ascii_marks_and_spaces_separate_words(spark, items):
+    characters = [*map(chr, range(0x250)), "\u2028", "\uffff", "😀"]
+    rows = [(number, f"x{character}y") for number, character in enumerate(characters)]
+    report = contamination(documents(spark, rows), Benchmark(items)).select("doc_id", "n_words")
+    assert dict(report.collect()) == {number: len(folded_words(text)) for number, text in rows}
+
+
 def test_hash_collisions_mark_nothing(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "_WINDOW_HASH", "bigint(length)")
     benchmark = Benchmark(frame(spark, [(1, "two words")], ITEM_SCHEMA))
