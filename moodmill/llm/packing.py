@@ -126,6 +126,8 @@ def _cut_pieces(
     for batch in batches:
         for part in byte_slices(batch["text"], _SLICE_BYTES):
             encoded = id_encoder(definition.value, word_by_word).encode(batch["text"][part])
+            # Arrow's pool would keep the encoder's freed tables, 200 MB, for the worker's life.
+            pa.default_memory_pool().release_unused()
             text_bounds = encoded.offsets.to_numpy().astype(np.int64)
             ids = np.insert(encoded.values.to_numpy(), text_bounds[1:], end_id)
             doc_tokens = np.diff(text_bounds) + 1
