@@ -4,11 +4,15 @@ Every block of queries meets every block of candidates in one task. There, produ
 bound each true product from both sides. Only pairs whose upper bound reaches a query's k-th best
 lower bound are recomputed from the original vectors, so the pruning loses no neighbour. Each
 meeting gives a query one short list, and a heap merges the lists.
+
+Each block of queries needs its own copy of the candidates. So the blocks go in waves, just large
+enough to fill the cluster, and a wave's shuffle files are freed once its result is written.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import batched, groupby
@@ -23,13 +27,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from moodmill.functions.arrow import as_lists
-from moodmill.llm.frames import named, shuffle_partitions
+from moodmill.llm.frames import checkpointed, named, shuffle_partitions
 from moodmill.llm.skew import dealt_by_number, hash_bucket
 from moodmill.operators.batches import task_count
 from moodmill.session import ship_package
+from moodmill.sources.storage import scratch_folder
 
 _ROW_BYTES = 32
 _SMALLEST_BLOCK_BYTES = 1 << 20
+_MEETINGS_PER_CORE = 4
 _TILE_QUERIES = 128
 _TILE_CANDIDATES = 2048
 _RESCORED_VALUES = 1 << 19
@@ -74,23 +80,37 @@ def nearest_neighbours(
         raise ValueError("k must be positive")
     spark = queries.sparkSession
     ship_package(spark)
-    # A query also takes the room of its shortlist.
-    queries, query_bytes = _usable(queries, id_col, vector_col, _ROW_BYTES + 16 * k)
-    candidates, candidate_bytes = _usable(candidates, id_col, vector_col, _ROW_BYTES)
-    query_blocks = query_bytes // block_bytes + 1
-    candidate_blocks = task_count(spark, candidate_bytes, _SMALLEST_BLOCK_BYTES, block_bytes)
-    tasks = min(query_blocks * candidate_blocks, shuffle_partitions(queries))
-
-    def meetings(rows: DataFrame, query_block: Column, candidate_block: Column) -> GroupedData:
-        dealt = rows.select("*", query_block.alias("asks"), candidate_block.alias("answers"))
-        numbered = dealt.withColumn("meeting", F.col("asks") * candidate_blocks + F.col("answers"))
+    with scratch_folder(spark) as scratch, scratch_folder(spark, lasting=True) as results:
+        queries = checkpointed(_usable(queries, id_col, vector_col), scratch)
+        candidates = checkpointed(_usable(candidates, id_col, vector_col), scratch)
+        # A query also takes the room of its shortlist.
+        query_blocks = _task_bytes(queries, _ROW_BYTES + 16 * k) // block_bytes + 1
+        candidate_bytes = _task_bytes(candidates, _ROW_BYTES)
+        candidate_blocks = task_count(spark, candidate_bytes, _SMALLEST_BLOCK_BYTES, block_bytes)
+        queries = queries.withColumn("asks", _own_block(query_blocks))
+        candidates = candidates.withColumn("answers", _own_block(candidate_blocks))
+        meetings = _MEETINGS_PER_CORE * spark.sparkContext.defaultParallelism
+        for wave in batched(range(query_blocks), math.ceil(meetings / candidate_blocks)):
+            checkpointed(_search_wave(queries, wave, candidates, candidate_blocks, k), results)
+    reader = spark.read.schema(from_arrow_schema(_NEIGHBOURS))
+    return reader.parquet(str(results), recursiveFileLookup=True)
+
+
+def _search_wave(
+    queries: DataFrame, wave: tuple[int, ...], candidates: DataFrame, candidate_blocks: int, k: int
+) -> DataFrame:
+    """The neighbours of the queries in some consecutive blocks."""
+    tasks = min(len(wave) * candidate_blocks, shuffle_partitions(queries))
+
+    def meetings(rows: DataFrame) -> GroupedData:
+        numbered = rows.withColumn("meeting", F.col("asks") * candidate_blocks + F.col("answers"))
         # The work grows with the product of two blocks, so tasks must not be merged by their bytes.
         return dealt_by_number(numbered, "meeting", tasks)
 
-    asking = meetings(queries, _own_block(query_blocks), _every_block(candidate_blocks))
-    answering = meetings(candidates, _every_block(query_blocks), _own_block(candidate_blocks))
+    asking = queries.where(F.col("asks").between(wave[0], wave[-1]))
     return (
-        asking.cogroup(answering)
+        meetings(asking.withColumn("answers", _every_block(0, candidate_blocks - 1)))
+        .cogroup(meetings(candidates.withColumn("asks", _every_block(wave[0], wave[-1]))))
         .applyInArrow(lambda left, right: _meet(k, left, right), from_arrow_schema(_SHORTLISTS))
         .repartition("query_id", "digest")
         .sortWithinPartitions("query_id", "digest")
@@ -98,23 +118,27 @@ def nearest_neighbours(
     )
 
 
-def _usable(rows: DataFrame, id_col: str, vector_col: str, row_bytes: int) -> tuple[DataFrame, int]:
-    """The distinct rows that take part, and at least as many bytes as they fill in a task."""
+def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
+    """The distinct rows that take part."""
     vectors = rows.select(named(id_col).cast("long").alias("id"), named(vector_col).alias("vector"))
-    size = vectors.agg(F.sum(8 * F.array_size("vector") + row_bytes)).first()[0] or 0
     usable = vectors.where(
         "id IS NOT NULL AND exists(vector, x -> x != 0)"
         " AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"
     )
-    return usable.distinct().withColumn("digest", F.xxhash64("vector")), size
+    return usable.distinct().withColumn("digest", F.xxhash64("vector"))
+
+
+def _task_bytes(vectors: DataFrame, row_bytes: int) -> int:
+    """How many bytes the rows fill in a task."""
+    return vectors.agg(F.sum(8 * F.array_size("vector") + row_bytes)).first()[0] or 0
 
 
 def _own_block(blocks: int) -> Column:
     return hash_bucket(blocks, "id", "digest")
 
 
-def _every_block(blocks: int) -> Column:
-    return F.expr(f"explode(sequence(0L, {blocks - 1}L))")
+def _every_block(first: int, last: int) -> Column:
+    return F.expr(f"explode(sequence({first}L, {last}L))")
 
 
 class Quantised(NamedTuple):

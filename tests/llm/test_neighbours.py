@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from moodmill.llm import jobs
+from moodmill.llm import jobs, neighbours
 from moodmill.llm.neighbours import Quantised, nearest_neighbours
 from tests.llm.corpus import frame
 
@@ -51,6 +51,21 @@ def test_odd_vectors_and_ties(spark, block_bytes):
     assert sorted(found) == brute_force(rows, rows, 5)
 
 
+def test_waves_of_one_block_answer_every_query_once(spark, monkeypatch):
+    waves, search = [], neighbours._search_wave
+
+    def noting(queries, wave, *others):
+        waves.append(wave)
+        return search(queries, wave, *others)
+
+    monkeypatch.setattr(neighbours, "_search_wave", noting)
+    monkeypatch.setattr(neighbours, "_MEETINGS_PER_CORE", 0.001)
+    rows = random_rows(100, 4)
+    table = frame(spark, rows, SCHEMA)
+    found = nearest_neighbours(table, table, 5, block_bytes=5_000).collect()
+    assert sorted(found) == brute_force(rows, rows, 5) and waves == [(0,), (1,), (2,)]
+
+
 def test_pruning_across_tiles_loses_no_neighbour(spark):
     rows = random_rows(5_000, 24)
     found = nearest_neighbours(frame(spark, rows[:10], SCHEMA), frame(spark, rows, SCHEMA))
