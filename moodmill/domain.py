@@ -10,6 +10,9 @@ LONG_BATCH_SECONDS = 15
 HASH_BITS = 20
 FEATURE_COUNT = 1 << HASH_BITS
 
+# Every Python worker, idle or not, keeps the stems and hashes of this many recent words.
+REMEMBERED_WORDS = 1 << 15
+
 # A feature that is 1 in every tweet: its weight is an intercept, and its sum a count of tweets.
 CONSTANT_FEATURE = -1
 

@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from functools import lru_cache
 
+from moodmill.domain import REMEMBERED_WORDS
+
 _WORD = 0xFFFFFFFF
 
 
-@lru_cache(maxsize=1 << 18)
+@lru_cache(maxsize=REMEMBERED_WORDS)
 def term_hash(term: str) -> int:
     """The absolute value of the term's signed hash; its low bits are the term's feature."""
     data = term.encode()
