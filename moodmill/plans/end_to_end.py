@@ -66,10 +66,11 @@ def evaluate_while_training(
     out_dir = output_folder(spark, out_dir)
     training = ClassifierTraining(stream_table(spark, data_dir, "train_lines"), f"{out_dir}/models")
     lines = stream_table(spark, data_dir, "test_lines")
-    evaluation = ClassifierEvaluation(lines, training.store, f"{out_dir}/evaluation")
+    store = training.store.remember_saves()
+    evaluation = ClassifierEvaluation(lines, store, f"{out_dir}/evaluation")
     trainer = training.start()
     try:
-        while not training.store.table.versions() and not trainer.awaitTermination(POLL_SECONDS):
+        while not store.table.versions() and not trainer.awaitTermination(POLL_SECONDS):
             pass
         evaluation.run()
         trainer.awaitTermination()

@@ -7,7 +7,8 @@ exceeds 2 x 2^20 weights, and may be loaded and broadcast whatever it was traine
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, fields, replace
 from datetime import UTC, datetime
 from functools import lru_cache
@@ -145,18 +146,34 @@ class ModelStore:
         self._load_version = lru_cache(maxsize=2)(
             lambda version, names: self._read(version, names).load(*names)
         )
+        self._remembers = False
+        self._own_saves: dict[int, dict[str, Model]] = {}
+
+    def remember_saves(self) -> Self:
+        """From now on, let ``current`` reuse the weights that ``save`` was given for a version.
+
+        A scorer beside a trainer would otherwise fetch all weights back after every batch. The
+        folder still decides which version is current, and any other writer's is fetched from it.
+        """
+        self._remembers = True
+        return self
 
     def latest(self, *names: str) -> StoredVersion:
         """The newest version, or the named models in it; an empty one if nothing was saved yet."""
         return self._read(self.table.latest_version(), names)
 
     def current(self, *names: str) -> dict[str, Model]:
-        return dict(self._load_version(self.table.latest_version(), names))
+        version = self.table.latest_version()
+        own = self._own_saves.get(version, {})
+        if own and own.keys() >= set(names):
+            return {name: own[name] for name in names}
+        return dict(self._load_version(version, names))
 
     def save(self, models: Iterable[Model], progress: dict[str, Any] | None = None) -> None:
         """Make the models the current ones of their names. Without any, nothing is stored."""
         if models := list(models):
-            self.save_table(models, _weight_rows(self._spark, models), progress)
+            with self._remembering(models) if self._remembers else nullcontext():
+                self.save_table(models, _weight_rows(self._spark, models), progress)
 
     def save_table(
         self, saves: Iterable[Save], weights: DataFrame, progress: dict[str, Any] | None = None
@@ -189,6 +206,21 @@ class ModelStore:
         current = source.latest(*names)
         self.save_table(current.saves.values(), current.weights)
 
+    @contextmanager
+    def _remembering(self, models: Sequence[Model]) -> Iterator[None]:
+        """Note the next version's models before it appears, and forget them if writing fails."""
+        version, before = self.table.next_version(), self._own_saves
+        saved = {
+            model.model: replace(model, save_id=version) if model.save_id is None else model
+            for model in models
+        }
+        self._own_saves = {version - 1: before.get(version - 1, {}), version: saved}
+        try:
+            yield
+        except BaseException:
+            self._own_saves = before
+            raise
+
     def _read(self, version: int | None, names: Sequence[str]) -> StoredVersion:
         if version is None:
             return StoredVersion.empty(self._spark)

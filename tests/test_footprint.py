@@ -3,8 +3,17 @@
 import tracemalloc
 from itertools import islice, product
 from string import ascii_lowercase
+from unittest.mock import patch
 
+import numpy as np
+import pytest
+
+from moodmill.functions.sparse import FeatureMatrix
 from moodmill.functions.terms import DEFAULT_RULES
+from moodmill.plans import end_to_end
+from moodmill.sources import models as model_sources
+from moodmill.sources.models import Model, ModelStore
+from moodmill.sources.storage import OwnFolder
 
 
 def peak_megabytes(action) -> float:
@@ -22,3 +31,30 @@ def test_a_large_vocabulary_does_not_pile_up_in_a_worker():
             DEFAULT_RULES.feature("".join(letters) + "ks")
 
     assert peak_megabytes(hash_new_words) < 20
+
+
+def test_a_scorer_beside_its_trainer_fetches_no_weights_back(spark, awkward):
+    with patch.object(model_sources, "_load", wraps=model_sources._load) as load:
+        assert end_to_end.evaluate_while_training(spark, awkward.folder).count() > 0
+    assert [save for call in load.call_args_list for save in call.args[0]] == []
+
+
+def test_only_complete_saves_are_remembered_and_other_writers_are_seen(spark, tmp_path):
+    def models(weight):
+        return [Model("pa", weights=FeatureMatrix(np.array([7]), np.array([[weight]])))]
+
+    def current(source):
+        model = source.current("pa")["pa"]
+        return model.save_id, model.weights.values.item()
+
+    def break_off(*_):
+        assert current(store) == (0, 1.0)
+        raise OSError("simulated crash")
+
+    store, other = ModelStore(spark, tmp_path).remember_saves(), ModelStore(spark, tmp_path)
+    store.save(models(1.0))
+    with patch.object(OwnFolder, "rename", break_off), pytest.raises(OSError):
+        store.save(models(2.0))
+    assert current(store) == current(other) == (0, 1.0)
+    other.save(models(3.0))
+    assert current(store) == (1, 3.0)
