@@ -111,14 +111,22 @@ class SparseRows:
 
     def dot(self, matrix: FeatureMatrix) -> np.ndarray:
         """Each row's dot product with each of the matrix's vectors."""
-        columns = np.ascontiguousarray(matrix.at(self.features).T)
-        return _sum_by(self.rows, columns.take(self.places, axis=1) * self.weights, self.count)
+        return self._product(matrix.at(self.features), self.places, self.rows, self.count)
 
     def weighted_sums(self, factors: np.ndarray) -> FeatureMatrix:
         """For each column of ``factors``, the sum of the rows times their factors."""
-        columns = np.ascontiguousarray(factors.T)
-        entries = columns.take(self.rows, axis=1) * self.weights
-        return FeatureMatrix(self.features, _sum_by(self.places, entries, len(self.features)))
+        sums = self._product(factors, self.rows, self.places, len(self.features))
+        return FeatureMatrix(self.features, sums)
+
+    def _product(
+        self, dense: np.ndarray, sources: np.ndarray, targets: np.ndarray, length: int
+    ) -> np.ndarray:
+        """Multiply column by column, so that the memory per entry does not grow with the width."""
+        sums, entries = np.empty((length, dense.shape[1])), np.empty(len(sources))
+        for index, column in enumerate(dense.T):
+            np.multiply(column.take(sources), self.weights, out=entries)
+            sums[:, index] = np.bincount(targets, entries, length)
+        return sums
 
 
 def _renumber(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

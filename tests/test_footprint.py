@@ -8,7 +8,7 @@ from unittest.mock import patch
 import numpy as np
 import pytest
 
-from moodmill.functions.sparse import FeatureMatrix
+from moodmill.functions.sparse import FeatureMatrix, SparseRows
 from moodmill.functions.terms import DEFAULT_RULES
 from moodmill.plans import end_to_end
 from moodmill.sources import models as model_sources
@@ -58,3 +58,11 @@ def test_only_complete_saves_are_remembered_and_other_writers_are_seen(spark, tm
     assert current(store) == current(other) == (0, 1.0)
     other.save(models(3.0))
     assert current(store) == (1, 3.0)
+
+
+def test_products_of_a_whole_batch_take_one_direction_at_a_time():
+    entries, features = np.arange(500_000), np.arange(1_000)
+    rows = SparseRows(10_000, entries // 50, entries % 1_000, np.ones(len(entries)), features)
+    directions, found = FeatureMatrix(features, np.ones((1_000, 1)) * np.arange(5)), []
+    assert peak_megabytes(lambda: found.append(rows.weighted_sums(rows.dot(directions)))) < 12
+    assert (found[0].values == 500 * 50 * np.arange(5)).all()
