@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import pickle
+import threading
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -23,6 +24,10 @@ from moodmill.session import ship_package
 _MOST_BROADCAST_ROWS = 1_000_000
 _REUSED_BROADCASTS = 8
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SMALL_BATCH_BYTES = str(4 << 20)
+_resizing = threading.Lock()
+
 # Broadcasts by application and digest of their content.
 _recent_broadcasts: dict[tuple[str, bytes], Broadcast] = {}
 _broadcasts = ContextVar("broadcasts", default=_recent_broadcasts)
@@ -54,6 +59,23 @@ def releasing_broadcasts() -> Iterator[None]:
             shared.destroy()
 
 
+@contextmanager
+def small_arrow_batches(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Python workers get long rows a few MiB at a time, not 64 MiB.
+
+    Of blocks that overlap in several threads, the one that changed the setting puts it back.
+    """
+    with _resizing:
+        before = spark.conf.get(_BATCH_BYTES_SETTING)
+        spark.conf.set(_BATCH_BYTES_SETTING, _SMALL_BATCH_BYTES)
+    try:
+        yield
+    finally:
+        if before != _SMALL_BATCH_BYTES:
+            with _resizing:
+                spark.conf.set(_BATCH_BYTES_SETTING, before)
+
+
 def apply_arrow(
     function: Callable[..., pa.Array], result_type: DataType, *columns: Column | str
 ) -> Column:

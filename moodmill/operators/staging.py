@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from moodmill.domain import CLASSES, FEATURE_COUNT, POSITIVE
+from moodmill.functions.arrow import small_arrow_batches
 from moodmill.functions.sparse import FeatureMatrix, SparseRows
 from moodmill.operators.batches import (
     batch_sizes,
@@ -126,7 +127,8 @@ class StagedVectors:
             parts = self._blocks.coalesce(self._most_tasks).mapInArrow(run_share, schema)
             if self._most_tasks * width > _MOST_UNSHUFFLED_VECTORS:
                 parts = parts.groupBy("total", "feature").sum(*values)
-            return _sums_from_rows(parts.toArrow())
+            with small_arrow_batches(self.spark):
+                return _sums_from_rows(parts.toArrow())
         finally:
             shared.destroy()
 

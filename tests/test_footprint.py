@@ -10,6 +10,7 @@ import pytest
 
 from moodmill.functions.sparse import FeatureMatrix, SparseRows
 from moodmill.functions.terms import DEFAULT_RULES
+from moodmill.operators import staging
 from moodmill.plans import end_to_end
 from moodmill.sources import models as model_sources
 from moodmill.sources.models import Model, ModelStore
@@ -66,3 +67,25 @@ def test_products_of_a_whole_batch_take_one_direction_at_a_time():
     directions, found = FeatureMatrix(features, np.ones((1_000, 1)) * np.arange(5)), []
     assert peak_megabytes(lambda: found.append(rows.weighted_sums(rows.dot(directions)))) < 12
     assert (found[0].values == 500 * 50 * np.arange(5)).all()
+
+
+def test_a_pass_holds_a_few_blocks_at_a_time(spark):
+    vector = "named_struct('features', sequence(0, 19), 'weights', array_repeat(1D, 20)) AS vector"
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before, oversized = spark.conf.get(setting), spark.sparkContext.accumulator(0)
+    map_in_arrow = type(spark.range(0)).mapInArrow
+
+    def watched(batch):
+        oversized.add(batch.nbytes > 10e6)
+        return batch
+
+    def watching(frame, function, schema):
+        return map_in_arrow(frame, lambda batches: function(map(watched, batches)), schema)
+
+    def count(block, _):
+        return staging.Sums(FeatureMatrix.zeros(1), {"rows": np.array([block.vectors.count])})
+
+    with staging.staged(spark.range(0, 100_000, 1, 1).selectExpr(vector)) as vectors:
+        with patch.object(type(spark.range(0)), "mapInArrow", watching):
+            assert vectors.sum_blocks(count, None, 1).totals["rows"].tolist() == [100_000]
+    assert oversized.value == 0 and spark.conf.get(setting) == before
