@@ -80,13 +80,6 @@ class Sums:
     by_feature: FeatureMatrix
     totals: dict[str, np.ndarray] = field(default_factory=dict)
 
-    @classmethod
-    def total(cls, parts: Sequence[Sums]) -> Sums:
-        return cls(
-            FeatureMatrix.total([part.by_feature for part in parts]),
-            {name: sum(part.totals[name] for part in parts) for name in parts[0].totals},
-        )
-
 
 class StagedVectors:
     """The staged tweets of one table or one batch."""
@@ -231,13 +224,24 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _combined(parts: Iterable[Sums]) -> list[Sums]:
-    """The total of the parts, if there are any. Adding many at a time is cheaper than singly."""
-    pending: list[Sums] = []
+    """The total of the parts, if there are any. Each is added in place as it comes, and let go."""
+    places = np.full(FEATURE_COUNT, -1, np.int32)
+    count, values, totals = 0, None, {}
     for part in parts:
-        pending.append(part)
-        if sum(len(waiting.by_feature.features) for waiting in pending) > 2 * FEATURE_COUNT:
-            pending = [Sums.total(pending)]
-    return [Sums.total(pending)] if pending else []
+        features = part.by_feature.features
+        new = features[places[features] < 0]
+        places[new] = np.arange(count, count + len(new))
+        count += len(new)
+        if values is None:
+            values = np.zeros((count, part.by_feature.width))
+        elif count > len(values):
+            values = np.pad(values, [(0, min(count * 3 // 2, FEATURE_COUNT) - len(values)), (0, 0)])
+        values[places[features]] += part.by_feature.values
+        totals = {name: totals.get(name, 0) + elements for name, elements in part.totals.items()}
+    if values is None:
+        return []
+    features = np.flatnonzero(places >= 0)
+    return [Sums(FeatureMatrix(features, values[places[features]]), totals)]
 
 
 def _sums_as_rows(sums: Sums, value_names: list[str]) -> Iterator[pa.RecordBatch]:

@@ -89,3 +89,17 @@ def test_a_pass_holds_a_few_blocks_at_a_time(spark):
         with patch.object(type(spark.range(0)), "mapInArrow", watching):
             assert vectors.sum_blocks(count, None, 1).totals["rows"].tolist() == [100_000]
     assert oversized.value == 0 and spark.conf.get(setting) == before
+
+
+def test_a_task_keeps_one_running_sum_however_many_blocks_it_reads():
+    def parts():
+        for number in range(600):
+            features = np.arange(5_000) + 2_500 * (2 - number % 3)
+            yield staging.Sums(FeatureMatrix(features, np.ones((5_000, 6))), {"rows": np.ones(2)})
+
+    found = []
+    assert peak_megabytes(lambda: found.extend(staging._combined(parts()))) < 20
+    [sums] = found
+    assert sums.by_feature.features.tolist() == list(range(10_000))
+    assert (sums.by_feature.values.T == np.repeat([200, 400, 400, 200], 2_500)).all()
+    assert sums.totals["rows"].tolist() == [600, 600]
