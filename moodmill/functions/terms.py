@@ -120,18 +120,21 @@ def hashed_vector(
     A text without terms has two empty arrays. ``with_counts`` adds the raw ``occurrences``.
     """
     result_type = T.StructType([*VECTOR_TYPE, _COUNTS_FIELD]) if with_counts else VECTOR_TYPE
-
-    def vectorize(texts: pa.Array) -> pa.Array:
-        words = _lower_words(texts)
-        buckets = _each(rules.feature, words.values, pa.int32())
-        rows, features, counts = _count_per_row(words, buckets)
-        norms = np.sqrt(np.bincount(rows, weights=counts**2))
-        fields = {"features": features, "weights": counts / norms[rows], "occurrences": counts}
-        lengths = np.bincount(rows, minlength=len(texts))
-        lists = [as_lists(lengths, fields[name]) for name in result_type.names]
-        return pa.StructArray.from_arrays(lists, result_type.names)
-
-    return apply_arrow(vectorize, result_type, tokens)
+    return apply_arrow(lambda texts: vectorize(texts, rules, result_type), result_type, tokens)
+
+
+def vectorize(
+    texts: pa.Array, rules: TermRules = DEFAULT_RULES, result_type: T.StructType = VECTOR_TYPE
+) -> pa.StructArray:
+    """``hashed_vector`` of one Arrow array of tokens, for tasks that are in Python already."""
+    words = _lower_words(texts)
+    buckets = _each(rules.feature, words.values, pa.int32())
+    rows, features, counts = _count_per_row(words, buckets)
+    norms = np.sqrt(np.bincount(rows, weights=counts**2))
+    fields = {"features": features, "weights": counts / norms[rows], "occurrences": counts}
+    lengths = np.bincount(rows, minlength=len(texts))
+    lists = [as_lists(lengths, fields[name]) for name in result_type.names]
+    return pa.StructArray.from_arrays(lists, result_type.names)
 
 
 def _lower_words(texts: pa.Array) -> pa.ListArray:

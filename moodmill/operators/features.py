@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from moodmill.domain import CLASSES
-from moodmill.functions.terms import hashed_vector, term_counts
+from moodmill.functions.terms import hashed_vector, term_counts, vectorize
 from moodmill.functions.tokens import token_text
+from moodmill.session import ship_package
 
 
 def labelled(tweets: DataFrame) -> DataFrame:
@@ -25,6 +30,28 @@ def with_vectors(tweets: DataFrame) -> DataFrame:
     return tweets.withColumn("vector", hashed_vector(token_text("tweet")))
 
 
+def map_vectors(
+    tweets: DataFrame,
+    keep: Sequence[str],
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str | StructType,
+) -> DataFrame:
+    """``mapInArrow`` over the ``keep`` columns and the ``vector`` of ``with_vectors``.
+
+    The worker that runs ``function`` also builds the vectors, so a task needs one worker, not two.
+    """
+    ship_package(tweets.sparkSession)
+    if "vector" in tweets.columns:
+        return tweets.selectExpr(*keep, "vector").mapInArrow(function, schema)
+
+    def vectorized(columns: pa.RecordBatch) -> pa.RecordBatch:
+        vectors = vectorize(columns["_tokens"])
+        return columns.drop_columns("_tokens").append_column("vector", vectors)
+
+    tokens = tweets.select(*map(F.expr, keep), token_text("tweet").alias("_tokens"))
+    return tokens.mapInArrow(lambda batches: function(map(vectorized, batches)), schema)
+
+
 def tweet_terms(tweets: DataFrame, *keep: str) -> DataFrame:
     """One row per tweet and distinct term: the ``keep`` columns, ``term`` and ``occurrences``."""
     return tweets.select(*keep, F.inline(term_counts(token_text("tweet"))))

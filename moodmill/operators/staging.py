@@ -35,8 +35,7 @@ from moodmill.operators.batches import (
     task_count,
     tasks_for_rows,
 )
-from moodmill.operators.features import with_vectors
-from moodmill.session import ship_package
+from moodmill.operators.features import map_vectors, with_vectors
 from moodmill.sources.storage import SharedPath, scratch_folder
 
 # Like Spark's own scans, count opening a file as this many bytes, and split no finer.
@@ -132,12 +131,11 @@ def staged(tweets: DataFrame, *keep: str, lasting: bool = False) -> Iterator[Sta
 
     The table is removed on leaving the block, or, if ``lasting``, when the application ends.
     """
-    vectors = with_vectors(tweets).selectExpr(*keep, "vector")
-    ship_package(tweets.sparkSession)
+    schema = with_vectors(tweets).selectExpr(*keep, "vector").schema
     with scratch_folder(tweets.sparkSession, lasting=lasting) as folder:
-        blocks = vectors.mapInArrow(_pack, _BLOCK_SCHEMA)
+        blocks = map_vectors(tweets, keep, _pack, _BLOCK_SCHEMA)
         blocks.write.options(**_BLOCK_FILE_OPTIONS).parquet(str(folder))
-        yield StagedVectors.read(folder, vectors.schema)
+        yield StagedVectors.read(folder, schema)
 
 
 @contextmanager
@@ -159,17 +157,16 @@ def staged_batches(
         pack = partial(_pack_by_group, 2 * group_rows)
     else:
         dealt, keys, pack = deal_by_batch(tweets, sizes), ["batch_id"], _pack_by_batch
-    vectors = with_vectors(dealt).selectExpr(*keys, *keep, "vector")
-    ship_package(spark)
-    blocks = vectors.mapInArrow(pack, "block BINARY, batch_id BIGINT")
+    schema = with_vectors(dealt).selectExpr(*keys, *keep, "vector").schema
+    blocks = map_vectors(dealt, [*keys, *keep], pack, "block BINARY, batch_id BIGINT")
     if one_pass and len(sizes) == 1:
         [(batch_id, size)] = sizes.items()
-        yield iter([(batch_id, StagedVectors(blocks, vectors.schema, tasks_for_rows(spark, size)))])
+        yield iter([(batch_id, StagedVectors(blocks, schema, tasks_for_rows(spark, size)))])
         return
     with scratch_folder(spark) as folder:
         blocks.write.options(**_BLOCK_FILE_OPTIONS).partitionBy("batch_id").parquet(str(folder))
         yield (
-            (batch_id, StagedVectors.read(folder / f"batch_id={batch_id}", vectors.schema))
+            (batch_id, StagedVectors.read(folder / f"batch_id={batch_id}", schema))
             for batch_id in sizes
         )
 

@@ -11,10 +11,13 @@ import pytest
 from moodmill.functions.sparse import FeatureMatrix, SparseRows
 from moodmill.functions.terms import DEFAULT_RULES
 from moodmill.operators import staging
+from moodmill.operators.features import with_vectors
 from moodmill.plans import end_to_end
 from moodmill.sources import models as model_sources
 from moodmill.sources.models import Model, ModelStore
 from moodmill.sources.storage import OwnFolder
+from moodmill.sources.tables import read_tweets
+from tests.support.dataset import rows_of
 
 
 def peak_megabytes(action) -> float:
@@ -103,3 +106,15 @@ def test_a_task_keeps_one_running_sum_however_many_blocks_it_reads():
     assert sums.by_feature.features.tolist() == list(range(10_000))
     assert (sums.by_feature.values.T == np.repeat([200, 400, 400, 200], 2_500)).all()
     assert sums.totals["rows"].tolist() == [600, 600]
+
+
+def test_one_worker_builds_and_packs_the_vectors_of_a_batch(spark, awkward, capsys):
+    tweets = read_tweets(spark, awkward.folder, "train_tweets")
+    tweets = tweets.selectExpr("tweet_id", "0L AS batch_id", "tweet")
+    with staging.staged_batches(tweets, "tweet_id", group_rows=16, one_pass=True) as batches:
+        [(_, batch)] = batches
+        batch._blocks.explain()
+        found = {row["tweet_id"]: row["vector"] for row in rows_of(batch.rows())}
+    plan = capsys.readouterr().out
+    assert plan.count("MapInArrow") == 1 and "EvalPython" not in plan
+    assert found == {row["tweet_id"]: row["vector"] for row in rows_of(with_vectors(tweets))}
