@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -67,6 +67,10 @@ class FeatureMatrix:
     def columns(self, *indexes: int) -> FeatureMatrix:
         return FeatureMatrix(self.features, self.values[:, list(indexes)])
 
+    def without_zero_rows(self) -> FeatureMatrix:
+        filled = self.values.any(axis=1)
+        return FeatureMatrix(self.features[filled], self.values[filled])
+
     @cached_property
     def squared_norms(self) -> np.ndarray:
         return np.square(self.values).sum(axis=0)
@@ -101,6 +105,13 @@ class SparseRows:
         weights = vectors.field("weights").flatten().to_numpy()
         return cls(len(vectors), rows, places, weights, features)
 
+    def only(self, kept: np.ndarray) -> SparseRows:
+        """The same rows, of which all but the ``kept`` ones are empty."""
+        own = kept[self.rows]
+        return replace(
+            self, rows=self.rows[own], places=self.places[own], weights=self.weights[own]
+        )
+
     def sums(self) -> np.ndarray:
         """Each row's sum of weights."""
         return np.bincount(self.rows, self.weights, self.count)

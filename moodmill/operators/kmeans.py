@@ -22,6 +22,8 @@ MOST_PASSES = 100
 
 # Rounding alone leaves equal unit vectors closer than this.
 _SAME_POINT = 1e-12
+# Once all tweets with a feature have left a cluster, rounding leaves it less than this share.
+_LEFTOVER_SHARE = 1e-13
 
 
 @dataclass(frozen=True)
@@ -137,16 +139,16 @@ def best_of_starts(
 
     All unsettled starts share each pass. A start has settled when its own means would move no
     more than the share ``tolerance`` of the tweets to the other cluster. Every pass that moves a
-    tweet tightens the fit, so every start settles.
+    tweet tightens the fit, so every start settles. After the first pass, only the tweets that
+    change cluster are summed, so ever less is fetched.
     """
     centres = [drawn.model.weights for drawn in draw_seeds(vectors.rows(), starts, seed)]
     if not centres:
         return Fit(FeatureMatrix.zeros(2), Model.untrained(KMEANS))
-    running, _ = _improve(vectors, centres, centres)
+    running = _first_fits(vectors, centres)
     settled: list[Fit] = []
     while running:
-        means, splits = [fit.model.weights for fit in running], [fit.split for fit in running]
-        improved, moved = _improve(vectors, means, splits)
+        improved, moved = _improve(vectors, running)
         settled += [fit for fit, share in zip(running, moved) if share <= tolerance]
         running = [fit for fit, share in zip(improved, moved) if share > tolerance]
     return max(settled, key=lambda fit: fit.explained)
@@ -187,28 +189,51 @@ def _cluster_sums(block: Block, boundary: _Boundaries) -> Sums:
 
 
 def _second_cluster_sums(block: Block, boundaries: _Boundaries) -> Sums:
-    """Sums of cluster 1 under each new boundary, then of all tweets; cluster 0 is the rest."""
+    """Sums of cluster 1 under each boundary, then of all tweets; cluster 0 is the rest."""
+    members = np.column_stack([boundaries.clusters(block.vectors), np.ones(block.vectors.count)])
+    return Sums(block.vectors.weighted_sums(members), {"rows": members.sum(axis=0)})
+
+
+def _second_cluster_gains(block: Block, boundaries: _Boundaries) -> Sums:
+    """What cluster 1 gains from cluster 0 when each new boundary replaces its old one."""
     new, old = np.hsplit(boundaries.clusters(block.vectors), 2)
-    members = np.column_stack([new, np.ones(len(new))])
-    totals = {"rows": members.sum(axis=0), "moved": (new != old).sum(axis=0)}
-    return Sums(block.vectors.weighted_sums(members), totals)
+    totals = {"rows": (new - old).sum(axis=0), "moved": (new != old).sum(axis=0)}
+    movers = block.vectors.only((new != old).any(axis=1))
+    return Sums(movers.weighted_sums(new - old).without_zero_rows(), totals)
 
 
-def _improve(
-    vectors: StagedVectors, splits: Sequence[FeatureMatrix], earlier: Sequence[FeatureMatrix]
-) -> tuple[list[Fit], np.ndarray]:
-    """The fit of each split, and the share of tweets that it places unlike the earlier one."""
-    boundaries = _Boundaries.between([*splits, *earlier])
-    sums = vectors.sum_blocks(_second_cluster_sums, boundaries, len(splits) + 1)
+def _first_fits(vectors: StagedVectors, splits: Sequence[FeatureMatrix]) -> list[Fit]:
+    """The fit of each split."""
+    boundaries = _Boundaries.between(splits)
+    sums = vectors.sum_blocks(_second_cluster_sums, boundaries, len(splits) + 1, sparse=True)
     rows, values = sums.totals["rows"], sums.by_feature.values
     fits = []
     for index, split in enumerate(splits):
         sizes = np.array([rows[-1] - rows[index], rows[index]])
-        second = values[:, index]
-        totals = np.column_stack([np.maximum(values[:, -1] - second, 0), second])
-        means = FeatureMatrix(sums.by_feature.features, totals / np.maximum(sizes, 1))
-        fits.append(Fit(split, Model.untrained(KMEANS).advanced(sizes, weights=means)))
-    return fits, sums.totals["moved"] / rows[-1]
+        totals = np.column_stack([values[:, -1] - values[:, index], values[:, index]])
+        fits.append(_fit_of(split, FeatureMatrix(sums.by_feature.features, totals), sizes))
+    return fits
+
+
+def _improve(vectors: StagedVectors, fits: Sequence[Fit]) -> tuple[list[Fit], list[float]]:
+    """The fit that each fit's own means lead to, and the share of tweets that this moves."""
+    splits = [fit.model.weights for fit in fits] + [fit.split for fit in fits]
+    boundaries = _Boundaries.between(splits)
+    gains = vectors.sum_blocks(_second_cluster_gains, boundaries, len(fits), sparse=True)
+    improved, moved, signs = [], [], np.array([-1, 1])
+    for index, fit in enumerate(fits):
+        means, sizes = fit.model.weights, np.array([fit.model.rows_0, fit.model.rows_1])
+        totals = means * sizes + gains.by_feature.columns(index) * signs
+        improved.append(_fit_of(means, totals, sizes + gains.totals["rows"][index] * signs))
+        moved.append(gains.totals["moved"][index] / sizes.sum())
+    return improved, moved
+
+
+def _fit_of(split: FeatureMatrix, totals: FeatureMatrix, sizes: np.ndarray) -> Fit:
+    is_real = totals.values > _LEFTOVER_SHARE * totals.values.sum(axis=1, keepdims=True)
+    means = np.where(is_real & (sizes > 0), totals.values / np.maximum(sizes, 1), 0.0)
+    weights = FeatureMatrix(totals.features, means)
+    return Fit(split, Model.untrained(KMEANS).advanced(sizes, weights=weights))
 
 
 def _draw(candidates: DataFrame, count: int, salt: int) -> list[Row | None]:

@@ -16,7 +16,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import cached_property, partial
 from itertools import groupby, pairwise
-from operator import itemgetter
+from operator import itemgetter, methodcaller
 from typing import Any
 
 import numpy as np
@@ -100,10 +100,13 @@ class StagedVectors:
         """The staged columns and ``vector``, one row per tweet."""
         return self._blocks.mapInArrow(_unpack, self._schema)
 
-    def sum_blocks(self, kernel: Callable[[Block, Any], Sums], model: Any, width: int) -> Sums:
+    def sum_blocks(
+        self, kernel: Callable[[Block, Any], Sums], model: Any, width: int, *, sparse: bool = False
+    ) -> Sums:
         """Add up ``kernel(block, model)``, with its ``width`` sums per feature, over all blocks.
 
-        Without any tweets, the result has no features and no totals.
+        Without any tweets, the result has no features and no totals. If the sums are ``sparse``,
+        that is mostly 0, those that Spark has added up are fetched without their zeros.
         """
         values = [f"value_{index}" for index in range(width)]
         schema = T.StructType().add("total", T.StringType()).add("feature", T.IntegerType())
@@ -117,10 +120,12 @@ class StagedVectors:
 
         try:
             parts = self._blocks.coalesce(self._most_tasks).mapInArrow(run_share, schema)
+            fetch = methodcaller("toArrow")
             if self._most_tasks * width > _MOST_UNSHUFFLED_VECTORS:
                 parts = parts.groupBy("total", "feature").sum(*values)
+                fetch = _fetch_without_zeros if sparse else fetch
             with small_arrow_batches(self.spark):
-                return _sums_from_rows(parts.toArrow())
+                return _sums_from_rows(fetch(parts))
         finally:
             shared.destroy()
 
@@ -255,6 +260,19 @@ def _sums_as_rows(sums: Sums, value_names: list[str]) -> Iterator[pa.RecordBatch
         yield rows(name, np.arange(np.size(elements)), padded)
 
 
+def _fetch_without_zeros(sums: DataFrame) -> pa.Table:
+    """``sums.toArrow()``, for which only the values other than 0 cross the network."""
+    names = sums.columns[2:]
+    cells = ", ".join(f"({index}S AS place, `{name}` AS value)" for index, name in enumerate(names))
+    filled = f"filter(array({cells}), cell -> cell.value != 0) AS cells"
+    table = sums.selectExpr("total", "feature", filled).toArrow()
+    lists = table["cells"].combine_chunks()
+    places, values = (column.to_numpy() for column in lists.flatten().flatten())
+    columns = np.zeros((len(names), len(table)))
+    columns[places, pc.list_parent_indices(lists).to_numpy()] = values
+    return pa.table([table["total"], table["feature"], *columns], sums.columns)
+
+
 def _sums_from_rows(table: pa.Table) -> Sums:
     def matrix(condition: pc.Expression) -> FeatureMatrix:
         _, features, *values = table.filter(condition).columns

@@ -10,14 +10,15 @@ import pytest
 
 from moodmill.functions.sparse import FeatureMatrix, SparseRows
 from moodmill.functions.terms import DEFAULT_RULES
-from moodmill.operators import staging
+from moodmill.operators import kmeans, staging
 from moodmill.operators.features import with_vectors
 from moodmill.plans import end_to_end
 from moodmill.sources import models as model_sources
 from moodmill.sources.models import Model, ModelStore
 from moodmill.sources.storage import OwnFolder
 from moodmill.sources.tables import read_tweets
-from tests.support.dataset import rows_of
+from tests.support import brute_force
+from tests.support.dataset import rows_of, vector_frame
 
 
 def peak_megabytes(action) -> float:
@@ -118,3 +119,40 @@ def test_one_worker_builds_and_packs_the_vectors_of_a_batch(spark, awkward, caps
     plan = capsys.readouterr().out
     assert plan.count("MapInArrow") == 1 and "EvalPython" not in plan
     assert found == {row["tweet_id"]: row["vector"] for row in rows_of(with_vectors(tweets))}
+
+
+# Tweets along an arc, which k-means halves in several passes. Each also has a word of its own.
+ARC = [
+    {"vector": {0: float(np.cos(angle)), 1: float(np.sin(angle)), word: 0.01}}
+    for word, angle in enumerate(np.linspace(0, np.pi / 2, 2_000), 2)
+]
+
+
+@pytest.fixture
+def fetched(spark, monkeypatch):
+    """Every Arrow table that the test fetches from the executors."""
+    tables, frame_type = [], type(spark.range(0))
+    fetch = frame_type.toArrow
+
+    def recording(frame):
+        tables.append(fetch(frame))
+        return tables[-1]
+
+    monkeypatch.setattr(frame_type, "toArrow", recording)
+    return tables
+
+
+def assert_centres(model, expected):
+    for values, centre in zip(model.weights.values.T, expected, strict=True):
+        found = {feature: value for feature, value in zip(model.weights.features, values) if value}
+        assert found == pytest.approx({word: value for word, value in centre.items() if value})
+
+
+def test_random_starts_fetch_only_what_changes_cluster(spark, fetched):
+    with staging.staged(vector_frame(spark, ARC).repartition(4), "tweet_id") as vectors:
+        fit = kmeans.best_of_starts(vectors, starts=10)
+        placed = kmeans.assign_by_split(vectors.rows(), fit.split, fit.model.weights).collect()
+    all_sums_once = len(ARC) * 11 * 8
+    assert len(fetched) > 3 and sum(table.nbytes for table in fetched) < 2 * all_sums_once
+    clusters = [[ARC[row.tweet_id] for row in placed if row.cluster == side] for side in (0, 1)]
+    assert_centres(fit.model, map(brute_force.mean, clusters))
