@@ -89,11 +89,7 @@ def learn_batch(batch: StagedVectors, model: Model, new_batches: int = 1) -> Mod
     This is the mini-batch update of Sculley (2010). A centre that receives nothing stays.
     """
     sums = batch.sum_blocks(_cluster_sums, _Boundaries.between([model.weights]), 2)
-    earlier, received = np.array([model.rows_0, model.rows_1]), sums.totals.get("rows", np.zeros(2))
-    counts = np.maximum(earlier + received, 1)
-    kept = np.where(received > 0, earlier / counts, 1.0)
-    centres = model.weights * kept + sums.by_feature * (1 / counts)
-    return model.advanced(received, new_batches, weights=centres)
+    return _with_members(model, sums, new_batches)
 
 
 def learn_batches(tweets: DataFrame, model: Model) -> Model:
@@ -110,10 +106,20 @@ def refit(
     thresholds: Sequence[float] = DRIFT_THRESHOLDS,
     most_passes: int = MOST_PASSES,
 ) -> tuple[Model, int]:
-    """Repeat full passes from the model's centres until they settle; also gives their number."""
+    """Repeat full passes from the model's centres until they settle; also gives their number.
+
+    Every pass assigns every tweet, but sums only those that change cluster. Beside a cluster's sum
+    of a feature goes the count of its tweets with it, which tells when the sum is exactly 0 again.
+    """
+    tallies, earlier = FeatureMatrix.zeros(4), []
     for passes in range(1, most_passes + 1):
         before = model.weights
-        model = learn_batch(vectors, replace(model, rows_0=0, rows_1=0), new_batches=0)
+        boundaries = _Boundaries.between([before, *earlier])
+        changes = vectors.sum_blocks(_cluster_changes, boundaries, tallies.width, sparse=True)
+        tallies, earlier = tallies + changes.by_feature, [before]
+        sums, uses = np.hsplit(tallies.values, 2)
+        members = Sums(FeatureMatrix(tallies.features, np.where(uses, sums, 0.0)), changes.totals)
+        model = _with_members(replace(model, rows_0=0, rows_1=0), members, new_batches=0)
         if np.all(drift(before, model.weights) < thresholds):
             break
     return model, passes
@@ -188,6 +194,26 @@ def _cluster_sums(block: Block, boundary: _Boundaries) -> Sums:
     return Sums(block.vectors.weighted_sums(members), {"rows": members.sum(axis=0)})
 
 
+def _cluster_changes(block: Block, boundaries: _Boundaries) -> Sums:
+    """How each cluster's sums and uses of features differ from those of an old boundary, if any."""
+    new, *old = (np.eye(2)[clusters] for clusters in boundaries.clusters(block.vectors).T)
+    moves = new - sum(old)
+    movers = block.vectors.only(moves.any(axis=1))
+    uses = replace(movers, weights=np.ones(len(movers.weights)))
+    changes = np.hstack([rows.weighted_sums(moves).values for rows in (movers, uses)])
+    by_feature = FeatureMatrix(movers.features, changes).without_zero_rows()
+    return Sums(by_feature, {"rows": new.sum(axis=0)})
+
+
+def _with_members(model: Model, sums: Sums, new_batches: int) -> Model:
+    """The model after each centre has received the tweets that its sums stand for."""
+    earlier, received = np.array([model.rows_0, model.rows_1]), sums.totals.get("rows", np.zeros(2))
+    counts = np.maximum(earlier + received, 1)
+    kept = np.where(received > 0, earlier / counts, 1.0)
+    centres = model.weights * kept + sums.by_feature * (1 / counts)
+    return model.advanced(received, new_batches, weights=centres)
+
+
 def _second_cluster_sums(block: Block, boundaries: _Boundaries) -> Sums:
     """Sums of cluster 1 under each boundary, then of all tweets; cluster 0 is the rest."""
     members = np.column_stack([boundaries.clusters(block.vectors), np.ones(block.vectors.count)])

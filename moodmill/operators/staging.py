@@ -44,6 +44,8 @@ _LARGEST_TASK_BYTES = 4 << 30
 
 # Up to this many partial vectors, of at most 8 MiB each, are added without a shuffle.
 _MOST_UNSHUFFLED_VECTORS = 32
+# But tasks that share more staged bytes than this would each send much the same long vocabulary.
+_MOST_UNSHUFFLED_BYTES = 32 << 20
 
 _BLOCK_SCHEMA = T.StructType().add("block", T.BinaryType())
 
@@ -83,18 +85,22 @@ class Sums:
 class StagedVectors:
     """The staged tweets of one table or one batch."""
 
-    def __init__(self, blocks: DataFrame, schema: T.StructType, most_tasks: int) -> None:
+    def __init__(
+        self, blocks: DataFrame, schema: T.StructType, most_tasks: int, staged_bytes: int = 0
+    ) -> None:
         self.spark = blocks.sparkSession
         self._blocks = blocks
         self._schema = schema
         self._most_tasks = most_tasks
+        self._is_large = staged_bytes > _MOST_UNSHUFFLED_BYTES
 
     @classmethod
     def read(cls, folder: SharedPath, schema: T.StructType) -> StagedVectors:
         size, files = folder.usage()
         cost = size + files * _SMALLEST_TASK_BYTES
         tasks = task_count(folder.spark, cost, _SMALLEST_TASK_BYTES, _LARGEST_TASK_BYTES)
-        return cls(folder.spark.read.schema(_BLOCK_SCHEMA).parquet(str(folder)), schema, tasks)
+        blocks = folder.spark.read.schema(_BLOCK_SCHEMA).parquet(str(folder))
+        return cls(blocks, schema, tasks, size)
 
     def rows(self) -> DataFrame:
         """The staged columns and ``vector``, one row per tweet."""
@@ -121,7 +127,7 @@ class StagedVectors:
         try:
             parts = self._blocks.coalesce(self._most_tasks).mapInArrow(run_share, schema)
             fetch = methodcaller("toArrow")
-            if self._most_tasks * width > _MOST_UNSHUFFLED_VECTORS:
+            if self._is_large or self._most_tasks * width > _MOST_UNSHUFFLED_VECTORS:
                 parts = parts.groupBy("total", "feature").sum(*values)
                 fetch = _fetch_without_zeros if sparse else fetch
             with small_arrow_batches(self.spark):

@@ -156,3 +156,16 @@ def test_random_starts_fetch_only_what_changes_cluster(spark, fetched):
     assert len(fetched) > 3 and sum(table.nbytes for table in fetched) < 2 * all_sums_once
     clusters = [[ARC[row.tweet_id] for row in placed if row.cluster == side] for side in (0, 1)]
     assert_centres(fit.model, map(brute_force.mean, clusters))
+
+
+def test_a_refit_fetches_each_feature_once_and_then_only_changes(spark, fetched, monkeypatch):
+    monkeypatch.setattr(staging, "_MOST_UNSHUFFLED_BYTES", 0)
+    start = Model("kmeans", weights=FeatureMatrix(np.array([0, 1]), np.array([[1, 1], [0, 0.1]])))
+    with staging.staged(vector_frame(spark, ARC * 2).repartition(4)) as vectors:
+        model, passes = kmeans.refit(vectors, start)
+    assert passes > 5 and sum(map(len, fetched)) < 1.6 * len(ARC)
+    centres = [{0: 1.0}, {0: 1.0, 1: 0.1}]
+    for _ in range(passes):
+        centres, counts = brute_force.kmeans_step(ARC * 2, centres, [0, 0])
+    assert [model.rows_0, model.rows_1] == counts
+    assert_centres(model, centres)
